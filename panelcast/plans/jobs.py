@@ -12,10 +12,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import digits_only
-from panelcast.operators import audit, baseline, features, panel, profile, quality, quantiles, splits
+from panelcast.operators import (
+    audit,
+    baseline,
+    design,
+    features,
+    linear,
+    panel,
+    preprocess,
+    profile,
+    quality,
+    quantiles,
+    splits,
+    tuning,
+)
 from panelcast.operators.features import FEATURE_COLUMNS
 from panelcast.plans.modelling import (
     CALIBRATION_FACTOR,
+    CATEGORICAL_COLUMNS,
+    CODE_COLUMNS,
     MEASURE_COLUMNS,
     WARM_UP_END,
     WARM_UP_START,
@@ -368,3 +383,98 @@ def expanding_window_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling-origin backtest of the category-mean baseline over the last six months."""
     return baseline.expanding_window_backtest(ForecastData(spark, data_dir).modelling, KEY)
 
+
+
+# Fitted preprocessing and linear models --------------------------------------------
+
+
+RIDGE_FEATURES = ["lag_1", "mean_1_3"]
+
+
+def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medians of the 40 numeric features over the training rows."""
+    return preprocess.fit_medians(ForecastData(spark, data_dir).train, FEATURE_COLUMNS)
+
+
+def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population scale of the imputed features and the date parts over the training rows."""
+    state = preprocess.fit_scaling(ForecastData(spark, data_dir).train, FEATURE_COLUMNS, design.date_part_columns())
+    return preprocess.scaling_table(state, spark)
+
+
+def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer codes of the categorical columns' training values."""
+    return preprocess.fit_ordinal(ForecastData(spark, data_dir).train, CATEGORICAL_COLUMNS)
+
+
+def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shrunken target means of the organisation codes over the training rows."""
+    table, _ = preprocess.fit_target_encoding(ForecastData(spark, data_dir).train, CODE_COLUMNS)
+    return table
+
+
+def target_encode_cross_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold encodings of each training row's codes (five folds by contract number)."""
+    enc = preprocess.cross_fit_target_encoding(ForecastData(spark, data_dir).train, CODE_COLUMNS)
+    return enc.select("contract_id", "loaded_at", "fold", *[f"{c}_te" for c in CODE_COLUMNS])
+
+
+def _design_state(data: ForecastData) -> design.DesignState:
+    return design.fit_design(data.train, FEATURE_COLUMNS, CATEGORICAL_COLUMNS, CODE_COLUMNS)
+
+
+def preprocess_design(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test row's numeric feature vector from transforms fitted on the training rows."""
+    data = ForecastData(spark, data_dir)
+    state = _design_state(data)
+    return design.apply_design(data.test, state, as_array="features", keep=["contract_id", "loaded_at"])
+
+
+def _ridge_inputs(data: ForecastData) -> tuple[preprocess.ScalingState, DataFrame, DataFrame]:
+    state = preprocess.fit_scaling(data.train, RIDGE_FEATURES)
+    cols = [state.scaled(c).alias(c) for c in RIDGE_FEATURES]
+    keep = ["contract_id", "loaded_at", "amount"]
+    return state, data.train.select(*keep, *cols), data.test.select(*keep, *cols)
+
+
+def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge (penalty 1) of the amount on the scaled lag_1 and mean_1_3."""
+    _, train, _ = _ridge_inputs(ForecastData(spark, data_dir))
+    coefs = linear.fit_ridge(train, RIDGE_FEATURES, "amount", 1.0)
+    return linear.coefficient_table(spark, coefs)
+
+
+def log_target_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two-feature ridge on log(1 + amount), predictions mapped back to amounts."""
+    _, train, test = _ridge_inputs(ForecastData(spark, data_dir))
+    logged = train.where(F.col("amount") >= 0).withColumn("_log_amount", F.log1p("amount"))
+    coefs = linear.fit_ridge(logged, RIDGE_FEATURES, "_log_amount", 1.0)
+    scored = test.where(F.col("amount").isNotNull())
+    return scored.select(
+        "contract_id", "loaded_at", F.col("amount").alias("actual"),
+        F.expm1(linear.ridge_prediction(coefs, RIDGE_FEATURES)).alias("predicted"),
+    )
+
+
+def grid_search_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute error of ridge penalties 0.1, 1 and 10 on three expanding folds."""
+    train = ForecastData(spark, data_dir).train
+    return tuning.grid_search_ridge(train, RIDGE_FEATURES, "amount", (0.1, 1.0, 10.0), 3)
+
+
+def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ridge penalty with the lowest mean fold error."""
+    return tuning.best_candidate(grid_search_ridge(spark, data_dir))
+
+
+def leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """R² of the chosen ridge model on the test rows, flagged above 0.98."""
+    data = ForecastData(spark, data_dir)
+    scores = tuning.grid_search_ridge(data.train, RIDGE_FEATURES, "amount", (0.1, 1.0, 10.0), 3)
+    alpha = tuning.best_candidate(scores).first()["alpha"]
+    _, train, test = _ridge_inputs(data)
+    coefs = linear.fit_ridge(train, RIDGE_FEATURES, "amount", float(alpha))
+    results = test.where(F.col("amount").isNotNull()).select(
+        F.col("amount").alias("actual"), linear.ridge_prediction(coefs, RIDGE_FEATURES).alias("predicted")
+    )
+    return tuning.r2_alarm(results, 0.98)
