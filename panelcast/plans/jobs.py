@@ -37,8 +37,10 @@ from panelcast.plans.modelling import (
     ForecastData,
     feature_panel,
 )
-from panelcast.sources.facts import CONTRACT_COLUMNS
-from panelcast.sources.storage import output_table, write_table
+from panelcast.plans.refresh import FeatureStore, load_cutoffs
+from panelcast.sources.facts import CONTRACT_COLUMNS, CONTRACT_SCHEMA
+from panelcast.sources.storage import output_table, scratch_path, write_table
+from panelcast.streaming import feeds, snapshots
 
 KEY = "issuer_category"
 
@@ -478,3 +480,36 @@ def leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("amount").alias("actual"), linear.ridge_prediction(coefs, RIDGE_FEATURES).alias("predicted")
     )
     return tuning.r2_alarm(results, 0.98)
+
+
+# Incremental and streaming jobs ----------------------------------------------------------
+
+
+def refresh_feature_panel(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Feature table kept up to date run by run, one run per load year, until the whole feed is applied.
+
+    Without ``store`` the runs start from a fresh, empty store.
+    """
+    facts = ForecastData(spark, data_dir).facts
+    fs = FeatureStore(spark, store or scratch_path(spark, "feature_store"), KEY)
+    last = fs.last_run()
+    for cut in load_cutoffs(facts):
+        if last is None or cut > last["loaded_through"]:
+            last = fs.refresh(facts, cut)
+    return fs.features().select(KEY, "month", "total", *FEATURE_COLUMNS)
+
+
+def stream_panel_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Running monthly totals and row counts per category over the streamed feed."""
+    root = folder or scratch_path(spark, "stream_panel_totals")
+    query = feeds.start_panel_totals(feeds.read_contract_stream(spark, data_dir), f"{root}/totals", f"{root}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/totals").select(KEY, "month", "total", "rows")
+
+
+def stream_latest_versions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The current-contracts table kept by streaming upserts of the feed."""
+    root = folder or scratch_path(spark, "stream_latest_versions")
+    query = feeds.start_latest_versions(feeds.read_contract_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
+    query.awaitTermination()
+    return snapshots.read_snapshot(spark, f"{root}/table", CONTRACT_SCHEMA).select(*CONTRACT_COLUMNS)
