@@ -1,0 +1,480 @@
+"""Gradient-boosted regression trees under Tweedie loss with a log link.
+
+Spark's tree ensembles only boost squared or absolute error, so this module
+boosts histogram trees with Newton steps (Friedman 2001; Chen and Guestrin
+2016; Ke et al. 2017). With score ``F`` and power ``ρ`` each row contributes
+
+    g = −y·e^((1−ρ)F) + e^((2−ρ)F),   h = −y(1−ρ)·e^((1−ρ)F) + (2−ρ)·e^((2−ρ)F).
+
+Execution is data-parallel. The design columns are bucketed in the JVM
+(``Bucketizer``, edges from exact quantiles of the training rows) and packed
+once into cached partitions of small-integer matrices. Each tree level is one
+distributed pass: every partition adds its rows' ``g``, ``h`` and counts into
+histograms by (node, feature, bin), and the partial histograms are summed by a
+tree reduction. Only those histograms, whose size is bounded by nodes ×
+features × bins and not by rows, reach the driver, which picks the splits.
+The per-partition score is rebuilt from a periodically refreshed, cached base
+score plus the few trees grown since, so no pass rereads more than a bounded
+number of trees; the base is checkpointed to the shared folder now and then to
+cut lineage. A level pass is per-partition imperative work (state that
+survives across passes and numpy histograms), the case the RDD interface is
+for; everything before and after it is DataFrame code.
+
+Trees grow level by level up to ``max_depth``; at each level the candidate
+splits are taken in order of gain until the tree has ``max_leaves`` leaves.
+Scoring ships the trees to the executors and evaluates them on Arrow batches.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+import zlib
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from panelcast.sources.storage import checkpoint_root
+
+# Tasks receive this module's tree code by value, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@dataclass
+class BoostParams:
+    """Settings of the booster; the defaults follow common histogram-boosting defaults."""
+
+    power: float = 1.5
+    rounds: int = 1500
+    learning_rate: float = 0.01
+    max_leaves: int = 31
+    max_depth: int = 5
+    col_fraction: float = 0.8
+    row_fraction: float = 1.0
+    min_rows_leaf: int = 20
+    min_hessian_leaf: float = 1e-3
+    l2: float = 0.0
+    bins: int = 63
+    seed: int = 0
+    refresh_every: int = 25
+    checkpoint_every: int = 500
+
+
+@dataclass
+class Tree:
+    """One tree: per node its feature (−1 for a leaf), bin threshold, value threshold, children, leaf value."""
+
+    feature: np.ndarray
+    threshold_bin: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+
+    def leaf_of_bins(self, X: np.ndarray) -> np.ndarray:
+        node = np.zeros(X.shape[0], dtype=np.int64)
+        rows = np.arange(X.shape[0])
+        for _ in range(64):
+            f = self.feature[node]
+            internal = f >= 0
+            if not internal.any():
+                break
+            fx = X[rows, np.where(internal, f, 0)]
+            go_left = fx <= self.threshold_bin[node]
+            node = np.where(internal, np.where(go_left, self.left[node], self.right[node]), node)
+        return node
+
+    def predict_bins(self, X: np.ndarray) -> np.ndarray:
+        return self.value[self.leaf_of_bins(X)]
+
+    def predict_values(self, X: np.ndarray) -> np.ndarray:
+        node = np.zeros(X.shape[0], dtype=np.int64)
+        rows = np.arange(X.shape[0])
+        for _ in range(64):
+            f = self.feature[node]
+            internal = f >= 0
+            if not internal.any():
+                break
+            fx = X[rows, np.where(internal, f, 0)]
+            go_left = fx < self.threshold[node]
+            node = np.where(internal, np.where(go_left, self.left[node], self.right[node]), node)
+        return self.value[node]
+
+
+@dataclass
+class TweedieBoostModel:
+    """A fitted booster: base score, trees and the design column names they read."""
+
+    features: list[str]
+    base_score: float
+    trees: list[Tree]
+    params: BoostParams
+    gains: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    train_loss: list[float] = field(default_factory=list)
+
+    def raw_scores(self, X: np.ndarray, n_trees: int | None = None) -> np.ndarray:
+        score = np.full(X.shape[0], self.base_score)
+        for tree in self.trees[: n_trees or len(self.trees)]:
+            score += tree.predict_values(X)
+        return score
+
+    def transform(self, df: DataFrame, output: str = "predicted", n_trees: int | None = None) -> DataFrame:
+        """``df`` plus ``output`` = e^F, computed on Arrow batches on the executors."""
+        feats = list(self.features)
+        model = self
+        schema = T.StructType([*df.schema.fields, T.StructField(output, T.DoubleType())])
+
+        def score(batches):
+            for pdf in batches:
+                X = pdf[feats].to_numpy(dtype=np.float64)
+                pdf[output] = np.exp(model.raw_scores(X, n_trees))
+                yield pdf
+
+        return df.mapInPandas(score, schema)
+
+    def importance(self) -> list[tuple[str, float]]:
+        """Summed split gain per design feature."""
+        return [(f, float(g)) for f, g in zip(self.features, self.gains)]
+
+
+def tweedie_deviance(y: np.ndarray, mu: np.ndarray, power: float = 1.5) -> np.ndarray:
+    """Unit Tweedie deviance for 1 < power < 2."""
+    a = 1.0 - power
+    b = 2.0 - power
+    return 2.0 * (np.power(y, b) / (a * b) - y * np.power(mu, a) / a + np.power(mu, b) / b)
+
+
+def _quantile_edges(train: DataFrame, features: Sequence[str], bins: int) -> list[np.ndarray]:
+    probs = [k / bins for k in range(1, bins)]
+    row = train.agg(*[F.percentile(F.col(c), probs).alias(c) for c in features]).first()
+    out = []
+    for c in features:
+        vals = row[c] or []
+        edges = np.unique(np.asarray([v for v in vals if v is not None and not math.isnan(v)], dtype=np.float64))
+        out.append(edges if len(edges) else np.zeros(1))
+    return out
+
+
+def _pack(features: list[str], label: str):
+    def pack(batches):
+        for pdf in batches:
+            X = pdf[features].to_numpy(dtype=np.uint8)
+            y = pdf[label].to_numpy(dtype=np.float64)
+            yield pd.DataFrame({"X": [X.tobytes()], "y": [y.tobytes()], "n": [len(y)]})
+
+    return pack
+
+
+def _grad_hess(y: np.ndarray, score: np.ndarray, power: float):
+    a = np.exp((1.0 - power) * score)
+    b = np.exp((2.0 - power) * score)
+    g = -y * a + b
+    h = -y * (1.0 - power) * a + (2.0 - power) * b
+    return g, h
+
+
+def _best_splits(hist: np.ndarray, cols: np.ndarray, params: BoostParams):
+    """Best split per node from histograms of shape (nodes, features, bins, 3)."""
+    G = hist[..., 0].cumsum(axis=2)
+    H = hist[..., 1].cumsum(axis=2)
+    N = hist[..., 2].cumsum(axis=2)
+    GT, HT, NT = G[:, :, -1:], H[:, :, -1:], N[:, :, -1:]
+    GR, HR, NR = GT - G, HT - H, NT - N
+    lam = params.l2
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = G**2 / (H + lam) + GR**2 / (HR + lam) - GT**2 / (HT + lam)
+    ok = (
+        (N >= params.min_rows_leaf)
+        & (NR >= params.min_rows_leaf)
+        & (H >= params.min_hessian_leaf)
+        & (HR >= params.min_hessian_leaf)
+    )
+    gain = np.where(ok & np.isfinite(gain), gain, -np.inf)
+    out = []
+    for s in range(hist.shape[0]):
+        flat = int(np.argmax(gain[s]))
+        j, b = divmod(flat, gain.shape[2])
+        best = gain[s, j, b]
+        totals = (float(GT[s, 0, 0]), float(HT[s, 0, 0]), float(NT[s, 0, 0]))
+        if not np.isfinite(best) or best <= 0:
+            out.append((None, totals))
+            continue
+        left = (float(G[s, j, b]), float(H[s, j, b]), float(N[s, j, b]))
+        right = (totals[0] - left[0], totals[1] - left[1], totals[2] - left[2])
+        out.append(((float(best), int(cols[j]), int(b), left, right), totals))
+    return out
+
+
+def _level_pass(data, trees_since, level_nodes, partial, cols, bins, power, sample):
+    """Histograms of (g, h, 1) per (level node, feature, bin) summed over all partitions by a reduce job.
+
+    ``sample`` is None (every row) or (fraction, seed, tree) for row bagging.
+    """
+
+    def hist_partition(pid, parts):
+        total = np.zeros((len(level_nodes), len(cols), bins, 3))
+        for k, (X, y, base) in enumerate(parts):
+            score = base.copy()
+            for t in trees_since:
+                score += t.predict_bins(X)
+            keep = None
+            if sample is not None:
+                frac, seed, tree = sample
+                keep = np.random.default_rng((seed, tree, pid, k)).random(len(y)) < frac
+            total += _local_hist(X, y, score, level_nodes, partial, cols, bins, power, keep)
+        # Most bins are empty, so the partial histogram compresses well before it travels.
+        yield zlib.compress(total.tobytes(), 1)
+
+    shape = (len(level_nodes), len(cols), bins, 3)
+
+    def add(a, b):
+        return _pack_hist(_unpack_hist(a, shape) + _unpack_hist(b, shape))
+
+    parts = data.mapPartitionsWithIndex(hist_partition)
+    summed = parts.treeReduce(add, depth=2) if data.getNumPartitions() > 32 else parts.reduce(add)
+    return _unpack_hist(summed, shape)
+
+
+def _pack_hist(h: np.ndarray) -> bytes:
+    return zlib.compress(h.tobytes(), 1)
+
+
+def _unpack_hist(b: bytes, shape) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(b), dtype=np.float64).reshape(shape)
+
+
+def _counted_nodes(level_nodes: list[int], siblings: dict[int, int], stats: list) -> list[int]:
+    """Nodes whose histogram a pass must count: the root, and the smaller child of each split."""
+    out = []
+    for n in level_nodes:
+        s = siblings.get(n)
+        if s is None or (stats[n][2], n) < (stats[s][2], s):
+            out.append(n)
+    return out
+
+
+class _GrowingTree:
+    def __init__(self):
+        self.feature = [-1]
+        self.threshold_bin = [0]
+        self.left = [-1]
+        self.right = [-1]
+        self.stats = [None]
+
+    def freeze(self, edges: list[np.ndarray], learning_rate: float, l2: float) -> Tree:
+        feat = np.asarray(self.feature, dtype=np.int64)
+        thr_bin = np.asarray(self.threshold_bin, dtype=np.int64)
+        thr = np.array(
+            [edges[f][b] if f >= 0 and b < len(edges[f]) else np.inf for f, b in zip(self.feature, self.threshold_bin)]
+        )
+        value = np.array(
+            [0.0 if f >= 0 or s is None else -learning_rate * s[0] / (s[1] + l2) for f, s in zip(self.feature, self.stats)]
+        )
+        return Tree(feat, thr_bin, thr, np.asarray(self.left), np.asarray(self.right), value)
+
+    def split(self, node: int, feature: int, b: int, left, right) -> tuple[int, int]:
+        li, ri = len(self.feature), len(self.feature) + 1
+        for _ in range(2):
+            self.feature.append(-1)
+            self.threshold_bin.append(0)
+            self.left.append(-1)
+            self.right.append(-1)
+        self.stats += [left, right]
+        self.feature[node], self.threshold_bin[node] = feature, b
+        self.left[node], self.right[node] = li, ri
+        return li, ri
+
+
+def _grow_tree(hist_fn, p: int, cols: np.ndarray, n_bins: int, edges, params: BoostParams, gains: np.ndarray) -> Tree:
+    """Grow one tree level by level; ``hist_fn(nodes, partial)`` returns the summed histograms."""
+    tree = _GrowingTree()
+    level_nodes = [0]
+    leaves = 1
+    parent_hist: dict[int, np.ndarray] = {}
+    siblings: dict[int, int] = {}
+    for _depth in range(params.max_depth):
+        if not level_nodes or leaves >= params.max_leaves:
+            break
+        partial = tree.freeze(edges, params.learning_rate, params.l2)
+        # Only the smaller child of each split is counted; its sibling is parent minus child.
+        direct = _counted_nodes(level_nodes, siblings, tree.stats)
+        counted = hist_fn(direct, partial)
+        hists = {n: counted[i] for i, n in enumerate(direct)}
+        for n in level_nodes:
+            if n not in hists:
+                hists[n] = parent_hist[n] - hists[siblings[n]]
+        found = _best_splits(np.stack([hists[n] for n in level_nodes]), cols, params)
+        for node, (_, totals) in zip(level_nodes, found):
+            if tree.stats[node] is None:
+                tree.stats[node] = totals
+        candidates = sorted(
+            [(sp[0], node, sp) for node, (sp, _) in zip(level_nodes, found) if sp is not None], key=lambda x: (-x[0], x[1])
+        )
+        nxt = []
+        parent_hist, siblings = {}, {}
+        for gain, node, (_, feature, b, left, right) in candidates:
+            if leaves >= params.max_leaves:
+                break
+            li, ri = tree.split(node, feature, b, left, right)
+            gains[feature] += gain
+            leaves += 1
+            nxt += [li, ri]
+            parent_hist[li] = parent_hist[ri] = hists[node]
+            siblings[li], siblings[ri] = ri, li
+        level_nodes = sorted(nxt)
+    return tree.freeze(edges, params.learning_rate, params.l2)
+
+
+def _local_hist(X, y, score, nodes, partial, cols, n_bins, power, keep_rows=None) -> np.ndarray:
+    """This partition's (g, h, 1) histograms for ``nodes``, shape (nodes, cols, bins, 3)."""
+    slot_of = {n: i for i, n in enumerate(nodes)}
+    n_cols = len(cols)
+    size = len(nodes) * n_cols * n_bins
+    if len(y) == 0 or not nodes:
+        return np.zeros((len(nodes), n_cols, n_bins, 3))
+    g, h = _grad_hess(y, score, power)
+    node = partial.leaf_of_bins(X)
+    slot = np.full(node.shape, -1)
+    for n, i in slot_of.items():
+        slot[node == n] = i
+    keep = slot >= 0
+    if keep_rows is not None:
+        keep &= keep_rows
+    Xs, gs, hs, ss = X[keep][:, cols].astype(np.int64), g[keep], h[keep], slot[keep]
+    flat = ((ss[:, None] * n_cols + np.arange(n_cols)[None, :]) * n_bins + Xs).ravel()
+    hg = np.bincount(flat, weights=np.repeat(gs, n_cols), minlength=size)
+    hh = np.bincount(flat, weights=np.repeat(hs, n_cols), minlength=size)
+    hn = np.bincount(flat, minlength=size).astype(np.float64)
+    return np.stack([hg, hh, hn], axis=-1).reshape(len(nodes), n_cols, n_bins, 3)
+
+
+def _column_plan(p: int, params: BoostParams) -> list[np.ndarray]:
+    rng = np.random.default_rng(params.seed)
+    n_cols = max(1, int(round(p * params.col_fraction)))
+    return [np.sort(rng.choice(p, size=n_cols, replace=False)) if n_cols < p else np.arange(p) for _ in range(params.rounds)]
+
+
+def fit_tweedie_boost(
+    train: DataFrame, features: Sequence[str], label: str, params: BoostParams | None = None
+) -> TweedieBoostModel:
+    """Fit the booster on ``train`` rows (non-null, non-negative ``label``; design columns without NULLs)."""
+    params = params or BoostParams()
+    feats = list(features)
+    rows = train.where(F.col(label).isNotNull()).select(*[F.col(c).cast("double") for c in feats], F.col(label).cast("double"))
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(label).alias("mean"), F.min(label).alias("min")).first()
+    if not stats["n"]:
+        raise ValueError("no training rows")
+    if stats["min"] < 0:
+        raise ValueError("Tweedie boosting needs non-negative labels")
+    if stats["mean"] <= 0:
+        raise ValueError("the label is zero everywhere")
+    base_score = math.log(stats["mean"])
+    edges = _quantile_edges(rows, feats, params.bins)
+    bucket_cols = [f"_bin_{i}" for i in range(len(feats))]
+    bucketizer = Bucketizer(
+        splitsArray=[[-math.inf, *e.tolist(), math.inf] for e in edges],
+        inputCols=feats,
+        outputCols=bucket_cols,
+        handleInvalid="keep",
+    )
+    binned = bucketizer.transform(rows).select(*[F.col(c).cast("int").alias(c) for c in bucket_cols], label)
+    n_bins = max(len(e) for e in edges) + 1
+    packed = binned.mapInPandas(_pack(bucket_cols, label), "X binary, y binary, n long")
+    p = len(feats)
+
+    def unpack(r):
+        X = np.frombuffer(r["X"], dtype=np.uint8).reshape(r["n"], p)
+        y = np.frombuffer(r["y"], dtype=np.float64)
+        return X, y, np.full(len(y), base_score)
+
+    spark = train.sparkSession
+    checkpoint_root(spark)
+    data = packed.rdd.map(unpack).cache()
+    trees: list[Tree] = []
+    since: list[Tree] = []
+    gains = np.zeros(p)
+    plan = _column_plan(p, params)
+    for t in range(params.rounds):
+        cols = plan[t]
+        sample = None if params.row_fraction >= 1.0 else (params.row_fraction, params.seed, t)
+
+        def hist_fn(nodes, partial, cols=cols, sample=sample):
+            return _level_pass(data, since, nodes, partial, cols, n_bins, params.power, sample)
+
+        done = _grow_tree(hist_fn, p, cols, n_bins, edges, params, gains)
+        trees.append(done)
+        since.append(done)
+        if len(since) >= params.refresh_every or t == params.rounds - 1:
+            frozen = list(since)
+
+            def advance(part, frozen=frozen):
+                X, y, base = part
+                score = base.copy()
+                for tr in frozen:
+                    score += tr.predict_bins(X)
+                return X, y, score
+
+            new_data = data.map(advance).cache()
+            if (t + 1) % params.checkpoint_every == 0:
+                new_data.checkpoint()
+            new_data.count()
+            data.unpersist()
+            data = new_data
+            since = []
+    data.unpersist()
+    return TweedieBoostModel(feats, base_score, trees, params, gains)
+
+
+def model_to_bytes(model: TweedieBoostModel) -> bytes:
+    """Serialise a model to plain arrays (no class references), for storage in a table."""
+    import pickle
+    from dataclasses import asdict
+
+    trees = [(t.feature, t.threshold_bin, t.threshold, t.left, t.right, t.value) for t in model.trees]
+    return pickle.dumps(
+        {"features": model.features, "base": model.base_score, "trees": trees, "params": asdict(model.params), "gains": model.gains}
+    )
+
+
+def model_from_bytes(blob: bytes) -> TweedieBoostModel:
+    import pickle
+
+    d = pickle.loads(blob)
+    return TweedieBoostModel(d["features"], d["base"], [Tree(*a) for a in d["trees"]], BoostParams(**d["params"]), d["gains"])
+
+
+def save_model(spark, model: TweedieBoostModel, path: str) -> None:
+    """Write the model as a one-row table at ``path`` (any file system the cluster shares)."""
+    spark.createDataFrame([(bytearray(model_to_bytes(model)),)], "model binary").coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def load_model(spark, path: str) -> TweedieBoostModel:
+    return model_from_bytes(bytes(spark.read.parquet(path).first()["model"]))
+
+
+def predict_prefixes(model: TweedieBoostModel, df: DataFrame, counts: Sequence[int], prefix: str = "pred_") -> DataFrame:
+    """``df`` plus one prediction column per tree count, from one pass over the trees."""
+    feats = list(model.features)
+    counts = sorted(set(int(c) for c in counts))
+    fields = [*df.schema.fields, *[T.StructField(f"{prefix}{c}", T.DoubleType()) for c in counts]]
+
+    def score(batches):
+        for pdf in batches:
+            X = pdf[feats].to_numpy(dtype=np.float64)
+            s = np.full(X.shape[0], model.base_score)
+            done = 0
+            for c in counts:
+                for tree in model.trees[done:c]:
+                    s = s + tree.predict_values(X)
+                done = c
+                pdf[f"{prefix}{c}"] = np.exp(s)
+            yield pdf
+
+    return df.mapInPandas(score, T.StructType(fields))

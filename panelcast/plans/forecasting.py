@@ -1,0 +1,206 @@
+"""Tweedie forecasting: design, fit, tuning over expanding folds, scoring and audit.
+
+The boosted model is deterministic for given training rows and settings. A
+fitted model is saved below the shared checkpoint folder under a key made of
+the input files (path, size and modification time) and the settings, so the
+jobs that score, explain or audit the same model fit it once.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import json
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelcast.operators import audit, boosting, design
+from panelcast.operators.splits import assign_folds, expanding_fold_bounds
+from panelcast.operators.tuning import r2_alarm
+from panelcast.plans.modelling import CALIBRATION_FACTOR, CATEGORICAL_COLUMNS, CODE_COLUMNS, FEATURE_COLUMNS, ForecastData
+from panelcast.sources.storage import output_table
+
+# The forecaster's settings: Tweedie power 1.5, 1,500 trees, learning rate 0.01,
+# 31 leaves, 80% of the columns per tree, every row in every tree.
+FORECASTER = boosting.BoostParams(power=1.5, rounds=1500, learning_rate=0.01, max_leaves=31, col_fraction=0.8)
+
+# The full search space of the original study: 48 candidates, each over three folds.
+FULL_GRID = {
+    "power": [1.4, 1.5],
+    "rounds": [1500, 2000],
+    "learning_rate": [0.01, 0.05],
+    "max_leaves": [25, 31, 63],
+    "col_fraction": [0.7, 0.8],
+}
+
+# The grid the registered tuning job searches: small enough to run in minutes on
+# one machine, with the tree counts scored as prefixes of a single fit.
+QUICK_GRID = {"power": [1.4, 1.5], "rounds": [25, 50], "learning_rate": [0.1], "max_leaves": [15], "col_fraction": [0.8]}
+
+
+def design_rows(data: ForecastData, rows: DataFrame, state: design.DesignState, keep: list[str]) -> DataFrame:
+    return design.apply_design(rows, state, keep=keep)
+
+
+def _fingerprint(data: ForecastData, params: boosting.BoostParams, extra: str = "") -> str:
+    files = (
+        data.raw_facts.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        .distinct()
+        .orderBy("file_path")
+        .collect()
+    )
+    payload = json.dumps([[str(v) for v in r] for r in files] + [asdict(params), extra, "v1"], sort_keys=True)
+    return hashlib.sha256(payload.encode()).hexdigest()[:20]
+
+
+def fit_forecaster(
+    data: ForecastData, params: boosting.BoostParams = FORECASTER, *, reuse: bool = True
+) -> tuple[design.DesignState, boosting.TweedieBoostModel]:
+    """Design fitted on the training rows and the booster fitted on those with amount ≥ 0.
+
+    With ``reuse`` a model saved earlier for the same input files and settings
+    is loaded instead of refitted.
+    """
+    spark = data.spark
+    state = design.fit_design(data.train, FEATURE_COLUMNS, CATEGORICAL_COLUMNS, CODE_COLUMNS)
+    path = output_table(spark, f"models/tweedie-{_fingerprint(data, params)}")
+    if reuse:
+        try:
+            return state, boosting.load_model(spark, path)
+        except Exception as exc:  # no saved model for this key yet
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+    train = design.apply_design(data.train.where(F.col("amount") >= 0), state, keep=["amount"])
+    model = boosting.fit_tweedie_boost(train, state.names, "amount", params)
+    boosting.save_model(spark, model, path)
+    return state, model
+
+
+def score_rows(rows: DataFrame, state: design.DesignState, model: boosting.TweedieBoostModel, keep: list[str]) -> DataFrame:
+    """Rows with a non-null amount, scored: keep columns, actual and predicted."""
+    designed = design.apply_design(rows.where(F.col("amount").isNotNull()), state, keep=[*keep, "amount"])
+    scored = model.transform(designed)
+    return scored.select(*keep, F.col("amount").alias("actual"), "predicted")
+
+
+def importance_table(spark: SparkSession, model: boosting.TweedieBoostModel, k: int = 10) -> DataFrame:
+    """Top ``k`` design features by summed split gain."""
+    rows = [(name, float(g)) for name, g in model.importance()]
+    df = spark.createDataFrame(rows, "feature string, importance double")
+    ranked = df.select("feature", "importance", F.abs("importance").alias("abs_importance"))
+    return ranked.orderBy(F.col("abs_importance").desc(), "feature").limit(k)
+
+
+def _candidates(grid: dict) -> list[dict]:
+    """Candidates grouped so that tree counts share one fit: one entry per fit with its counts."""
+    fits = []
+    for power in grid["power"]:
+        for lr in grid["learning_rate"]:
+            for leaves in grid["max_leaves"]:
+                for frac in grid["col_fraction"]:
+                    fits.append({"power": power, "learning_rate": lr, "max_leaves": leaves, "col_fraction": frac, "counts": sorted(grid["rounds"])})
+    return fits
+
+
+def tune_forecaster(data: ForecastData, grid: dict = QUICK_GRID, k: int = 3, *, workers: int = 4) -> DataFrame:
+    """Mean absolute error of every candidate on ``k`` expanding folds of the ordered training rows.
+
+    Each fold refits the whole design on its training positions. Fits run
+    concurrently from driver threads, so the per-level passes of several
+    models overlap. One row per (candidate, fold).
+    """
+    spark = data.spark
+    train = data.train
+    bounds = expanding_fold_bounds(train, k)
+    assigned = assign_folds(train, bounds).cache()
+    jobs = [(fold, cand) for fold in range(k) for cand in _candidates(grid)]
+
+    def run(job):
+        fold, cand = job
+        rows = assigned.where(F.col("fold") == fold)
+        fit_rows = rows.where(F.col("fold_role") == "train")
+        valid = rows.where((F.col("fold_role") == "validate") & F.col("amount").isNotNull())
+        state = design.fit_design(fit_rows, FEATURE_COLUMNS, CATEGORICAL_COLUMNS, CODE_COLUMNS)
+        tr = design.apply_design(fit_rows.where(F.col("amount") >= 0), state, keep=["amount"])
+        params = replace(
+            FORECASTER,
+            power=cand["power"],
+            learning_rate=cand["learning_rate"],
+            max_leaves=cand["max_leaves"],
+            max_depth=max(1, (cand["max_leaves"] - 1).bit_length()),
+            col_fraction=cand["col_fraction"],
+            rounds=max(cand["counts"]),
+        )
+        model = boosting.fit_tweedie_boost(tr, state.names, "amount", params)
+        va = design.apply_design(valid, state, keep=["amount"])
+        scored = boosting.predict_prefixes(model, va, cand["counts"])
+        maes = scored.agg(
+            F.count(F.lit(1)).alias("rows"),
+            *[F.avg(F.abs(F.col("amount") - F.col(f"pred_{c}"))).alias(f"mae_{c}") for c in cand["counts"]],
+        ).first()
+        return [
+            (cand["power"], int(c), cand["learning_rate"], cand["max_leaves"], cand["col_fraction"], fold, maes["rows"], maes[f"mae_{c}"])
+            for c in cand["counts"]
+        ]
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        results = [r for rows in pool.map(run, jobs) for r in rows]
+    assigned.unpersist()
+    schema = "power double, trees int, learning_rate double, max_leaves int, col_fraction double, fold int, rows long, mae double"
+    return spark.createDataFrame(results, schema)
+
+
+def best_of(scores: DataFrame) -> DataFrame:
+    """The candidate with the lowest mean fold MAE (ties to the earlier grid entry)."""
+    keys = ["power", "trees", "learning_rate", "max_leaves", "col_fraction"]
+    means = scores.groupBy(*keys).agg(F.avg("mae").alias("mean_mae"))
+    return means.orderBy("mean_mae", *keys).limit(1)
+
+
+def tuned_params(best_row) -> boosting.BoostParams:
+    return replace(
+        FORECASTER,
+        power=best_row["power"],
+        rounds=int(best_row["trees"]),
+        learning_rate=best_row["learning_rate"],
+        max_leaves=int(best_row["max_leaves"]),
+        max_depth=max(1, (int(best_row["max_leaves"]) - 1).bit_length()),
+        col_fraction=best_row["col_fraction"],
+    )
+
+
+def holdout_audit_tables(data: ForecastData, state, model) -> DataFrame:
+    """Long-form audit of the model on the test rows: section, item, value, label."""
+    spark = data.spark
+    results = score_rows(data.test, state, model, ["contract_id", "loaded_at", "period"]).withColumnRenamed(
+        "period", "month"
+    ).cache()
+    parts = []
+    m = audit.holdout_metrics(results)
+    parts.append(m.select(F.explode(F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).alias("value")) for c in ["wmape", "mae", "rmse", "bias"]])).alias("e"), "direction").select(F.lit("metrics").alias("section"), "e.item", "e.value", F.col("direction").alias("label")))
+    seg = audit.value_segments(results).groupBy("segment").agg(F.count(F.lit(1)).cast("double").alias("value"))
+    parts.append(seg.select(F.lit("segments").alias("section"), F.col("segment").alias("item"), "value", F.lit(None).cast("string").alias("label")))
+    bands = audit.error_by_band(results)
+    parts.append(bands.select(F.lit("band_mape").alias("section"), F.col("band").alias("item"), F.col("mape").alias("value"), F.col("rows").cast("string").alias("label")))
+    parts.append(audit.band_mean_mape(bands).select(F.lit("band_mape").alias("section"), F.lit("mean").alias("item"), F.col("mean_mape").alias("value"), F.col("bands").cast("string").alias("label")))
+    monthly = audit.monthly_closing(results)
+    parts.append(audit.closing_wmape(monthly).select(F.lit("closing").alias("section"), F.lit("closing_wmape").alias("item"), F.col("closing_wmape").alias("value"), F.col("months").cast("string").alias("label")))
+    parts.append(audit.last_periods(monthly).select(F.lit("last_periods").alias("section"), F.col("month").cast("string").alias("item"), F.col("rel_error").alias("value"), F.lit(None).cast("string").alias("label")))
+    pts = audit.agreement_points(results)
+    parts.append(pts.agg(F.count(F.lit(1)).cast("double").alias("value"), F.first("line_low").alias("lo"), F.first("line_high").alias("hi")).select(F.lit("agreement").alias("section"), F.lit("points").alias("item"), "value", F.concat_ws("..", F.col("lo").cast("string"), F.col("hi").cast("string")).alias("label")))
+    imp = importance_table(spark, model)
+    parts.append(imp.select(F.lit("importance").alias("section"), F.col("feature").alias("item"), F.col("importance").alias("value"), F.lit("gain").alias("label")))
+    alarm = r2_alarm(results)
+    parts.append(alarm.select(F.lit("leakage").alias("section"), F.col("metric").alias("item"), F.col("r2").alias("value"), F.col("flagged").cast("string").alias("label")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def oot_report(data: ForecastData, state, model, factor: float = CALIBRATION_FACTOR) -> DataFrame:
+    """Out-of-time predictions scored, calibrated by ``factor`` and summarised in one row."""
+    results = score_rows(data.oot, state, model, ["contract_id", "loaded_at", "period"])
+    return audit.oot_metrics(results, factor)
