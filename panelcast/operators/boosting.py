@@ -65,6 +65,7 @@ class BoostParams:
     seed: int = 0
     refresh_every: int = 25
     checkpoint_every: int = 500
+    partitions: int | None = None
 
 
 @dataclass
@@ -237,9 +238,34 @@ def _level_pass(data, trees_since, level_nodes, partial, cols, bins, power, samp
     def add(a, b):
         return _pack_hist(_unpack_hist(a, shape) + _unpack_hist(b, shape))
 
-    parts = data.mapPartitionsWithIndex(hist_partition)
-    summed = parts.treeReduce(add, depth=2) if data.getNumPartitions() > 32 else parts.reduce(add)
-    return _unpack_hist(summed, shape)
+    return _unpack_hist(_ordered_sum(data.mapPartitionsWithIndex(hist_partition), add), shape)
+
+
+def _ordered_sum(parts, add, fanout: int = 32):
+    """Sum one value per partition in partition order, so the float result never depends on timing.
+
+    With many partitions the values are summed in groups of ``fanout``
+    consecutive partitions on the executors first, each group in order.
+    """
+    if parts.getNumPartitions() <= fanout:
+        return parts.reduce(add)
+    keyed = parts.mapPartitionsWithIndex(lambda pid, it: [(pid, v) for v in it])
+    while keyed.getNumPartitions() > fanout:
+        groups = max(1, keyed.getNumPartitions() // fanout)
+
+        def combine(kv):
+            ordered = sorted(kv[1], key=lambda x: x[0])
+            total = ordered[0][1]
+            for _, v in ordered[1:]:
+                total = add(total, v)
+            return kv[0], total
+
+        keyed = keyed.map(lambda kv: (kv[0] // fanout, kv)).groupByKey(groups).map(combine)
+    ordered = sorted(keyed.collect(), key=lambda kv: kv[0])
+    total = ordered[0][1]
+    for _, v in ordered[1:]:
+        total = add(total, v)
+    return total
 
 
 def _pack_hist(h: np.ndarray) -> bytes:
@@ -386,7 +412,13 @@ def fit_tweedie_boost(
     )
     binned = bucketizer.transform(rows).select(*[F.col(c).cast("int").alias(c) for c in bucket_cols], label)
     n_bins = max(len(e) for e in edges) + 1
-    packed = binned.mapInPandas(_pack(bucket_cols, label), "X binary, y binary, n long")
+    # Rows are placed and ordered by their content, so every sum below runs in the
+    # same order whatever the partitioning of the input.
+    # About one partition per 200,000 rows, at least two and at most one per core.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    parts = params.partitions or min(cores, max(2, math.ceil(stats["n"] / 200_000)))
+    canonical = binned.repartition(parts, *bucket_cols, label).sortWithinPartitions(*bucket_cols, label)
+    packed = canonical.mapInPandas(_pack(bucket_cols, label), "X binary, y binary, n long")
     p = len(feats)
 
     def unpack(r):

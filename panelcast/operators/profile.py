@@ -36,8 +36,9 @@ def nulls_by_period(df: DataFrame, period: str, column: str, *, null_name: str |
 
 
 def _clamped_corr(sxy, sxx, syy):
+    # greatest/least skip NULLs, so the constant-column case is guarded before clamping.
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    return F.when((sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

@@ -1,0 +1,91 @@
+"""The Tweedie booster: one worked round, the laws of a fit, determinism and storage."""
+
+from __future__ import annotations
+
+import math
+import os
+import tempfile
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from panelcast.operators import boosting, design
+from panelcast.plans.modelling import CATEGORICAL_COLUMNS, CODE_COLUMNS, FEATURE_COLUMNS, ForecastData
+
+
+def test_one_round_matches_worked_example(spark):
+    df = spark.createDataFrame([(0.0, 0.0), (0.0, 2.0), (1.0, 4.0), (1.0, 10.0)], "x double, y double")
+    params = boosting.BoostParams(
+        power=1.5, rounds=1, learning_rate=1.0, max_depth=1, max_leaves=2, col_fraction=1.0, min_rows_leaf=1
+    )
+    model = boosting.fit_tweedie_boost(df, ["x"], "y", params)
+    assert model.base_score == pytest.approx(math.log(4.0))
+    leaves = sorted(v for f, v in zip(model.trees[0].feature, model.trees[0].value) if f < 0)
+    assert leaves == pytest.approx([-1.2, 0.545455], rel=1e-5)
+    pred = {r.x: r.predicted for r in model.transform(df).select("x", "predicted").distinct().collect()}
+    assert pred[0.0] == pytest.approx(1.204777, rel=1e-5)
+    assert pred[1.0] == pytest.approx(6.901570, rel=1e-5)
+
+
+def test_rejects_negative_and_all_zero_labels(spark):
+    neg = spark.createDataFrame([(0.0, -1.0), (1.0, 2.0)], "x double, y double")
+    with pytest.raises(ValueError):
+        boosting.fit_tweedie_boost(neg, ["x"], "y", boosting.BoostParams(rounds=1))
+    zero = spark.createDataFrame([(0.0, 0.0), (1.0, 0.0)], "x double, y double")
+    with pytest.raises(ValueError):
+        boosting.fit_tweedie_boost(zero, ["x"], "y", boosting.BoostParams(rounds=1))
+
+
+@pytest.fixture(scope="module")
+def designed(spark, sf0001):
+    data = ForecastData(spark, sf0001)
+    state = design.fit_design(data.train, FEATURE_COLUMNS, CATEGORICAL_COLUMNS, CODE_COLUMNS)
+    train = design.apply_design(data.train.where(F.col("amount") >= 0), state, keep=["amount"]).cache()
+    test = design.apply_design(data.test.where(F.col("amount").isNotNull()), state, keep=["amount"]).cache()
+    return state, train, test
+
+
+PARAMS = boosting.BoostParams(rounds=30, learning_rate=0.1, max_leaves=15, max_depth=4)
+
+
+def _deviance(y, mu):
+    return np.mean(4 * (y / np.sqrt(mu) + np.sqrt(mu) - 2 * np.sqrt(y)))
+
+
+def test_fit_laws(designed):
+    state, train, test = designed
+    model = boosting.fit_tweedie_boost(train, state.names, "amount", PARAMS)
+    pred = model.transform(test).select("amount", "predicted").toPandas()
+    mu = pred.predicted.to_numpy()
+    assert np.all(np.isfinite(mu)) and np.all(mu > 0)
+    keep = pred.amount.to_numpy() >= 0
+    y = pred.amount.to_numpy()[keep]
+    mean = train.agg(F.avg("amount")).first()[0]
+    assert _deviance(y, mu[keep]) < _deviance(y, np.full(keep.sum(), mean))
+    assert len(model.trees) == 30
+    assert all((t.feature >= 0).sum() <= PARAMS.max_leaves - 1 for t in model.trees)
+
+
+def test_refit_is_deterministic_and_storable(spark, designed):
+    state, train, test = designed
+    a = boosting.fit_tweedie_boost(train, state.names, "amount", PARAMS)
+    b = boosting.fit_tweedie_boost(train.repartition(3), state.names, "amount", PARAMS)
+    pa = a.transform(test).select("predicted").toPandas().predicted.to_numpy()
+    pb = b.transform(test).select("predicted").toPandas().predicted.to_numpy()
+    np.testing.assert_allclose(pa, pb, rtol=1e-9)
+    path = os.path.join(tempfile.mkdtemp(prefix="panelcast-model-"), "m")
+    boosting.save_model(spark, a, path)
+    c = boosting.load_model(spark, path)
+    pc = c.transform(test).select("predicted").toPandas().predicted.to_numpy()
+    np.testing.assert_allclose(pa, pc, rtol=0, atol=0)
+
+
+def test_prefix_predictions_equal_shorter_models(designed):
+    state, train, test = designed
+    model = boosting.fit_tweedie_boost(train, state.names, "amount", PARAMS)
+    both = boosting.predict_prefixes(model, test, [10, 30]).toPandas()
+    short = model.transform(test, n_trees=10).toPandas()
+    np.testing.assert_allclose(both.pred_10.to_numpy(), short.predicted.to_numpy(), rtol=1e-12)
+    full = model.transform(test).toPandas()
+    np.testing.assert_allclose(both.pred_30.to_numpy(), full.predicted.to_numpy(), rtol=1e-12)
