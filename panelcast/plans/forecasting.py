@@ -104,7 +104,7 @@ def _candidates(grid: dict) -> list[dict]:
     return fits
 
 
-def tune_forecaster(data: ForecastData, grid: dict = QUICK_GRID, k: int = 3, *, workers: int = 4) -> DataFrame:
+def tune_forecaster(data: ForecastData, grid: dict = QUICK_GRID, k: int = 3, *, workers: int = 2) -> DataFrame:
     """Mean absolute error of every candidate on ``k`` expanding folds of the ordered training rows.
 
     Each fold refits the whole design on its training positions. Fits run
