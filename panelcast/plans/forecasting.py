@@ -104,12 +104,13 @@ def _candidates(grid: dict) -> list[dict]:
     return fits
 
 
-def tune_forecaster(data: ForecastData, grid: dict = QUICK_GRID, k: int = 3, *, workers: int = 2) -> DataFrame:
+def tune_forecaster(data: ForecastData, grid: dict = QUICK_GRID, k: int = 3, *, workers: int = 1) -> DataFrame:
     """Mean absolute error of every candidate on ``k`` expanding folds of the ordered training rows.
 
     Each fold refits the whole design on its training positions. Fits run
-    concurrently from driver threads, so the per-level passes of several
-    models overlap. One row per (candidate, fold).
+    from ``workers`` driver threads; with more than one the per-level passes of
+    several models overlap, at the cost of driver memory. One row per
+    (candidate, fold).
     """
     spark = data.spark
     train = data.train
@@ -140,6 +141,8 @@ def tune_forecaster(data: ForecastData, grid: dict = QUICK_GRID, k: int = 3, *,
             F.count(F.lit(1)).alias("rows"),
             *[F.avg(F.abs(F.col("amount") - F.col(f"pred_{c}"))).alias(f"mae_{c}") for c in cand["counts"]],
         ).first()
+        state.vocab.unpersist()
+        state.encodings.unpersist()
         return [
             (cand["power"], int(c), cand["learning_rate"], cand["max_leaves"], cand["col_fraction"], fold, maes["rows"], maes[f"mae_{c}"])
             for c in cand["counts"]
