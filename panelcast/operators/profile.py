@@ -36,36 +36,69 @@ def nulls_by_period(df: DataFrame, period: str, column: str, *, null_name: str |
 
 
 def _clamped_corr(sxy, sxx, syy):
-    # greatest/least skip NULLs, so the constant-column case is guarded before clamping.
+    # greatest/least skip NULLs and order NaN last, so constant columns and NaN
+    # values (an undefined correlation) are turned into NULL before clamping.
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    return F.when((sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return F.when((sxx > 0) & (syy > 0) & ~F.isnan(r), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson correlation per (col_a, col_b) over rows where both are non-null.
 
-    ``corr`` is NULL when fewer than two pairs exist or either side is constant.
+    ``corr`` is NULL when fewer than two pairs exist, either side is constant or
+    a value is NaN. Rows are grouped by their pattern of NULL columns; per pattern one pass sums
+    the values, squares and cross-products, shifted by each column's mean so the
+    sums do not cancel. A pair's pairwise-complete moments are the sums over the
+    patterns where both of its columns are present. The pattern table has one row
+    per distinct NULL pattern, so the work after the scan is small.
     """
+    cols = sorted({c for pair in pairs for c in pair})
+    if len(cols) > 62:
+        raise ValueError("at most 62 columns per call")
+    index = {c: i for i, c in enumerate(cols)}
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    means = values.agg(*[F.avg(F.when(~F.isnan(c), F.col(c))).alias(c) for c in cols]).first()
+    shifted = {c: F.col(c) - F.lit(means[c] if means[c] is not None else 0.0) for c in cols}
+    pattern = F.lit(0).cast("long")
+    for c in cols:
+        pattern = pattern + F.when(F.col(c).isNull(), F.lit(1 << index[c])).otherwise(F.lit(0)).cast("long")
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    aggs += [F.sum(shifted[c]).alias(f"_s{index[c]}") for c in cols]
+    aggs += [F.sum(shifted[c] * shifted[c]).alias(f"_q{index[c]}") for c in cols]
+    aggs += [F.sum(shifted[a] * shifted[b]).alias(f"_x{k}") for k, (a, b) in enumerate(pairs)]
+    per_pattern = values.groupBy(pattern.alias("_pattern")).agg(*aggs)
     entries = F.array(
         *[
             F.struct(
+                F.lit(k).alias("pair"),
                 F.lit(a).alias("col_a"),
                 F.lit(b).alias("col_b"),
-                F.col(a).cast("double").alias("x"),
-                F.col(b).cast("double").alias("y"),
+                F.lit((1 << index[a]) | (1 << index[b])).cast("long").alias("mask"),
+                F.col(f"_s{index[a]}").alias("sa"),
+                F.col(f"_s{index[b]}").alias("sb"),
+                F.col(f"_q{index[a]}").alias("qa"),
+                F.col(f"_q{index[b]}").alias("qb"),
+                F.col(f"_x{k}").alias("x"),
             )
-            for a, b in pairs
+            for k, (a, b) in enumerate(pairs)
         ]
     )
-    exploded = df.select(F.inline(entries))
-    agg = exploded.groupBy("col_a", "col_b").agg(
-        F.regr_count("y", "x").alias("pairs"),
-        F.regr_sxy("y", "x").alias("_sxy"),
-        F.regr_sxx("y", "x").alias("_sxx"),
-        F.regr_syy("y", "x").alias("_syy"),
+    spread = per_pattern.select("_pattern", "_n", F.inline(entries))
+    present = spread.where(F.col("_pattern").bitwiseAND(F.col("mask")) == 0)
+    sums = present.groupBy("pair", "col_a", "col_b").agg(
+        F.sum("_n").alias("n"), F.sum("sa").alias("sa"), F.sum("sb").alias("sb"),
+        F.sum("qa").alias("qa"), F.sum("qb").alias("qb"), F.sum("x").alias("x"),
     )
-    corr = F.when(F.col("pairs") >= 2, _clamped_corr(F.col("_sxy"), F.col("_sxx"), F.col("_syy")))
-    return agg.select("col_a", "col_b", F.col("pairs").cast("long").alias("pairs"), corr.alias("corr"))
+    all_pairs = df.sparkSession.createDataFrame(
+        [(k, a, b) for k, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string"
+    )
+    full = all_pairs.join(sums, ["pair", "col_a", "col_b"], "left")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    sxx = F.col("qa") - F.col("sa") * F.col("sa") / F.col("n")
+    syy = F.col("qb") - F.col("sb") * F.col("sb") / F.col("n")
+    sxy = F.col("x") - F.col("sa") * F.col("sb") / F.col("n")
+    corr = F.when(n >= 2, _clamped_corr(sxy, sxx, syy))
+    return full.select("col_a", "col_b", n.alias("pairs"), corr.alias("corr"))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str], *, lower_only: bool = True) -> DataFrame:

@@ -83,3784 +83,4730 @@ modelling AS (
 )
 SELECT 'avg_ticket' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE avg_ticket IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE avg_ticket IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, avg_ticket) > 0 AND regr_syy(amount, avg_ticket) > 0
+    AND NOT isnan(regr_sxy(amount, avg_ticket) / sqrt(regr_sxx(amount, avg_ticket) * regr_syy(amount, avg_ticket)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, avg_ticket) / sqrt(regr_sxx(amount, avg_ticket) * regr_syy(amount, avg_ticket)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'interest_amount' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE interest_amount IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE interest_amount IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, interest_amount) > 0 AND regr_syy(amount, interest_amount) > 0
+    AND NOT isnan(regr_sxy(amount, interest_amount) / sqrt(regr_sxx(amount, interest_amount) * regr_syy(amount, interest_amount)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, interest_amount) / sqrt(regr_sxx(amount, interest_amount) * regr_syy(amount, interest_amount)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'interest_amount' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE interest_amount IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE interest_amount IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, interest_amount) > 0 AND regr_syy(avg_ticket, interest_amount) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, interest_amount) / sqrt(regr_sxx(avg_ticket, interest_amount) * regr_syy(avg_ticket, interest_amount)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, interest_amount) / sqrt(regr_sxx(avg_ticket, interest_amount) * regr_syy(avg_ticket, interest_amount)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'insurance_rate' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE insurance_rate IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE insurance_rate IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, insurance_rate) > 0 AND regr_syy(amount, insurance_rate) > 0
+    AND NOT isnan(regr_sxy(amount, insurance_rate) / sqrt(regr_sxx(amount, insurance_rate) * regr_syy(amount, insurance_rate)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, insurance_rate) / sqrt(regr_sxx(amount, insurance_rate) * regr_syy(amount, insurance_rate)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'insurance_rate' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE insurance_rate IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE insurance_rate IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, insurance_rate) > 0 AND regr_syy(avg_ticket, insurance_rate) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, insurance_rate) / sqrt(regr_sxx(avg_ticket, insurance_rate) * regr_syy(avg_ticket, insurance_rate)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, insurance_rate) / sqrt(regr_sxx(avg_ticket, insurance_rate) * regr_syy(avg_ticket, insurance_rate)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'insurance_rate' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE insurance_rate IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE insurance_rate IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, insurance_rate) > 0 AND regr_syy(interest_amount, insurance_rate) > 0
+    AND NOT isnan(regr_sxy(interest_amount, insurance_rate) / sqrt(regr_sxx(interest_amount, insurance_rate) * regr_syy(interest_amount, insurance_rate)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, insurance_rate) / sqrt(regr_sxx(interest_amount, insurance_rate) * regr_syy(interest_amount, insurance_rate)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'sin_month' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE sin_month IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE sin_month IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, sin_month) > 0 AND regr_syy(amount, sin_month) > 0
+    AND NOT isnan(regr_sxy(amount, sin_month) / sqrt(regr_sxx(amount, sin_month) * regr_syy(amount, sin_month)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, sin_month) / sqrt(regr_sxx(amount, sin_month) * regr_syy(amount, sin_month)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'sin_month' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE sin_month IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE sin_month IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, sin_month) > 0 AND regr_syy(avg_ticket, sin_month) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, sin_month) / sqrt(regr_sxx(avg_ticket, sin_month) * regr_syy(avg_ticket, sin_month)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, sin_month) / sqrt(regr_sxx(avg_ticket, sin_month) * regr_syy(avg_ticket, sin_month)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'sin_month' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE sin_month IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE sin_month IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, sin_month) > 0 AND regr_syy(interest_amount, sin_month) > 0
+    AND NOT isnan(regr_sxy(interest_amount, sin_month) / sqrt(regr_sxx(interest_amount, sin_month) * regr_syy(interest_amount, sin_month)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, sin_month) / sqrt(regr_sxx(interest_amount, sin_month) * regr_syy(interest_amount, sin_month)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'sin_month' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE sin_month IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE sin_month IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, sin_month) > 0 AND regr_syy(insurance_rate, sin_month) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, sin_month) / sqrt(regr_sxx(insurance_rate, sin_month) * regr_syy(insurance_rate, sin_month)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, sin_month) / sqrt(regr_sxx(insurance_rate, sin_month) * regr_syy(insurance_rate, sin_month)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'cos_month' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE cos_month IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE cos_month IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, cos_month) > 0 AND regr_syy(amount, cos_month) > 0
+    AND NOT isnan(regr_sxy(amount, cos_month) / sqrt(regr_sxx(amount, cos_month) * regr_syy(amount, cos_month)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, cos_month) / sqrt(regr_sxx(amount, cos_month) * regr_syy(amount, cos_month)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'cos_month' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE cos_month IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE cos_month IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, cos_month) > 0 AND regr_syy(avg_ticket, cos_month) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, cos_month) / sqrt(regr_sxx(avg_ticket, cos_month) * regr_syy(avg_ticket, cos_month)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, cos_month) / sqrt(regr_sxx(avg_ticket, cos_month) * regr_syy(avg_ticket, cos_month)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'cos_month' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE cos_month IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE cos_month IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, cos_month) > 0 AND regr_syy(interest_amount, cos_month) > 0
+    AND NOT isnan(regr_sxy(interest_amount, cos_month) / sqrt(regr_sxx(interest_amount, cos_month) * regr_syy(interest_amount, cos_month)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, cos_month) / sqrt(regr_sxx(interest_amount, cos_month) * regr_syy(interest_amount, cos_month)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'cos_month' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE cos_month IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE cos_month IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, cos_month) > 0 AND regr_syy(insurance_rate, cos_month) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, cos_month) / sqrt(regr_sxx(insurance_rate, cos_month) * regr_syy(insurance_rate, cos_month)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, cos_month) / sqrt(regr_sxx(insurance_rate, cos_month) * regr_syy(insurance_rate, cos_month)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'cos_month' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE cos_month IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE cos_month IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, cos_month) > 0 AND regr_syy(sin_month, cos_month) > 0
+    AND NOT isnan(regr_sxy(sin_month, cos_month) / sqrt(regr_sxx(sin_month, cos_month) * regr_syy(sin_month, cos_month)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, cos_month) / sqrt(regr_sxx(sin_month, cos_month) * regr_syy(sin_month, cos_month)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'lag_1' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE lag_1 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE lag_1 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, lag_1) > 0 AND regr_syy(amount, lag_1) > 0
+    AND NOT isnan(regr_sxy(amount, lag_1) / sqrt(regr_sxx(amount, lag_1) * regr_syy(amount, lag_1)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, lag_1) / sqrt(regr_sxx(amount, lag_1) * regr_syy(amount, lag_1)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'lag_1' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE lag_1 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE lag_1 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, lag_1) > 0 AND regr_syy(avg_ticket, lag_1) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, lag_1) / sqrt(regr_sxx(avg_ticket, lag_1) * regr_syy(avg_ticket, lag_1)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, lag_1) / sqrt(regr_sxx(avg_ticket, lag_1) * regr_syy(avg_ticket, lag_1)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'lag_1' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE lag_1 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE lag_1 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, lag_1) > 0 AND regr_syy(interest_amount, lag_1) > 0
+    AND NOT isnan(regr_sxy(interest_amount, lag_1) / sqrt(regr_sxx(interest_amount, lag_1) * regr_syy(interest_amount, lag_1)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, lag_1) / sqrt(regr_sxx(interest_amount, lag_1) * regr_syy(interest_amount, lag_1)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'lag_1' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE lag_1 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE lag_1 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, lag_1) > 0 AND regr_syy(insurance_rate, lag_1) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, lag_1) / sqrt(regr_sxx(insurance_rate, lag_1) * regr_syy(insurance_rate, lag_1)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, lag_1) / sqrt(regr_sxx(insurance_rate, lag_1) * regr_syy(insurance_rate, lag_1)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'lag_1' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE lag_1 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE lag_1 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, lag_1) > 0 AND regr_syy(sin_month, lag_1) > 0
+    AND NOT isnan(regr_sxy(sin_month, lag_1) / sqrt(regr_sxx(sin_month, lag_1) * regr_syy(sin_month, lag_1)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, lag_1) / sqrt(regr_sxx(sin_month, lag_1) * regr_syy(sin_month, lag_1)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'lag_1' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE lag_1 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE lag_1 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, lag_1) > 0 AND regr_syy(cos_month, lag_1) > 0
+    AND NOT isnan(regr_sxy(cos_month, lag_1) / sqrt(regr_sxx(cos_month, lag_1) * regr_syy(cos_month, lag_1)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, lag_1) / sqrt(regr_sxx(cos_month, lag_1) * regr_syy(cos_month, lag_1)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'lag_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE lag_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE lag_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, lag_12) > 0 AND regr_syy(amount, lag_12) > 0
+    AND NOT isnan(regr_sxy(amount, lag_12) / sqrt(regr_sxx(amount, lag_12) * regr_syy(amount, lag_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, lag_12) / sqrt(regr_sxx(amount, lag_12) * regr_syy(amount, lag_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'lag_12' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE lag_12 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE lag_12 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, lag_12) > 0 AND regr_syy(avg_ticket, lag_12) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, lag_12) / sqrt(regr_sxx(avg_ticket, lag_12) * regr_syy(avg_ticket, lag_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, lag_12) / sqrt(regr_sxx(avg_ticket, lag_12) * regr_syy(avg_ticket, lag_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'lag_12' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE lag_12 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE lag_12 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, lag_12) > 0 AND regr_syy(interest_amount, lag_12) > 0
+    AND NOT isnan(regr_sxy(interest_amount, lag_12) / sqrt(regr_sxx(interest_amount, lag_12) * regr_syy(interest_amount, lag_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, lag_12) / sqrt(regr_sxx(interest_amount, lag_12) * regr_syy(interest_amount, lag_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'lag_12' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE lag_12 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE lag_12 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, lag_12) > 0 AND regr_syy(insurance_rate, lag_12) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, lag_12) / sqrt(regr_sxx(insurance_rate, lag_12) * regr_syy(insurance_rate, lag_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, lag_12) / sqrt(regr_sxx(insurance_rate, lag_12) * regr_syy(insurance_rate, lag_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'lag_12' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE lag_12 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE lag_12 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, lag_12) > 0 AND regr_syy(sin_month, lag_12) > 0
+    AND NOT isnan(regr_sxy(sin_month, lag_12) / sqrt(regr_sxx(sin_month, lag_12) * regr_syy(sin_month, lag_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, lag_12) / sqrt(regr_sxx(sin_month, lag_12) * regr_syy(sin_month, lag_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'lag_12' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE lag_12 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE lag_12 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, lag_12) > 0 AND regr_syy(cos_month, lag_12) > 0
+    AND NOT isnan(regr_sxy(cos_month, lag_12) / sqrt(regr_sxx(cos_month, lag_12) * regr_syy(cos_month, lag_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, lag_12) / sqrt(regr_sxx(cos_month, lag_12) * regr_syy(cos_month, lag_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'lag_12' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE lag_12 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE lag_12 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, lag_12) > 0 AND regr_syy(lag_1, lag_12) > 0
+    AND NOT isnan(regr_sxy(lag_1, lag_12) / sqrt(regr_sxx(lag_1, lag_12) * regr_syy(lag_1, lag_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, lag_12) / sqrt(regr_sxx(lag_1, lag_12) * regr_syy(lag_1, lag_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE mean_1_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, mean_1_3) > 0 AND regr_syy(amount, mean_1_3) > 0
+    AND NOT isnan(regr_sxy(amount, mean_1_3) / sqrt(regr_sxx(amount, mean_1_3) * regr_syy(amount, mean_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, mean_1_3) / sqrt(regr_sxx(amount, mean_1_3) * regr_syy(amount, mean_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_3' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE mean_1_3 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_3 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, mean_1_3) > 0 AND regr_syy(avg_ticket, mean_1_3) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, mean_1_3) / sqrt(regr_sxx(avg_ticket, mean_1_3) * regr_syy(avg_ticket, mean_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, mean_1_3) / sqrt(regr_sxx(avg_ticket, mean_1_3) * regr_syy(avg_ticket, mean_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_3' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE mean_1_3 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_3 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, mean_1_3) > 0 AND regr_syy(interest_amount, mean_1_3) > 0
+    AND NOT isnan(regr_sxy(interest_amount, mean_1_3) / sqrt(regr_sxx(interest_amount, mean_1_3) * regr_syy(interest_amount, mean_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, mean_1_3) / sqrt(regr_sxx(interest_amount, mean_1_3) * regr_syy(interest_amount, mean_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_3' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE mean_1_3 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_3 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, mean_1_3) > 0 AND regr_syy(insurance_rate, mean_1_3) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, mean_1_3) / sqrt(regr_sxx(insurance_rate, mean_1_3) * regr_syy(insurance_rate, mean_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, mean_1_3) / sqrt(regr_sxx(insurance_rate, mean_1_3) * regr_syy(insurance_rate, mean_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_3' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE mean_1_3 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_3 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, mean_1_3) > 0 AND regr_syy(sin_month, mean_1_3) > 0
+    AND NOT isnan(regr_sxy(sin_month, mean_1_3) / sqrt(regr_sxx(sin_month, mean_1_3) * regr_syy(sin_month, mean_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, mean_1_3) / sqrt(regr_sxx(sin_month, mean_1_3) * regr_syy(sin_month, mean_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_3' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE mean_1_3 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_3 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, mean_1_3) > 0 AND regr_syy(cos_month, mean_1_3) > 0
+    AND NOT isnan(regr_sxy(cos_month, mean_1_3) / sqrt(regr_sxx(cos_month, mean_1_3) * regr_syy(cos_month, mean_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, mean_1_3) / sqrt(regr_sxx(cos_month, mean_1_3) * regr_syy(cos_month, mean_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_3' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE mean_1_3 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_3 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, mean_1_3) > 0 AND regr_syy(lag_1, mean_1_3) > 0
+    AND NOT isnan(regr_sxy(lag_1, mean_1_3) / sqrt(regr_sxx(lag_1, mean_1_3) * regr_syy(lag_1, mean_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, mean_1_3) / sqrt(regr_sxx(lag_1, mean_1_3) * regr_syy(lag_1, mean_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_3' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE mean_1_3 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_3 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, mean_1_3) > 0 AND regr_syy(lag_12, mean_1_3) > 0
+    AND NOT isnan(regr_sxy(lag_12, mean_1_3) / sqrt(regr_sxx(lag_12, mean_1_3) * regr_syy(lag_12, mean_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, mean_1_3) / sqrt(regr_sxx(lag_12, mean_1_3) * regr_syy(lag_12, mean_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE volatility_1_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, volatility_1_3) > 0 AND regr_syy(amount, volatility_1_3) > 0
+    AND NOT isnan(regr_sxy(amount, volatility_1_3) / sqrt(regr_sxx(amount, volatility_1_3) * regr_syy(amount, volatility_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, volatility_1_3) / sqrt(regr_sxx(amount, volatility_1_3) * regr_syy(amount, volatility_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_3' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE volatility_1_3 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_3 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, volatility_1_3) > 0 AND regr_syy(avg_ticket, volatility_1_3) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, volatility_1_3) / sqrt(regr_sxx(avg_ticket, volatility_1_3) * regr_syy(avg_ticket, volatility_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, volatility_1_3) / sqrt(regr_sxx(avg_ticket, volatility_1_3) * regr_syy(avg_ticket, volatility_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_3' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE volatility_1_3 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_3 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, volatility_1_3) > 0 AND regr_syy(interest_amount, volatility_1_3) > 0
+    AND NOT isnan(regr_sxy(interest_amount, volatility_1_3) / sqrt(regr_sxx(interest_amount, volatility_1_3) * regr_syy(interest_amount, volatility_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, volatility_1_3) / sqrt(regr_sxx(interest_amount, volatility_1_3) * regr_syy(interest_amount, volatility_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_3' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE volatility_1_3 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_3 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, volatility_1_3) > 0 AND regr_syy(insurance_rate, volatility_1_3) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, volatility_1_3) / sqrt(regr_sxx(insurance_rate, volatility_1_3) * regr_syy(insurance_rate, volatility_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, volatility_1_3) / sqrt(regr_sxx(insurance_rate, volatility_1_3) * regr_syy(insurance_rate, volatility_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_3' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE volatility_1_3 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_3 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, volatility_1_3) > 0 AND regr_syy(sin_month, volatility_1_3) > 0
+    AND NOT isnan(regr_sxy(sin_month, volatility_1_3) / sqrt(regr_sxx(sin_month, volatility_1_3) * regr_syy(sin_month, volatility_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, volatility_1_3) / sqrt(regr_sxx(sin_month, volatility_1_3) * regr_syy(sin_month, volatility_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_3' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE volatility_1_3 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_3 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, volatility_1_3) > 0 AND regr_syy(cos_month, volatility_1_3) > 0
+    AND NOT isnan(regr_sxy(cos_month, volatility_1_3) / sqrt(regr_sxx(cos_month, volatility_1_3) * regr_syy(cos_month, volatility_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, volatility_1_3) / sqrt(regr_sxx(cos_month, volatility_1_3) * regr_syy(cos_month, volatility_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_3' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE volatility_1_3 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_3 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, volatility_1_3) > 0 AND regr_syy(lag_1, volatility_1_3) > 0
+    AND NOT isnan(regr_sxy(lag_1, volatility_1_3) / sqrt(regr_sxx(lag_1, volatility_1_3) * regr_syy(lag_1, volatility_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, volatility_1_3) / sqrt(regr_sxx(lag_1, volatility_1_3) * regr_syy(lag_1, volatility_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_3' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE volatility_1_3 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_3 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, volatility_1_3) > 0 AND regr_syy(lag_12, volatility_1_3) > 0
+    AND NOT isnan(regr_sxy(lag_12, volatility_1_3) / sqrt(regr_sxx(lag_12, volatility_1_3) * regr_syy(lag_12, volatility_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, volatility_1_3) / sqrt(regr_sxx(lag_12, volatility_1_3) * regr_syy(lag_12, volatility_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_3' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE volatility_1_3 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_3 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, volatility_1_3) > 0 AND regr_syy(mean_1_3, volatility_1_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, volatility_1_3) / sqrt(regr_sxx(mean_1_3, volatility_1_3) * regr_syy(mean_1_3, volatility_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, volatility_1_3) / sqrt(regr_sxx(mean_1_3, volatility_1_3) * regr_syy(mean_1_3, volatility_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, ratio_1_3) > 0 AND regr_syy(amount, ratio_1_3) > 0
+    AND NOT isnan(regr_sxy(amount, ratio_1_3) / sqrt(regr_sxx(amount, ratio_1_3) * regr_syy(amount, ratio_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, ratio_1_3) / sqrt(regr_sxx(amount, ratio_1_3) * regr_syy(amount, ratio_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_3' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, ratio_1_3) > 0 AND regr_syy(avg_ticket, ratio_1_3) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, ratio_1_3) / sqrt(regr_sxx(avg_ticket, ratio_1_3) * regr_syy(avg_ticket, ratio_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, ratio_1_3) / sqrt(regr_sxx(avg_ticket, ratio_1_3) * regr_syy(avg_ticket, ratio_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_3' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, ratio_1_3) > 0 AND regr_syy(interest_amount, ratio_1_3) > 0
+    AND NOT isnan(regr_sxy(interest_amount, ratio_1_3) / sqrt(regr_sxx(interest_amount, ratio_1_3) * regr_syy(interest_amount, ratio_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, ratio_1_3) / sqrt(regr_sxx(interest_amount, ratio_1_3) * regr_syy(interest_amount, ratio_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_3' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, ratio_1_3) > 0 AND regr_syy(insurance_rate, ratio_1_3) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, ratio_1_3) / sqrt(regr_sxx(insurance_rate, ratio_1_3) * regr_syy(insurance_rate, ratio_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, ratio_1_3) / sqrt(regr_sxx(insurance_rate, ratio_1_3) * regr_syy(insurance_rate, ratio_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_3' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, ratio_1_3) > 0 AND regr_syy(sin_month, ratio_1_3) > 0
+    AND NOT isnan(regr_sxy(sin_month, ratio_1_3) / sqrt(regr_sxx(sin_month, ratio_1_3) * regr_syy(sin_month, ratio_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, ratio_1_3) / sqrt(regr_sxx(sin_month, ratio_1_3) * regr_syy(sin_month, ratio_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_3' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, ratio_1_3) > 0 AND regr_syy(cos_month, ratio_1_3) > 0
+    AND NOT isnan(regr_sxy(cos_month, ratio_1_3) / sqrt(regr_sxx(cos_month, ratio_1_3) * regr_syy(cos_month, ratio_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, ratio_1_3) / sqrt(regr_sxx(cos_month, ratio_1_3) * regr_syy(cos_month, ratio_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_3' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, ratio_1_3) > 0 AND regr_syy(lag_1, ratio_1_3) > 0
+    AND NOT isnan(regr_sxy(lag_1, ratio_1_3) / sqrt(regr_sxx(lag_1, ratio_1_3) * regr_syy(lag_1, ratio_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, ratio_1_3) / sqrt(regr_sxx(lag_1, ratio_1_3) * regr_syy(lag_1, ratio_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_3' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, ratio_1_3) > 0 AND regr_syy(lag_12, ratio_1_3) > 0
+    AND NOT isnan(regr_sxy(lag_12, ratio_1_3) / sqrt(regr_sxx(lag_12, ratio_1_3) * regr_syy(lag_12, ratio_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, ratio_1_3) / sqrt(regr_sxx(lag_12, ratio_1_3) * regr_syy(lag_12, ratio_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_3' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, ratio_1_3) > 0 AND regr_syy(mean_1_3, ratio_1_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, ratio_1_3) / sqrt(regr_sxx(mean_1_3, ratio_1_3) * regr_syy(mean_1_3, ratio_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, ratio_1_3) / sqrt(regr_sxx(mean_1_3, ratio_1_3) * regr_syy(mean_1_3, ratio_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_3' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, ratio_1_3) > 0 AND regr_syy(volatility_1_3, ratio_1_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, ratio_1_3) / sqrt(regr_sxx(volatility_1_3, ratio_1_3) * regr_syy(volatility_1_3, ratio_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, ratio_1_3) / sqrt(regr_sxx(volatility_1_3, ratio_1_3) * regr_syy(volatility_1_3, ratio_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, variation_1_3) > 0 AND regr_syy(amount, variation_1_3) > 0
+    AND NOT isnan(regr_sxy(amount, variation_1_3) / sqrt(regr_sxx(amount, variation_1_3) * regr_syy(amount, variation_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, variation_1_3) / sqrt(regr_sxx(amount, variation_1_3) * regr_syy(amount, variation_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_3' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, variation_1_3) > 0 AND regr_syy(avg_ticket, variation_1_3) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, variation_1_3) / sqrt(regr_sxx(avg_ticket, variation_1_3) * regr_syy(avg_ticket, variation_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, variation_1_3) / sqrt(regr_sxx(avg_ticket, variation_1_3) * regr_syy(avg_ticket, variation_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_3' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, variation_1_3) > 0 AND regr_syy(interest_amount, variation_1_3) > 0
+    AND NOT isnan(regr_sxy(interest_amount, variation_1_3) / sqrt(regr_sxx(interest_amount, variation_1_3) * regr_syy(interest_amount, variation_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, variation_1_3) / sqrt(regr_sxx(interest_amount, variation_1_3) * regr_syy(interest_amount, variation_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_3' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, variation_1_3) > 0 AND regr_syy(insurance_rate, variation_1_3) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, variation_1_3) / sqrt(regr_sxx(insurance_rate, variation_1_3) * regr_syy(insurance_rate, variation_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, variation_1_3) / sqrt(regr_sxx(insurance_rate, variation_1_3) * regr_syy(insurance_rate, variation_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_3' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, variation_1_3) > 0 AND regr_syy(sin_month, variation_1_3) > 0
+    AND NOT isnan(regr_sxy(sin_month, variation_1_3) / sqrt(regr_sxx(sin_month, variation_1_3) * regr_syy(sin_month, variation_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, variation_1_3) / sqrt(regr_sxx(sin_month, variation_1_3) * regr_syy(sin_month, variation_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_3' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, variation_1_3) > 0 AND regr_syy(cos_month, variation_1_3) > 0
+    AND NOT isnan(regr_sxy(cos_month, variation_1_3) / sqrt(regr_sxx(cos_month, variation_1_3) * regr_syy(cos_month, variation_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, variation_1_3) / sqrt(regr_sxx(cos_month, variation_1_3) * regr_syy(cos_month, variation_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_3' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, variation_1_3) > 0 AND regr_syy(lag_1, variation_1_3) > 0
+    AND NOT isnan(regr_sxy(lag_1, variation_1_3) / sqrt(regr_sxx(lag_1, variation_1_3) * regr_syy(lag_1, variation_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, variation_1_3) / sqrt(regr_sxx(lag_1, variation_1_3) * regr_syy(lag_1, variation_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_3' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, variation_1_3) > 0 AND regr_syy(lag_12, variation_1_3) > 0
+    AND NOT isnan(regr_sxy(lag_12, variation_1_3) / sqrt(regr_sxx(lag_12, variation_1_3) * regr_syy(lag_12, variation_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, variation_1_3) / sqrt(regr_sxx(lag_12, variation_1_3) * regr_syy(lag_12, variation_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_3' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, variation_1_3) > 0 AND regr_syy(mean_1_3, variation_1_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, variation_1_3) / sqrt(regr_sxx(mean_1_3, variation_1_3) * regr_syy(mean_1_3, variation_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, variation_1_3) / sqrt(regr_sxx(mean_1_3, variation_1_3) * regr_syy(mean_1_3, variation_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_3' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, variation_1_3) > 0 AND regr_syy(volatility_1_3, variation_1_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, variation_1_3) / sqrt(regr_sxx(volatility_1_3, variation_1_3) * regr_syy(volatility_1_3, variation_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, variation_1_3) / sqrt(regr_sxx(volatility_1_3, variation_1_3) * regr_syy(volatility_1_3, variation_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_3' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, variation_1_3) > 0 AND regr_syy(ratio_1_3, variation_1_3) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, variation_1_3) / sqrt(regr_sxx(ratio_1_3, variation_1_3) * regr_syy(ratio_1_3, variation_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, variation_1_3) / sqrt(regr_sxx(ratio_1_3, variation_1_3) * regr_syy(ratio_1_3, variation_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, frequency_1_3) > 0 AND regr_syy(amount, frequency_1_3) > 0
+    AND NOT isnan(regr_sxy(amount, frequency_1_3) / sqrt(regr_sxx(amount, frequency_1_3) * regr_syy(amount, frequency_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, frequency_1_3) / sqrt(regr_sxx(amount, frequency_1_3) * regr_syy(amount, frequency_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_3' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, frequency_1_3) > 0 AND regr_syy(avg_ticket, frequency_1_3) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, frequency_1_3) / sqrt(regr_sxx(avg_ticket, frequency_1_3) * regr_syy(avg_ticket, frequency_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, frequency_1_3) / sqrt(regr_sxx(avg_ticket, frequency_1_3) * regr_syy(avg_ticket, frequency_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_3' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, frequency_1_3) > 0 AND regr_syy(interest_amount, frequency_1_3) > 0
+    AND NOT isnan(regr_sxy(interest_amount, frequency_1_3) / sqrt(regr_sxx(interest_amount, frequency_1_3) * regr_syy(interest_amount, frequency_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, frequency_1_3) / sqrt(regr_sxx(interest_amount, frequency_1_3) * regr_syy(interest_amount, frequency_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_3' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, frequency_1_3) > 0 AND regr_syy(insurance_rate, frequency_1_3) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, frequency_1_3) / sqrt(regr_sxx(insurance_rate, frequency_1_3) * regr_syy(insurance_rate, frequency_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, frequency_1_3) / sqrt(regr_sxx(insurance_rate, frequency_1_3) * regr_syy(insurance_rate, frequency_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_3' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, frequency_1_3) > 0 AND regr_syy(sin_month, frequency_1_3) > 0
+    AND NOT isnan(regr_sxy(sin_month, frequency_1_3) / sqrt(regr_sxx(sin_month, frequency_1_3) * regr_syy(sin_month, frequency_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, frequency_1_3) / sqrt(regr_sxx(sin_month, frequency_1_3) * regr_syy(sin_month, frequency_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_3' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, frequency_1_3) > 0 AND regr_syy(cos_month, frequency_1_3) > 0
+    AND NOT isnan(regr_sxy(cos_month, frequency_1_3) / sqrt(regr_sxx(cos_month, frequency_1_3) * regr_syy(cos_month, frequency_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, frequency_1_3) / sqrt(regr_sxx(cos_month, frequency_1_3) * regr_syy(cos_month, frequency_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_3' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, frequency_1_3) > 0 AND regr_syy(lag_1, frequency_1_3) > 0
+    AND NOT isnan(regr_sxy(lag_1, frequency_1_3) / sqrt(regr_sxx(lag_1, frequency_1_3) * regr_syy(lag_1, frequency_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, frequency_1_3) / sqrt(regr_sxx(lag_1, frequency_1_3) * regr_syy(lag_1, frequency_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_3' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, frequency_1_3) > 0 AND regr_syy(lag_12, frequency_1_3) > 0
+    AND NOT isnan(regr_sxy(lag_12, frequency_1_3) / sqrt(regr_sxx(lag_12, frequency_1_3) * regr_syy(lag_12, frequency_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, frequency_1_3) / sqrt(regr_sxx(lag_12, frequency_1_3) * regr_syy(lag_12, frequency_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_3' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, frequency_1_3) > 0 AND regr_syy(mean_1_3, frequency_1_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, frequency_1_3) / sqrt(regr_sxx(mean_1_3, frequency_1_3) * regr_syy(mean_1_3, frequency_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, frequency_1_3) / sqrt(regr_sxx(mean_1_3, frequency_1_3) * regr_syy(mean_1_3, frequency_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_3' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, frequency_1_3) > 0 AND regr_syy(volatility_1_3, frequency_1_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, frequency_1_3) / sqrt(regr_sxx(volatility_1_3, frequency_1_3) * regr_syy(volatility_1_3, frequency_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, frequency_1_3) / sqrt(regr_sxx(volatility_1_3, frequency_1_3) * regr_syy(volatility_1_3, frequency_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_3' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, frequency_1_3) > 0 AND regr_syy(ratio_1_3, frequency_1_3) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, frequency_1_3) / sqrt(regr_sxx(ratio_1_3, frequency_1_3) * regr_syy(ratio_1_3, frequency_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, frequency_1_3) / sqrt(regr_sxx(ratio_1_3, frequency_1_3) * regr_syy(ratio_1_3, frequency_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_3' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, frequency_1_3) > 0 AND regr_syy(variation_1_3, frequency_1_3) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, frequency_1_3) / sqrt(regr_sxx(variation_1_3, frequency_1_3) * regr_syy(variation_1_3, frequency_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, frequency_1_3) / sqrt(regr_sxx(variation_1_3, frequency_1_3) * regr_syy(variation_1_3, frequency_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE active_1_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, active_1_3) > 0 AND regr_syy(amount, active_1_3) > 0
+    AND NOT isnan(regr_sxy(amount, active_1_3) / sqrt(regr_sxx(amount, active_1_3) * regr_syy(amount, active_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, active_1_3) / sqrt(regr_sxx(amount, active_1_3) * regr_syy(amount, active_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_3' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE active_1_3 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_3 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, active_1_3) > 0 AND regr_syy(avg_ticket, active_1_3) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, active_1_3) / sqrt(regr_sxx(avg_ticket, active_1_3) * regr_syy(avg_ticket, active_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, active_1_3) / sqrt(regr_sxx(avg_ticket, active_1_3) * regr_syy(avg_ticket, active_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_3' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE active_1_3 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_3 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, active_1_3) > 0 AND regr_syy(interest_amount, active_1_3) > 0
+    AND NOT isnan(regr_sxy(interest_amount, active_1_3) / sqrt(regr_sxx(interest_amount, active_1_3) * regr_syy(interest_amount, active_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, active_1_3) / sqrt(regr_sxx(interest_amount, active_1_3) * regr_syy(interest_amount, active_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_3' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE active_1_3 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_3 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, active_1_3) > 0 AND regr_syy(insurance_rate, active_1_3) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, active_1_3) / sqrt(regr_sxx(insurance_rate, active_1_3) * regr_syy(insurance_rate, active_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, active_1_3) / sqrt(regr_sxx(insurance_rate, active_1_3) * regr_syy(insurance_rate, active_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_3' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE active_1_3 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_3 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, active_1_3) > 0 AND regr_syy(sin_month, active_1_3) > 0
+    AND NOT isnan(regr_sxy(sin_month, active_1_3) / sqrt(regr_sxx(sin_month, active_1_3) * regr_syy(sin_month, active_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, active_1_3) / sqrt(regr_sxx(sin_month, active_1_3) * regr_syy(sin_month, active_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_3' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE active_1_3 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_3 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, active_1_3) > 0 AND regr_syy(cos_month, active_1_3) > 0
+    AND NOT isnan(regr_sxy(cos_month, active_1_3) / sqrt(regr_sxx(cos_month, active_1_3) * regr_syy(cos_month, active_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, active_1_3) / sqrt(regr_sxx(cos_month, active_1_3) * regr_syy(cos_month, active_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_3' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE active_1_3 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_3 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, active_1_3) > 0 AND regr_syy(lag_1, active_1_3) > 0
+    AND NOT isnan(regr_sxy(lag_1, active_1_3) / sqrt(regr_sxx(lag_1, active_1_3) * regr_syy(lag_1, active_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, active_1_3) / sqrt(regr_sxx(lag_1, active_1_3) * regr_syy(lag_1, active_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_3' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE active_1_3 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_3 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, active_1_3) > 0 AND regr_syy(lag_12, active_1_3) > 0
+    AND NOT isnan(regr_sxy(lag_12, active_1_3) / sqrt(regr_sxx(lag_12, active_1_3) * regr_syy(lag_12, active_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, active_1_3) / sqrt(regr_sxx(lag_12, active_1_3) * regr_syy(lag_12, active_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_3' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE active_1_3 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_3 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, active_1_3) > 0 AND regr_syy(mean_1_3, active_1_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, active_1_3) / sqrt(regr_sxx(mean_1_3, active_1_3) * regr_syy(mean_1_3, active_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, active_1_3) / sqrt(regr_sxx(mean_1_3, active_1_3) * regr_syy(mean_1_3, active_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_3' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE active_1_3 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_3 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, active_1_3) > 0 AND regr_syy(volatility_1_3, active_1_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, active_1_3) / sqrt(regr_sxx(volatility_1_3, active_1_3) * regr_syy(volatility_1_3, active_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, active_1_3) / sqrt(regr_sxx(volatility_1_3, active_1_3) * regr_syy(volatility_1_3, active_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_3' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE active_1_3 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_3 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, active_1_3) > 0 AND regr_syy(ratio_1_3, active_1_3) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, active_1_3) / sqrt(regr_sxx(ratio_1_3, active_1_3) * regr_syy(ratio_1_3, active_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, active_1_3) / sqrt(regr_sxx(ratio_1_3, active_1_3) * regr_syy(ratio_1_3, active_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_3' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE active_1_3 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_3 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, active_1_3) > 0 AND regr_syy(variation_1_3, active_1_3) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, active_1_3) / sqrt(regr_sxx(variation_1_3, active_1_3) * regr_syy(variation_1_3, active_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, active_1_3) / sqrt(regr_sxx(variation_1_3, active_1_3) * regr_syy(variation_1_3, active_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_3' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE active_1_3 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_3 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, active_1_3) > 0 AND regr_syy(frequency_1_3, active_1_3) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, active_1_3) / sqrt(regr_sxx(frequency_1_3, active_1_3) * regr_syy(frequency_1_3, active_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, active_1_3) / sqrt(regr_sxx(frequency_1_3, active_1_3) * regr_syy(frequency_1_3, active_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, mean_1_6) > 0 AND regr_syy(amount, mean_1_6) > 0
+    AND NOT isnan(regr_sxy(amount, mean_1_6) / sqrt(regr_sxx(amount, mean_1_6) * regr_syy(amount, mean_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, mean_1_6) / sqrt(regr_sxx(amount, mean_1_6) * regr_syy(amount, mean_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_6' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, mean_1_6) > 0 AND regr_syy(avg_ticket, mean_1_6) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, mean_1_6) / sqrt(regr_sxx(avg_ticket, mean_1_6) * regr_syy(avg_ticket, mean_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, mean_1_6) / sqrt(regr_sxx(avg_ticket, mean_1_6) * regr_syy(avg_ticket, mean_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_6' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, mean_1_6) > 0 AND regr_syy(interest_amount, mean_1_6) > 0
+    AND NOT isnan(regr_sxy(interest_amount, mean_1_6) / sqrt(regr_sxx(interest_amount, mean_1_6) * regr_syy(interest_amount, mean_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, mean_1_6) / sqrt(regr_sxx(interest_amount, mean_1_6) * regr_syy(interest_amount, mean_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_6' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, mean_1_6) > 0 AND regr_syy(insurance_rate, mean_1_6) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, mean_1_6) / sqrt(regr_sxx(insurance_rate, mean_1_6) * regr_syy(insurance_rate, mean_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, mean_1_6) / sqrt(regr_sxx(insurance_rate, mean_1_6) * regr_syy(insurance_rate, mean_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_6' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, mean_1_6) > 0 AND regr_syy(sin_month, mean_1_6) > 0
+    AND NOT isnan(regr_sxy(sin_month, mean_1_6) / sqrt(regr_sxx(sin_month, mean_1_6) * regr_syy(sin_month, mean_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, mean_1_6) / sqrt(regr_sxx(sin_month, mean_1_6) * regr_syy(sin_month, mean_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_6' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, mean_1_6) > 0 AND regr_syy(cos_month, mean_1_6) > 0
+    AND NOT isnan(regr_sxy(cos_month, mean_1_6) / sqrt(regr_sxx(cos_month, mean_1_6) * regr_syy(cos_month, mean_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, mean_1_6) / sqrt(regr_sxx(cos_month, mean_1_6) * regr_syy(cos_month, mean_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_6' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, mean_1_6) > 0 AND regr_syy(lag_1, mean_1_6) > 0
+    AND NOT isnan(regr_sxy(lag_1, mean_1_6) / sqrt(regr_sxx(lag_1, mean_1_6) * regr_syy(lag_1, mean_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, mean_1_6) / sqrt(regr_sxx(lag_1, mean_1_6) * regr_syy(lag_1, mean_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_6' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, mean_1_6) > 0 AND regr_syy(lag_12, mean_1_6) > 0
+    AND NOT isnan(regr_sxy(lag_12, mean_1_6) / sqrt(regr_sxx(lag_12, mean_1_6) * regr_syy(lag_12, mean_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, mean_1_6) / sqrt(regr_sxx(lag_12, mean_1_6) * regr_syy(lag_12, mean_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_6' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, mean_1_6) > 0 AND regr_syy(mean_1_3, mean_1_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, mean_1_6) / sqrt(regr_sxx(mean_1_3, mean_1_6) * regr_syy(mean_1_3, mean_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, mean_1_6) / sqrt(regr_sxx(mean_1_3, mean_1_6) * regr_syy(mean_1_3, mean_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_6' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, mean_1_6) > 0 AND regr_syy(volatility_1_3, mean_1_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, mean_1_6) / sqrt(regr_sxx(volatility_1_3, mean_1_6) * regr_syy(volatility_1_3, mean_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, mean_1_6) / sqrt(regr_sxx(volatility_1_3, mean_1_6) * regr_syy(volatility_1_3, mean_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_6' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, mean_1_6) > 0 AND regr_syy(ratio_1_3, mean_1_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, mean_1_6) / sqrt(regr_sxx(ratio_1_3, mean_1_6) * regr_syy(ratio_1_3, mean_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, mean_1_6) / sqrt(regr_sxx(ratio_1_3, mean_1_6) * regr_syy(ratio_1_3, mean_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_6' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, mean_1_6) > 0 AND regr_syy(variation_1_3, mean_1_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, mean_1_6) / sqrt(regr_sxx(variation_1_3, mean_1_6) * regr_syy(variation_1_3, mean_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, mean_1_6) / sqrt(regr_sxx(variation_1_3, mean_1_6) * regr_syy(variation_1_3, mean_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_6' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, mean_1_6) > 0 AND regr_syy(frequency_1_3, mean_1_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, mean_1_6) / sqrt(regr_sxx(frequency_1_3, mean_1_6) * regr_syy(frequency_1_3, mean_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, mean_1_6) / sqrt(regr_sxx(frequency_1_3, mean_1_6) * regr_syy(frequency_1_3, mean_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_6' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, mean_1_6) > 0 AND regr_syy(active_1_3, mean_1_6) > 0
+    AND NOT isnan(regr_sxy(active_1_3, mean_1_6) / sqrt(regr_sxx(active_1_3, mean_1_6) * regr_syy(active_1_3, mean_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, mean_1_6) / sqrt(regr_sxx(active_1_3, mean_1_6) * regr_syy(active_1_3, mean_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, volatility_1_6) > 0 AND regr_syy(amount, volatility_1_6) > 0
+    AND NOT isnan(regr_sxy(amount, volatility_1_6) / sqrt(regr_sxx(amount, volatility_1_6) * regr_syy(amount, volatility_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, volatility_1_6) / sqrt(regr_sxx(amount, volatility_1_6) * regr_syy(amount, volatility_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_6' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, volatility_1_6) > 0 AND regr_syy(avg_ticket, volatility_1_6) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, volatility_1_6) / sqrt(regr_sxx(avg_ticket, volatility_1_6) * regr_syy(avg_ticket, volatility_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, volatility_1_6) / sqrt(regr_sxx(avg_ticket, volatility_1_6) * regr_syy(avg_ticket, volatility_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_6' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, volatility_1_6) > 0 AND regr_syy(interest_amount, volatility_1_6) > 0
+    AND NOT isnan(regr_sxy(interest_amount, volatility_1_6) / sqrt(regr_sxx(interest_amount, volatility_1_6) * regr_syy(interest_amount, volatility_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, volatility_1_6) / sqrt(regr_sxx(interest_amount, volatility_1_6) * regr_syy(interest_amount, volatility_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_6' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, volatility_1_6) > 0 AND regr_syy(insurance_rate, volatility_1_6) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, volatility_1_6) / sqrt(regr_sxx(insurance_rate, volatility_1_6) * regr_syy(insurance_rate, volatility_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, volatility_1_6) / sqrt(regr_sxx(insurance_rate, volatility_1_6) * regr_syy(insurance_rate, volatility_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_6' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, volatility_1_6) > 0 AND regr_syy(sin_month, volatility_1_6) > 0
+    AND NOT isnan(regr_sxy(sin_month, volatility_1_6) / sqrt(regr_sxx(sin_month, volatility_1_6) * regr_syy(sin_month, volatility_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, volatility_1_6) / sqrt(regr_sxx(sin_month, volatility_1_6) * regr_syy(sin_month, volatility_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_6' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, volatility_1_6) > 0 AND regr_syy(cos_month, volatility_1_6) > 0
+    AND NOT isnan(regr_sxy(cos_month, volatility_1_6) / sqrt(regr_sxx(cos_month, volatility_1_6) * regr_syy(cos_month, volatility_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, volatility_1_6) / sqrt(regr_sxx(cos_month, volatility_1_6) * regr_syy(cos_month, volatility_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_6' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, volatility_1_6) > 0 AND regr_syy(lag_1, volatility_1_6) > 0
+    AND NOT isnan(regr_sxy(lag_1, volatility_1_6) / sqrt(regr_sxx(lag_1, volatility_1_6) * regr_syy(lag_1, volatility_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, volatility_1_6) / sqrt(regr_sxx(lag_1, volatility_1_6) * regr_syy(lag_1, volatility_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_6' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, volatility_1_6) > 0 AND regr_syy(lag_12, volatility_1_6) > 0
+    AND NOT isnan(regr_sxy(lag_12, volatility_1_6) / sqrt(regr_sxx(lag_12, volatility_1_6) * regr_syy(lag_12, volatility_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, volatility_1_6) / sqrt(regr_sxx(lag_12, volatility_1_6) * regr_syy(lag_12, volatility_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_6' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, volatility_1_6) > 0 AND regr_syy(mean_1_3, volatility_1_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, volatility_1_6) / sqrt(regr_sxx(mean_1_3, volatility_1_6) * regr_syy(mean_1_3, volatility_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, volatility_1_6) / sqrt(regr_sxx(mean_1_3, volatility_1_6) * regr_syy(mean_1_3, volatility_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_6' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, volatility_1_6) > 0 AND regr_syy(volatility_1_3, volatility_1_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, volatility_1_6) / sqrt(regr_sxx(volatility_1_3, volatility_1_6) * regr_syy(volatility_1_3, volatility_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, volatility_1_6) / sqrt(regr_sxx(volatility_1_3, volatility_1_6) * regr_syy(volatility_1_3, volatility_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_6' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, volatility_1_6) > 0 AND regr_syy(ratio_1_3, volatility_1_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, volatility_1_6) / sqrt(regr_sxx(ratio_1_3, volatility_1_6) * regr_syy(ratio_1_3, volatility_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, volatility_1_6) / sqrt(regr_sxx(ratio_1_3, volatility_1_6) * regr_syy(ratio_1_3, volatility_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_6' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, volatility_1_6) > 0 AND regr_syy(variation_1_3, volatility_1_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, volatility_1_6) / sqrt(regr_sxx(variation_1_3, volatility_1_6) * regr_syy(variation_1_3, volatility_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, volatility_1_6) / sqrt(regr_sxx(variation_1_3, volatility_1_6) * regr_syy(variation_1_3, volatility_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_6' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, volatility_1_6) > 0 AND regr_syy(frequency_1_3, volatility_1_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, volatility_1_6) / sqrt(regr_sxx(frequency_1_3, volatility_1_6) * regr_syy(frequency_1_3, volatility_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, volatility_1_6) / sqrt(regr_sxx(frequency_1_3, volatility_1_6) * regr_syy(frequency_1_3, volatility_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_6' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, volatility_1_6) > 0 AND regr_syy(active_1_3, volatility_1_6) > 0
+    AND NOT isnan(regr_sxy(active_1_3, volatility_1_6) / sqrt(regr_sxx(active_1_3, volatility_1_6) * regr_syy(active_1_3, volatility_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, volatility_1_6) / sqrt(regr_sxx(active_1_3, volatility_1_6) * regr_syy(active_1_3, volatility_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_6' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, volatility_1_6) > 0 AND regr_syy(mean_1_6, volatility_1_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, volatility_1_6) / sqrt(regr_sxx(mean_1_6, volatility_1_6) * regr_syy(mean_1_6, volatility_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, volatility_1_6) / sqrt(regr_sxx(mean_1_6, volatility_1_6) * regr_syy(mean_1_6, volatility_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, ratio_1_6) > 0 AND regr_syy(amount, ratio_1_6) > 0
+    AND NOT isnan(regr_sxy(amount, ratio_1_6) / sqrt(regr_sxx(amount, ratio_1_6) * regr_syy(amount, ratio_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, ratio_1_6) / sqrt(regr_sxx(amount, ratio_1_6) * regr_syy(amount, ratio_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_6' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, ratio_1_6) > 0 AND regr_syy(avg_ticket, ratio_1_6) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, ratio_1_6) / sqrt(regr_sxx(avg_ticket, ratio_1_6) * regr_syy(avg_ticket, ratio_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, ratio_1_6) / sqrt(regr_sxx(avg_ticket, ratio_1_6) * regr_syy(avg_ticket, ratio_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_6' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, ratio_1_6) > 0 AND regr_syy(interest_amount, ratio_1_6) > 0
+    AND NOT isnan(regr_sxy(interest_amount, ratio_1_6) / sqrt(regr_sxx(interest_amount, ratio_1_6) * regr_syy(interest_amount, ratio_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, ratio_1_6) / sqrt(regr_sxx(interest_amount, ratio_1_6) * regr_syy(interest_amount, ratio_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_6' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, ratio_1_6) > 0 AND regr_syy(insurance_rate, ratio_1_6) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, ratio_1_6) / sqrt(regr_sxx(insurance_rate, ratio_1_6) * regr_syy(insurance_rate, ratio_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, ratio_1_6) / sqrt(regr_sxx(insurance_rate, ratio_1_6) * regr_syy(insurance_rate, ratio_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_6' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, ratio_1_6) > 0 AND regr_syy(sin_month, ratio_1_6) > 0
+    AND NOT isnan(regr_sxy(sin_month, ratio_1_6) / sqrt(regr_sxx(sin_month, ratio_1_6) * regr_syy(sin_month, ratio_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, ratio_1_6) / sqrt(regr_sxx(sin_month, ratio_1_6) * regr_syy(sin_month, ratio_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_6' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, ratio_1_6) > 0 AND regr_syy(cos_month, ratio_1_6) > 0
+    AND NOT isnan(regr_sxy(cos_month, ratio_1_6) / sqrt(regr_sxx(cos_month, ratio_1_6) * regr_syy(cos_month, ratio_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, ratio_1_6) / sqrt(regr_sxx(cos_month, ratio_1_6) * regr_syy(cos_month, ratio_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_6' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, ratio_1_6) > 0 AND regr_syy(lag_1, ratio_1_6) > 0
+    AND NOT isnan(regr_sxy(lag_1, ratio_1_6) / sqrt(regr_sxx(lag_1, ratio_1_6) * regr_syy(lag_1, ratio_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, ratio_1_6) / sqrt(regr_sxx(lag_1, ratio_1_6) * regr_syy(lag_1, ratio_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_6' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, ratio_1_6) > 0 AND regr_syy(lag_12, ratio_1_6) > 0
+    AND NOT isnan(regr_sxy(lag_12, ratio_1_6) / sqrt(regr_sxx(lag_12, ratio_1_6) * regr_syy(lag_12, ratio_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, ratio_1_6) / sqrt(regr_sxx(lag_12, ratio_1_6) * regr_syy(lag_12, ratio_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_6' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, ratio_1_6) > 0 AND regr_syy(mean_1_3, ratio_1_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, ratio_1_6) / sqrt(regr_sxx(mean_1_3, ratio_1_6) * regr_syy(mean_1_3, ratio_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, ratio_1_6) / sqrt(regr_sxx(mean_1_3, ratio_1_6) * regr_syy(mean_1_3, ratio_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_6' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, ratio_1_6) > 0 AND regr_syy(volatility_1_3, ratio_1_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, ratio_1_6) / sqrt(regr_sxx(volatility_1_3, ratio_1_6) * regr_syy(volatility_1_3, ratio_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, ratio_1_6) / sqrt(regr_sxx(volatility_1_3, ratio_1_6) * regr_syy(volatility_1_3, ratio_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_6' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, ratio_1_6) > 0 AND regr_syy(ratio_1_3, ratio_1_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, ratio_1_6) / sqrt(regr_sxx(ratio_1_3, ratio_1_6) * regr_syy(ratio_1_3, ratio_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, ratio_1_6) / sqrt(regr_sxx(ratio_1_3, ratio_1_6) * regr_syy(ratio_1_3, ratio_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_6' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, ratio_1_6) > 0 AND regr_syy(variation_1_3, ratio_1_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, ratio_1_6) / sqrt(regr_sxx(variation_1_3, ratio_1_6) * regr_syy(variation_1_3, ratio_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, ratio_1_6) / sqrt(regr_sxx(variation_1_3, ratio_1_6) * regr_syy(variation_1_3, ratio_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_6' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, ratio_1_6) > 0 AND regr_syy(frequency_1_3, ratio_1_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, ratio_1_6) / sqrt(regr_sxx(frequency_1_3, ratio_1_6) * regr_syy(frequency_1_3, ratio_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, ratio_1_6) / sqrt(regr_sxx(frequency_1_3, ratio_1_6) * regr_syy(frequency_1_3, ratio_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_6' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, ratio_1_6) > 0 AND regr_syy(active_1_3, ratio_1_6) > 0
+    AND NOT isnan(regr_sxy(active_1_3, ratio_1_6) / sqrt(regr_sxx(active_1_3, ratio_1_6) * regr_syy(active_1_3, ratio_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, ratio_1_6) / sqrt(regr_sxx(active_1_3, ratio_1_6) * regr_syy(active_1_3, ratio_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_6' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, ratio_1_6) > 0 AND regr_syy(mean_1_6, ratio_1_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, ratio_1_6) / sqrt(regr_sxx(mean_1_6, ratio_1_6) * regr_syy(mean_1_6, ratio_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, ratio_1_6) / sqrt(regr_sxx(mean_1_6, ratio_1_6) * regr_syy(mean_1_6, ratio_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_6' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, ratio_1_6) > 0 AND regr_syy(volatility_1_6, ratio_1_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, ratio_1_6) / sqrt(regr_sxx(volatility_1_6, ratio_1_6) * regr_syy(volatility_1_6, ratio_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, ratio_1_6) / sqrt(regr_sxx(volatility_1_6, ratio_1_6) * regr_syy(volatility_1_6, ratio_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, variation_1_6) > 0 AND regr_syy(amount, variation_1_6) > 0
+    AND NOT isnan(regr_sxy(amount, variation_1_6) / sqrt(regr_sxx(amount, variation_1_6) * regr_syy(amount, variation_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, variation_1_6) / sqrt(regr_sxx(amount, variation_1_6) * regr_syy(amount, variation_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_6' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, variation_1_6) > 0 AND regr_syy(avg_ticket, variation_1_6) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, variation_1_6) / sqrt(regr_sxx(avg_ticket, variation_1_6) * regr_syy(avg_ticket, variation_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, variation_1_6) / sqrt(regr_sxx(avg_ticket, variation_1_6) * regr_syy(avg_ticket, variation_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_6' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, variation_1_6) > 0 AND regr_syy(interest_amount, variation_1_6) > 0
+    AND NOT isnan(regr_sxy(interest_amount, variation_1_6) / sqrt(regr_sxx(interest_amount, variation_1_6) * regr_syy(interest_amount, variation_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, variation_1_6) / sqrt(regr_sxx(interest_amount, variation_1_6) * regr_syy(interest_amount, variation_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_6' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, variation_1_6) > 0 AND regr_syy(insurance_rate, variation_1_6) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, variation_1_6) / sqrt(regr_sxx(insurance_rate, variation_1_6) * regr_syy(insurance_rate, variation_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, variation_1_6) / sqrt(regr_sxx(insurance_rate, variation_1_6) * regr_syy(insurance_rate, variation_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_6' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, variation_1_6) > 0 AND regr_syy(sin_month, variation_1_6) > 0
+    AND NOT isnan(regr_sxy(sin_month, variation_1_6) / sqrt(regr_sxx(sin_month, variation_1_6) * regr_syy(sin_month, variation_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, variation_1_6) / sqrt(regr_sxx(sin_month, variation_1_6) * regr_syy(sin_month, variation_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_6' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, variation_1_6) > 0 AND regr_syy(cos_month, variation_1_6) > 0
+    AND NOT isnan(regr_sxy(cos_month, variation_1_6) / sqrt(regr_sxx(cos_month, variation_1_6) * regr_syy(cos_month, variation_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, variation_1_6) / sqrt(regr_sxx(cos_month, variation_1_6) * regr_syy(cos_month, variation_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_6' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, variation_1_6) > 0 AND regr_syy(lag_1, variation_1_6) > 0
+    AND NOT isnan(regr_sxy(lag_1, variation_1_6) / sqrt(regr_sxx(lag_1, variation_1_6) * regr_syy(lag_1, variation_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, variation_1_6) / sqrt(regr_sxx(lag_1, variation_1_6) * regr_syy(lag_1, variation_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_6' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, variation_1_6) > 0 AND regr_syy(lag_12, variation_1_6) > 0
+    AND NOT isnan(regr_sxy(lag_12, variation_1_6) / sqrt(regr_sxx(lag_12, variation_1_6) * regr_syy(lag_12, variation_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, variation_1_6) / sqrt(regr_sxx(lag_12, variation_1_6) * regr_syy(lag_12, variation_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_6' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, variation_1_6) > 0 AND regr_syy(mean_1_3, variation_1_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, variation_1_6) / sqrt(regr_sxx(mean_1_3, variation_1_6) * regr_syy(mean_1_3, variation_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, variation_1_6) / sqrt(regr_sxx(mean_1_3, variation_1_6) * regr_syy(mean_1_3, variation_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_6' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, variation_1_6) > 0 AND regr_syy(volatility_1_3, variation_1_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, variation_1_6) / sqrt(regr_sxx(volatility_1_3, variation_1_6) * regr_syy(volatility_1_3, variation_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, variation_1_6) / sqrt(regr_sxx(volatility_1_3, variation_1_6) * regr_syy(volatility_1_3, variation_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_6' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, variation_1_6) > 0 AND regr_syy(ratio_1_3, variation_1_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, variation_1_6) / sqrt(regr_sxx(ratio_1_3, variation_1_6) * regr_syy(ratio_1_3, variation_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, variation_1_6) / sqrt(regr_sxx(ratio_1_3, variation_1_6) * regr_syy(ratio_1_3, variation_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_6' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, variation_1_6) > 0 AND regr_syy(variation_1_3, variation_1_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, variation_1_6) / sqrt(regr_sxx(variation_1_3, variation_1_6) * regr_syy(variation_1_3, variation_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, variation_1_6) / sqrt(regr_sxx(variation_1_3, variation_1_6) * regr_syy(variation_1_3, variation_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_6' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, variation_1_6) > 0 AND regr_syy(frequency_1_3, variation_1_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, variation_1_6) / sqrt(regr_sxx(frequency_1_3, variation_1_6) * regr_syy(frequency_1_3, variation_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, variation_1_6) / sqrt(regr_sxx(frequency_1_3, variation_1_6) * regr_syy(frequency_1_3, variation_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_6' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, variation_1_6) > 0 AND regr_syy(active_1_3, variation_1_6) > 0
+    AND NOT isnan(regr_sxy(active_1_3, variation_1_6) / sqrt(regr_sxx(active_1_3, variation_1_6) * regr_syy(active_1_3, variation_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, variation_1_6) / sqrt(regr_sxx(active_1_3, variation_1_6) * regr_syy(active_1_3, variation_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_6' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, variation_1_6) > 0 AND regr_syy(mean_1_6, variation_1_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, variation_1_6) / sqrt(regr_sxx(mean_1_6, variation_1_6) * regr_syy(mean_1_6, variation_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, variation_1_6) / sqrt(regr_sxx(mean_1_6, variation_1_6) * regr_syy(mean_1_6, variation_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_6' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, variation_1_6) > 0 AND regr_syy(volatility_1_6, variation_1_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, variation_1_6) / sqrt(regr_sxx(volatility_1_6, variation_1_6) * regr_syy(volatility_1_6, variation_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, variation_1_6) / sqrt(regr_sxx(volatility_1_6, variation_1_6) * regr_syy(volatility_1_6, variation_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_6' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, variation_1_6) > 0 AND regr_syy(ratio_1_6, variation_1_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, variation_1_6) / sqrt(regr_sxx(ratio_1_6, variation_1_6) * regr_syy(ratio_1_6, variation_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, variation_1_6) / sqrt(regr_sxx(ratio_1_6, variation_1_6) * regr_syy(ratio_1_6, variation_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, frequency_1_6) > 0 AND regr_syy(amount, frequency_1_6) > 0
+    AND NOT isnan(regr_sxy(amount, frequency_1_6) / sqrt(regr_sxx(amount, frequency_1_6) * regr_syy(amount, frequency_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, frequency_1_6) / sqrt(regr_sxx(amount, frequency_1_6) * regr_syy(amount, frequency_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_6' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, frequency_1_6) > 0 AND regr_syy(avg_ticket, frequency_1_6) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, frequency_1_6) / sqrt(regr_sxx(avg_ticket, frequency_1_6) * regr_syy(avg_ticket, frequency_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, frequency_1_6) / sqrt(regr_sxx(avg_ticket, frequency_1_6) * regr_syy(avg_ticket, frequency_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_6' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, frequency_1_6) > 0 AND regr_syy(interest_amount, frequency_1_6) > 0
+    AND NOT isnan(regr_sxy(interest_amount, frequency_1_6) / sqrt(regr_sxx(interest_amount, frequency_1_6) * regr_syy(interest_amount, frequency_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, frequency_1_6) / sqrt(regr_sxx(interest_amount, frequency_1_6) * regr_syy(interest_amount, frequency_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_6' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, frequency_1_6) > 0 AND regr_syy(insurance_rate, frequency_1_6) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, frequency_1_6) / sqrt(regr_sxx(insurance_rate, frequency_1_6) * regr_syy(insurance_rate, frequency_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, frequency_1_6) / sqrt(regr_sxx(insurance_rate, frequency_1_6) * regr_syy(insurance_rate, frequency_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_6' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, frequency_1_6) > 0 AND regr_syy(sin_month, frequency_1_6) > 0
+    AND NOT isnan(regr_sxy(sin_month, frequency_1_6) / sqrt(regr_sxx(sin_month, frequency_1_6) * regr_syy(sin_month, frequency_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, frequency_1_6) / sqrt(regr_sxx(sin_month, frequency_1_6) * regr_syy(sin_month, frequency_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_6' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, frequency_1_6) > 0 AND regr_syy(cos_month, frequency_1_6) > 0
+    AND NOT isnan(regr_sxy(cos_month, frequency_1_6) / sqrt(regr_sxx(cos_month, frequency_1_6) * regr_syy(cos_month, frequency_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, frequency_1_6) / sqrt(regr_sxx(cos_month, frequency_1_6) * regr_syy(cos_month, frequency_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_6' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, frequency_1_6) > 0 AND regr_syy(lag_1, frequency_1_6) > 0
+    AND NOT isnan(regr_sxy(lag_1, frequency_1_6) / sqrt(regr_sxx(lag_1, frequency_1_6) * regr_syy(lag_1, frequency_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, frequency_1_6) / sqrt(regr_sxx(lag_1, frequency_1_6) * regr_syy(lag_1, frequency_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_6' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, frequency_1_6) > 0 AND regr_syy(lag_12, frequency_1_6) > 0
+    AND NOT isnan(regr_sxy(lag_12, frequency_1_6) / sqrt(regr_sxx(lag_12, frequency_1_6) * regr_syy(lag_12, frequency_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, frequency_1_6) / sqrt(regr_sxx(lag_12, frequency_1_6) * regr_syy(lag_12, frequency_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_6' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, frequency_1_6) > 0 AND regr_syy(mean_1_3, frequency_1_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, frequency_1_6) / sqrt(regr_sxx(mean_1_3, frequency_1_6) * regr_syy(mean_1_3, frequency_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, frequency_1_6) / sqrt(regr_sxx(mean_1_3, frequency_1_6) * regr_syy(mean_1_3, frequency_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_6' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, frequency_1_6) > 0 AND regr_syy(volatility_1_3, frequency_1_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, frequency_1_6) / sqrt(regr_sxx(volatility_1_3, frequency_1_6) * regr_syy(volatility_1_3, frequency_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, frequency_1_6) / sqrt(regr_sxx(volatility_1_3, frequency_1_6) * regr_syy(volatility_1_3, frequency_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_6' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, frequency_1_6) > 0 AND regr_syy(ratio_1_3, frequency_1_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, frequency_1_6) / sqrt(regr_sxx(ratio_1_3, frequency_1_6) * regr_syy(ratio_1_3, frequency_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, frequency_1_6) / sqrt(regr_sxx(ratio_1_3, frequency_1_6) * regr_syy(ratio_1_3, frequency_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_6' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, frequency_1_6) > 0 AND regr_syy(variation_1_3, frequency_1_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, frequency_1_6) / sqrt(regr_sxx(variation_1_3, frequency_1_6) * regr_syy(variation_1_3, frequency_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, frequency_1_6) / sqrt(regr_sxx(variation_1_3, frequency_1_6) * regr_syy(variation_1_3, frequency_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_6' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, frequency_1_6) > 0 AND regr_syy(frequency_1_3, frequency_1_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, frequency_1_6) / sqrt(regr_sxx(frequency_1_3, frequency_1_6) * regr_syy(frequency_1_3, frequency_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, frequency_1_6) / sqrt(regr_sxx(frequency_1_3, frequency_1_6) * regr_syy(frequency_1_3, frequency_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_6' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, frequency_1_6) > 0 AND regr_syy(active_1_3, frequency_1_6) > 0
+    AND NOT isnan(regr_sxy(active_1_3, frequency_1_6) / sqrt(regr_sxx(active_1_3, frequency_1_6) * regr_syy(active_1_3, frequency_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, frequency_1_6) / sqrt(regr_sxx(active_1_3, frequency_1_6) * regr_syy(active_1_3, frequency_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_6' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, frequency_1_6) > 0 AND regr_syy(mean_1_6, frequency_1_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, frequency_1_6) / sqrt(regr_sxx(mean_1_6, frequency_1_6) * regr_syy(mean_1_6, frequency_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, frequency_1_6) / sqrt(regr_sxx(mean_1_6, frequency_1_6) * regr_syy(mean_1_6, frequency_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_6' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, frequency_1_6) > 0 AND regr_syy(volatility_1_6, frequency_1_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, frequency_1_6) / sqrt(regr_sxx(volatility_1_6, frequency_1_6) * regr_syy(volatility_1_6, frequency_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, frequency_1_6) / sqrt(regr_sxx(volatility_1_6, frequency_1_6) * regr_syy(volatility_1_6, frequency_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_6' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, frequency_1_6) > 0 AND regr_syy(ratio_1_6, frequency_1_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, frequency_1_6) / sqrt(regr_sxx(ratio_1_6, frequency_1_6) * regr_syy(ratio_1_6, frequency_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, frequency_1_6) / sqrt(regr_sxx(ratio_1_6, frequency_1_6) * regr_syy(ratio_1_6, frequency_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_6' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, frequency_1_6) > 0 AND regr_syy(variation_1_6, frequency_1_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, frequency_1_6) / sqrt(regr_sxx(variation_1_6, frequency_1_6) * regr_syy(variation_1_6, frequency_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, frequency_1_6) / sqrt(regr_sxx(variation_1_6, frequency_1_6) * regr_syy(variation_1_6, frequency_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE active_1_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, active_1_6) > 0 AND regr_syy(amount, active_1_6) > 0
+    AND NOT isnan(regr_sxy(amount, active_1_6) / sqrt(regr_sxx(amount, active_1_6) * regr_syy(amount, active_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, active_1_6) / sqrt(regr_sxx(amount, active_1_6) * regr_syy(amount, active_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_6' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE active_1_6 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_6 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, active_1_6) > 0 AND regr_syy(avg_ticket, active_1_6) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, active_1_6) / sqrt(regr_sxx(avg_ticket, active_1_6) * regr_syy(avg_ticket, active_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, active_1_6) / sqrt(regr_sxx(avg_ticket, active_1_6) * regr_syy(avg_ticket, active_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_6' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE active_1_6 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_6 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, active_1_6) > 0 AND regr_syy(interest_amount, active_1_6) > 0
+    AND NOT isnan(regr_sxy(interest_amount, active_1_6) / sqrt(regr_sxx(interest_amount, active_1_6) * regr_syy(interest_amount, active_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, active_1_6) / sqrt(regr_sxx(interest_amount, active_1_6) * regr_syy(interest_amount, active_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_6' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE active_1_6 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_6 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, active_1_6) > 0 AND regr_syy(insurance_rate, active_1_6) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, active_1_6) / sqrt(regr_sxx(insurance_rate, active_1_6) * regr_syy(insurance_rate, active_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, active_1_6) / sqrt(regr_sxx(insurance_rate, active_1_6) * regr_syy(insurance_rate, active_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_6' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE active_1_6 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_6 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, active_1_6) > 0 AND regr_syy(sin_month, active_1_6) > 0
+    AND NOT isnan(regr_sxy(sin_month, active_1_6) / sqrt(regr_sxx(sin_month, active_1_6) * regr_syy(sin_month, active_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, active_1_6) / sqrt(regr_sxx(sin_month, active_1_6) * regr_syy(sin_month, active_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_6' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE active_1_6 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_6 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, active_1_6) > 0 AND regr_syy(cos_month, active_1_6) > 0
+    AND NOT isnan(regr_sxy(cos_month, active_1_6) / sqrt(regr_sxx(cos_month, active_1_6) * regr_syy(cos_month, active_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, active_1_6) / sqrt(regr_sxx(cos_month, active_1_6) * regr_syy(cos_month, active_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_6' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE active_1_6 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_6 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, active_1_6) > 0 AND regr_syy(lag_1, active_1_6) > 0
+    AND NOT isnan(regr_sxy(lag_1, active_1_6) / sqrt(regr_sxx(lag_1, active_1_6) * regr_syy(lag_1, active_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, active_1_6) / sqrt(regr_sxx(lag_1, active_1_6) * regr_syy(lag_1, active_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_6' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE active_1_6 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_6 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, active_1_6) > 0 AND regr_syy(lag_12, active_1_6) > 0
+    AND NOT isnan(regr_sxy(lag_12, active_1_6) / sqrt(regr_sxx(lag_12, active_1_6) * regr_syy(lag_12, active_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, active_1_6) / sqrt(regr_sxx(lag_12, active_1_6) * regr_syy(lag_12, active_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_6' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE active_1_6 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_6 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, active_1_6) > 0 AND regr_syy(mean_1_3, active_1_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, active_1_6) / sqrt(regr_sxx(mean_1_3, active_1_6) * regr_syy(mean_1_3, active_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, active_1_6) / sqrt(regr_sxx(mean_1_3, active_1_6) * regr_syy(mean_1_3, active_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_6' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE active_1_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, active_1_6) > 0 AND regr_syy(volatility_1_3, active_1_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, active_1_6) / sqrt(regr_sxx(volatility_1_3, active_1_6) * regr_syy(volatility_1_3, active_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, active_1_6) / sqrt(regr_sxx(volatility_1_3, active_1_6) * regr_syy(volatility_1_3, active_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_6' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE active_1_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, active_1_6) > 0 AND regr_syy(ratio_1_3, active_1_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, active_1_6) / sqrt(regr_sxx(ratio_1_3, active_1_6) * regr_syy(ratio_1_3, active_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, active_1_6) / sqrt(regr_sxx(ratio_1_3, active_1_6) * regr_syy(ratio_1_3, active_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_6' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE active_1_6 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_6 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, active_1_6) > 0 AND regr_syy(variation_1_3, active_1_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, active_1_6) / sqrt(regr_sxx(variation_1_3, active_1_6) * regr_syy(variation_1_3, active_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, active_1_6) / sqrt(regr_sxx(variation_1_3, active_1_6) * regr_syy(variation_1_3, active_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_6' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE active_1_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, active_1_6) > 0 AND regr_syy(frequency_1_3, active_1_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, active_1_6) / sqrt(regr_sxx(frequency_1_3, active_1_6) * regr_syy(frequency_1_3, active_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, active_1_6) / sqrt(regr_sxx(frequency_1_3, active_1_6) * regr_syy(frequency_1_3, active_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_6' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE active_1_6 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_6 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, active_1_6) > 0 AND regr_syy(active_1_3, active_1_6) > 0
+    AND NOT isnan(regr_sxy(active_1_3, active_1_6) / sqrt(regr_sxx(active_1_3, active_1_6) * regr_syy(active_1_3, active_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, active_1_6) / sqrt(regr_sxx(active_1_3, active_1_6) * regr_syy(active_1_3, active_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_6' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE active_1_6 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_6 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, active_1_6) > 0 AND regr_syy(mean_1_6, active_1_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, active_1_6) / sqrt(regr_sxx(mean_1_6, active_1_6) * regr_syy(mean_1_6, active_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, active_1_6) / sqrt(regr_sxx(mean_1_6, active_1_6) * regr_syy(mean_1_6, active_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_6' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE active_1_6 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_6 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, active_1_6) > 0 AND regr_syy(volatility_1_6, active_1_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, active_1_6) / sqrt(regr_sxx(volatility_1_6, active_1_6) * regr_syy(volatility_1_6, active_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, active_1_6) / sqrt(regr_sxx(volatility_1_6, active_1_6) * regr_syy(volatility_1_6, active_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_6' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE active_1_6 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_6 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, active_1_6) > 0 AND regr_syy(ratio_1_6, active_1_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, active_1_6) / sqrt(regr_sxx(ratio_1_6, active_1_6) * regr_syy(ratio_1_6, active_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, active_1_6) / sqrt(regr_sxx(ratio_1_6, active_1_6) * regr_syy(ratio_1_6, active_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_6' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE active_1_6 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_6 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, active_1_6) > 0 AND regr_syy(variation_1_6, active_1_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, active_1_6) / sqrt(regr_sxx(variation_1_6, active_1_6) * regr_syy(variation_1_6, active_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, active_1_6) / sqrt(regr_sxx(variation_1_6, active_1_6) * regr_syy(variation_1_6, active_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_6' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE active_1_6 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_6 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, active_1_6) > 0 AND regr_syy(frequency_1_6, active_1_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, active_1_6) / sqrt(regr_sxx(frequency_1_6, active_1_6) * regr_syy(frequency_1_6, active_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, active_1_6) / sqrt(regr_sxx(frequency_1_6, active_1_6) * regr_syy(frequency_1_6, active_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, mean_1_12) > 0 AND regr_syy(amount, mean_1_12) > 0
+    AND NOT isnan(regr_sxy(amount, mean_1_12) / sqrt(regr_sxx(amount, mean_1_12) * regr_syy(amount, mean_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, mean_1_12) / sqrt(regr_sxx(amount, mean_1_12) * regr_syy(amount, mean_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_12' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, mean_1_12) > 0 AND regr_syy(avg_ticket, mean_1_12) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, mean_1_12) / sqrt(regr_sxx(avg_ticket, mean_1_12) * regr_syy(avg_ticket, mean_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, mean_1_12) / sqrt(regr_sxx(avg_ticket, mean_1_12) * regr_syy(avg_ticket, mean_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_12' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, mean_1_12) > 0 AND regr_syy(interest_amount, mean_1_12) > 0
+    AND NOT isnan(regr_sxy(interest_amount, mean_1_12) / sqrt(regr_sxx(interest_amount, mean_1_12) * regr_syy(interest_amount, mean_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, mean_1_12) / sqrt(regr_sxx(interest_amount, mean_1_12) * regr_syy(interest_amount, mean_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_12' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, mean_1_12) > 0 AND regr_syy(insurance_rate, mean_1_12) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, mean_1_12) / sqrt(regr_sxx(insurance_rate, mean_1_12) * regr_syy(insurance_rate, mean_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, mean_1_12) / sqrt(regr_sxx(insurance_rate, mean_1_12) * regr_syy(insurance_rate, mean_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_12' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, mean_1_12) > 0 AND regr_syy(sin_month, mean_1_12) > 0
+    AND NOT isnan(regr_sxy(sin_month, mean_1_12) / sqrt(regr_sxx(sin_month, mean_1_12) * regr_syy(sin_month, mean_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, mean_1_12) / sqrt(regr_sxx(sin_month, mean_1_12) * regr_syy(sin_month, mean_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_12' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, mean_1_12) > 0 AND regr_syy(cos_month, mean_1_12) > 0
+    AND NOT isnan(regr_sxy(cos_month, mean_1_12) / sqrt(regr_sxx(cos_month, mean_1_12) * regr_syy(cos_month, mean_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, mean_1_12) / sqrt(regr_sxx(cos_month, mean_1_12) * regr_syy(cos_month, mean_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_12' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, mean_1_12) > 0 AND regr_syy(lag_1, mean_1_12) > 0
+    AND NOT isnan(regr_sxy(lag_1, mean_1_12) / sqrt(regr_sxx(lag_1, mean_1_12) * regr_syy(lag_1, mean_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, mean_1_12) / sqrt(regr_sxx(lag_1, mean_1_12) * regr_syy(lag_1, mean_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_12' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, mean_1_12) > 0 AND regr_syy(lag_12, mean_1_12) > 0
+    AND NOT isnan(regr_sxy(lag_12, mean_1_12) / sqrt(regr_sxx(lag_12, mean_1_12) * regr_syy(lag_12, mean_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, mean_1_12) / sqrt(regr_sxx(lag_12, mean_1_12) * regr_syy(lag_12, mean_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_12' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, mean_1_12) > 0 AND regr_syy(mean_1_3, mean_1_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, mean_1_12) / sqrt(regr_sxx(mean_1_3, mean_1_12) * regr_syy(mean_1_3, mean_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, mean_1_12) / sqrt(regr_sxx(mean_1_3, mean_1_12) * regr_syy(mean_1_3, mean_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_12' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, mean_1_12) > 0 AND regr_syy(volatility_1_3, mean_1_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, mean_1_12) / sqrt(regr_sxx(volatility_1_3, mean_1_12) * regr_syy(volatility_1_3, mean_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, mean_1_12) / sqrt(regr_sxx(volatility_1_3, mean_1_12) * regr_syy(volatility_1_3, mean_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_12' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, mean_1_12) > 0 AND regr_syy(ratio_1_3, mean_1_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, mean_1_12) / sqrt(regr_sxx(ratio_1_3, mean_1_12) * regr_syy(ratio_1_3, mean_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, mean_1_12) / sqrt(regr_sxx(ratio_1_3, mean_1_12) * regr_syy(ratio_1_3, mean_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_12' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, mean_1_12) > 0 AND regr_syy(variation_1_3, mean_1_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, mean_1_12) / sqrt(regr_sxx(variation_1_3, mean_1_12) * regr_syy(variation_1_3, mean_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, mean_1_12) / sqrt(regr_sxx(variation_1_3, mean_1_12) * regr_syy(variation_1_3, mean_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_12' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, mean_1_12) > 0 AND regr_syy(frequency_1_3, mean_1_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, mean_1_12) / sqrt(regr_sxx(frequency_1_3, mean_1_12) * regr_syy(frequency_1_3, mean_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, mean_1_12) / sqrt(regr_sxx(frequency_1_3, mean_1_12) * regr_syy(frequency_1_3, mean_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_12' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, mean_1_12) > 0 AND regr_syy(active_1_3, mean_1_12) > 0
+    AND NOT isnan(regr_sxy(active_1_3, mean_1_12) / sqrt(regr_sxx(active_1_3, mean_1_12) * regr_syy(active_1_3, mean_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, mean_1_12) / sqrt(regr_sxx(active_1_3, mean_1_12) * regr_syy(active_1_3, mean_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_12' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, mean_1_12) > 0 AND regr_syy(mean_1_6, mean_1_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, mean_1_12) / sqrt(regr_sxx(mean_1_6, mean_1_12) * regr_syy(mean_1_6, mean_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, mean_1_12) / sqrt(regr_sxx(mean_1_6, mean_1_12) * regr_syy(mean_1_6, mean_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_12' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, mean_1_12) > 0 AND regr_syy(volatility_1_6, mean_1_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, mean_1_12) / sqrt(regr_sxx(volatility_1_6, mean_1_12) * regr_syy(volatility_1_6, mean_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, mean_1_12) / sqrt(regr_sxx(volatility_1_6, mean_1_12) * regr_syy(volatility_1_6, mean_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_12' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, mean_1_12) > 0 AND regr_syy(ratio_1_6, mean_1_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, mean_1_12) / sqrt(regr_sxx(ratio_1_6, mean_1_12) * regr_syy(ratio_1_6, mean_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, mean_1_12) / sqrt(regr_sxx(ratio_1_6, mean_1_12) * regr_syy(ratio_1_6, mean_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_12' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, mean_1_12) > 0 AND regr_syy(variation_1_6, mean_1_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, mean_1_12) / sqrt(regr_sxx(variation_1_6, mean_1_12) * regr_syy(variation_1_6, mean_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, mean_1_12) / sqrt(regr_sxx(variation_1_6, mean_1_12) * regr_syy(variation_1_6, mean_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_12' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, mean_1_12) > 0 AND regr_syy(frequency_1_6, mean_1_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, mean_1_12) / sqrt(regr_sxx(frequency_1_6, mean_1_12) * regr_syy(frequency_1_6, mean_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, mean_1_12) / sqrt(regr_sxx(frequency_1_6, mean_1_12) * regr_syy(frequency_1_6, mean_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_12' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, mean_1_12) > 0 AND regr_syy(active_1_6, mean_1_12) > 0
+    AND NOT isnan(regr_sxy(active_1_6, mean_1_12) / sqrt(regr_sxx(active_1_6, mean_1_12) * regr_syy(active_1_6, mean_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, mean_1_12) / sqrt(regr_sxx(active_1_6, mean_1_12) * regr_syy(active_1_6, mean_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, volatility_1_12) > 0 AND regr_syy(amount, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(amount, volatility_1_12) / sqrt(regr_sxx(amount, volatility_1_12) * regr_syy(amount, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, volatility_1_12) / sqrt(regr_sxx(amount, volatility_1_12) * regr_syy(amount, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, volatility_1_12) > 0 AND regr_syy(avg_ticket, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, volatility_1_12) / sqrt(regr_sxx(avg_ticket, volatility_1_12) * regr_syy(avg_ticket, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, volatility_1_12) / sqrt(regr_sxx(avg_ticket, volatility_1_12) * regr_syy(avg_ticket, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, volatility_1_12) > 0 AND regr_syy(interest_amount, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(interest_amount, volatility_1_12) / sqrt(regr_sxx(interest_amount, volatility_1_12) * regr_syy(interest_amount, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, volatility_1_12) / sqrt(regr_sxx(interest_amount, volatility_1_12) * regr_syy(interest_amount, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, volatility_1_12) > 0 AND regr_syy(insurance_rate, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, volatility_1_12) / sqrt(regr_sxx(insurance_rate, volatility_1_12) * regr_syy(insurance_rate, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, volatility_1_12) / sqrt(regr_sxx(insurance_rate, volatility_1_12) * regr_syy(insurance_rate, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, volatility_1_12) > 0 AND regr_syy(sin_month, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(sin_month, volatility_1_12) / sqrt(regr_sxx(sin_month, volatility_1_12) * regr_syy(sin_month, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, volatility_1_12) / sqrt(regr_sxx(sin_month, volatility_1_12) * regr_syy(sin_month, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, volatility_1_12) > 0 AND regr_syy(cos_month, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(cos_month, volatility_1_12) / sqrt(regr_sxx(cos_month, volatility_1_12) * regr_syy(cos_month, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, volatility_1_12) / sqrt(regr_sxx(cos_month, volatility_1_12) * regr_syy(cos_month, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, volatility_1_12) > 0 AND regr_syy(lag_1, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(lag_1, volatility_1_12) / sqrt(regr_sxx(lag_1, volatility_1_12) * regr_syy(lag_1, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, volatility_1_12) / sqrt(regr_sxx(lag_1, volatility_1_12) * regr_syy(lag_1, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, volatility_1_12) > 0 AND regr_syy(lag_12, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(lag_12, volatility_1_12) / sqrt(regr_sxx(lag_12, volatility_1_12) * regr_syy(lag_12, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, volatility_1_12) / sqrt(regr_sxx(lag_12, volatility_1_12) * regr_syy(lag_12, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, volatility_1_12) > 0 AND regr_syy(mean_1_3, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, volatility_1_12) / sqrt(regr_sxx(mean_1_3, volatility_1_12) * regr_syy(mean_1_3, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, volatility_1_12) / sqrt(regr_sxx(mean_1_3, volatility_1_12) * regr_syy(mean_1_3, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, volatility_1_12) > 0 AND regr_syy(volatility_1_3, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, volatility_1_12) / sqrt(regr_sxx(volatility_1_3, volatility_1_12) * regr_syy(volatility_1_3, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, volatility_1_12) / sqrt(regr_sxx(volatility_1_3, volatility_1_12) * regr_syy(volatility_1_3, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, volatility_1_12) > 0 AND regr_syy(ratio_1_3, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, volatility_1_12) / sqrt(regr_sxx(ratio_1_3, volatility_1_12) * regr_syy(ratio_1_3, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, volatility_1_12) / sqrt(regr_sxx(ratio_1_3, volatility_1_12) * regr_syy(ratio_1_3, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, volatility_1_12) > 0 AND regr_syy(variation_1_3, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, volatility_1_12) / sqrt(regr_sxx(variation_1_3, volatility_1_12) * regr_syy(variation_1_3, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, volatility_1_12) / sqrt(regr_sxx(variation_1_3, volatility_1_12) * regr_syy(variation_1_3, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, volatility_1_12) > 0 AND regr_syy(frequency_1_3, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, volatility_1_12) / sqrt(regr_sxx(frequency_1_3, volatility_1_12) * regr_syy(frequency_1_3, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, volatility_1_12) / sqrt(regr_sxx(frequency_1_3, volatility_1_12) * regr_syy(frequency_1_3, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, volatility_1_12) > 0 AND regr_syy(active_1_3, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(active_1_3, volatility_1_12) / sqrt(regr_sxx(active_1_3, volatility_1_12) * regr_syy(active_1_3, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, volatility_1_12) / sqrt(regr_sxx(active_1_3, volatility_1_12) * regr_syy(active_1_3, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, volatility_1_12) > 0 AND regr_syy(mean_1_6, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, volatility_1_12) / sqrt(regr_sxx(mean_1_6, volatility_1_12) * regr_syy(mean_1_6, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, volatility_1_12) / sqrt(regr_sxx(mean_1_6, volatility_1_12) * regr_syy(mean_1_6, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, volatility_1_12) > 0 AND regr_syy(volatility_1_6, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, volatility_1_12) / sqrt(regr_sxx(volatility_1_6, volatility_1_12) * regr_syy(volatility_1_6, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, volatility_1_12) / sqrt(regr_sxx(volatility_1_6, volatility_1_12) * regr_syy(volatility_1_6, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, volatility_1_12) > 0 AND regr_syy(ratio_1_6, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, volatility_1_12) / sqrt(regr_sxx(ratio_1_6, volatility_1_12) * regr_syy(ratio_1_6, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, volatility_1_12) / sqrt(regr_sxx(ratio_1_6, volatility_1_12) * regr_syy(ratio_1_6, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, volatility_1_12) > 0 AND regr_syy(variation_1_6, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, volatility_1_12) / sqrt(regr_sxx(variation_1_6, volatility_1_12) * regr_syy(variation_1_6, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, volatility_1_12) / sqrt(regr_sxx(variation_1_6, volatility_1_12) * regr_syy(variation_1_6, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, volatility_1_12) > 0 AND regr_syy(frequency_1_6, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, volatility_1_12) / sqrt(regr_sxx(frequency_1_6, volatility_1_12) * regr_syy(frequency_1_6, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, volatility_1_12) / sqrt(regr_sxx(frequency_1_6, volatility_1_12) * regr_syy(frequency_1_6, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, volatility_1_12) > 0 AND regr_syy(active_1_6, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(active_1_6, volatility_1_12) / sqrt(regr_sxx(active_1_6, volatility_1_12) * regr_syy(active_1_6, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, volatility_1_12) / sqrt(regr_sxx(active_1_6, volatility_1_12) * regr_syy(active_1_6, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, volatility_1_12) > 0 AND regr_syy(mean_1_12, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, volatility_1_12) / sqrt(regr_sxx(mean_1_12, volatility_1_12) * regr_syy(mean_1_12, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, volatility_1_12) / sqrt(regr_sxx(mean_1_12, volatility_1_12) * regr_syy(mean_1_12, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, ratio_1_12) > 0 AND regr_syy(amount, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(amount, ratio_1_12) / sqrt(regr_sxx(amount, ratio_1_12) * regr_syy(amount, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, ratio_1_12) / sqrt(regr_sxx(amount, ratio_1_12) * regr_syy(amount, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, ratio_1_12) > 0 AND regr_syy(avg_ticket, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, ratio_1_12) / sqrt(regr_sxx(avg_ticket, ratio_1_12) * regr_syy(avg_ticket, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, ratio_1_12) / sqrt(regr_sxx(avg_ticket, ratio_1_12) * regr_syy(avg_ticket, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, ratio_1_12) > 0 AND regr_syy(interest_amount, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(interest_amount, ratio_1_12) / sqrt(regr_sxx(interest_amount, ratio_1_12) * regr_syy(interest_amount, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, ratio_1_12) / sqrt(regr_sxx(interest_amount, ratio_1_12) * regr_syy(interest_amount, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, ratio_1_12) > 0 AND regr_syy(insurance_rate, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, ratio_1_12) / sqrt(regr_sxx(insurance_rate, ratio_1_12) * regr_syy(insurance_rate, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, ratio_1_12) / sqrt(regr_sxx(insurance_rate, ratio_1_12) * regr_syy(insurance_rate, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, ratio_1_12) > 0 AND regr_syy(sin_month, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(sin_month, ratio_1_12) / sqrt(regr_sxx(sin_month, ratio_1_12) * regr_syy(sin_month, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, ratio_1_12) / sqrt(regr_sxx(sin_month, ratio_1_12) * regr_syy(sin_month, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, ratio_1_12) > 0 AND regr_syy(cos_month, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(cos_month, ratio_1_12) / sqrt(regr_sxx(cos_month, ratio_1_12) * regr_syy(cos_month, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, ratio_1_12) / sqrt(regr_sxx(cos_month, ratio_1_12) * regr_syy(cos_month, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, ratio_1_12) > 0 AND regr_syy(lag_1, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(lag_1, ratio_1_12) / sqrt(regr_sxx(lag_1, ratio_1_12) * regr_syy(lag_1, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, ratio_1_12) / sqrt(regr_sxx(lag_1, ratio_1_12) * regr_syy(lag_1, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, ratio_1_12) > 0 AND regr_syy(lag_12, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(lag_12, ratio_1_12) / sqrt(regr_sxx(lag_12, ratio_1_12) * regr_syy(lag_12, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, ratio_1_12) / sqrt(regr_sxx(lag_12, ratio_1_12) * regr_syy(lag_12, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, ratio_1_12) > 0 AND regr_syy(mean_1_3, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, ratio_1_12) / sqrt(regr_sxx(mean_1_3, ratio_1_12) * regr_syy(mean_1_3, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, ratio_1_12) / sqrt(regr_sxx(mean_1_3, ratio_1_12) * regr_syy(mean_1_3, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, ratio_1_12) > 0 AND regr_syy(volatility_1_3, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, ratio_1_12) / sqrt(regr_sxx(volatility_1_3, ratio_1_12) * regr_syy(volatility_1_3, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, ratio_1_12) / sqrt(regr_sxx(volatility_1_3, ratio_1_12) * regr_syy(volatility_1_3, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, ratio_1_12) > 0 AND regr_syy(ratio_1_3, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, ratio_1_12) / sqrt(regr_sxx(ratio_1_3, ratio_1_12) * regr_syy(ratio_1_3, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, ratio_1_12) / sqrt(regr_sxx(ratio_1_3, ratio_1_12) * regr_syy(ratio_1_3, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, ratio_1_12) > 0 AND regr_syy(variation_1_3, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, ratio_1_12) / sqrt(regr_sxx(variation_1_3, ratio_1_12) * regr_syy(variation_1_3, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, ratio_1_12) / sqrt(regr_sxx(variation_1_3, ratio_1_12) * regr_syy(variation_1_3, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, ratio_1_12) > 0 AND regr_syy(frequency_1_3, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, ratio_1_12) / sqrt(regr_sxx(frequency_1_3, ratio_1_12) * regr_syy(frequency_1_3, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, ratio_1_12) / sqrt(regr_sxx(frequency_1_3, ratio_1_12) * regr_syy(frequency_1_3, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, ratio_1_12) > 0 AND regr_syy(active_1_3, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(active_1_3, ratio_1_12) / sqrt(regr_sxx(active_1_3, ratio_1_12) * regr_syy(active_1_3, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, ratio_1_12) / sqrt(regr_sxx(active_1_3, ratio_1_12) * regr_syy(active_1_3, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, ratio_1_12) > 0 AND regr_syy(mean_1_6, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, ratio_1_12) / sqrt(regr_sxx(mean_1_6, ratio_1_12) * regr_syy(mean_1_6, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, ratio_1_12) / sqrt(regr_sxx(mean_1_6, ratio_1_12) * regr_syy(mean_1_6, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, ratio_1_12) > 0 AND regr_syy(volatility_1_6, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, ratio_1_12) / sqrt(regr_sxx(volatility_1_6, ratio_1_12) * regr_syy(volatility_1_6, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, ratio_1_12) / sqrt(regr_sxx(volatility_1_6, ratio_1_12) * regr_syy(volatility_1_6, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, ratio_1_12) > 0 AND regr_syy(ratio_1_6, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, ratio_1_12) / sqrt(regr_sxx(ratio_1_6, ratio_1_12) * regr_syy(ratio_1_6, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, ratio_1_12) / sqrt(regr_sxx(ratio_1_6, ratio_1_12) * regr_syy(ratio_1_6, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, ratio_1_12) > 0 AND regr_syy(variation_1_6, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, ratio_1_12) / sqrt(regr_sxx(variation_1_6, ratio_1_12) * regr_syy(variation_1_6, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, ratio_1_12) / sqrt(regr_sxx(variation_1_6, ratio_1_12) * regr_syy(variation_1_6, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, ratio_1_12) > 0 AND regr_syy(frequency_1_6, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, ratio_1_12) / sqrt(regr_sxx(frequency_1_6, ratio_1_12) * regr_syy(frequency_1_6, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, ratio_1_12) / sqrt(regr_sxx(frequency_1_6, ratio_1_12) * regr_syy(frequency_1_6, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, ratio_1_12) > 0 AND regr_syy(active_1_6, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(active_1_6, ratio_1_12) / sqrt(regr_sxx(active_1_6, ratio_1_12) * regr_syy(active_1_6, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, ratio_1_12) / sqrt(regr_sxx(active_1_6, ratio_1_12) * regr_syy(active_1_6, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, ratio_1_12) > 0 AND regr_syy(mean_1_12, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, ratio_1_12) / sqrt(regr_sxx(mean_1_12, ratio_1_12) * regr_syy(mean_1_12, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, ratio_1_12) / sqrt(regr_sxx(mean_1_12, ratio_1_12) * regr_syy(mean_1_12, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, ratio_1_12) > 0 AND regr_syy(volatility_1_12, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, ratio_1_12) / sqrt(regr_sxx(volatility_1_12, ratio_1_12) * regr_syy(volatility_1_12, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, ratio_1_12) / sqrt(regr_sxx(volatility_1_12, ratio_1_12) * regr_syy(volatility_1_12, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, variation_1_12) > 0 AND regr_syy(amount, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(amount, variation_1_12) / sqrt(regr_sxx(amount, variation_1_12) * regr_syy(amount, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, variation_1_12) / sqrt(regr_sxx(amount, variation_1_12) * regr_syy(amount, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, variation_1_12) > 0 AND regr_syy(avg_ticket, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, variation_1_12) / sqrt(regr_sxx(avg_ticket, variation_1_12) * regr_syy(avg_ticket, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, variation_1_12) / sqrt(regr_sxx(avg_ticket, variation_1_12) * regr_syy(avg_ticket, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, variation_1_12) > 0 AND regr_syy(interest_amount, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(interest_amount, variation_1_12) / sqrt(regr_sxx(interest_amount, variation_1_12) * regr_syy(interest_amount, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, variation_1_12) / sqrt(regr_sxx(interest_amount, variation_1_12) * regr_syy(interest_amount, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, variation_1_12) > 0 AND regr_syy(insurance_rate, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, variation_1_12) / sqrt(regr_sxx(insurance_rate, variation_1_12) * regr_syy(insurance_rate, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, variation_1_12) / sqrt(regr_sxx(insurance_rate, variation_1_12) * regr_syy(insurance_rate, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, variation_1_12) > 0 AND regr_syy(sin_month, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(sin_month, variation_1_12) / sqrt(regr_sxx(sin_month, variation_1_12) * regr_syy(sin_month, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, variation_1_12) / sqrt(regr_sxx(sin_month, variation_1_12) * regr_syy(sin_month, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, variation_1_12) > 0 AND regr_syy(cos_month, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(cos_month, variation_1_12) / sqrt(regr_sxx(cos_month, variation_1_12) * regr_syy(cos_month, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, variation_1_12) / sqrt(regr_sxx(cos_month, variation_1_12) * regr_syy(cos_month, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, variation_1_12) > 0 AND regr_syy(lag_1, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(lag_1, variation_1_12) / sqrt(regr_sxx(lag_1, variation_1_12) * regr_syy(lag_1, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, variation_1_12) / sqrt(regr_sxx(lag_1, variation_1_12) * regr_syy(lag_1, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, variation_1_12) > 0 AND regr_syy(lag_12, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(lag_12, variation_1_12) / sqrt(regr_sxx(lag_12, variation_1_12) * regr_syy(lag_12, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, variation_1_12) / sqrt(regr_sxx(lag_12, variation_1_12) * regr_syy(lag_12, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, variation_1_12) > 0 AND regr_syy(mean_1_3, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, variation_1_12) / sqrt(regr_sxx(mean_1_3, variation_1_12) * regr_syy(mean_1_3, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, variation_1_12) / sqrt(regr_sxx(mean_1_3, variation_1_12) * regr_syy(mean_1_3, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, variation_1_12) > 0 AND regr_syy(volatility_1_3, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, variation_1_12) / sqrt(regr_sxx(volatility_1_3, variation_1_12) * regr_syy(volatility_1_3, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, variation_1_12) / sqrt(regr_sxx(volatility_1_3, variation_1_12) * regr_syy(volatility_1_3, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, variation_1_12) > 0 AND regr_syy(ratio_1_3, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, variation_1_12) / sqrt(regr_sxx(ratio_1_3, variation_1_12) * regr_syy(ratio_1_3, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, variation_1_12) / sqrt(regr_sxx(ratio_1_3, variation_1_12) * regr_syy(ratio_1_3, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, variation_1_12) > 0 AND regr_syy(variation_1_3, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, variation_1_12) / sqrt(regr_sxx(variation_1_3, variation_1_12) * regr_syy(variation_1_3, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, variation_1_12) / sqrt(regr_sxx(variation_1_3, variation_1_12) * regr_syy(variation_1_3, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, variation_1_12) > 0 AND regr_syy(frequency_1_3, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, variation_1_12) / sqrt(regr_sxx(frequency_1_3, variation_1_12) * regr_syy(frequency_1_3, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, variation_1_12) / sqrt(regr_sxx(frequency_1_3, variation_1_12) * regr_syy(frequency_1_3, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, variation_1_12) > 0 AND regr_syy(active_1_3, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(active_1_3, variation_1_12) / sqrt(regr_sxx(active_1_3, variation_1_12) * regr_syy(active_1_3, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, variation_1_12) / sqrt(regr_sxx(active_1_3, variation_1_12) * regr_syy(active_1_3, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, variation_1_12) > 0 AND regr_syy(mean_1_6, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, variation_1_12) / sqrt(regr_sxx(mean_1_6, variation_1_12) * regr_syy(mean_1_6, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, variation_1_12) / sqrt(regr_sxx(mean_1_6, variation_1_12) * regr_syy(mean_1_6, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, variation_1_12) > 0 AND regr_syy(volatility_1_6, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, variation_1_12) / sqrt(regr_sxx(volatility_1_6, variation_1_12) * regr_syy(volatility_1_6, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, variation_1_12) / sqrt(regr_sxx(volatility_1_6, variation_1_12) * regr_syy(volatility_1_6, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, variation_1_12) > 0 AND regr_syy(ratio_1_6, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, variation_1_12) / sqrt(regr_sxx(ratio_1_6, variation_1_12) * regr_syy(ratio_1_6, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, variation_1_12) / sqrt(regr_sxx(ratio_1_6, variation_1_12) * regr_syy(ratio_1_6, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, variation_1_12) > 0 AND regr_syy(variation_1_6, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, variation_1_12) / sqrt(regr_sxx(variation_1_6, variation_1_12) * regr_syy(variation_1_6, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, variation_1_12) / sqrt(regr_sxx(variation_1_6, variation_1_12) * regr_syy(variation_1_6, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, variation_1_12) > 0 AND regr_syy(frequency_1_6, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, variation_1_12) / sqrt(regr_sxx(frequency_1_6, variation_1_12) * regr_syy(frequency_1_6, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, variation_1_12) / sqrt(regr_sxx(frequency_1_6, variation_1_12) * regr_syy(frequency_1_6, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, variation_1_12) > 0 AND regr_syy(active_1_6, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(active_1_6, variation_1_12) / sqrt(regr_sxx(active_1_6, variation_1_12) * regr_syy(active_1_6, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, variation_1_12) / sqrt(regr_sxx(active_1_6, variation_1_12) * regr_syy(active_1_6, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, variation_1_12) > 0 AND regr_syy(mean_1_12, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, variation_1_12) / sqrt(regr_sxx(mean_1_12, variation_1_12) * regr_syy(mean_1_12, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, variation_1_12) / sqrt(regr_sxx(mean_1_12, variation_1_12) * regr_syy(mean_1_12, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, variation_1_12) > 0 AND regr_syy(volatility_1_12, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, variation_1_12) / sqrt(regr_sxx(volatility_1_12, variation_1_12) * regr_syy(volatility_1_12, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, variation_1_12) / sqrt(regr_sxx(volatility_1_12, variation_1_12) * regr_syy(volatility_1_12, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'ratio_1_12' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND ratio_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND ratio_1_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_12, variation_1_12) > 0 AND regr_syy(ratio_1_12, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_12, variation_1_12) / sqrt(regr_sxx(ratio_1_12, variation_1_12) * regr_syy(ratio_1_12, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_12, variation_1_12) / sqrt(regr_sxx(ratio_1_12, variation_1_12) * regr_syy(ratio_1_12, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, frequency_1_12) > 0 AND regr_syy(amount, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(amount, frequency_1_12) / sqrt(regr_sxx(amount, frequency_1_12) * regr_syy(amount, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, frequency_1_12) / sqrt(regr_sxx(amount, frequency_1_12) * regr_syy(amount, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, frequency_1_12) > 0 AND regr_syy(avg_ticket, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, frequency_1_12) / sqrt(regr_sxx(avg_ticket, frequency_1_12) * regr_syy(avg_ticket, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, frequency_1_12) / sqrt(regr_sxx(avg_ticket, frequency_1_12) * regr_syy(avg_ticket, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, frequency_1_12) > 0 AND regr_syy(interest_amount, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(interest_amount, frequency_1_12) / sqrt(regr_sxx(interest_amount, frequency_1_12) * regr_syy(interest_amount, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, frequency_1_12) / sqrt(regr_sxx(interest_amount, frequency_1_12) * regr_syy(interest_amount, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, frequency_1_12) > 0 AND regr_syy(insurance_rate, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, frequency_1_12) / sqrt(regr_sxx(insurance_rate, frequency_1_12) * regr_syy(insurance_rate, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, frequency_1_12) / sqrt(regr_sxx(insurance_rate, frequency_1_12) * regr_syy(insurance_rate, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, frequency_1_12) > 0 AND regr_syy(sin_month, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(sin_month, frequency_1_12) / sqrt(regr_sxx(sin_month, frequency_1_12) * regr_syy(sin_month, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, frequency_1_12) / sqrt(regr_sxx(sin_month, frequency_1_12) * regr_syy(sin_month, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, frequency_1_12) > 0 AND regr_syy(cos_month, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(cos_month, frequency_1_12) / sqrt(regr_sxx(cos_month, frequency_1_12) * regr_syy(cos_month, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, frequency_1_12) / sqrt(regr_sxx(cos_month, frequency_1_12) * regr_syy(cos_month, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, frequency_1_12) > 0 AND regr_syy(lag_1, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(lag_1, frequency_1_12) / sqrt(regr_sxx(lag_1, frequency_1_12) * regr_syy(lag_1, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, frequency_1_12) / sqrt(regr_sxx(lag_1, frequency_1_12) * regr_syy(lag_1, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, frequency_1_12) > 0 AND regr_syy(lag_12, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(lag_12, frequency_1_12) / sqrt(regr_sxx(lag_12, frequency_1_12) * regr_syy(lag_12, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, frequency_1_12) / sqrt(regr_sxx(lag_12, frequency_1_12) * regr_syy(lag_12, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, frequency_1_12) > 0 AND regr_syy(mean_1_3, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, frequency_1_12) / sqrt(regr_sxx(mean_1_3, frequency_1_12) * regr_syy(mean_1_3, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, frequency_1_12) / sqrt(regr_sxx(mean_1_3, frequency_1_12) * regr_syy(mean_1_3, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, frequency_1_12) > 0 AND regr_syy(volatility_1_3, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, frequency_1_12) / sqrt(regr_sxx(volatility_1_3, frequency_1_12) * regr_syy(volatility_1_3, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, frequency_1_12) / sqrt(regr_sxx(volatility_1_3, frequency_1_12) * regr_syy(volatility_1_3, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, frequency_1_12) > 0 AND regr_syy(ratio_1_3, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, frequency_1_12) / sqrt(regr_sxx(ratio_1_3, frequency_1_12) * regr_syy(ratio_1_3, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, frequency_1_12) / sqrt(regr_sxx(ratio_1_3, frequency_1_12) * regr_syy(ratio_1_3, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, frequency_1_12) > 0 AND regr_syy(variation_1_3, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, frequency_1_12) / sqrt(regr_sxx(variation_1_3, frequency_1_12) * regr_syy(variation_1_3, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, frequency_1_12) / sqrt(regr_sxx(variation_1_3, frequency_1_12) * regr_syy(variation_1_3, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, frequency_1_12) > 0 AND regr_syy(frequency_1_3, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, frequency_1_12) / sqrt(regr_sxx(frequency_1_3, frequency_1_12) * regr_syy(frequency_1_3, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, frequency_1_12) / sqrt(regr_sxx(frequency_1_3, frequency_1_12) * regr_syy(frequency_1_3, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, frequency_1_12) > 0 AND regr_syy(active_1_3, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(active_1_3, frequency_1_12) / sqrt(regr_sxx(active_1_3, frequency_1_12) * regr_syy(active_1_3, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, frequency_1_12) / sqrt(regr_sxx(active_1_3, frequency_1_12) * regr_syy(active_1_3, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, frequency_1_12) > 0 AND regr_syy(mean_1_6, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, frequency_1_12) / sqrt(regr_sxx(mean_1_6, frequency_1_12) * regr_syy(mean_1_6, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, frequency_1_12) / sqrt(regr_sxx(mean_1_6, frequency_1_12) * regr_syy(mean_1_6, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, frequency_1_12) > 0 AND regr_syy(volatility_1_6, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, frequency_1_12) / sqrt(regr_sxx(volatility_1_6, frequency_1_12) * regr_syy(volatility_1_6, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, frequency_1_12) / sqrt(regr_sxx(volatility_1_6, frequency_1_12) * regr_syy(volatility_1_6, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, frequency_1_12) > 0 AND regr_syy(ratio_1_6, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, frequency_1_12) / sqrt(regr_sxx(ratio_1_6, frequency_1_12) * regr_syy(ratio_1_6, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, frequency_1_12) / sqrt(regr_sxx(ratio_1_6, frequency_1_12) * regr_syy(ratio_1_6, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, frequency_1_12) > 0 AND regr_syy(variation_1_6, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, frequency_1_12) / sqrt(regr_sxx(variation_1_6, frequency_1_12) * regr_syy(variation_1_6, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, frequency_1_12) / sqrt(regr_sxx(variation_1_6, frequency_1_12) * regr_syy(variation_1_6, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, frequency_1_12) > 0 AND regr_syy(frequency_1_6, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, frequency_1_12) / sqrt(regr_sxx(frequency_1_6, frequency_1_12) * regr_syy(frequency_1_6, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, frequency_1_12) / sqrt(regr_sxx(frequency_1_6, frequency_1_12) * regr_syy(frequency_1_6, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, frequency_1_12) > 0 AND regr_syy(active_1_6, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(active_1_6, frequency_1_12) / sqrt(regr_sxx(active_1_6, frequency_1_12) * regr_syy(active_1_6, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, frequency_1_12) / sqrt(regr_sxx(active_1_6, frequency_1_12) * regr_syy(active_1_6, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, frequency_1_12) > 0 AND regr_syy(mean_1_12, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, frequency_1_12) / sqrt(regr_sxx(mean_1_12, frequency_1_12) * regr_syy(mean_1_12, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, frequency_1_12) / sqrt(regr_sxx(mean_1_12, frequency_1_12) * regr_syy(mean_1_12, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, frequency_1_12) > 0 AND regr_syy(volatility_1_12, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, frequency_1_12) / sqrt(regr_sxx(volatility_1_12, frequency_1_12) * regr_syy(volatility_1_12, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, frequency_1_12) / sqrt(regr_sxx(volatility_1_12, frequency_1_12) * regr_syy(volatility_1_12, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'ratio_1_12' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND ratio_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND ratio_1_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_12, frequency_1_12) > 0 AND regr_syy(ratio_1_12, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_12, frequency_1_12) / sqrt(regr_sxx(ratio_1_12, frequency_1_12) * regr_syy(ratio_1_12, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_12, frequency_1_12) / sqrt(regr_sxx(ratio_1_12, frequency_1_12) * regr_syy(ratio_1_12, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'variation_1_12' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND variation_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND variation_1_12 IS NOT NULL) >= 2 AND regr_sxx(variation_1_12, frequency_1_12) > 0 AND regr_syy(variation_1_12, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_12, frequency_1_12) / sqrt(regr_sxx(variation_1_12, frequency_1_12) * regr_syy(variation_1_12, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_12, frequency_1_12) / sqrt(regr_sxx(variation_1_12, frequency_1_12) * regr_syy(variation_1_12, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, active_1_12) > 0 AND regr_syy(amount, active_1_12) > 0
+    AND NOT isnan(regr_sxy(amount, active_1_12) / sqrt(regr_sxx(amount, active_1_12) * regr_syy(amount, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, active_1_12) / sqrt(regr_sxx(amount, active_1_12) * regr_syy(amount, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, active_1_12) > 0 AND regr_syy(avg_ticket, active_1_12) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, active_1_12) / sqrt(regr_sxx(avg_ticket, active_1_12) * regr_syy(avg_ticket, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, active_1_12) / sqrt(regr_sxx(avg_ticket, active_1_12) * regr_syy(avg_ticket, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, active_1_12) > 0 AND regr_syy(interest_amount, active_1_12) > 0
+    AND NOT isnan(regr_sxy(interest_amount, active_1_12) / sqrt(regr_sxx(interest_amount, active_1_12) * regr_syy(interest_amount, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, active_1_12) / sqrt(regr_sxx(interest_amount, active_1_12) * regr_syy(interest_amount, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, active_1_12) > 0 AND regr_syy(insurance_rate, active_1_12) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, active_1_12) / sqrt(regr_sxx(insurance_rate, active_1_12) * regr_syy(insurance_rate, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, active_1_12) / sqrt(regr_sxx(insurance_rate, active_1_12) * regr_syy(insurance_rate, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, active_1_12) > 0 AND regr_syy(sin_month, active_1_12) > 0
+    AND NOT isnan(regr_sxy(sin_month, active_1_12) / sqrt(regr_sxx(sin_month, active_1_12) * regr_syy(sin_month, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, active_1_12) / sqrt(regr_sxx(sin_month, active_1_12) * regr_syy(sin_month, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, active_1_12) > 0 AND regr_syy(cos_month, active_1_12) > 0
+    AND NOT isnan(regr_sxy(cos_month, active_1_12) / sqrt(regr_sxx(cos_month, active_1_12) * regr_syy(cos_month, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, active_1_12) / sqrt(regr_sxx(cos_month, active_1_12) * regr_syy(cos_month, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, active_1_12) > 0 AND regr_syy(lag_1, active_1_12) > 0
+    AND NOT isnan(regr_sxy(lag_1, active_1_12) / sqrt(regr_sxx(lag_1, active_1_12) * regr_syy(lag_1, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, active_1_12) / sqrt(regr_sxx(lag_1, active_1_12) * regr_syy(lag_1, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, active_1_12) > 0 AND regr_syy(lag_12, active_1_12) > 0
+    AND NOT isnan(regr_sxy(lag_12, active_1_12) / sqrt(regr_sxx(lag_12, active_1_12) * regr_syy(lag_12, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, active_1_12) / sqrt(regr_sxx(lag_12, active_1_12) * regr_syy(lag_12, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, active_1_12) > 0 AND regr_syy(mean_1_3, active_1_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, active_1_12) / sqrt(regr_sxx(mean_1_3, active_1_12) * regr_syy(mean_1_3, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, active_1_12) / sqrt(regr_sxx(mean_1_3, active_1_12) * regr_syy(mean_1_3, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, active_1_12) > 0 AND regr_syy(volatility_1_3, active_1_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, active_1_12) / sqrt(regr_sxx(volatility_1_3, active_1_12) * regr_syy(volatility_1_3, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, active_1_12) / sqrt(regr_sxx(volatility_1_3, active_1_12) * regr_syy(volatility_1_3, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, active_1_12) > 0 AND regr_syy(ratio_1_3, active_1_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, active_1_12) / sqrt(regr_sxx(ratio_1_3, active_1_12) * regr_syy(ratio_1_3, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, active_1_12) / sqrt(regr_sxx(ratio_1_3, active_1_12) * regr_syy(ratio_1_3, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, active_1_12) > 0 AND regr_syy(variation_1_3, active_1_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, active_1_12) / sqrt(regr_sxx(variation_1_3, active_1_12) * regr_syy(variation_1_3, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, active_1_12) / sqrt(regr_sxx(variation_1_3, active_1_12) * regr_syy(variation_1_3, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, active_1_12) > 0 AND regr_syy(frequency_1_3, active_1_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, active_1_12) / sqrt(regr_sxx(frequency_1_3, active_1_12) * regr_syy(frequency_1_3, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, active_1_12) / sqrt(regr_sxx(frequency_1_3, active_1_12) * regr_syy(frequency_1_3, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, active_1_12) > 0 AND regr_syy(active_1_3, active_1_12) > 0
+    AND NOT isnan(regr_sxy(active_1_3, active_1_12) / sqrt(regr_sxx(active_1_3, active_1_12) * regr_syy(active_1_3, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, active_1_12) / sqrt(regr_sxx(active_1_3, active_1_12) * regr_syy(active_1_3, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, active_1_12) > 0 AND regr_syy(mean_1_6, active_1_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, active_1_12) / sqrt(regr_sxx(mean_1_6, active_1_12) * regr_syy(mean_1_6, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, active_1_12) / sqrt(regr_sxx(mean_1_6, active_1_12) * regr_syy(mean_1_6, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, active_1_12) > 0 AND regr_syy(volatility_1_6, active_1_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, active_1_12) / sqrt(regr_sxx(volatility_1_6, active_1_12) * regr_syy(volatility_1_6, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, active_1_12) / sqrt(regr_sxx(volatility_1_6, active_1_12) * regr_syy(volatility_1_6, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, active_1_12) > 0 AND regr_syy(ratio_1_6, active_1_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, active_1_12) / sqrt(regr_sxx(ratio_1_6, active_1_12) * regr_syy(ratio_1_6, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, active_1_12) / sqrt(regr_sxx(ratio_1_6, active_1_12) * regr_syy(ratio_1_6, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, active_1_12) > 0 AND regr_syy(variation_1_6, active_1_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, active_1_12) / sqrt(regr_sxx(variation_1_6, active_1_12) * regr_syy(variation_1_6, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, active_1_12) / sqrt(regr_sxx(variation_1_6, active_1_12) * regr_syy(variation_1_6, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, active_1_12) > 0 AND regr_syy(frequency_1_6, active_1_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, active_1_12) / sqrt(regr_sxx(frequency_1_6, active_1_12) * regr_syy(frequency_1_6, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, active_1_12) / sqrt(regr_sxx(frequency_1_6, active_1_12) * regr_syy(frequency_1_6, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, active_1_12) > 0 AND regr_syy(active_1_6, active_1_12) > 0
+    AND NOT isnan(regr_sxy(active_1_6, active_1_12) / sqrt(regr_sxx(active_1_6, active_1_12) * regr_syy(active_1_6, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, active_1_12) / sqrt(regr_sxx(active_1_6, active_1_12) * regr_syy(active_1_6, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, active_1_12) > 0 AND regr_syy(mean_1_12, active_1_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, active_1_12) / sqrt(regr_sxx(mean_1_12, active_1_12) * regr_syy(mean_1_12, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, active_1_12) / sqrt(regr_sxx(mean_1_12, active_1_12) * regr_syy(mean_1_12, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, active_1_12) > 0 AND regr_syy(volatility_1_12, active_1_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, active_1_12) / sqrt(regr_sxx(volatility_1_12, active_1_12) * regr_syy(volatility_1_12, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, active_1_12) / sqrt(regr_sxx(volatility_1_12, active_1_12) * regr_syy(volatility_1_12, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'ratio_1_12' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND ratio_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND ratio_1_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_12, active_1_12) > 0 AND regr_syy(ratio_1_12, active_1_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_12, active_1_12) / sqrt(regr_sxx(ratio_1_12, active_1_12) * regr_syy(ratio_1_12, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_12, active_1_12) / sqrt(regr_sxx(ratio_1_12, active_1_12) * regr_syy(ratio_1_12, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'variation_1_12' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND variation_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND variation_1_12 IS NOT NULL) >= 2 AND regr_sxx(variation_1_12, active_1_12) > 0 AND regr_syy(variation_1_12, active_1_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_12, active_1_12) / sqrt(regr_sxx(variation_1_12, active_1_12) * regr_syy(variation_1_12, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_12, active_1_12) / sqrt(regr_sxx(variation_1_12, active_1_12) * regr_syy(variation_1_12, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'frequency_1_12' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND frequency_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND frequency_1_12 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_12, active_1_12) > 0 AND regr_syy(frequency_1_12, active_1_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_12, active_1_12) / sqrt(regr_sxx(frequency_1_12, active_1_12) * regr_syy(frequency_1_12, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_12, active_1_12) / sqrt(regr_sxx(frequency_1_12, active_1_12) * regr_syy(frequency_1_12, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, mean_12_3) > 0 AND regr_syy(amount, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(amount, mean_12_3) / sqrt(regr_sxx(amount, mean_12_3) * regr_syy(amount, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, mean_12_3) / sqrt(regr_sxx(amount, mean_12_3) * regr_syy(amount, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, mean_12_3) > 0 AND regr_syy(avg_ticket, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, mean_12_3) / sqrt(regr_sxx(avg_ticket, mean_12_3) * regr_syy(avg_ticket, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, mean_12_3) / sqrt(regr_sxx(avg_ticket, mean_12_3) * regr_syy(avg_ticket, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, mean_12_3) > 0 AND regr_syy(interest_amount, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(interest_amount, mean_12_3) / sqrt(regr_sxx(interest_amount, mean_12_3) * regr_syy(interest_amount, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, mean_12_3) / sqrt(regr_sxx(interest_amount, mean_12_3) * regr_syy(interest_amount, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, mean_12_3) > 0 AND regr_syy(insurance_rate, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, mean_12_3) / sqrt(regr_sxx(insurance_rate, mean_12_3) * regr_syy(insurance_rate, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, mean_12_3) / sqrt(regr_sxx(insurance_rate, mean_12_3) * regr_syy(insurance_rate, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, mean_12_3) > 0 AND regr_syy(sin_month, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(sin_month, mean_12_3) / sqrt(regr_sxx(sin_month, mean_12_3) * regr_syy(sin_month, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, mean_12_3) / sqrt(regr_sxx(sin_month, mean_12_3) * regr_syy(sin_month, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, mean_12_3) > 0 AND regr_syy(cos_month, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(cos_month, mean_12_3) / sqrt(regr_sxx(cos_month, mean_12_3) * regr_syy(cos_month, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, mean_12_3) / sqrt(regr_sxx(cos_month, mean_12_3) * regr_syy(cos_month, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, mean_12_3) > 0 AND regr_syy(lag_1, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(lag_1, mean_12_3) / sqrt(regr_sxx(lag_1, mean_12_3) * regr_syy(lag_1, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, mean_12_3) / sqrt(regr_sxx(lag_1, mean_12_3) * regr_syy(lag_1, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, mean_12_3) > 0 AND regr_syy(lag_12, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(lag_12, mean_12_3) / sqrt(regr_sxx(lag_12, mean_12_3) * regr_syy(lag_12, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, mean_12_3) / sqrt(regr_sxx(lag_12, mean_12_3) * regr_syy(lag_12, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, mean_12_3) > 0 AND regr_syy(mean_1_3, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, mean_12_3) / sqrt(regr_sxx(mean_1_3, mean_12_3) * regr_syy(mean_1_3, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, mean_12_3) / sqrt(regr_sxx(mean_1_3, mean_12_3) * regr_syy(mean_1_3, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, mean_12_3) > 0 AND regr_syy(volatility_1_3, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, mean_12_3) / sqrt(regr_sxx(volatility_1_3, mean_12_3) * regr_syy(volatility_1_3, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, mean_12_3) / sqrt(regr_sxx(volatility_1_3, mean_12_3) * regr_syy(volatility_1_3, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, mean_12_3) > 0 AND regr_syy(ratio_1_3, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, mean_12_3) / sqrt(regr_sxx(ratio_1_3, mean_12_3) * regr_syy(ratio_1_3, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, mean_12_3) / sqrt(regr_sxx(ratio_1_3, mean_12_3) * regr_syy(ratio_1_3, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, mean_12_3) > 0 AND regr_syy(variation_1_3, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, mean_12_3) / sqrt(regr_sxx(variation_1_3, mean_12_3) * regr_syy(variation_1_3, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, mean_12_3) / sqrt(regr_sxx(variation_1_3, mean_12_3) * regr_syy(variation_1_3, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, mean_12_3) > 0 AND regr_syy(frequency_1_3, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, mean_12_3) / sqrt(regr_sxx(frequency_1_3, mean_12_3) * regr_syy(frequency_1_3, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, mean_12_3) / sqrt(regr_sxx(frequency_1_3, mean_12_3) * regr_syy(frequency_1_3, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, mean_12_3) > 0 AND regr_syy(active_1_3, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(active_1_3, mean_12_3) / sqrt(regr_sxx(active_1_3, mean_12_3) * regr_syy(active_1_3, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, mean_12_3) / sqrt(regr_sxx(active_1_3, mean_12_3) * regr_syy(active_1_3, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, mean_12_3) > 0 AND regr_syy(mean_1_6, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, mean_12_3) / sqrt(regr_sxx(mean_1_6, mean_12_3) * regr_syy(mean_1_6, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, mean_12_3) / sqrt(regr_sxx(mean_1_6, mean_12_3) * regr_syy(mean_1_6, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, mean_12_3) > 0 AND regr_syy(volatility_1_6, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, mean_12_3) / sqrt(regr_sxx(volatility_1_6, mean_12_3) * regr_syy(volatility_1_6, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, mean_12_3) / sqrt(regr_sxx(volatility_1_6, mean_12_3) * regr_syy(volatility_1_6, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, mean_12_3) > 0 AND regr_syy(ratio_1_6, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, mean_12_3) / sqrt(regr_sxx(ratio_1_6, mean_12_3) * regr_syy(ratio_1_6, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, mean_12_3) / sqrt(regr_sxx(ratio_1_6, mean_12_3) * regr_syy(ratio_1_6, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, mean_12_3) > 0 AND regr_syy(variation_1_6, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, mean_12_3) / sqrt(regr_sxx(variation_1_6, mean_12_3) * regr_syy(variation_1_6, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, mean_12_3) / sqrt(regr_sxx(variation_1_6, mean_12_3) * regr_syy(variation_1_6, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, mean_12_3) > 0 AND regr_syy(frequency_1_6, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, mean_12_3) / sqrt(regr_sxx(frequency_1_6, mean_12_3) * regr_syy(frequency_1_6, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, mean_12_3) / sqrt(regr_sxx(frequency_1_6, mean_12_3) * regr_syy(frequency_1_6, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, mean_12_3) > 0 AND regr_syy(active_1_6, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(active_1_6, mean_12_3) / sqrt(regr_sxx(active_1_6, mean_12_3) * regr_syy(active_1_6, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, mean_12_3) / sqrt(regr_sxx(active_1_6, mean_12_3) * regr_syy(active_1_6, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, mean_12_3) > 0 AND regr_syy(mean_1_12, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, mean_12_3) / sqrt(regr_sxx(mean_1_12, mean_12_3) * regr_syy(mean_1_12, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, mean_12_3) / sqrt(regr_sxx(mean_1_12, mean_12_3) * regr_syy(mean_1_12, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, mean_12_3) > 0 AND regr_syy(volatility_1_12, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, mean_12_3) / sqrt(regr_sxx(volatility_1_12, mean_12_3) * regr_syy(volatility_1_12, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, mean_12_3) / sqrt(regr_sxx(volatility_1_12, mean_12_3) * regr_syy(volatility_1_12, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'ratio_1_12' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND ratio_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND ratio_1_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_12, mean_12_3) > 0 AND regr_syy(ratio_1_12, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(ratio_1_12, mean_12_3) / sqrt(regr_sxx(ratio_1_12, mean_12_3) * regr_syy(ratio_1_12, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_12, mean_12_3) / sqrt(regr_sxx(ratio_1_12, mean_12_3) * regr_syy(ratio_1_12, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'variation_1_12' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND variation_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND variation_1_12 IS NOT NULL) >= 2 AND regr_sxx(variation_1_12, mean_12_3) > 0 AND regr_syy(variation_1_12, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(variation_1_12, mean_12_3) / sqrt(regr_sxx(variation_1_12, mean_12_3) * regr_syy(variation_1_12, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_12, mean_12_3) / sqrt(regr_sxx(variation_1_12, mean_12_3) * regr_syy(variation_1_12, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'frequency_1_12' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND frequency_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND frequency_1_12 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_12, mean_12_3) > 0 AND regr_syy(frequency_1_12, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(frequency_1_12, mean_12_3) / sqrt(regr_sxx(frequency_1_12, mean_12_3) * regr_syy(frequency_1_12, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_12, mean_12_3) / sqrt(regr_sxx(frequency_1_12, mean_12_3) * regr_syy(frequency_1_12, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'active_1_12' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND active_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND active_1_12 IS NOT NULL) >= 2 AND regr_sxx(active_1_12, mean_12_3) > 0 AND regr_syy(active_1_12, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(active_1_12, mean_12_3) / sqrt(regr_sxx(active_1_12, mean_12_3) * regr_syy(active_1_12, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_12, mean_12_3) / sqrt(regr_sxx(active_1_12, mean_12_3) * regr_syy(active_1_12, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, volatility_12_3) > 0 AND regr_syy(amount, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(amount, volatility_12_3) / sqrt(regr_sxx(amount, volatility_12_3) * regr_syy(amount, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, volatility_12_3) / sqrt(regr_sxx(amount, volatility_12_3) * regr_syy(amount, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, volatility_12_3) > 0 AND regr_syy(avg_ticket, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, volatility_12_3) / sqrt(regr_sxx(avg_ticket, volatility_12_3) * regr_syy(avg_ticket, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, volatility_12_3) / sqrt(regr_sxx(avg_ticket, volatility_12_3) * regr_syy(avg_ticket, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, volatility_12_3) > 0 AND regr_syy(interest_amount, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(interest_amount, volatility_12_3) / sqrt(regr_sxx(interest_amount, volatility_12_3) * regr_syy(interest_amount, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, volatility_12_3) / sqrt(regr_sxx(interest_amount, volatility_12_3) * regr_syy(interest_amount, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, volatility_12_3) > 0 AND regr_syy(insurance_rate, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, volatility_12_3) / sqrt(regr_sxx(insurance_rate, volatility_12_3) * regr_syy(insurance_rate, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, volatility_12_3) / sqrt(regr_sxx(insurance_rate, volatility_12_3) * regr_syy(insurance_rate, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, volatility_12_3) > 0 AND regr_syy(sin_month, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(sin_month, volatility_12_3) / sqrt(regr_sxx(sin_month, volatility_12_3) * regr_syy(sin_month, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, volatility_12_3) / sqrt(regr_sxx(sin_month, volatility_12_3) * regr_syy(sin_month, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, volatility_12_3) > 0 AND regr_syy(cos_month, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(cos_month, volatility_12_3) / sqrt(regr_sxx(cos_month, volatility_12_3) * regr_syy(cos_month, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, volatility_12_3) / sqrt(regr_sxx(cos_month, volatility_12_3) * regr_syy(cos_month, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, volatility_12_3) > 0 AND regr_syy(lag_1, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(lag_1, volatility_12_3) / sqrt(regr_sxx(lag_1, volatility_12_3) * regr_syy(lag_1, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, volatility_12_3) / sqrt(regr_sxx(lag_1, volatility_12_3) * regr_syy(lag_1, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, volatility_12_3) > 0 AND regr_syy(lag_12, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(lag_12, volatility_12_3) / sqrt(regr_sxx(lag_12, volatility_12_3) * regr_syy(lag_12, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, volatility_12_3) / sqrt(regr_sxx(lag_12, volatility_12_3) * regr_syy(lag_12, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, volatility_12_3) > 0 AND regr_syy(mean_1_3, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, volatility_12_3) / sqrt(regr_sxx(mean_1_3, volatility_12_3) * regr_syy(mean_1_3, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, volatility_12_3) / sqrt(regr_sxx(mean_1_3, volatility_12_3) * regr_syy(mean_1_3, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, volatility_12_3) > 0 AND regr_syy(volatility_1_3, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, volatility_12_3) / sqrt(regr_sxx(volatility_1_3, volatility_12_3) * regr_syy(volatility_1_3, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, volatility_12_3) / sqrt(regr_sxx(volatility_1_3, volatility_12_3) * regr_syy(volatility_1_3, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, volatility_12_3) > 0 AND regr_syy(ratio_1_3, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, volatility_12_3) / sqrt(regr_sxx(ratio_1_3, volatility_12_3) * regr_syy(ratio_1_3, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, volatility_12_3) / sqrt(regr_sxx(ratio_1_3, volatility_12_3) * regr_syy(ratio_1_3, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, volatility_12_3) > 0 AND regr_syy(variation_1_3, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, volatility_12_3) / sqrt(regr_sxx(variation_1_3, volatility_12_3) * regr_syy(variation_1_3, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, volatility_12_3) / sqrt(regr_sxx(variation_1_3, volatility_12_3) * regr_syy(variation_1_3, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, volatility_12_3) > 0 AND regr_syy(frequency_1_3, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, volatility_12_3) / sqrt(regr_sxx(frequency_1_3, volatility_12_3) * regr_syy(frequency_1_3, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, volatility_12_3) / sqrt(regr_sxx(frequency_1_3, volatility_12_3) * regr_syy(frequency_1_3, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, volatility_12_3) > 0 AND regr_syy(active_1_3, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(active_1_3, volatility_12_3) / sqrt(regr_sxx(active_1_3, volatility_12_3) * regr_syy(active_1_3, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, volatility_12_3) / sqrt(regr_sxx(active_1_3, volatility_12_3) * regr_syy(active_1_3, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, volatility_12_3) > 0 AND regr_syy(mean_1_6, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, volatility_12_3) / sqrt(regr_sxx(mean_1_6, volatility_12_3) * regr_syy(mean_1_6, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, volatility_12_3) / sqrt(regr_sxx(mean_1_6, volatility_12_3) * regr_syy(mean_1_6, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, volatility_12_3) > 0 AND regr_syy(volatility_1_6, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, volatility_12_3) / sqrt(regr_sxx(volatility_1_6, volatility_12_3) * regr_syy(volatility_1_6, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, volatility_12_3) / sqrt(regr_sxx(volatility_1_6, volatility_12_3) * regr_syy(volatility_1_6, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, volatility_12_3) > 0 AND regr_syy(ratio_1_6, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, volatility_12_3) / sqrt(regr_sxx(ratio_1_6, volatility_12_3) * regr_syy(ratio_1_6, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, volatility_12_3) / sqrt(regr_sxx(ratio_1_6, volatility_12_3) * regr_syy(ratio_1_6, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, volatility_12_3) > 0 AND regr_syy(variation_1_6, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, volatility_12_3) / sqrt(regr_sxx(variation_1_6, volatility_12_3) * regr_syy(variation_1_6, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, volatility_12_3) / sqrt(regr_sxx(variation_1_6, volatility_12_3) * regr_syy(variation_1_6, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, volatility_12_3) > 0 AND regr_syy(frequency_1_6, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, volatility_12_3) / sqrt(regr_sxx(frequency_1_6, volatility_12_3) * regr_syy(frequency_1_6, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, volatility_12_3) / sqrt(regr_sxx(frequency_1_6, volatility_12_3) * regr_syy(frequency_1_6, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, volatility_12_3) > 0 AND regr_syy(active_1_6, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(active_1_6, volatility_12_3) / sqrt(regr_sxx(active_1_6, volatility_12_3) * regr_syy(active_1_6, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, volatility_12_3) / sqrt(regr_sxx(active_1_6, volatility_12_3) * regr_syy(active_1_6, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, volatility_12_3) > 0 AND regr_syy(mean_1_12, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, volatility_12_3) / sqrt(regr_sxx(mean_1_12, volatility_12_3) * regr_syy(mean_1_12, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, volatility_12_3) / sqrt(regr_sxx(mean_1_12, volatility_12_3) * regr_syy(mean_1_12, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, volatility_12_3) > 0 AND regr_syy(volatility_1_12, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, volatility_12_3) / sqrt(regr_sxx(volatility_1_12, volatility_12_3) * regr_syy(volatility_1_12, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, volatility_12_3) / sqrt(regr_sxx(volatility_1_12, volatility_12_3) * regr_syy(volatility_1_12, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'ratio_1_12' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND ratio_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND ratio_1_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_12, volatility_12_3) > 0 AND regr_syy(ratio_1_12, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(ratio_1_12, volatility_12_3) / sqrt(regr_sxx(ratio_1_12, volatility_12_3) * regr_syy(ratio_1_12, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_12, volatility_12_3) / sqrt(regr_sxx(ratio_1_12, volatility_12_3) * regr_syy(ratio_1_12, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'variation_1_12' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND variation_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND variation_1_12 IS NOT NULL) >= 2 AND regr_sxx(variation_1_12, volatility_12_3) > 0 AND regr_syy(variation_1_12, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(variation_1_12, volatility_12_3) / sqrt(regr_sxx(variation_1_12, volatility_12_3) * regr_syy(variation_1_12, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_12, volatility_12_3) / sqrt(regr_sxx(variation_1_12, volatility_12_3) * regr_syy(variation_1_12, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'frequency_1_12' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND frequency_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND frequency_1_12 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_12, volatility_12_3) > 0 AND regr_syy(frequency_1_12, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(frequency_1_12, volatility_12_3) / sqrt(regr_sxx(frequency_1_12, volatility_12_3) * regr_syy(frequency_1_12, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_12, volatility_12_3) / sqrt(regr_sxx(frequency_1_12, volatility_12_3) * regr_syy(frequency_1_12, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'active_1_12' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND active_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND active_1_12 IS NOT NULL) >= 2 AND regr_sxx(active_1_12, volatility_12_3) > 0 AND regr_syy(active_1_12, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(active_1_12, volatility_12_3) / sqrt(regr_sxx(active_1_12, volatility_12_3) * regr_syy(active_1_12, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_12, volatility_12_3) / sqrt(regr_sxx(active_1_12, volatility_12_3) * regr_syy(active_1_12, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'mean_12_3' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND mean_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND mean_12_3 IS NOT NULL) >= 2 AND regr_sxx(mean_12_3, volatility_12_3) > 0 AND regr_syy(mean_12_3, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_12_3, volatility_12_3) / sqrt(regr_sxx(mean_12_3, volatility_12_3) * regr_syy(mean_12_3, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_3, volatility_12_3) / sqrt(regr_sxx(mean_12_3, volatility_12_3) * regr_syy(mean_12_3, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, ratio_12_3) > 0 AND regr_syy(amount, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(amount, ratio_12_3) / sqrt(regr_sxx(amount, ratio_12_3) * regr_syy(amount, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, ratio_12_3) / sqrt(regr_sxx(amount, ratio_12_3) * regr_syy(amount, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, ratio_12_3) > 0 AND regr_syy(avg_ticket, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, ratio_12_3) / sqrt(regr_sxx(avg_ticket, ratio_12_3) * regr_syy(avg_ticket, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, ratio_12_3) / sqrt(regr_sxx(avg_ticket, ratio_12_3) * regr_syy(avg_ticket, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, ratio_12_3) > 0 AND regr_syy(interest_amount, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(interest_amount, ratio_12_3) / sqrt(regr_sxx(interest_amount, ratio_12_3) * regr_syy(interest_amount, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, ratio_12_3) / sqrt(regr_sxx(interest_amount, ratio_12_3) * regr_syy(interest_amount, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, ratio_12_3) > 0 AND regr_syy(insurance_rate, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, ratio_12_3) / sqrt(regr_sxx(insurance_rate, ratio_12_3) * regr_syy(insurance_rate, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, ratio_12_3) / sqrt(regr_sxx(insurance_rate, ratio_12_3) * regr_syy(insurance_rate, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, ratio_12_3) > 0 AND regr_syy(sin_month, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(sin_month, ratio_12_3) / sqrt(regr_sxx(sin_month, ratio_12_3) * regr_syy(sin_month, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, ratio_12_3) / sqrt(regr_sxx(sin_month, ratio_12_3) * regr_syy(sin_month, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, ratio_12_3) > 0 AND regr_syy(cos_month, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(cos_month, ratio_12_3) / sqrt(regr_sxx(cos_month, ratio_12_3) * regr_syy(cos_month, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, ratio_12_3) / sqrt(regr_sxx(cos_month, ratio_12_3) * regr_syy(cos_month, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, ratio_12_3) > 0 AND regr_syy(lag_1, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(lag_1, ratio_12_3) / sqrt(regr_sxx(lag_1, ratio_12_3) * regr_syy(lag_1, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, ratio_12_3) / sqrt(regr_sxx(lag_1, ratio_12_3) * regr_syy(lag_1, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, ratio_12_3) > 0 AND regr_syy(lag_12, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(lag_12, ratio_12_3) / sqrt(regr_sxx(lag_12, ratio_12_3) * regr_syy(lag_12, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, ratio_12_3) / sqrt(regr_sxx(lag_12, ratio_12_3) * regr_syy(lag_12, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, ratio_12_3) > 0 AND regr_syy(mean_1_3, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, ratio_12_3) / sqrt(regr_sxx(mean_1_3, ratio_12_3) * regr_syy(mean_1_3, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, ratio_12_3) / sqrt(regr_sxx(mean_1_3, ratio_12_3) * regr_syy(mean_1_3, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, ratio_12_3) > 0 AND regr_syy(volatility_1_3, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, ratio_12_3) / sqrt(regr_sxx(volatility_1_3, ratio_12_3) * regr_syy(volatility_1_3, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, ratio_12_3) / sqrt(regr_sxx(volatility_1_3, ratio_12_3) * regr_syy(volatility_1_3, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, ratio_12_3) > 0 AND regr_syy(ratio_1_3, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, ratio_12_3) / sqrt(regr_sxx(ratio_1_3, ratio_12_3) * regr_syy(ratio_1_3, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, ratio_12_3) / sqrt(regr_sxx(ratio_1_3, ratio_12_3) * regr_syy(ratio_1_3, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, ratio_12_3) > 0 AND regr_syy(variation_1_3, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, ratio_12_3) / sqrt(regr_sxx(variation_1_3, ratio_12_3) * regr_syy(variation_1_3, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, ratio_12_3) / sqrt(regr_sxx(variation_1_3, ratio_12_3) * regr_syy(variation_1_3, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, ratio_12_3) > 0 AND regr_syy(frequency_1_3, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, ratio_12_3) / sqrt(regr_sxx(frequency_1_3, ratio_12_3) * regr_syy(frequency_1_3, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, ratio_12_3) / sqrt(regr_sxx(frequency_1_3, ratio_12_3) * regr_syy(frequency_1_3, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, ratio_12_3) > 0 AND regr_syy(active_1_3, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(active_1_3, ratio_12_3) / sqrt(regr_sxx(active_1_3, ratio_12_3) * regr_syy(active_1_3, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, ratio_12_3) / sqrt(regr_sxx(active_1_3, ratio_12_3) * regr_syy(active_1_3, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, ratio_12_3) > 0 AND regr_syy(mean_1_6, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, ratio_12_3) / sqrt(regr_sxx(mean_1_6, ratio_12_3) * regr_syy(mean_1_6, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, ratio_12_3) / sqrt(regr_sxx(mean_1_6, ratio_12_3) * regr_syy(mean_1_6, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, ratio_12_3) > 0 AND regr_syy(volatility_1_6, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, ratio_12_3) / sqrt(regr_sxx(volatility_1_6, ratio_12_3) * regr_syy(volatility_1_6, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, ratio_12_3) / sqrt(regr_sxx(volatility_1_6, ratio_12_3) * regr_syy(volatility_1_6, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, ratio_12_3) > 0 AND regr_syy(ratio_1_6, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, ratio_12_3) / sqrt(regr_sxx(ratio_1_6, ratio_12_3) * regr_syy(ratio_1_6, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, ratio_12_3) / sqrt(regr_sxx(ratio_1_6, ratio_12_3) * regr_syy(ratio_1_6, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, ratio_12_3) > 0 AND regr_syy(variation_1_6, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, ratio_12_3) / sqrt(regr_sxx(variation_1_6, ratio_12_3) * regr_syy(variation_1_6, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, ratio_12_3) / sqrt(regr_sxx(variation_1_6, ratio_12_3) * regr_syy(variation_1_6, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, ratio_12_3) > 0 AND regr_syy(frequency_1_6, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, ratio_12_3) / sqrt(regr_sxx(frequency_1_6, ratio_12_3) * regr_syy(frequency_1_6, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, ratio_12_3) / sqrt(regr_sxx(frequency_1_6, ratio_12_3) * regr_syy(frequency_1_6, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, ratio_12_3) > 0 AND regr_syy(active_1_6, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(active_1_6, ratio_12_3) / sqrt(regr_sxx(active_1_6, ratio_12_3) * regr_syy(active_1_6, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, ratio_12_3) / sqrt(regr_sxx(active_1_6, ratio_12_3) * regr_syy(active_1_6, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, ratio_12_3) > 0 AND regr_syy(mean_1_12, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, ratio_12_3) / sqrt(regr_sxx(mean_1_12, ratio_12_3) * regr_syy(mean_1_12, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, ratio_12_3) / sqrt(regr_sxx(mean_1_12, ratio_12_3) * regr_syy(mean_1_12, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, ratio_12_3) > 0 AND regr_syy(volatility_1_12, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, ratio_12_3) / sqrt(regr_sxx(volatility_1_12, ratio_12_3) * regr_syy(volatility_1_12, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, ratio_12_3) / sqrt(regr_sxx(volatility_1_12, ratio_12_3) * regr_syy(volatility_1_12, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'ratio_1_12' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND ratio_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND ratio_1_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_12, ratio_12_3) > 0 AND regr_syy(ratio_1_12, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(ratio_1_12, ratio_12_3) / sqrt(regr_sxx(ratio_1_12, ratio_12_3) * regr_syy(ratio_1_12, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_12, ratio_12_3) / sqrt(regr_sxx(ratio_1_12, ratio_12_3) * regr_syy(ratio_1_12, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'variation_1_12' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND variation_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND variation_1_12 IS NOT NULL) >= 2 AND regr_sxx(variation_1_12, ratio_12_3) > 0 AND regr_syy(variation_1_12, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(variation_1_12, ratio_12_3) / sqrt(regr_sxx(variation_1_12, ratio_12_3) * regr_syy(variation_1_12, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_12, ratio_12_3) / sqrt(regr_sxx(variation_1_12, ratio_12_3) * regr_syy(variation_1_12, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'frequency_1_12' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND frequency_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND frequency_1_12 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_12, ratio_12_3) > 0 AND regr_syy(frequency_1_12, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(frequency_1_12, ratio_12_3) / sqrt(regr_sxx(frequency_1_12, ratio_12_3) * regr_syy(frequency_1_12, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_12, ratio_12_3) / sqrt(regr_sxx(frequency_1_12, ratio_12_3) * regr_syy(frequency_1_12, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'active_1_12' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND active_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND active_1_12 IS NOT NULL) >= 2 AND regr_sxx(active_1_12, ratio_12_3) > 0 AND regr_syy(active_1_12, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(active_1_12, ratio_12_3) / sqrt(regr_sxx(active_1_12, ratio_12_3) * regr_syy(active_1_12, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_12, ratio_12_3) / sqrt(regr_sxx(active_1_12, ratio_12_3) * regr_syy(active_1_12, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'mean_12_3' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND mean_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND mean_12_3 IS NOT NULL) >= 2 AND regr_sxx(mean_12_3, ratio_12_3) > 0 AND regr_syy(mean_12_3, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_12_3, ratio_12_3) / sqrt(regr_sxx(mean_12_3, ratio_12_3) * regr_syy(mean_12_3, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_3, ratio_12_3) / sqrt(regr_sxx(mean_12_3, ratio_12_3) * regr_syy(mean_12_3, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'volatility_12_3' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND volatility_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND volatility_12_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_3, ratio_12_3) > 0 AND regr_syy(volatility_12_3, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_12_3, ratio_12_3) / sqrt(regr_sxx(volatility_12_3, ratio_12_3) * regr_syy(volatility_12_3, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_3, ratio_12_3) / sqrt(regr_sxx(volatility_12_3, ratio_12_3) * regr_syy(volatility_12_3, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, variation_12_3) > 0 AND regr_syy(amount, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(amount, variation_12_3) / sqrt(regr_sxx(amount, variation_12_3) * regr_syy(amount, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, variation_12_3) / sqrt(regr_sxx(amount, variation_12_3) * regr_syy(amount, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, variation_12_3) > 0 AND regr_syy(avg_ticket, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, variation_12_3) / sqrt(regr_sxx(avg_ticket, variation_12_3) * regr_syy(avg_ticket, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, variation_12_3) / sqrt(regr_sxx(avg_ticket, variation_12_3) * regr_syy(avg_ticket, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, variation_12_3) > 0 AND regr_syy(interest_amount, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(interest_amount, variation_12_3) / sqrt(regr_sxx(interest_amount, variation_12_3) * regr_syy(interest_amount, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, variation_12_3) / sqrt(regr_sxx(interest_amount, variation_12_3) * regr_syy(interest_amount, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, variation_12_3) > 0 AND regr_syy(insurance_rate, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, variation_12_3) / sqrt(regr_sxx(insurance_rate, variation_12_3) * regr_syy(insurance_rate, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, variation_12_3) / sqrt(regr_sxx(insurance_rate, variation_12_3) * regr_syy(insurance_rate, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, variation_12_3) > 0 AND regr_syy(sin_month, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(sin_month, variation_12_3) / sqrt(regr_sxx(sin_month, variation_12_3) * regr_syy(sin_month, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, variation_12_3) / sqrt(regr_sxx(sin_month, variation_12_3) * regr_syy(sin_month, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, variation_12_3) > 0 AND regr_syy(cos_month, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(cos_month, variation_12_3) / sqrt(regr_sxx(cos_month, variation_12_3) * regr_syy(cos_month, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, variation_12_3) / sqrt(regr_sxx(cos_month, variation_12_3) * regr_syy(cos_month, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, variation_12_3) > 0 AND regr_syy(lag_1, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(lag_1, variation_12_3) / sqrt(regr_sxx(lag_1, variation_12_3) * regr_syy(lag_1, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, variation_12_3) / sqrt(regr_sxx(lag_1, variation_12_3) * regr_syy(lag_1, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, variation_12_3) > 0 AND regr_syy(lag_12, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(lag_12, variation_12_3) / sqrt(regr_sxx(lag_12, variation_12_3) * regr_syy(lag_12, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, variation_12_3) / sqrt(regr_sxx(lag_12, variation_12_3) * regr_syy(lag_12, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, variation_12_3) > 0 AND regr_syy(mean_1_3, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, variation_12_3) / sqrt(regr_sxx(mean_1_3, variation_12_3) * regr_syy(mean_1_3, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, variation_12_3) / sqrt(regr_sxx(mean_1_3, variation_12_3) * regr_syy(mean_1_3, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, variation_12_3) > 0 AND regr_syy(volatility_1_3, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, variation_12_3) / sqrt(regr_sxx(volatility_1_3, variation_12_3) * regr_syy(volatility_1_3, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, variation_12_3) / sqrt(regr_sxx(volatility_1_3, variation_12_3) * regr_syy(volatility_1_3, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, variation_12_3) > 0 AND regr_syy(ratio_1_3, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, variation_12_3) / sqrt(regr_sxx(ratio_1_3, variation_12_3) * regr_syy(ratio_1_3, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, variation_12_3) / sqrt(regr_sxx(ratio_1_3, variation_12_3) * regr_syy(ratio_1_3, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, variation_12_3) > 0 AND regr_syy(variation_1_3, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, variation_12_3) / sqrt(regr_sxx(variation_1_3, variation_12_3) * regr_syy(variation_1_3, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, variation_12_3) / sqrt(regr_sxx(variation_1_3, variation_12_3) * regr_syy(variation_1_3, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, variation_12_3) > 0 AND regr_syy(frequency_1_3, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, variation_12_3) / sqrt(regr_sxx(frequency_1_3, variation_12_3) * regr_syy(frequency_1_3, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, variation_12_3) / sqrt(regr_sxx(frequency_1_3, variation_12_3) * regr_syy(frequency_1_3, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, variation_12_3) > 0 AND regr_syy(active_1_3, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(active_1_3, variation_12_3) / sqrt(regr_sxx(active_1_3, variation_12_3) * regr_syy(active_1_3, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, variation_12_3) / sqrt(regr_sxx(active_1_3, variation_12_3) * regr_syy(active_1_3, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, variation_12_3) > 0 AND regr_syy(mean_1_6, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, variation_12_3) / sqrt(regr_sxx(mean_1_6, variation_12_3) * regr_syy(mean_1_6, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, variation_12_3) / sqrt(regr_sxx(mean_1_6, variation_12_3) * regr_syy(mean_1_6, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, variation_12_3) > 0 AND regr_syy(volatility_1_6, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, variation_12_3) / sqrt(regr_sxx(volatility_1_6, variation_12_3) * regr_syy(volatility_1_6, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, variation_12_3) / sqrt(regr_sxx(volatility_1_6, variation_12_3) * regr_syy(volatility_1_6, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, variation_12_3) > 0 AND regr_syy(ratio_1_6, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, variation_12_3) / sqrt(regr_sxx(ratio_1_6, variation_12_3) * regr_syy(ratio_1_6, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, variation_12_3) / sqrt(regr_sxx(ratio_1_6, variation_12_3) * regr_syy(ratio_1_6, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, variation_12_3) > 0 AND regr_syy(variation_1_6, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, variation_12_3) / sqrt(regr_sxx(variation_1_6, variation_12_3) * regr_syy(variation_1_6, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, variation_12_3) / sqrt(regr_sxx(variation_1_6, variation_12_3) * regr_syy(variation_1_6, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, variation_12_3) > 0 AND regr_syy(frequency_1_6, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, variation_12_3) / sqrt(regr_sxx(frequency_1_6, variation_12_3) * regr_syy(frequency_1_6, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, variation_12_3) / sqrt(regr_sxx(frequency_1_6, variation_12_3) * regr_syy(frequency_1_6, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, variation_12_3) > 0 AND regr_syy(active_1_6, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(active_1_6, variation_12_3) / sqrt(regr_sxx(active_1_6, variation_12_3) * regr_syy(active_1_6, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, variation_12_3) / sqrt(regr_sxx(active_1_6, variation_12_3) * regr_syy(active_1_6, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, variation_12_3) > 0 AND regr_syy(mean_1_12, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, variation_12_3) / sqrt(regr_sxx(mean_1_12, variation_12_3) * regr_syy(mean_1_12, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, variation_12_3) / sqrt(regr_sxx(mean_1_12, variation_12_3) * regr_syy(mean_1_12, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, variation_12_3) > 0 AND regr_syy(volatility_1_12, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, variation_12_3) / sqrt(regr_sxx(volatility_1_12, variation_12_3) * regr_syy(volatility_1_12, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, variation_12_3) / sqrt(regr_sxx(volatility_1_12, variation_12_3) * regr_syy(volatility_1_12, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'ratio_1_12' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND ratio_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND ratio_1_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_12, variation_12_3) > 0 AND regr_syy(ratio_1_12, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(ratio_1_12, variation_12_3) / sqrt(regr_sxx(ratio_1_12, variation_12_3) * regr_syy(ratio_1_12, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_12, variation_12_3) / sqrt(regr_sxx(ratio_1_12, variation_12_3) * regr_syy(ratio_1_12, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'variation_1_12' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND variation_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND variation_1_12 IS NOT NULL) >= 2 AND regr_sxx(variation_1_12, variation_12_3) > 0 AND regr_syy(variation_1_12, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(variation_1_12, variation_12_3) / sqrt(regr_sxx(variation_1_12, variation_12_3) * regr_syy(variation_1_12, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_12, variation_12_3) / sqrt(regr_sxx(variation_1_12, variation_12_3) * regr_syy(variation_1_12, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'frequency_1_12' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND frequency_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND frequency_1_12 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_12, variation_12_3) > 0 AND regr_syy(frequency_1_12, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(frequency_1_12, variation_12_3) / sqrt(regr_sxx(frequency_1_12, variation_12_3) * regr_syy(frequency_1_12, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_12, variation_12_3) / sqrt(regr_sxx(frequency_1_12, variation_12_3) * regr_syy(frequency_1_12, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'active_1_12' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND active_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND active_1_12 IS NOT NULL) >= 2 AND regr_sxx(active_1_12, variation_12_3) > 0 AND regr_syy(active_1_12, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(active_1_12, variation_12_3) / sqrt(regr_sxx(active_1_12, variation_12_3) * regr_syy(active_1_12, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_12, variation_12_3) / sqrt(regr_sxx(active_1_12, variation_12_3) * regr_syy(active_1_12, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'mean_12_3' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND mean_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND mean_12_3 IS NOT NULL) >= 2 AND regr_sxx(mean_12_3, variation_12_3) > 0 AND regr_syy(mean_12_3, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_12_3, variation_12_3) / sqrt(regr_sxx(mean_12_3, variation_12_3) * regr_syy(mean_12_3, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_3, variation_12_3) / sqrt(regr_sxx(mean_12_3, variation_12_3) * regr_syy(mean_12_3, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'volatility_12_3' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND volatility_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND volatility_12_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_3, variation_12_3) > 0 AND regr_syy(volatility_12_3, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_12_3, variation_12_3) / sqrt(regr_sxx(volatility_12_3, variation_12_3) * regr_syy(volatility_12_3, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_3, variation_12_3) / sqrt(regr_sxx(volatility_12_3, variation_12_3) * regr_syy(volatility_12_3, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'ratio_12_3' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND ratio_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND ratio_12_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_3, variation_12_3) > 0 AND regr_syy(ratio_12_3, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(ratio_12_3, variation_12_3) / sqrt(regr_sxx(ratio_12_3, variation_12_3) * regr_syy(ratio_12_3, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_3, variation_12_3) / sqrt(regr_sxx(ratio_12_3, variation_12_3) * regr_syy(ratio_12_3, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, frequency_12_3) > 0 AND regr_syy(amount, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(amount, frequency_12_3) / sqrt(regr_sxx(amount, frequency_12_3) * regr_syy(amount, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, frequency_12_3) / sqrt(regr_sxx(amount, frequency_12_3) * regr_syy(amount, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, frequency_12_3) > 0 AND regr_syy(avg_ticket, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, frequency_12_3) / sqrt(regr_sxx(avg_ticket, frequency_12_3) * regr_syy(avg_ticket, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, frequency_12_3) / sqrt(regr_sxx(avg_ticket, frequency_12_3) * regr_syy(avg_ticket, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, frequency_12_3) > 0 AND regr_syy(interest_amount, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(interest_amount, frequency_12_3) / sqrt(regr_sxx(interest_amount, frequency_12_3) * regr_syy(interest_amount, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, frequency_12_3) / sqrt(regr_sxx(interest_amount, frequency_12_3) * regr_syy(interest_amount, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, frequency_12_3) > 0 AND regr_syy(insurance_rate, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, frequency_12_3) / sqrt(regr_sxx(insurance_rate, frequency_12_3) * regr_syy(insurance_rate, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, frequency_12_3) / sqrt(regr_sxx(insurance_rate, frequency_12_3) * regr_syy(insurance_rate, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, frequency_12_3) > 0 AND regr_syy(sin_month, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(sin_month, frequency_12_3) / sqrt(regr_sxx(sin_month, frequency_12_3) * regr_syy(sin_month, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, frequency_12_3) / sqrt(regr_sxx(sin_month, frequency_12_3) * regr_syy(sin_month, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, frequency_12_3) > 0 AND regr_syy(cos_month, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(cos_month, frequency_12_3) / sqrt(regr_sxx(cos_month, frequency_12_3) * regr_syy(cos_month, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, frequency_12_3) / sqrt(regr_sxx(cos_month, frequency_12_3) * regr_syy(cos_month, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, frequency_12_3) > 0 AND regr_syy(lag_1, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(lag_1, frequency_12_3) / sqrt(regr_sxx(lag_1, frequency_12_3) * regr_syy(lag_1, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, frequency_12_3) / sqrt(regr_sxx(lag_1, frequency_12_3) * regr_syy(lag_1, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, frequency_12_3) > 0 AND regr_syy(lag_12, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(lag_12, frequency_12_3) / sqrt(regr_sxx(lag_12, frequency_12_3) * regr_syy(lag_12, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, frequency_12_3) / sqrt(regr_sxx(lag_12, frequency_12_3) * regr_syy(lag_12, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, frequency_12_3) > 0 AND regr_syy(mean_1_3, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, frequency_12_3) / sqrt(regr_sxx(mean_1_3, frequency_12_3) * regr_syy(mean_1_3, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, frequency_12_3) / sqrt(regr_sxx(mean_1_3, frequency_12_3) * regr_syy(mean_1_3, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, frequency_12_3) > 0 AND regr_syy(volatility_1_3, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, frequency_12_3) / sqrt(regr_sxx(volatility_1_3, frequency_12_3) * regr_syy(volatility_1_3, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, frequency_12_3) / sqrt(regr_sxx(volatility_1_3, frequency_12_3) * regr_syy(volatility_1_3, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, frequency_12_3) > 0 AND regr_syy(ratio_1_3, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, frequency_12_3) / sqrt(regr_sxx(ratio_1_3, frequency_12_3) * regr_syy(ratio_1_3, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, frequency_12_3) / sqrt(regr_sxx(ratio_1_3, frequency_12_3) * regr_syy(ratio_1_3, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, frequency_12_3) > 0 AND regr_syy(variation_1_3, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, frequency_12_3) / sqrt(regr_sxx(variation_1_3, frequency_12_3) * regr_syy(variation_1_3, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, frequency_12_3) / sqrt(regr_sxx(variation_1_3, frequency_12_3) * regr_syy(variation_1_3, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, frequency_12_3) > 0 AND regr_syy(frequency_1_3, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, frequency_12_3) / sqrt(regr_sxx(frequency_1_3, frequency_12_3) * regr_syy(frequency_1_3, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, frequency_12_3) / sqrt(regr_sxx(frequency_1_3, frequency_12_3) * regr_syy(frequency_1_3, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, frequency_12_3) > 0 AND regr_syy(active_1_3, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(active_1_3, frequency_12_3) / sqrt(regr_sxx(active_1_3, frequency_12_3) * regr_syy(active_1_3, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, frequency_12_3) / sqrt(regr_sxx(active_1_3, frequency_12_3) * regr_syy(active_1_3, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, frequency_12_3) > 0 AND regr_syy(mean_1_6, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, frequency_12_3) / sqrt(regr_sxx(mean_1_6, frequency_12_3) * regr_syy(mean_1_6, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, frequency_12_3) / sqrt(regr_sxx(mean_1_6, frequency_12_3) * regr_syy(mean_1_6, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, frequency_12_3) > 0 AND regr_syy(volatility_1_6, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, frequency_12_3) / sqrt(regr_sxx(volatility_1_6, frequency_12_3) * regr_syy(volatility_1_6, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, frequency_12_3) / sqrt(regr_sxx(volatility_1_6, frequency_12_3) * regr_syy(volatility_1_6, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, frequency_12_3) > 0 AND regr_syy(ratio_1_6, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, frequency_12_3) / sqrt(regr_sxx(ratio_1_6, frequency_12_3) * regr_syy(ratio_1_6, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, frequency_12_3) / sqrt(regr_sxx(ratio_1_6, frequency_12_3) * regr_syy(ratio_1_6, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, frequency_12_3) > 0 AND regr_syy(variation_1_6, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, frequency_12_3) / sqrt(regr_sxx(variation_1_6, frequency_12_3) * regr_syy(variation_1_6, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, frequency_12_3) / sqrt(regr_sxx(variation_1_6, frequency_12_3) * regr_syy(variation_1_6, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, frequency_12_3) > 0 AND regr_syy(frequency_1_6, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, frequency_12_3) / sqrt(regr_sxx(frequency_1_6, frequency_12_3) * regr_syy(frequency_1_6, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, frequency_12_3) / sqrt(regr_sxx(frequency_1_6, frequency_12_3) * regr_syy(frequency_1_6, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, frequency_12_3) > 0 AND regr_syy(active_1_6, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(active_1_6, frequency_12_3) / sqrt(regr_sxx(active_1_6, frequency_12_3) * regr_syy(active_1_6, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, frequency_12_3) / sqrt(regr_sxx(active_1_6, frequency_12_3) * regr_syy(active_1_6, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, frequency_12_3) > 0 AND regr_syy(mean_1_12, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, frequency_12_3) / sqrt(regr_sxx(mean_1_12, frequency_12_3) * regr_syy(mean_1_12, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, frequency_12_3) / sqrt(regr_sxx(mean_1_12, frequency_12_3) * regr_syy(mean_1_12, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, frequency_12_3) > 0 AND regr_syy(volatility_1_12, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, frequency_12_3) / sqrt(regr_sxx(volatility_1_12, frequency_12_3) * regr_syy(volatility_1_12, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, frequency_12_3) / sqrt(regr_sxx(volatility_1_12, frequency_12_3) * regr_syy(volatility_1_12, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'ratio_1_12' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND ratio_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND ratio_1_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_12, frequency_12_3) > 0 AND regr_syy(ratio_1_12, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(ratio_1_12, frequency_12_3) / sqrt(regr_sxx(ratio_1_12, frequency_12_3) * regr_syy(ratio_1_12, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_12, frequency_12_3) / sqrt(regr_sxx(ratio_1_12, frequency_12_3) * regr_syy(ratio_1_12, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'variation_1_12' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND variation_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND variation_1_12 IS NOT NULL) >= 2 AND regr_sxx(variation_1_12, frequency_12_3) > 0 AND regr_syy(variation_1_12, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(variation_1_12, frequency_12_3) / sqrt(regr_sxx(variation_1_12, frequency_12_3) * regr_syy(variation_1_12, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_12, frequency_12_3) / sqrt(regr_sxx(variation_1_12, frequency_12_3) * regr_syy(variation_1_12, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'frequency_1_12' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND frequency_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND frequency_1_12 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_12, frequency_12_3) > 0 AND regr_syy(frequency_1_12, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(frequency_1_12, frequency_12_3) / sqrt(regr_sxx(frequency_1_12, frequency_12_3) * regr_syy(frequency_1_12, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_12, frequency_12_3) / sqrt(regr_sxx(frequency_1_12, frequency_12_3) * regr_syy(frequency_1_12, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'active_1_12' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND active_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND active_1_12 IS NOT NULL) >= 2 AND regr_sxx(active_1_12, frequency_12_3) > 0 AND regr_syy(active_1_12, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(active_1_12, frequency_12_3) / sqrt(regr_sxx(active_1_12, frequency_12_3) * regr_syy(active_1_12, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_12, frequency_12_3) / sqrt(regr_sxx(active_1_12, frequency_12_3) * regr_syy(active_1_12, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'mean_12_3' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND mean_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND mean_12_3 IS NOT NULL) >= 2 AND regr_sxx(mean_12_3, frequency_12_3) > 0 AND regr_syy(mean_12_3, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_12_3, frequency_12_3) / sqrt(regr_sxx(mean_12_3, frequency_12_3) * regr_syy(mean_12_3, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_3, frequency_12_3) / sqrt(regr_sxx(mean_12_3, frequency_12_3) * regr_syy(mean_12_3, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'volatility_12_3' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND volatility_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND volatility_12_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_3, frequency_12_3) > 0 AND regr_syy(volatility_12_3, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_12_3, frequency_12_3) / sqrt(regr_sxx(volatility_12_3, frequency_12_3) * regr_syy(volatility_12_3, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_3, frequency_12_3) / sqrt(regr_sxx(volatility_12_3, frequency_12_3) * regr_syy(volatility_12_3, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'ratio_12_3' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND ratio_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND ratio_12_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_3, frequency_12_3) > 0 AND regr_syy(ratio_12_3, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(ratio_12_3, frequency_12_3) / sqrt(regr_sxx(ratio_12_3, frequency_12_3) * regr_syy(ratio_12_3, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_3, frequency_12_3) / sqrt(regr_sxx(ratio_12_3, frequency_12_3) * regr_syy(ratio_12_3, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'variation_12_3' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND variation_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND variation_12_3 IS NOT NULL) >= 2 AND regr_sxx(variation_12_3, frequency_12_3) > 0 AND regr_syy(variation_12_3, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(variation_12_3, frequency_12_3) / sqrt(regr_sxx(variation_12_3, frequency_12_3) * regr_syy(variation_12_3, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_3, frequency_12_3) / sqrt(regr_sxx(variation_12_3, frequency_12_3) * regr_syy(variation_12_3, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, active_12_3) > 0 AND regr_syy(amount, active_12_3) > 0
+    AND NOT isnan(regr_sxy(amount, active_12_3) / sqrt(regr_sxx(amount, active_12_3) * regr_syy(amount, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, active_12_3) / sqrt(regr_sxx(amount, active_12_3) * regr_syy(amount, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, active_12_3) > 0 AND regr_syy(avg_ticket, active_12_3) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, active_12_3) / sqrt(regr_sxx(avg_ticket, active_12_3) * regr_syy(avg_ticket, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, active_12_3) / sqrt(regr_sxx(avg_ticket, active_12_3) * regr_syy(avg_ticket, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, active_12_3) > 0 AND regr_syy(interest_amount, active_12_3) > 0
+    AND NOT isnan(regr_sxy(interest_amount, active_12_3) / sqrt(regr_sxx(interest_amount, active_12_3) * regr_syy(interest_amount, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, active_12_3) / sqrt(regr_sxx(interest_amount, active_12_3) * regr_syy(interest_amount, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, active_12_3) > 0 AND regr_syy(insurance_rate, active_12_3) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, active_12_3) / sqrt(regr_sxx(insurance_rate, active_12_3) * regr_syy(insurance_rate, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, active_12_3) / sqrt(regr_sxx(insurance_rate, active_12_3) * regr_syy(insurance_rate, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, active_12_3) > 0 AND regr_syy(sin_month, active_12_3) > 0
+    AND NOT isnan(regr_sxy(sin_month, active_12_3) / sqrt(regr_sxx(sin_month, active_12_3) * regr_syy(sin_month, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, active_12_3) / sqrt(regr_sxx(sin_month, active_12_3) * regr_syy(sin_month, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, active_12_3) > 0 AND regr_syy(cos_month, active_12_3) > 0
+    AND NOT isnan(regr_sxy(cos_month, active_12_3) / sqrt(regr_sxx(cos_month, active_12_3) * regr_syy(cos_month, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, active_12_3) / sqrt(regr_sxx(cos_month, active_12_3) * regr_syy(cos_month, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, active_12_3) > 0 AND regr_syy(lag_1, active_12_3) > 0
+    AND NOT isnan(regr_sxy(lag_1, active_12_3) / sqrt(regr_sxx(lag_1, active_12_3) * regr_syy(lag_1, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, active_12_3) / sqrt(regr_sxx(lag_1, active_12_3) * regr_syy(lag_1, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, active_12_3) > 0 AND regr_syy(lag_12, active_12_3) > 0
+    AND NOT isnan(regr_sxy(lag_12, active_12_3) / sqrt(regr_sxx(lag_12, active_12_3) * regr_syy(lag_12, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, active_12_3) / sqrt(regr_sxx(lag_12, active_12_3) * regr_syy(lag_12, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, active_12_3) > 0 AND regr_syy(mean_1_3, active_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, active_12_3) / sqrt(regr_sxx(mean_1_3, active_12_3) * regr_syy(mean_1_3, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, active_12_3) / sqrt(regr_sxx(mean_1_3, active_12_3) * regr_syy(mean_1_3, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, active_12_3) > 0 AND regr_syy(volatility_1_3, active_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, active_12_3) / sqrt(regr_sxx(volatility_1_3, active_12_3) * regr_syy(volatility_1_3, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, active_12_3) / sqrt(regr_sxx(volatility_1_3, active_12_3) * regr_syy(volatility_1_3, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, active_12_3) > 0 AND regr_syy(ratio_1_3, active_12_3) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, active_12_3) / sqrt(regr_sxx(ratio_1_3, active_12_3) * regr_syy(ratio_1_3, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, active_12_3) / sqrt(regr_sxx(ratio_1_3, active_12_3) * regr_syy(ratio_1_3, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, active_12_3) > 0 AND regr_syy(variation_1_3, active_12_3) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, active_12_3) / sqrt(regr_sxx(variation_1_3, active_12_3) * regr_syy(variation_1_3, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, active_12_3) / sqrt(regr_sxx(variation_1_3, active_12_3) * regr_syy(variation_1_3, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, active_12_3) > 0 AND regr_syy(frequency_1_3, active_12_3) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, active_12_3) / sqrt(regr_sxx(frequency_1_3, active_12_3) * regr_syy(frequency_1_3, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, active_12_3) / sqrt(regr_sxx(frequency_1_3, active_12_3) * regr_syy(frequency_1_3, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, active_12_3) > 0 AND regr_syy(active_1_3, active_12_3) > 0
+    AND NOT isnan(regr_sxy(active_1_3, active_12_3) / sqrt(regr_sxx(active_1_3, active_12_3) * regr_syy(active_1_3, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, active_12_3) / sqrt(regr_sxx(active_1_3, active_12_3) * regr_syy(active_1_3, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, active_12_3) > 0 AND regr_syy(mean_1_6, active_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, active_12_3) / sqrt(regr_sxx(mean_1_6, active_12_3) * regr_syy(mean_1_6, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, active_12_3) / sqrt(regr_sxx(mean_1_6, active_12_3) * regr_syy(mean_1_6, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, active_12_3) > 0 AND regr_syy(volatility_1_6, active_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, active_12_3) / sqrt(regr_sxx(volatility_1_6, active_12_3) * regr_syy(volatility_1_6, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, active_12_3) / sqrt(regr_sxx(volatility_1_6, active_12_3) * regr_syy(volatility_1_6, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, active_12_3) > 0 AND regr_syy(ratio_1_6, active_12_3) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, active_12_3) / sqrt(regr_sxx(ratio_1_6, active_12_3) * regr_syy(ratio_1_6, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, active_12_3) / sqrt(regr_sxx(ratio_1_6, active_12_3) * regr_syy(ratio_1_6, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, active_12_3) > 0 AND regr_syy(variation_1_6, active_12_3) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, active_12_3) / sqrt(regr_sxx(variation_1_6, active_12_3) * regr_syy(variation_1_6, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, active_12_3) / sqrt(regr_sxx(variation_1_6, active_12_3) * regr_syy(variation_1_6, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, active_12_3) > 0 AND regr_syy(frequency_1_6, active_12_3) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, active_12_3) / sqrt(regr_sxx(frequency_1_6, active_12_3) * regr_syy(frequency_1_6, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, active_12_3) / sqrt(regr_sxx(frequency_1_6, active_12_3) * regr_syy(frequency_1_6, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, active_12_3) > 0 AND regr_syy(active_1_6, active_12_3) > 0
+    AND NOT isnan(regr_sxy(active_1_6, active_12_3) / sqrt(regr_sxx(active_1_6, active_12_3) * regr_syy(active_1_6, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, active_12_3) / sqrt(regr_sxx(active_1_6, active_12_3) * regr_syy(active_1_6, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, active_12_3) > 0 AND regr_syy(mean_1_12, active_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, active_12_3) / sqrt(regr_sxx(mean_1_12, active_12_3) * regr_syy(mean_1_12, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, active_12_3) / sqrt(regr_sxx(mean_1_12, active_12_3) * regr_syy(mean_1_12, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, active_12_3) > 0 AND regr_syy(volatility_1_12, active_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, active_12_3) / sqrt(regr_sxx(volatility_1_12, active_12_3) * regr_syy(volatility_1_12, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, active_12_3) / sqrt(regr_sxx(volatility_1_12, active_12_3) * regr_syy(volatility_1_12, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'ratio_1_12' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND ratio_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND ratio_1_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_12, active_12_3) > 0 AND regr_syy(ratio_1_12, active_12_3) > 0
+    AND NOT isnan(regr_sxy(ratio_1_12, active_12_3) / sqrt(regr_sxx(ratio_1_12, active_12_3) * regr_syy(ratio_1_12, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_12, active_12_3) / sqrt(regr_sxx(ratio_1_12, active_12_3) * regr_syy(ratio_1_12, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'variation_1_12' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND variation_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND variation_1_12 IS NOT NULL) >= 2 AND regr_sxx(variation_1_12, active_12_3) > 0 AND regr_syy(variation_1_12, active_12_3) > 0
+    AND NOT isnan(regr_sxy(variation_1_12, active_12_3) / sqrt(regr_sxx(variation_1_12, active_12_3) * regr_syy(variation_1_12, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_12, active_12_3) / sqrt(regr_sxx(variation_1_12, active_12_3) * regr_syy(variation_1_12, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'frequency_1_12' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND frequency_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND frequency_1_12 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_12, active_12_3) > 0 AND regr_syy(frequency_1_12, active_12_3) > 0
+    AND NOT isnan(regr_sxy(frequency_1_12, active_12_3) / sqrt(regr_sxx(frequency_1_12, active_12_3) * regr_syy(frequency_1_12, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_12, active_12_3) / sqrt(regr_sxx(frequency_1_12, active_12_3) * regr_syy(frequency_1_12, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'active_1_12' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND active_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND active_1_12 IS NOT NULL) >= 2 AND regr_sxx(active_1_12, active_12_3) > 0 AND regr_syy(active_1_12, active_12_3) > 0
+    AND NOT isnan(regr_sxy(active_1_12, active_12_3) / sqrt(regr_sxx(active_1_12, active_12_3) * regr_syy(active_1_12, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_12, active_12_3) / sqrt(regr_sxx(active_1_12, active_12_3) * regr_syy(active_1_12, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'mean_12_3' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND mean_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND mean_12_3 IS NOT NULL) >= 2 AND regr_sxx(mean_12_3, active_12_3) > 0 AND regr_syy(mean_12_3, active_12_3) > 0
+    AND NOT isnan(regr_sxy(mean_12_3, active_12_3) / sqrt(regr_sxx(mean_12_3, active_12_3) * regr_syy(mean_12_3, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_3, active_12_3) / sqrt(regr_sxx(mean_12_3, active_12_3) * regr_syy(mean_12_3, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'volatility_12_3' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND volatility_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND volatility_12_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_3, active_12_3) > 0 AND regr_syy(volatility_12_3, active_12_3) > 0
+    AND NOT isnan(regr_sxy(volatility_12_3, active_12_3) / sqrt(regr_sxx(volatility_12_3, active_12_3) * regr_syy(volatility_12_3, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_3, active_12_3) / sqrt(regr_sxx(volatility_12_3, active_12_3) * regr_syy(volatility_12_3, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'ratio_12_3' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND ratio_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND ratio_12_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_3, active_12_3) > 0 AND regr_syy(ratio_12_3, active_12_3) > 0
+    AND NOT isnan(regr_sxy(ratio_12_3, active_12_3) / sqrt(regr_sxx(ratio_12_3, active_12_3) * regr_syy(ratio_12_3, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_3, active_12_3) / sqrt(regr_sxx(ratio_12_3, active_12_3) * regr_syy(ratio_12_3, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'variation_12_3' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND variation_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND variation_12_3 IS NOT NULL) >= 2 AND regr_sxx(variation_12_3, active_12_3) > 0 AND regr_syy(variation_12_3, active_12_3) > 0
+    AND NOT isnan(regr_sxy(variation_12_3, active_12_3) / sqrt(regr_sxx(variation_12_3, active_12_3) * regr_syy(variation_12_3, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_3, active_12_3) / sqrt(regr_sxx(variation_12_3, active_12_3) * regr_syy(variation_12_3, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'frequency_12_3' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND frequency_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND frequency_12_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_12_3, active_12_3) > 0 AND regr_syy(frequency_12_3, active_12_3) > 0
+    AND NOT isnan(regr_sxy(frequency_12_3, active_12_3) / sqrt(regr_sxx(frequency_12_3, active_12_3) * regr_syy(frequency_12_3, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_12_3, active_12_3) / sqrt(regr_sxx(frequency_12_3, active_12_3) * regr_syy(frequency_12_3, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, mean_12_6) > 0 AND regr_syy(amount, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(amount, mean_12_6) / sqrt(regr_sxx(amount, mean_12_6) * regr_syy(amount, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, mean_12_6) / sqrt(regr_sxx(amount, mean_12_6) * regr_syy(amount, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, mean_12_6) > 0 AND regr_syy(avg_ticket, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, mean_12_6) / sqrt(regr_sxx(avg_ticket, mean_12_6) * regr_syy(avg_ticket, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, mean_12_6) / sqrt(regr_sxx(avg_ticket, mean_12_6) * regr_syy(avg_ticket, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, mean_12_6) > 0 AND regr_syy(interest_amount, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(interest_amount, mean_12_6) / sqrt(regr_sxx(interest_amount, mean_12_6) * regr_syy(interest_amount, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, mean_12_6) / sqrt(regr_sxx(interest_amount, mean_12_6) * regr_syy(interest_amount, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, mean_12_6) > 0 AND regr_syy(insurance_rate, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, mean_12_6) / sqrt(regr_sxx(insurance_rate, mean_12_6) * regr_syy(insurance_rate, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, mean_12_6) / sqrt(regr_sxx(insurance_rate, mean_12_6) * regr_syy(insurance_rate, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, mean_12_6) > 0 AND regr_syy(sin_month, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(sin_month, mean_12_6) / sqrt(regr_sxx(sin_month, mean_12_6) * regr_syy(sin_month, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, mean_12_6) / sqrt(regr_sxx(sin_month, mean_12_6) * regr_syy(sin_month, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, mean_12_6) > 0 AND regr_syy(cos_month, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(cos_month, mean_12_6) / sqrt(regr_sxx(cos_month, mean_12_6) * regr_syy(cos_month, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, mean_12_6) / sqrt(regr_sxx(cos_month, mean_12_6) * regr_syy(cos_month, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, mean_12_6) > 0 AND regr_syy(lag_1, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(lag_1, mean_12_6) / sqrt(regr_sxx(lag_1, mean_12_6) * regr_syy(lag_1, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, mean_12_6) / sqrt(regr_sxx(lag_1, mean_12_6) * regr_syy(lag_1, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, mean_12_6) > 0 AND regr_syy(lag_12, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(lag_12, mean_12_6) / sqrt(regr_sxx(lag_12, mean_12_6) * regr_syy(lag_12, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, mean_12_6) / sqrt(regr_sxx(lag_12, mean_12_6) * regr_syy(lag_12, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, mean_12_6) > 0 AND regr_syy(mean_1_3, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, mean_12_6) / sqrt(regr_sxx(mean_1_3, mean_12_6) * regr_syy(mean_1_3, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, mean_12_6) / sqrt(regr_sxx(mean_1_3, mean_12_6) * regr_syy(mean_1_3, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, mean_12_6) > 0 AND regr_syy(volatility_1_3, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, mean_12_6) / sqrt(regr_sxx(volatility_1_3, mean_12_6) * regr_syy(volatility_1_3, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, mean_12_6) / sqrt(regr_sxx(volatility_1_3, mean_12_6) * regr_syy(volatility_1_3, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, mean_12_6) > 0 AND regr_syy(ratio_1_3, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, mean_12_6) / sqrt(regr_sxx(ratio_1_3, mean_12_6) * regr_syy(ratio_1_3, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, mean_12_6) / sqrt(regr_sxx(ratio_1_3, mean_12_6) * regr_syy(ratio_1_3, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, mean_12_6) > 0 AND regr_syy(variation_1_3, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, mean_12_6) / sqrt(regr_sxx(variation_1_3, mean_12_6) * regr_syy(variation_1_3, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, mean_12_6) / sqrt(regr_sxx(variation_1_3, mean_12_6) * regr_syy(variation_1_3, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, mean_12_6) > 0 AND regr_syy(frequency_1_3, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, mean_12_6) / sqrt(regr_sxx(frequency_1_3, mean_12_6) * regr_syy(frequency_1_3, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, mean_12_6) / sqrt(regr_sxx(frequency_1_3, mean_12_6) * regr_syy(frequency_1_3, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, mean_12_6) > 0 AND regr_syy(active_1_3, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(active_1_3, mean_12_6) / sqrt(regr_sxx(active_1_3, mean_12_6) * regr_syy(active_1_3, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, mean_12_6) / sqrt(regr_sxx(active_1_3, mean_12_6) * regr_syy(active_1_3, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, mean_12_6) > 0 AND regr_syy(mean_1_6, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, mean_12_6) / sqrt(regr_sxx(mean_1_6, mean_12_6) * regr_syy(mean_1_6, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, mean_12_6) / sqrt(regr_sxx(mean_1_6, mean_12_6) * regr_syy(mean_1_6, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, mean_12_6) > 0 AND regr_syy(volatility_1_6, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, mean_12_6) / sqrt(regr_sxx(volatility_1_6, mean_12_6) * regr_syy(volatility_1_6, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, mean_12_6) / sqrt(regr_sxx(volatility_1_6, mean_12_6) * regr_syy(volatility_1_6, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, mean_12_6) > 0 AND regr_syy(ratio_1_6, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, mean_12_6) / sqrt(regr_sxx(ratio_1_6, mean_12_6) * regr_syy(ratio_1_6, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, mean_12_6) / sqrt(regr_sxx(ratio_1_6, mean_12_6) * regr_syy(ratio_1_6, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, mean_12_6) > 0 AND regr_syy(variation_1_6, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, mean_12_6) / sqrt(regr_sxx(variation_1_6, mean_12_6) * regr_syy(variation_1_6, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, mean_12_6) / sqrt(regr_sxx(variation_1_6, mean_12_6) * regr_syy(variation_1_6, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, mean_12_6) > 0 AND regr_syy(frequency_1_6, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, mean_12_6) / sqrt(regr_sxx(frequency_1_6, mean_12_6) * regr_syy(frequency_1_6, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, mean_12_6) / sqrt(regr_sxx(frequency_1_6, mean_12_6) * regr_syy(frequency_1_6, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, mean_12_6) > 0 AND regr_syy(active_1_6, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(active_1_6, mean_12_6) / sqrt(regr_sxx(active_1_6, mean_12_6) * regr_syy(active_1_6, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, mean_12_6) / sqrt(regr_sxx(active_1_6, mean_12_6) * regr_syy(active_1_6, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, mean_12_6) > 0 AND regr_syy(mean_1_12, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, mean_12_6) / sqrt(regr_sxx(mean_1_12, mean_12_6) * regr_syy(mean_1_12, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, mean_12_6) / sqrt(regr_sxx(mean_1_12, mean_12_6) * regr_syy(mean_1_12, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, mean_12_6) > 0 AND regr_syy(volatility_1_12, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, mean_12_6) / sqrt(regr_sxx(volatility_1_12, mean_12_6) * regr_syy(volatility_1_12, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, mean_12_6) / sqrt(regr_sxx(volatility_1_12, mean_12_6) * regr_syy(volatility_1_12, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'ratio_1_12' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND ratio_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND ratio_1_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_12, mean_12_6) > 0 AND regr_syy(ratio_1_12, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_12, mean_12_6) / sqrt(regr_sxx(ratio_1_12, mean_12_6) * regr_syy(ratio_1_12, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_12, mean_12_6) / sqrt(regr_sxx(ratio_1_12, mean_12_6) * regr_syy(ratio_1_12, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'variation_1_12' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND variation_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND variation_1_12 IS NOT NULL) >= 2 AND regr_sxx(variation_1_12, mean_12_6) > 0 AND regr_syy(variation_1_12, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_12, mean_12_6) / sqrt(regr_sxx(variation_1_12, mean_12_6) * regr_syy(variation_1_12, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_12, mean_12_6) / sqrt(regr_sxx(variation_1_12, mean_12_6) * regr_syy(variation_1_12, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'frequency_1_12' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND frequency_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND frequency_1_12 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_12, mean_12_6) > 0 AND regr_syy(frequency_1_12, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_12, mean_12_6) / sqrt(regr_sxx(frequency_1_12, mean_12_6) * regr_syy(frequency_1_12, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_12, mean_12_6) / sqrt(regr_sxx(frequency_1_12, mean_12_6) * regr_syy(frequency_1_12, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'active_1_12' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND active_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND active_1_12 IS NOT NULL) >= 2 AND regr_sxx(active_1_12, mean_12_6) > 0 AND regr_syy(active_1_12, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(active_1_12, mean_12_6) / sqrt(regr_sxx(active_1_12, mean_12_6) * regr_syy(active_1_12, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_12, mean_12_6) / sqrt(regr_sxx(active_1_12, mean_12_6) * regr_syy(active_1_12, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'mean_12_3' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND mean_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND mean_12_3 IS NOT NULL) >= 2 AND regr_sxx(mean_12_3, mean_12_6) > 0 AND regr_syy(mean_12_3, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_12_3, mean_12_6) / sqrt(regr_sxx(mean_12_3, mean_12_6) * regr_syy(mean_12_3, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_3, mean_12_6) / sqrt(regr_sxx(mean_12_3, mean_12_6) * regr_syy(mean_12_3, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'volatility_12_3' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND volatility_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND volatility_12_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_3, mean_12_6) > 0 AND regr_syy(volatility_12_3, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_12_3, mean_12_6) / sqrt(regr_sxx(volatility_12_3, mean_12_6) * regr_syy(volatility_12_3, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_3, mean_12_6) / sqrt(regr_sxx(volatility_12_3, mean_12_6) * regr_syy(volatility_12_3, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'ratio_12_3' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND ratio_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND ratio_12_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_3, mean_12_6) > 0 AND regr_syy(ratio_12_3, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_12_3, mean_12_6) / sqrt(regr_sxx(ratio_12_3, mean_12_6) * regr_syy(ratio_12_3, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_3, mean_12_6) / sqrt(regr_sxx(ratio_12_3, mean_12_6) * regr_syy(ratio_12_3, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'variation_12_3' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND variation_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND variation_12_3 IS NOT NULL) >= 2 AND regr_sxx(variation_12_3, mean_12_6) > 0 AND regr_syy(variation_12_3, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_12_3, mean_12_6) / sqrt(regr_sxx(variation_12_3, mean_12_6) * regr_syy(variation_12_3, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_3, mean_12_6) / sqrt(regr_sxx(variation_12_3, mean_12_6) * regr_syy(variation_12_3, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'frequency_12_3' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND frequency_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND frequency_12_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_12_3, mean_12_6) > 0 AND regr_syy(frequency_12_3, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_12_3, mean_12_6) / sqrt(regr_sxx(frequency_12_3, mean_12_6) * regr_syy(frequency_12_3, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_12_3, mean_12_6) / sqrt(regr_sxx(frequency_12_3, mean_12_6) * regr_syy(frequency_12_3, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'active_12_3' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND active_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND active_12_3 IS NOT NULL) >= 2 AND regr_sxx(active_12_3, mean_12_6) > 0 AND regr_syy(active_12_3, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(active_12_3, mean_12_6) / sqrt(regr_sxx(active_12_3, mean_12_6) * regr_syy(active_12_3, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_12_3, mean_12_6) / sqrt(regr_sxx(active_12_3, mean_12_6) * regr_syy(active_12_3, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, volatility_12_6) > 0 AND regr_syy(amount, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(amount, volatility_12_6) / sqrt(regr_sxx(amount, volatility_12_6) * regr_syy(amount, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, volatility_12_6) / sqrt(regr_sxx(amount, volatility_12_6) * regr_syy(amount, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, volatility_12_6) > 0 AND regr_syy(avg_ticket, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, volatility_12_6) / sqrt(regr_sxx(avg_ticket, volatility_12_6) * regr_syy(avg_ticket, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, volatility_12_6) / sqrt(regr_sxx(avg_ticket, volatility_12_6) * regr_syy(avg_ticket, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, volatility_12_6) > 0 AND regr_syy(interest_amount, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(interest_amount, volatility_12_6) / sqrt(regr_sxx(interest_amount, volatility_12_6) * regr_syy(interest_amount, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, volatility_12_6) / sqrt(regr_sxx(interest_amount, volatility_12_6) * regr_syy(interest_amount, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, volatility_12_6) > 0 AND regr_syy(insurance_rate, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, volatility_12_6) / sqrt(regr_sxx(insurance_rate, volatility_12_6) * regr_syy(insurance_rate, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, volatility_12_6) / sqrt(regr_sxx(insurance_rate, volatility_12_6) * regr_syy(insurance_rate, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, volatility_12_6) > 0 AND regr_syy(sin_month, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(sin_month, volatility_12_6) / sqrt(regr_sxx(sin_month, volatility_12_6) * regr_syy(sin_month, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, volatility_12_6) / sqrt(regr_sxx(sin_month, volatility_12_6) * regr_syy(sin_month, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, volatility_12_6) > 0 AND regr_syy(cos_month, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(cos_month, volatility_12_6) / sqrt(regr_sxx(cos_month, volatility_12_6) * regr_syy(cos_month, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, volatility_12_6) / sqrt(regr_sxx(cos_month, volatility_12_6) * regr_syy(cos_month, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, volatility_12_6) > 0 AND regr_syy(lag_1, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(lag_1, volatility_12_6) / sqrt(regr_sxx(lag_1, volatility_12_6) * regr_syy(lag_1, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, volatility_12_6) / sqrt(regr_sxx(lag_1, volatility_12_6) * regr_syy(lag_1, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, volatility_12_6) > 0 AND regr_syy(lag_12, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(lag_12, volatility_12_6) / sqrt(regr_sxx(lag_12, volatility_12_6) * regr_syy(lag_12, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, volatility_12_6) / sqrt(regr_sxx(lag_12, volatility_12_6) * regr_syy(lag_12, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, volatility_12_6) > 0 AND regr_syy(mean_1_3, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, volatility_12_6) / sqrt(regr_sxx(mean_1_3, volatility_12_6) * regr_syy(mean_1_3, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, volatility_12_6) / sqrt(regr_sxx(mean_1_3, volatility_12_6) * regr_syy(mean_1_3, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, volatility_12_6) > 0 AND regr_syy(volatility_1_3, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, volatility_12_6) / sqrt(regr_sxx(volatility_1_3, volatility_12_6) * regr_syy(volatility_1_3, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, volatility_12_6) / sqrt(regr_sxx(volatility_1_3, volatility_12_6) * regr_syy(volatility_1_3, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, volatility_12_6) > 0 AND regr_syy(ratio_1_3, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, volatility_12_6) / sqrt(regr_sxx(ratio_1_3, volatility_12_6) * regr_syy(ratio_1_3, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, volatility_12_6) / sqrt(regr_sxx(ratio_1_3, volatility_12_6) * regr_syy(ratio_1_3, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, volatility_12_6) > 0 AND regr_syy(variation_1_3, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, volatility_12_6) / sqrt(regr_sxx(variation_1_3, volatility_12_6) * regr_syy(variation_1_3, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, volatility_12_6) / sqrt(regr_sxx(variation_1_3, volatility_12_6) * regr_syy(variation_1_3, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, volatility_12_6) > 0 AND regr_syy(frequency_1_3, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, volatility_12_6) / sqrt(regr_sxx(frequency_1_3, volatility_12_6) * regr_syy(frequency_1_3, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, volatility_12_6) / sqrt(regr_sxx(frequency_1_3, volatility_12_6) * regr_syy(frequency_1_3, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, volatility_12_6) > 0 AND regr_syy(active_1_3, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(active_1_3, volatility_12_6) / sqrt(regr_sxx(active_1_3, volatility_12_6) * regr_syy(active_1_3, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, volatility_12_6) / sqrt(regr_sxx(active_1_3, volatility_12_6) * regr_syy(active_1_3, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, volatility_12_6) > 0 AND regr_syy(mean_1_6, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, volatility_12_6) / sqrt(regr_sxx(mean_1_6, volatility_12_6) * regr_syy(mean_1_6, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, volatility_12_6) / sqrt(regr_sxx(mean_1_6, volatility_12_6) * regr_syy(mean_1_6, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, volatility_12_6) > 0 AND regr_syy(volatility_1_6, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, volatility_12_6) / sqrt(regr_sxx(volatility_1_6, volatility_12_6) * regr_syy(volatility_1_6, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, volatility_12_6) / sqrt(regr_sxx(volatility_1_6, volatility_12_6) * regr_syy(volatility_1_6, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, volatility_12_6) > 0 AND regr_syy(ratio_1_6, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, volatility_12_6) / sqrt(regr_sxx(ratio_1_6, volatility_12_6) * regr_syy(ratio_1_6, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, volatility_12_6) / sqrt(regr_sxx(ratio_1_6, volatility_12_6) * regr_syy(ratio_1_6, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, volatility_12_6) > 0 AND regr_syy(variation_1_6, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, volatility_12_6) / sqrt(regr_sxx(variation_1_6, volatility_12_6) * regr_syy(variation_1_6, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, volatility_12_6) / sqrt(regr_sxx(variation_1_6, volatility_12_6) * regr_syy(variation_1_6, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, volatility_12_6) > 0 AND regr_syy(frequency_1_6, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, volatility_12_6) / sqrt(regr_sxx(frequency_1_6, volatility_12_6) * regr_syy(frequency_1_6, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, volatility_12_6) / sqrt(regr_sxx(frequency_1_6, volatility_12_6) * regr_syy(frequency_1_6, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, volatility_12_6) > 0 AND regr_syy(active_1_6, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(active_1_6, volatility_12_6) / sqrt(regr_sxx(active_1_6, volatility_12_6) * regr_syy(active_1_6, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, volatility_12_6) / sqrt(regr_sxx(active_1_6, volatility_12_6) * regr_syy(active_1_6, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, volatility_12_6) > 0 AND regr_syy(mean_1_12, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, volatility_12_6) / sqrt(regr_sxx(mean_1_12, volatility_12_6) * regr_syy(mean_1_12, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, volatility_12_6) / sqrt(regr_sxx(mean_1_12, volatility_12_6) * regr_syy(mean_1_12, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, volatility_12_6) > 0 AND regr_syy(volatility_1_12, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, volatility_12_6) / sqrt(regr_sxx(volatility_1_12, volatility_12_6) * regr_syy(volatility_1_12, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, volatility_12_6) / sqrt(regr_sxx(volatility_1_12, volatility_12_6) * regr_syy(volatility_1_12, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'ratio_1_12' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND ratio_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND ratio_1_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_12, volatility_12_6) > 0 AND regr_syy(ratio_1_12, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_12, volatility_12_6) / sqrt(regr_sxx(ratio_1_12, volatility_12_6) * regr_syy(ratio_1_12, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_12, volatility_12_6) / sqrt(regr_sxx(ratio_1_12, volatility_12_6) * regr_syy(ratio_1_12, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'variation_1_12' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND variation_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND variation_1_12 IS NOT NULL) >= 2 AND regr_sxx(variation_1_12, volatility_12_6) > 0 AND regr_syy(variation_1_12, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_12, volatility_12_6) / sqrt(regr_sxx(variation_1_12, volatility_12_6) * regr_syy(variation_1_12, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_12, volatility_12_6) / sqrt(regr_sxx(variation_1_12, volatility_12_6) * regr_syy(variation_1_12, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'frequency_1_12' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND frequency_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND frequency_1_12 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_12, volatility_12_6) > 0 AND regr_syy(frequency_1_12, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_12, volatility_12_6) / sqrt(regr_sxx(frequency_1_12, volatility_12_6) * regr_syy(frequency_1_12, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_12, volatility_12_6) / sqrt(regr_sxx(frequency_1_12, volatility_12_6) * regr_syy(frequency_1_12, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'active_1_12' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND active_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND active_1_12 IS NOT NULL) >= 2 AND regr_sxx(active_1_12, volatility_12_6) > 0 AND regr_syy(active_1_12, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(active_1_12, volatility_12_6) / sqrt(regr_sxx(active_1_12, volatility_12_6) * regr_syy(active_1_12, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_12, volatility_12_6) / sqrt(regr_sxx(active_1_12, volatility_12_6) * regr_syy(active_1_12, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'mean_12_3' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND mean_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND mean_12_3 IS NOT NULL) >= 2 AND regr_sxx(mean_12_3, volatility_12_6) > 0 AND regr_syy(mean_12_3, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_12_3, volatility_12_6) / sqrt(regr_sxx(mean_12_3, volatility_12_6) * regr_syy(mean_12_3, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_3, volatility_12_6) / sqrt(regr_sxx(mean_12_3, volatility_12_6) * regr_syy(mean_12_3, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'volatility_12_3' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND volatility_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND volatility_12_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_3, volatility_12_6) > 0 AND regr_syy(volatility_12_3, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_12_3, volatility_12_6) / sqrt(regr_sxx(volatility_12_3, volatility_12_6) * regr_syy(volatility_12_3, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_3, volatility_12_6) / sqrt(regr_sxx(volatility_12_3, volatility_12_6) * regr_syy(volatility_12_3, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'ratio_12_3' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND ratio_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND ratio_12_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_3, volatility_12_6) > 0 AND regr_syy(ratio_12_3, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_12_3, volatility_12_6) / sqrt(regr_sxx(ratio_12_3, volatility_12_6) * regr_syy(ratio_12_3, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_3, volatility_12_6) / sqrt(regr_sxx(ratio_12_3, volatility_12_6) * regr_syy(ratio_12_3, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'variation_12_3' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND variation_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND variation_12_3 IS NOT NULL) >= 2 AND regr_sxx(variation_12_3, volatility_12_6) > 0 AND regr_syy(variation_12_3, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_12_3, volatility_12_6) / sqrt(regr_sxx(variation_12_3, volatility_12_6) * regr_syy(variation_12_3, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_3, volatility_12_6) / sqrt(regr_sxx(variation_12_3, volatility_12_6) * regr_syy(variation_12_3, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'frequency_12_3' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND frequency_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND frequency_12_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_12_3, volatility_12_6) > 0 AND regr_syy(frequency_12_3, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_12_3, volatility_12_6) / sqrt(regr_sxx(frequency_12_3, volatility_12_6) * regr_syy(frequency_12_3, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_12_3, volatility_12_6) / sqrt(regr_sxx(frequency_12_3, volatility_12_6) * regr_syy(frequency_12_3, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'active_12_3' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND active_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND active_12_3 IS NOT NULL) >= 2 AND regr_sxx(active_12_3, volatility_12_6) > 0 AND regr_syy(active_12_3, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(active_12_3, volatility_12_6) / sqrt(regr_sxx(active_12_3, volatility_12_6) * regr_syy(active_12_3, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_12_3, volatility_12_6) / sqrt(regr_sxx(active_12_3, volatility_12_6) * regr_syy(active_12_3, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'mean_12_6' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND mean_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND mean_12_6 IS NOT NULL) >= 2 AND regr_sxx(mean_12_6, volatility_12_6) > 0 AND regr_syy(mean_12_6, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_12_6, volatility_12_6) / sqrt(regr_sxx(mean_12_6, volatility_12_6) * regr_syy(mean_12_6, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_6, volatility_12_6) / sqrt(regr_sxx(mean_12_6, volatility_12_6) * regr_syy(mean_12_6, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, ratio_12_6) > 0 AND regr_syy(amount, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(amount, ratio_12_6) / sqrt(regr_sxx(amount, ratio_12_6) * regr_syy(amount, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, ratio_12_6) / sqrt(regr_sxx(amount, ratio_12_6) * regr_syy(amount, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, ratio_12_6) > 0 AND regr_syy(avg_ticket, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, ratio_12_6) / sqrt(regr_sxx(avg_ticket, ratio_12_6) * regr_syy(avg_ticket, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, ratio_12_6) / sqrt(regr_sxx(avg_ticket, ratio_12_6) * regr_syy(avg_ticket, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, ratio_12_6) > 0 AND regr_syy(interest_amount, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(interest_amount, ratio_12_6) / sqrt(regr_sxx(interest_amount, ratio_12_6) * regr_syy(interest_amount, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, ratio_12_6) / sqrt(regr_sxx(interest_amount, ratio_12_6) * regr_syy(interest_amount, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, ratio_12_6) > 0 AND regr_syy(insurance_rate, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, ratio_12_6) / sqrt(regr_sxx(insurance_rate, ratio_12_6) * regr_syy(insurance_rate, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, ratio_12_6) / sqrt(regr_sxx(insurance_rate, ratio_12_6) * regr_syy(insurance_rate, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, ratio_12_6) > 0 AND regr_syy(sin_month, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(sin_month, ratio_12_6) / sqrt(regr_sxx(sin_month, ratio_12_6) * regr_syy(sin_month, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, ratio_12_6) / sqrt(regr_sxx(sin_month, ratio_12_6) * regr_syy(sin_month, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, ratio_12_6) > 0 AND regr_syy(cos_month, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(cos_month, ratio_12_6) / sqrt(regr_sxx(cos_month, ratio_12_6) * regr_syy(cos_month, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, ratio_12_6) / sqrt(regr_sxx(cos_month, ratio_12_6) * regr_syy(cos_month, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, ratio_12_6) > 0 AND regr_syy(lag_1, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(lag_1, ratio_12_6) / sqrt(regr_sxx(lag_1, ratio_12_6) * regr_syy(lag_1, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, ratio_12_6) / sqrt(regr_sxx(lag_1, ratio_12_6) * regr_syy(lag_1, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, ratio_12_6) > 0 AND regr_syy(lag_12, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(lag_12, ratio_12_6) / sqrt(regr_sxx(lag_12, ratio_12_6) * regr_syy(lag_12, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, ratio_12_6) / sqrt(regr_sxx(lag_12, ratio_12_6) * regr_syy(lag_12, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, ratio_12_6) > 0 AND regr_syy(mean_1_3, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, ratio_12_6) / sqrt(regr_sxx(mean_1_3, ratio_12_6) * regr_syy(mean_1_3, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, ratio_12_6) / sqrt(regr_sxx(mean_1_3, ratio_12_6) * regr_syy(mean_1_3, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, ratio_12_6) > 0 AND regr_syy(volatility_1_3, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, ratio_12_6) / sqrt(regr_sxx(volatility_1_3, ratio_12_6) * regr_syy(volatility_1_3, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, ratio_12_6) / sqrt(regr_sxx(volatility_1_3, ratio_12_6) * regr_syy(volatility_1_3, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, ratio_12_6) > 0 AND regr_syy(ratio_1_3, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, ratio_12_6) / sqrt(regr_sxx(ratio_1_3, ratio_12_6) * regr_syy(ratio_1_3, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, ratio_12_6) / sqrt(regr_sxx(ratio_1_3, ratio_12_6) * regr_syy(ratio_1_3, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, ratio_12_6) > 0 AND regr_syy(variation_1_3, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, ratio_12_6) / sqrt(regr_sxx(variation_1_3, ratio_12_6) * regr_syy(variation_1_3, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, ratio_12_6) / sqrt(regr_sxx(variation_1_3, ratio_12_6) * regr_syy(variation_1_3, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, ratio_12_6) > 0 AND regr_syy(frequency_1_3, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, ratio_12_6) / sqrt(regr_sxx(frequency_1_3, ratio_12_6) * regr_syy(frequency_1_3, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, ratio_12_6) / sqrt(regr_sxx(frequency_1_3, ratio_12_6) * regr_syy(frequency_1_3, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, ratio_12_6) > 0 AND regr_syy(active_1_3, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(active_1_3, ratio_12_6) / sqrt(regr_sxx(active_1_3, ratio_12_6) * regr_syy(active_1_3, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, ratio_12_6) / sqrt(regr_sxx(active_1_3, ratio_12_6) * regr_syy(active_1_3, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, ratio_12_6) > 0 AND regr_syy(mean_1_6, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, ratio_12_6) / sqrt(regr_sxx(mean_1_6, ratio_12_6) * regr_syy(mean_1_6, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, ratio_12_6) / sqrt(regr_sxx(mean_1_6, ratio_12_6) * regr_syy(mean_1_6, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, ratio_12_6) > 0 AND regr_syy(volatility_1_6, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, ratio_12_6) / sqrt(regr_sxx(volatility_1_6, ratio_12_6) * regr_syy(volatility_1_6, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, ratio_12_6) / sqrt(regr_sxx(volatility_1_6, ratio_12_6) * regr_syy(volatility_1_6, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, ratio_12_6) > 0 AND regr_syy(ratio_1_6, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, ratio_12_6) / sqrt(regr_sxx(ratio_1_6, ratio_12_6) * regr_syy(ratio_1_6, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, ratio_12_6) / sqrt(regr_sxx(ratio_1_6, ratio_12_6) * regr_syy(ratio_1_6, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, ratio_12_6) > 0 AND regr_syy(variation_1_6, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, ratio_12_6) / sqrt(regr_sxx(variation_1_6, ratio_12_6) * regr_syy(variation_1_6, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, ratio_12_6) / sqrt(regr_sxx(variation_1_6, ratio_12_6) * regr_syy(variation_1_6, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, ratio_12_6) > 0 AND regr_syy(frequency_1_6, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, ratio_12_6) / sqrt(regr_sxx(frequency_1_6, ratio_12_6) * regr_syy(frequency_1_6, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, ratio_12_6) / sqrt(regr_sxx(frequency_1_6, ratio_12_6) * regr_syy(frequency_1_6, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, ratio_12_6) > 0 AND regr_syy(active_1_6, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(active_1_6, ratio_12_6) / sqrt(regr_sxx(active_1_6, ratio_12_6) * regr_syy(active_1_6, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, ratio_12_6) / sqrt(regr_sxx(active_1_6, ratio_12_6) * regr_syy(active_1_6, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, ratio_12_6) > 0 AND regr_syy(mean_1_12, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, ratio_12_6) / sqrt(regr_sxx(mean_1_12, ratio_12_6) * regr_syy(mean_1_12, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, ratio_12_6) / sqrt(regr_sxx(mean_1_12, ratio_12_6) * regr_syy(mean_1_12, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, ratio_12_6) > 0 AND regr_syy(volatility_1_12, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, ratio_12_6) / sqrt(regr_sxx(volatility_1_12, ratio_12_6) * regr_syy(volatility_1_12, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, ratio_12_6) / sqrt(regr_sxx(volatility_1_12, ratio_12_6) * regr_syy(volatility_1_12, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'ratio_1_12' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND ratio_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND ratio_1_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_12, ratio_12_6) > 0 AND regr_syy(ratio_1_12, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_12, ratio_12_6) / sqrt(regr_sxx(ratio_1_12, ratio_12_6) * regr_syy(ratio_1_12, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_12, ratio_12_6) / sqrt(regr_sxx(ratio_1_12, ratio_12_6) * regr_syy(ratio_1_12, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'variation_1_12' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND variation_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND variation_1_12 IS NOT NULL) >= 2 AND regr_sxx(variation_1_12, ratio_12_6) > 0 AND regr_syy(variation_1_12, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_12, ratio_12_6) / sqrt(regr_sxx(variation_1_12, ratio_12_6) * regr_syy(variation_1_12, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_12, ratio_12_6) / sqrt(regr_sxx(variation_1_12, ratio_12_6) * regr_syy(variation_1_12, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'frequency_1_12' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND frequency_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND frequency_1_12 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_12, ratio_12_6) > 0 AND regr_syy(frequency_1_12, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_12, ratio_12_6) / sqrt(regr_sxx(frequency_1_12, ratio_12_6) * regr_syy(frequency_1_12, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_12, ratio_12_6) / sqrt(regr_sxx(frequency_1_12, ratio_12_6) * regr_syy(frequency_1_12, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'active_1_12' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND active_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND active_1_12 IS NOT NULL) >= 2 AND regr_sxx(active_1_12, ratio_12_6) > 0 AND regr_syy(active_1_12, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(active_1_12, ratio_12_6) / sqrt(regr_sxx(active_1_12, ratio_12_6) * regr_syy(active_1_12, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_12, ratio_12_6) / sqrt(regr_sxx(active_1_12, ratio_12_6) * regr_syy(active_1_12, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'mean_12_3' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND mean_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND mean_12_3 IS NOT NULL) >= 2 AND regr_sxx(mean_12_3, ratio_12_6) > 0 AND regr_syy(mean_12_3, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_12_3, ratio_12_6) / sqrt(regr_sxx(mean_12_3, ratio_12_6) * regr_syy(mean_12_3, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_3, ratio_12_6) / sqrt(regr_sxx(mean_12_3, ratio_12_6) * regr_syy(mean_12_3, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'volatility_12_3' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND volatility_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND volatility_12_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_3, ratio_12_6) > 0 AND regr_syy(volatility_12_3, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_12_3, ratio_12_6) / sqrt(regr_sxx(volatility_12_3, ratio_12_6) * regr_syy(volatility_12_3, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_3, ratio_12_6) / sqrt(regr_sxx(volatility_12_3, ratio_12_6) * regr_syy(volatility_12_3, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'ratio_12_3' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND ratio_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND ratio_12_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_3, ratio_12_6) > 0 AND regr_syy(ratio_12_3, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_12_3, ratio_12_6) / sqrt(regr_sxx(ratio_12_3, ratio_12_6) * regr_syy(ratio_12_3, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_3, ratio_12_6) / sqrt(regr_sxx(ratio_12_3, ratio_12_6) * regr_syy(ratio_12_3, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'variation_12_3' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND variation_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND variation_12_3 IS NOT NULL) >= 2 AND regr_sxx(variation_12_3, ratio_12_6) > 0 AND regr_syy(variation_12_3, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_12_3, ratio_12_6) / sqrt(regr_sxx(variation_12_3, ratio_12_6) * regr_syy(variation_12_3, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_3, ratio_12_6) / sqrt(regr_sxx(variation_12_3, ratio_12_6) * regr_syy(variation_12_3, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'frequency_12_3' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND frequency_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND frequency_12_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_12_3, ratio_12_6) > 0 AND regr_syy(frequency_12_3, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_12_3, ratio_12_6) / sqrt(regr_sxx(frequency_12_3, ratio_12_6) * regr_syy(frequency_12_3, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_12_3, ratio_12_6) / sqrt(regr_sxx(frequency_12_3, ratio_12_6) * regr_syy(frequency_12_3, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'active_12_3' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND active_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND active_12_3 IS NOT NULL) >= 2 AND regr_sxx(active_12_3, ratio_12_6) > 0 AND regr_syy(active_12_3, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(active_12_3, ratio_12_6) / sqrt(regr_sxx(active_12_3, ratio_12_6) * regr_syy(active_12_3, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_12_3, ratio_12_6) / sqrt(regr_sxx(active_12_3, ratio_12_6) * regr_syy(active_12_3, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'mean_12_6' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND mean_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND mean_12_6 IS NOT NULL) >= 2 AND regr_sxx(mean_12_6, ratio_12_6) > 0 AND regr_syy(mean_12_6, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_12_6, ratio_12_6) / sqrt(regr_sxx(mean_12_6, ratio_12_6) * regr_syy(mean_12_6, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_6, ratio_12_6) / sqrt(regr_sxx(mean_12_6, ratio_12_6) * regr_syy(mean_12_6, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'volatility_12_6' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND volatility_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND volatility_12_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_6, ratio_12_6) > 0 AND regr_syy(volatility_12_6, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_12_6, ratio_12_6) / sqrt(regr_sxx(volatility_12_6, ratio_12_6) * regr_syy(volatility_12_6, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_6, ratio_12_6) / sqrt(regr_sxx(volatility_12_6, ratio_12_6) * regr_syy(volatility_12_6, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, variation_12_6) > 0 AND regr_syy(amount, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(amount, variation_12_6) / sqrt(regr_sxx(amount, variation_12_6) * regr_syy(amount, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, variation_12_6) / sqrt(regr_sxx(amount, variation_12_6) * regr_syy(amount, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, variation_12_6) > 0 AND regr_syy(avg_ticket, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, variation_12_6) / sqrt(regr_sxx(avg_ticket, variation_12_6) * regr_syy(avg_ticket, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, variation_12_6) / sqrt(regr_sxx(avg_ticket, variation_12_6) * regr_syy(avg_ticket, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, variation_12_6) > 0 AND regr_syy(interest_amount, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(interest_amount, variation_12_6) / sqrt(regr_sxx(interest_amount, variation_12_6) * regr_syy(interest_amount, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, variation_12_6) / sqrt(regr_sxx(interest_amount, variation_12_6) * regr_syy(interest_amount, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, variation_12_6) > 0 AND regr_syy(insurance_rate, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, variation_12_6) / sqrt(regr_sxx(insurance_rate, variation_12_6) * regr_syy(insurance_rate, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, variation_12_6) / sqrt(regr_sxx(insurance_rate, variation_12_6) * regr_syy(insurance_rate, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, variation_12_6) > 0 AND regr_syy(sin_month, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(sin_month, variation_12_6) / sqrt(regr_sxx(sin_month, variation_12_6) * regr_syy(sin_month, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, variation_12_6) / sqrt(regr_sxx(sin_month, variation_12_6) * regr_syy(sin_month, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, variation_12_6) > 0 AND regr_syy(cos_month, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(cos_month, variation_12_6) / sqrt(regr_sxx(cos_month, variation_12_6) * regr_syy(cos_month, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, variation_12_6) / sqrt(regr_sxx(cos_month, variation_12_6) * regr_syy(cos_month, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, variation_12_6) > 0 AND regr_syy(lag_1, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(lag_1, variation_12_6) / sqrt(regr_sxx(lag_1, variation_12_6) * regr_syy(lag_1, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, variation_12_6) / sqrt(regr_sxx(lag_1, variation_12_6) * regr_syy(lag_1, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, variation_12_6) > 0 AND regr_syy(lag_12, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(lag_12, variation_12_6) / sqrt(regr_sxx(lag_12, variation_12_6) * regr_syy(lag_12, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, variation_12_6) / sqrt(regr_sxx(lag_12, variation_12_6) * regr_syy(lag_12, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, variation_12_6) > 0 AND regr_syy(mean_1_3, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, variation_12_6) / sqrt(regr_sxx(mean_1_3, variation_12_6) * regr_syy(mean_1_3, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, variation_12_6) / sqrt(regr_sxx(mean_1_3, variation_12_6) * regr_syy(mean_1_3, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, variation_12_6) > 0 AND regr_syy(volatility_1_3, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, variation_12_6) / sqrt(regr_sxx(volatility_1_3, variation_12_6) * regr_syy(volatility_1_3, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, variation_12_6) / sqrt(regr_sxx(volatility_1_3, variation_12_6) * regr_syy(volatility_1_3, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, variation_12_6) > 0 AND regr_syy(ratio_1_3, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, variation_12_6) / sqrt(regr_sxx(ratio_1_3, variation_12_6) * regr_syy(ratio_1_3, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, variation_12_6) / sqrt(regr_sxx(ratio_1_3, variation_12_6) * regr_syy(ratio_1_3, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, variation_12_6) > 0 AND regr_syy(variation_1_3, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, variation_12_6) / sqrt(regr_sxx(variation_1_3, variation_12_6) * regr_syy(variation_1_3, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, variation_12_6) / sqrt(regr_sxx(variation_1_3, variation_12_6) * regr_syy(variation_1_3, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, variation_12_6) > 0 AND regr_syy(frequency_1_3, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, variation_12_6) / sqrt(regr_sxx(frequency_1_3, variation_12_6) * regr_syy(frequency_1_3, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, variation_12_6) / sqrt(regr_sxx(frequency_1_3, variation_12_6) * regr_syy(frequency_1_3, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, variation_12_6) > 0 AND regr_syy(active_1_3, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(active_1_3, variation_12_6) / sqrt(regr_sxx(active_1_3, variation_12_6) * regr_syy(active_1_3, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, variation_12_6) / sqrt(regr_sxx(active_1_3, variation_12_6) * regr_syy(active_1_3, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, variation_12_6) > 0 AND regr_syy(mean_1_6, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, variation_12_6) / sqrt(regr_sxx(mean_1_6, variation_12_6) * regr_syy(mean_1_6, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, variation_12_6) / sqrt(regr_sxx(mean_1_6, variation_12_6) * regr_syy(mean_1_6, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, variation_12_6) > 0 AND regr_syy(volatility_1_6, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, variation_12_6) / sqrt(regr_sxx(volatility_1_6, variation_12_6) * regr_syy(volatility_1_6, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, variation_12_6) / sqrt(regr_sxx(volatility_1_6, variation_12_6) * regr_syy(volatility_1_6, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, variation_12_6) > 0 AND regr_syy(ratio_1_6, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, variation_12_6) / sqrt(regr_sxx(ratio_1_6, variation_12_6) * regr_syy(ratio_1_6, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, variation_12_6) / sqrt(regr_sxx(ratio_1_6, variation_12_6) * regr_syy(ratio_1_6, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, variation_12_6) > 0 AND regr_syy(variation_1_6, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, variation_12_6) / sqrt(regr_sxx(variation_1_6, variation_12_6) * regr_syy(variation_1_6, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, variation_12_6) / sqrt(regr_sxx(variation_1_6, variation_12_6) * regr_syy(variation_1_6, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, variation_12_6) > 0 AND regr_syy(frequency_1_6, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, variation_12_6) / sqrt(regr_sxx(frequency_1_6, variation_12_6) * regr_syy(frequency_1_6, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, variation_12_6) / sqrt(regr_sxx(frequency_1_6, variation_12_6) * regr_syy(frequency_1_6, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, variation_12_6) > 0 AND regr_syy(active_1_6, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(active_1_6, variation_12_6) / sqrt(regr_sxx(active_1_6, variation_12_6) * regr_syy(active_1_6, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, variation_12_6) / sqrt(regr_sxx(active_1_6, variation_12_6) * regr_syy(active_1_6, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, variation_12_6) > 0 AND regr_syy(mean_1_12, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, variation_12_6) / sqrt(regr_sxx(mean_1_12, variation_12_6) * regr_syy(mean_1_12, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, variation_12_6) / sqrt(regr_sxx(mean_1_12, variation_12_6) * regr_syy(mean_1_12, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, variation_12_6) > 0 AND regr_syy(volatility_1_12, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, variation_12_6) / sqrt(regr_sxx(volatility_1_12, variation_12_6) * regr_syy(volatility_1_12, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, variation_12_6) / sqrt(regr_sxx(volatility_1_12, variation_12_6) * regr_syy(volatility_1_12, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'ratio_1_12' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND ratio_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND ratio_1_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_12, variation_12_6) > 0 AND regr_syy(ratio_1_12, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_12, variation_12_6) / sqrt(regr_sxx(ratio_1_12, variation_12_6) * regr_syy(ratio_1_12, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_12, variation_12_6) / sqrt(regr_sxx(ratio_1_12, variation_12_6) * regr_syy(ratio_1_12, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'variation_1_12' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND variation_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND variation_1_12 IS NOT NULL) >= 2 AND regr_sxx(variation_1_12, variation_12_6) > 0 AND regr_syy(variation_1_12, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_12, variation_12_6) / sqrt(regr_sxx(variation_1_12, variation_12_6) * regr_syy(variation_1_12, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_12, variation_12_6) / sqrt(regr_sxx(variation_1_12, variation_12_6) * regr_syy(variation_1_12, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'frequency_1_12' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND frequency_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND frequency_1_12 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_12, variation_12_6) > 0 AND regr_syy(frequency_1_12, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_12, variation_12_6) / sqrt(regr_sxx(frequency_1_12, variation_12_6) * regr_syy(frequency_1_12, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_12, variation_12_6) / sqrt(regr_sxx(frequency_1_12, variation_12_6) * regr_syy(frequency_1_12, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'active_1_12' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND active_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND active_1_12 IS NOT NULL) >= 2 AND regr_sxx(active_1_12, variation_12_6) > 0 AND regr_syy(active_1_12, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(active_1_12, variation_12_6) / sqrt(regr_sxx(active_1_12, variation_12_6) * regr_syy(active_1_12, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_12, variation_12_6) / sqrt(regr_sxx(active_1_12, variation_12_6) * regr_syy(active_1_12, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'mean_12_3' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND mean_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND mean_12_3 IS NOT NULL) >= 2 AND regr_sxx(mean_12_3, variation_12_6) > 0 AND regr_syy(mean_12_3, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_12_3, variation_12_6) / sqrt(regr_sxx(mean_12_3, variation_12_6) * regr_syy(mean_12_3, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_3, variation_12_6) / sqrt(regr_sxx(mean_12_3, variation_12_6) * regr_syy(mean_12_3, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'volatility_12_3' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND volatility_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND volatility_12_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_3, variation_12_6) > 0 AND regr_syy(volatility_12_3, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_12_3, variation_12_6) / sqrt(regr_sxx(volatility_12_3, variation_12_6) * regr_syy(volatility_12_3, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_3, variation_12_6) / sqrt(regr_sxx(volatility_12_3, variation_12_6) * regr_syy(volatility_12_3, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'ratio_12_3' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND ratio_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND ratio_12_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_3, variation_12_6) > 0 AND regr_syy(ratio_12_3, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_12_3, variation_12_6) / sqrt(regr_sxx(ratio_12_3, variation_12_6) * regr_syy(ratio_12_3, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_3, variation_12_6) / sqrt(regr_sxx(ratio_12_3, variation_12_6) * regr_syy(ratio_12_3, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'variation_12_3' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND variation_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND variation_12_3 IS NOT NULL) >= 2 AND regr_sxx(variation_12_3, variation_12_6) > 0 AND regr_syy(variation_12_3, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_12_3, variation_12_6) / sqrt(regr_sxx(variation_12_3, variation_12_6) * regr_syy(variation_12_3, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_3, variation_12_6) / sqrt(regr_sxx(variation_12_3, variation_12_6) * regr_syy(variation_12_3, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'frequency_12_3' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND frequency_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND frequency_12_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_12_3, variation_12_6) > 0 AND regr_syy(frequency_12_3, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_12_3, variation_12_6) / sqrt(regr_sxx(frequency_12_3, variation_12_6) * regr_syy(frequency_12_3, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_12_3, variation_12_6) / sqrt(regr_sxx(frequency_12_3, variation_12_6) * regr_syy(frequency_12_3, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'active_12_3' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND active_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND active_12_3 IS NOT NULL) >= 2 AND regr_sxx(active_12_3, variation_12_6) > 0 AND regr_syy(active_12_3, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(active_12_3, variation_12_6) / sqrt(regr_sxx(active_12_3, variation_12_6) * regr_syy(active_12_3, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_12_3, variation_12_6) / sqrt(regr_sxx(active_12_3, variation_12_6) * regr_syy(active_12_3, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'mean_12_6' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND mean_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND mean_12_6 IS NOT NULL) >= 2 AND regr_sxx(mean_12_6, variation_12_6) > 0 AND regr_syy(mean_12_6, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_12_6, variation_12_6) / sqrt(regr_sxx(mean_12_6, variation_12_6) * regr_syy(mean_12_6, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_6, variation_12_6) / sqrt(regr_sxx(mean_12_6, variation_12_6) * regr_syy(mean_12_6, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'volatility_12_6' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND volatility_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND volatility_12_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_6, variation_12_6) > 0 AND regr_syy(volatility_12_6, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_12_6, variation_12_6) / sqrt(regr_sxx(volatility_12_6, variation_12_6) * regr_syy(volatility_12_6, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_6, variation_12_6) / sqrt(regr_sxx(volatility_12_6, variation_12_6) * regr_syy(volatility_12_6, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'ratio_12_6' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND ratio_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND ratio_12_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_6, variation_12_6) > 0 AND regr_syy(ratio_12_6, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_12_6, variation_12_6) / sqrt(regr_sxx(ratio_12_6, variation_12_6) * regr_syy(ratio_12_6, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_6, variation_12_6) / sqrt(regr_sxx(ratio_12_6, variation_12_6) * regr_syy(ratio_12_6, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, frequency_12_6) > 0 AND regr_syy(amount, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(amount, frequency_12_6) / sqrt(regr_sxx(amount, frequency_12_6) * regr_syy(amount, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, frequency_12_6) / sqrt(regr_sxx(amount, frequency_12_6) * regr_syy(amount, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, frequency_12_6) > 0 AND regr_syy(avg_ticket, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, frequency_12_6) / sqrt(regr_sxx(avg_ticket, frequency_12_6) * regr_syy(avg_ticket, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, frequency_12_6) / sqrt(regr_sxx(avg_ticket, frequency_12_6) * regr_syy(avg_ticket, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, frequency_12_6) > 0 AND regr_syy(interest_amount, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(interest_amount, frequency_12_6) / sqrt(regr_sxx(interest_amount, frequency_12_6) * regr_syy(interest_amount, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, frequency_12_6) / sqrt(regr_sxx(interest_amount, frequency_12_6) * regr_syy(interest_amount, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, frequency_12_6) > 0 AND regr_syy(insurance_rate, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, frequency_12_6) / sqrt(regr_sxx(insurance_rate, frequency_12_6) * regr_syy(insurance_rate, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, frequency_12_6) / sqrt(regr_sxx(insurance_rate, frequency_12_6) * regr_syy(insurance_rate, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, frequency_12_6) > 0 AND regr_syy(sin_month, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(sin_month, frequency_12_6) / sqrt(regr_sxx(sin_month, frequency_12_6) * regr_syy(sin_month, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, frequency_12_6) / sqrt(regr_sxx(sin_month, frequency_12_6) * regr_syy(sin_month, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, frequency_12_6) > 0 AND regr_syy(cos_month, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(cos_month, frequency_12_6) / sqrt(regr_sxx(cos_month, frequency_12_6) * regr_syy(cos_month, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, frequency_12_6) / sqrt(regr_sxx(cos_month, frequency_12_6) * regr_syy(cos_month, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, frequency_12_6) > 0 AND regr_syy(lag_1, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(lag_1, frequency_12_6) / sqrt(regr_sxx(lag_1, frequency_12_6) * regr_syy(lag_1, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, frequency_12_6) / sqrt(regr_sxx(lag_1, frequency_12_6) * regr_syy(lag_1, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, frequency_12_6) > 0 AND regr_syy(lag_12, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(lag_12, frequency_12_6) / sqrt(regr_sxx(lag_12, frequency_12_6) * regr_syy(lag_12, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, frequency_12_6) / sqrt(regr_sxx(lag_12, frequency_12_6) * regr_syy(lag_12, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, frequency_12_6) > 0 AND regr_syy(mean_1_3, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, frequency_12_6) / sqrt(regr_sxx(mean_1_3, frequency_12_6) * regr_syy(mean_1_3, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, frequency_12_6) / sqrt(regr_sxx(mean_1_3, frequency_12_6) * regr_syy(mean_1_3, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, frequency_12_6) > 0 AND regr_syy(volatility_1_3, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, frequency_12_6) / sqrt(regr_sxx(volatility_1_3, frequency_12_6) * regr_syy(volatility_1_3, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, frequency_12_6) / sqrt(regr_sxx(volatility_1_3, frequency_12_6) * regr_syy(volatility_1_3, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, frequency_12_6) > 0 AND regr_syy(ratio_1_3, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, frequency_12_6) / sqrt(regr_sxx(ratio_1_3, frequency_12_6) * regr_syy(ratio_1_3, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, frequency_12_6) / sqrt(regr_sxx(ratio_1_3, frequency_12_6) * regr_syy(ratio_1_3, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, frequency_12_6) > 0 AND regr_syy(variation_1_3, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, frequency_12_6) / sqrt(regr_sxx(variation_1_3, frequency_12_6) * regr_syy(variation_1_3, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, frequency_12_6) / sqrt(regr_sxx(variation_1_3, frequency_12_6) * regr_syy(variation_1_3, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, frequency_12_6) > 0 AND regr_syy(frequency_1_3, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, frequency_12_6) / sqrt(regr_sxx(frequency_1_3, frequency_12_6) * regr_syy(frequency_1_3, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, frequency_12_6) / sqrt(regr_sxx(frequency_1_3, frequency_12_6) * regr_syy(frequency_1_3, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, frequency_12_6) > 0 AND regr_syy(active_1_3, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(active_1_3, frequency_12_6) / sqrt(regr_sxx(active_1_3, frequency_12_6) * regr_syy(active_1_3, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, frequency_12_6) / sqrt(regr_sxx(active_1_3, frequency_12_6) * regr_syy(active_1_3, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, frequency_12_6) > 0 AND regr_syy(mean_1_6, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, frequency_12_6) / sqrt(regr_sxx(mean_1_6, frequency_12_6) * regr_syy(mean_1_6, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, frequency_12_6) / sqrt(regr_sxx(mean_1_6, frequency_12_6) * regr_syy(mean_1_6, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, frequency_12_6) > 0 AND regr_syy(volatility_1_6, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, frequency_12_6) / sqrt(regr_sxx(volatility_1_6, frequency_12_6) * regr_syy(volatility_1_6, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, frequency_12_6) / sqrt(regr_sxx(volatility_1_6, frequency_12_6) * regr_syy(volatility_1_6, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, frequency_12_6) > 0 AND regr_syy(ratio_1_6, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, frequency_12_6) / sqrt(regr_sxx(ratio_1_6, frequency_12_6) * regr_syy(ratio_1_6, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, frequency_12_6) / sqrt(regr_sxx(ratio_1_6, frequency_12_6) * regr_syy(ratio_1_6, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, frequency_12_6) > 0 AND regr_syy(variation_1_6, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, frequency_12_6) / sqrt(regr_sxx(variation_1_6, frequency_12_6) * regr_syy(variation_1_6, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, frequency_12_6) / sqrt(regr_sxx(variation_1_6, frequency_12_6) * regr_syy(variation_1_6, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, frequency_12_6) > 0 AND regr_syy(frequency_1_6, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, frequency_12_6) / sqrt(regr_sxx(frequency_1_6, frequency_12_6) * regr_syy(frequency_1_6, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, frequency_12_6) / sqrt(regr_sxx(frequency_1_6, frequency_12_6) * regr_syy(frequency_1_6, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, frequency_12_6) > 0 AND regr_syy(active_1_6, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(active_1_6, frequency_12_6) / sqrt(regr_sxx(active_1_6, frequency_12_6) * regr_syy(active_1_6, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, frequency_12_6) / sqrt(regr_sxx(active_1_6, frequency_12_6) * regr_syy(active_1_6, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, frequency_12_6) > 0 AND regr_syy(mean_1_12, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, frequency_12_6) / sqrt(regr_sxx(mean_1_12, frequency_12_6) * regr_syy(mean_1_12, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, frequency_12_6) / sqrt(regr_sxx(mean_1_12, frequency_12_6) * regr_syy(mean_1_12, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, frequency_12_6) > 0 AND regr_syy(volatility_1_12, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, frequency_12_6) / sqrt(regr_sxx(volatility_1_12, frequency_12_6) * regr_syy(volatility_1_12, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, frequency_12_6) / sqrt(regr_sxx(volatility_1_12, frequency_12_6) * regr_syy(volatility_1_12, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'ratio_1_12' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND ratio_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND ratio_1_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_12, frequency_12_6) > 0 AND regr_syy(ratio_1_12, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_12, frequency_12_6) / sqrt(regr_sxx(ratio_1_12, frequency_12_6) * regr_syy(ratio_1_12, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_12, frequency_12_6) / sqrt(regr_sxx(ratio_1_12, frequency_12_6) * regr_syy(ratio_1_12, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'variation_1_12' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND variation_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND variation_1_12 IS NOT NULL) >= 2 AND regr_sxx(variation_1_12, frequency_12_6) > 0 AND regr_syy(variation_1_12, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_12, frequency_12_6) / sqrt(regr_sxx(variation_1_12, frequency_12_6) * regr_syy(variation_1_12, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_12, frequency_12_6) / sqrt(regr_sxx(variation_1_12, frequency_12_6) * regr_syy(variation_1_12, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'frequency_1_12' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND frequency_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND frequency_1_12 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_12, frequency_12_6) > 0 AND regr_syy(frequency_1_12, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_12, frequency_12_6) / sqrt(regr_sxx(frequency_1_12, frequency_12_6) * regr_syy(frequency_1_12, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_12, frequency_12_6) / sqrt(regr_sxx(frequency_1_12, frequency_12_6) * regr_syy(frequency_1_12, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'active_1_12' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND active_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND active_1_12 IS NOT NULL) >= 2 AND regr_sxx(active_1_12, frequency_12_6) > 0 AND regr_syy(active_1_12, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(active_1_12, frequency_12_6) / sqrt(regr_sxx(active_1_12, frequency_12_6) * regr_syy(active_1_12, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_12, frequency_12_6) / sqrt(regr_sxx(active_1_12, frequency_12_6) * regr_syy(active_1_12, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'mean_12_3' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND mean_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND mean_12_3 IS NOT NULL) >= 2 AND regr_sxx(mean_12_3, frequency_12_6) > 0 AND regr_syy(mean_12_3, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_12_3, frequency_12_6) / sqrt(regr_sxx(mean_12_3, frequency_12_6) * regr_syy(mean_12_3, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_3, frequency_12_6) / sqrt(regr_sxx(mean_12_3, frequency_12_6) * regr_syy(mean_12_3, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'volatility_12_3' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND volatility_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND volatility_12_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_3, frequency_12_6) > 0 AND regr_syy(volatility_12_3, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_12_3, frequency_12_6) / sqrt(regr_sxx(volatility_12_3, frequency_12_6) * regr_syy(volatility_12_3, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_3, frequency_12_6) / sqrt(regr_sxx(volatility_12_3, frequency_12_6) * regr_syy(volatility_12_3, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'ratio_12_3' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND ratio_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND ratio_12_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_3, frequency_12_6) > 0 AND regr_syy(ratio_12_3, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_12_3, frequency_12_6) / sqrt(regr_sxx(ratio_12_3, frequency_12_6) * regr_syy(ratio_12_3, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_3, frequency_12_6) / sqrt(regr_sxx(ratio_12_3, frequency_12_6) * regr_syy(ratio_12_3, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'variation_12_3' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND variation_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND variation_12_3 IS NOT NULL) >= 2 AND regr_sxx(variation_12_3, frequency_12_6) > 0 AND regr_syy(variation_12_3, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_12_3, frequency_12_6) / sqrt(regr_sxx(variation_12_3, frequency_12_6) * regr_syy(variation_12_3, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_3, frequency_12_6) / sqrt(regr_sxx(variation_12_3, frequency_12_6) * regr_syy(variation_12_3, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'frequency_12_3' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND frequency_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND frequency_12_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_12_3, frequency_12_6) > 0 AND regr_syy(frequency_12_3, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_12_3, frequency_12_6) / sqrt(regr_sxx(frequency_12_3, frequency_12_6) * regr_syy(frequency_12_3, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_12_3, frequency_12_6) / sqrt(regr_sxx(frequency_12_3, frequency_12_6) * regr_syy(frequency_12_3, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'active_12_3' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND active_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND active_12_3 IS NOT NULL) >= 2 AND regr_sxx(active_12_3, frequency_12_6) > 0 AND regr_syy(active_12_3, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(active_12_3, frequency_12_6) / sqrt(regr_sxx(active_12_3, frequency_12_6) * regr_syy(active_12_3, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_12_3, frequency_12_6) / sqrt(regr_sxx(active_12_3, frequency_12_6) * regr_syy(active_12_3, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'mean_12_6' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND mean_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND mean_12_6 IS NOT NULL) >= 2 AND regr_sxx(mean_12_6, frequency_12_6) > 0 AND regr_syy(mean_12_6, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_12_6, frequency_12_6) / sqrt(regr_sxx(mean_12_6, frequency_12_6) * regr_syy(mean_12_6, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_6, frequency_12_6) / sqrt(regr_sxx(mean_12_6, frequency_12_6) * regr_syy(mean_12_6, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'volatility_12_6' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND volatility_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND volatility_12_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_6, frequency_12_6) > 0 AND regr_syy(volatility_12_6, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_12_6, frequency_12_6) / sqrt(regr_sxx(volatility_12_6, frequency_12_6) * regr_syy(volatility_12_6, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_6, frequency_12_6) / sqrt(regr_sxx(volatility_12_6, frequency_12_6) * regr_syy(volatility_12_6, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'ratio_12_6' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND ratio_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND ratio_12_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_6, frequency_12_6) > 0 AND regr_syy(ratio_12_6, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_12_6, frequency_12_6) / sqrt(regr_sxx(ratio_12_6, frequency_12_6) * regr_syy(ratio_12_6, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_6, frequency_12_6) / sqrt(regr_sxx(ratio_12_6, frequency_12_6) * regr_syy(ratio_12_6, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'variation_12_6' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND variation_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND variation_12_6 IS NOT NULL) >= 2 AND regr_sxx(variation_12_6, frequency_12_6) > 0 AND regr_syy(variation_12_6, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_12_6, frequency_12_6) / sqrt(regr_sxx(variation_12_6, frequency_12_6) * regr_syy(variation_12_6, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_6, frequency_12_6) / sqrt(regr_sxx(variation_12_6, frequency_12_6) * regr_syy(variation_12_6, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, active_12_6) > 0 AND regr_syy(amount, active_12_6) > 0
+    AND NOT isnan(regr_sxy(amount, active_12_6) / sqrt(regr_sxx(amount, active_12_6) * regr_syy(amount, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, active_12_6) / sqrt(regr_sxx(amount, active_12_6) * regr_syy(amount, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, active_12_6) > 0 AND regr_syy(avg_ticket, active_12_6) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, active_12_6) / sqrt(regr_sxx(avg_ticket, active_12_6) * regr_syy(avg_ticket, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, active_12_6) / sqrt(regr_sxx(avg_ticket, active_12_6) * regr_syy(avg_ticket, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, active_12_6) > 0 AND regr_syy(interest_amount, active_12_6) > 0
+    AND NOT isnan(regr_sxy(interest_amount, active_12_6) / sqrt(regr_sxx(interest_amount, active_12_6) * regr_syy(interest_amount, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, active_12_6) / sqrt(regr_sxx(interest_amount, active_12_6) * regr_syy(interest_amount, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, active_12_6) > 0 AND regr_syy(insurance_rate, active_12_6) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, active_12_6) / sqrt(regr_sxx(insurance_rate, active_12_6) * regr_syy(insurance_rate, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, active_12_6) / sqrt(regr_sxx(insurance_rate, active_12_6) * regr_syy(insurance_rate, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, active_12_6) > 0 AND regr_syy(sin_month, active_12_6) > 0
+    AND NOT isnan(regr_sxy(sin_month, active_12_6) / sqrt(regr_sxx(sin_month, active_12_6) * regr_syy(sin_month, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, active_12_6) / sqrt(regr_sxx(sin_month, active_12_6) * regr_syy(sin_month, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, active_12_6) > 0 AND regr_syy(cos_month, active_12_6) > 0
+    AND NOT isnan(regr_sxy(cos_month, active_12_6) / sqrt(regr_sxx(cos_month, active_12_6) * regr_syy(cos_month, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, active_12_6) / sqrt(regr_sxx(cos_month, active_12_6) * regr_syy(cos_month, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, active_12_6) > 0 AND regr_syy(lag_1, active_12_6) > 0
+    AND NOT isnan(regr_sxy(lag_1, active_12_6) / sqrt(regr_sxx(lag_1, active_12_6) * regr_syy(lag_1, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, active_12_6) / sqrt(regr_sxx(lag_1, active_12_6) * regr_syy(lag_1, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, active_12_6) > 0 AND regr_syy(lag_12, active_12_6) > 0
+    AND NOT isnan(regr_sxy(lag_12, active_12_6) / sqrt(regr_sxx(lag_12, active_12_6) * regr_syy(lag_12, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, active_12_6) / sqrt(regr_sxx(lag_12, active_12_6) * regr_syy(lag_12, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, active_12_6) > 0 AND regr_syy(mean_1_3, active_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, active_12_6) / sqrt(regr_sxx(mean_1_3, active_12_6) * regr_syy(mean_1_3, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, active_12_6) / sqrt(regr_sxx(mean_1_3, active_12_6) * regr_syy(mean_1_3, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, active_12_6) > 0 AND regr_syy(volatility_1_3, active_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, active_12_6) / sqrt(regr_sxx(volatility_1_3, active_12_6) * regr_syy(volatility_1_3, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, active_12_6) / sqrt(regr_sxx(volatility_1_3, active_12_6) * regr_syy(volatility_1_3, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, active_12_6) > 0 AND regr_syy(ratio_1_3, active_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, active_12_6) / sqrt(regr_sxx(ratio_1_3, active_12_6) * regr_syy(ratio_1_3, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, active_12_6) / sqrt(regr_sxx(ratio_1_3, active_12_6) * regr_syy(ratio_1_3, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, active_12_6) > 0 AND regr_syy(variation_1_3, active_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, active_12_6) / sqrt(regr_sxx(variation_1_3, active_12_6) * regr_syy(variation_1_3, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, active_12_6) / sqrt(regr_sxx(variation_1_3, active_12_6) * regr_syy(variation_1_3, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, active_12_6) > 0 AND regr_syy(frequency_1_3, active_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, active_12_6) / sqrt(regr_sxx(frequency_1_3, active_12_6) * regr_syy(frequency_1_3, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, active_12_6) / sqrt(regr_sxx(frequency_1_3, active_12_6) * regr_syy(frequency_1_3, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, active_12_6) > 0 AND regr_syy(active_1_3, active_12_6) > 0
+    AND NOT isnan(regr_sxy(active_1_3, active_12_6) / sqrt(regr_sxx(active_1_3, active_12_6) * regr_syy(active_1_3, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, active_12_6) / sqrt(regr_sxx(active_1_3, active_12_6) * regr_syy(active_1_3, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, active_12_6) > 0 AND regr_syy(mean_1_6, active_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, active_12_6) / sqrt(regr_sxx(mean_1_6, active_12_6) * regr_syy(mean_1_6, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, active_12_6) / sqrt(regr_sxx(mean_1_6, active_12_6) * regr_syy(mean_1_6, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, active_12_6) > 0 AND regr_syy(volatility_1_6, active_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, active_12_6) / sqrt(regr_sxx(volatility_1_6, active_12_6) * regr_syy(volatility_1_6, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, active_12_6) / sqrt(regr_sxx(volatility_1_6, active_12_6) * regr_syy(volatility_1_6, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, active_12_6) > 0 AND regr_syy(ratio_1_6, active_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, active_12_6) / sqrt(regr_sxx(ratio_1_6, active_12_6) * regr_syy(ratio_1_6, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, active_12_6) / sqrt(regr_sxx(ratio_1_6, active_12_6) * regr_syy(ratio_1_6, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, active_12_6) > 0 AND regr_syy(variation_1_6, active_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, active_12_6) / sqrt(regr_sxx(variation_1_6, active_12_6) * regr_syy(variation_1_6, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, active_12_6) / sqrt(regr_sxx(variation_1_6, active_12_6) * regr_syy(variation_1_6, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, active_12_6) > 0 AND regr_syy(frequency_1_6, active_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, active_12_6) / sqrt(regr_sxx(frequency_1_6, active_12_6) * regr_syy(frequency_1_6, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, active_12_6) / sqrt(regr_sxx(frequency_1_6, active_12_6) * regr_syy(frequency_1_6, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, active_12_6) > 0 AND regr_syy(active_1_6, active_12_6) > 0
+    AND NOT isnan(regr_sxy(active_1_6, active_12_6) / sqrt(regr_sxx(active_1_6, active_12_6) * regr_syy(active_1_6, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, active_12_6) / sqrt(regr_sxx(active_1_6, active_12_6) * regr_syy(active_1_6, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, active_12_6) > 0 AND regr_syy(mean_1_12, active_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, active_12_6) / sqrt(regr_sxx(mean_1_12, active_12_6) * regr_syy(mean_1_12, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, active_12_6) / sqrt(regr_sxx(mean_1_12, active_12_6) * regr_syy(mean_1_12, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, active_12_6) > 0 AND regr_syy(volatility_1_12, active_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, active_12_6) / sqrt(regr_sxx(volatility_1_12, active_12_6) * regr_syy(volatility_1_12, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, active_12_6) / sqrt(regr_sxx(volatility_1_12, active_12_6) * regr_syy(volatility_1_12, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'ratio_1_12' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND ratio_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND ratio_1_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_12, active_12_6) > 0 AND regr_syy(ratio_1_12, active_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_1_12, active_12_6) / sqrt(regr_sxx(ratio_1_12, active_12_6) * regr_syy(ratio_1_12, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_12, active_12_6) / sqrt(regr_sxx(ratio_1_12, active_12_6) * regr_syy(ratio_1_12, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'variation_1_12' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND variation_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND variation_1_12 IS NOT NULL) >= 2 AND regr_sxx(variation_1_12, active_12_6) > 0 AND regr_syy(variation_1_12, active_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_1_12, active_12_6) / sqrt(regr_sxx(variation_1_12, active_12_6) * regr_syy(variation_1_12, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_12, active_12_6) / sqrt(regr_sxx(variation_1_12, active_12_6) * regr_syy(variation_1_12, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'frequency_1_12' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND frequency_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND frequency_1_12 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_12, active_12_6) > 0 AND regr_syy(frequency_1_12, active_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_1_12, active_12_6) / sqrt(regr_sxx(frequency_1_12, active_12_6) * regr_syy(frequency_1_12, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_12, active_12_6) / sqrt(regr_sxx(frequency_1_12, active_12_6) * regr_syy(frequency_1_12, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'active_1_12' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND active_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND active_1_12 IS NOT NULL) >= 2 AND regr_sxx(active_1_12, active_12_6) > 0 AND regr_syy(active_1_12, active_12_6) > 0
+    AND NOT isnan(regr_sxy(active_1_12, active_12_6) / sqrt(regr_sxx(active_1_12, active_12_6) * regr_syy(active_1_12, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_12, active_12_6) / sqrt(regr_sxx(active_1_12, active_12_6) * regr_syy(active_1_12, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'mean_12_3' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND mean_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND mean_12_3 IS NOT NULL) >= 2 AND regr_sxx(mean_12_3, active_12_6) > 0 AND regr_syy(mean_12_3, active_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_12_3, active_12_6) / sqrt(regr_sxx(mean_12_3, active_12_6) * regr_syy(mean_12_3, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_3, active_12_6) / sqrt(regr_sxx(mean_12_3, active_12_6) * regr_syy(mean_12_3, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'volatility_12_3' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND volatility_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND volatility_12_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_3, active_12_6) > 0 AND regr_syy(volatility_12_3, active_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_12_3, active_12_6) / sqrt(regr_sxx(volatility_12_3, active_12_6) * regr_syy(volatility_12_3, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_3, active_12_6) / sqrt(regr_sxx(volatility_12_3, active_12_6) * regr_syy(volatility_12_3, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'ratio_12_3' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND ratio_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND ratio_12_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_3, active_12_6) > 0 AND regr_syy(ratio_12_3, active_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_12_3, active_12_6) / sqrt(regr_sxx(ratio_12_3, active_12_6) * regr_syy(ratio_12_3, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_3, active_12_6) / sqrt(regr_sxx(ratio_12_3, active_12_6) * regr_syy(ratio_12_3, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'variation_12_3' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND variation_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND variation_12_3 IS NOT NULL) >= 2 AND regr_sxx(variation_12_3, active_12_6) > 0 AND regr_syy(variation_12_3, active_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_12_3, active_12_6) / sqrt(regr_sxx(variation_12_3, active_12_6) * regr_syy(variation_12_3, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_3, active_12_6) / sqrt(regr_sxx(variation_12_3, active_12_6) * regr_syy(variation_12_3, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'frequency_12_3' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND frequency_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND frequency_12_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_12_3, active_12_6) > 0 AND regr_syy(frequency_12_3, active_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_12_3, active_12_6) / sqrt(regr_sxx(frequency_12_3, active_12_6) * regr_syy(frequency_12_3, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_12_3, active_12_6) / sqrt(regr_sxx(frequency_12_3, active_12_6) * regr_syy(frequency_12_3, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'active_12_3' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND active_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND active_12_3 IS NOT NULL) >= 2 AND regr_sxx(active_12_3, active_12_6) > 0 AND regr_syy(active_12_3, active_12_6) > 0
+    AND NOT isnan(regr_sxy(active_12_3, active_12_6) / sqrt(regr_sxx(active_12_3, active_12_6) * regr_syy(active_12_3, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_12_3, active_12_6) / sqrt(regr_sxx(active_12_3, active_12_6) * regr_syy(active_12_3, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'mean_12_6' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND mean_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND mean_12_6 IS NOT NULL) >= 2 AND regr_sxx(mean_12_6, active_12_6) > 0 AND regr_syy(mean_12_6, active_12_6) > 0
+    AND NOT isnan(regr_sxy(mean_12_6, active_12_6) / sqrt(regr_sxx(mean_12_6, active_12_6) * regr_syy(mean_12_6, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_6, active_12_6) / sqrt(regr_sxx(mean_12_6, active_12_6) * regr_syy(mean_12_6, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'volatility_12_6' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND volatility_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND volatility_12_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_6, active_12_6) > 0 AND regr_syy(volatility_12_6, active_12_6) > 0
+    AND NOT isnan(regr_sxy(volatility_12_6, active_12_6) / sqrt(regr_sxx(volatility_12_6, active_12_6) * regr_syy(volatility_12_6, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_6, active_12_6) / sqrt(regr_sxx(volatility_12_6, active_12_6) * regr_syy(volatility_12_6, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'ratio_12_6' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND ratio_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND ratio_12_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_6, active_12_6) > 0 AND regr_syy(ratio_12_6, active_12_6) > 0
+    AND NOT isnan(regr_sxy(ratio_12_6, active_12_6) / sqrt(regr_sxx(ratio_12_6, active_12_6) * regr_syy(ratio_12_6, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_6, active_12_6) / sqrt(regr_sxx(ratio_12_6, active_12_6) * regr_syy(ratio_12_6, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'variation_12_6' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND variation_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND variation_12_6 IS NOT NULL) >= 2 AND regr_sxx(variation_12_6, active_12_6) > 0 AND regr_syy(variation_12_6, active_12_6) > 0
+    AND NOT isnan(regr_sxy(variation_12_6, active_12_6) / sqrt(regr_sxx(variation_12_6, active_12_6) * regr_syy(variation_12_6, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_6, active_12_6) / sqrt(regr_sxx(variation_12_6, active_12_6) * regr_syy(variation_12_6, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'frequency_12_6' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND frequency_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND frequency_12_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_12_6, active_12_6) > 0 AND regr_syy(frequency_12_6, active_12_6) > 0
+    AND NOT isnan(regr_sxy(frequency_12_6, active_12_6) / sqrt(regr_sxx(frequency_12_6, active_12_6) * regr_syy(frequency_12_6, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_12_6, active_12_6) / sqrt(regr_sxx(frequency_12_6, active_12_6) * regr_syy(frequency_12_6, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, mean_12_12) > 0 AND regr_syy(amount, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(amount, mean_12_12) / sqrt(regr_sxx(amount, mean_12_12) * regr_syy(amount, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, mean_12_12) / sqrt(regr_sxx(amount, mean_12_12) * regr_syy(amount, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, mean_12_12) > 0 AND regr_syy(avg_ticket, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, mean_12_12) / sqrt(regr_sxx(avg_ticket, mean_12_12) * regr_syy(avg_ticket, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, mean_12_12) / sqrt(regr_sxx(avg_ticket, mean_12_12) * regr_syy(avg_ticket, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, mean_12_12) > 0 AND regr_syy(interest_amount, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(interest_amount, mean_12_12) / sqrt(regr_sxx(interest_amount, mean_12_12) * regr_syy(interest_amount, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, mean_12_12) / sqrt(regr_sxx(interest_amount, mean_12_12) * regr_syy(interest_amount, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, mean_12_12) > 0 AND regr_syy(insurance_rate, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, mean_12_12) / sqrt(regr_sxx(insurance_rate, mean_12_12) * regr_syy(insurance_rate, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, mean_12_12) / sqrt(regr_sxx(insurance_rate, mean_12_12) * regr_syy(insurance_rate, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, mean_12_12) > 0 AND regr_syy(sin_month, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(sin_month, mean_12_12) / sqrt(regr_sxx(sin_month, mean_12_12) * regr_syy(sin_month, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, mean_12_12) / sqrt(regr_sxx(sin_month, mean_12_12) * regr_syy(sin_month, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, mean_12_12) > 0 AND regr_syy(cos_month, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(cos_month, mean_12_12) / sqrt(regr_sxx(cos_month, mean_12_12) * regr_syy(cos_month, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, mean_12_12) / sqrt(regr_sxx(cos_month, mean_12_12) * regr_syy(cos_month, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, mean_12_12) > 0 AND regr_syy(lag_1, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(lag_1, mean_12_12) / sqrt(regr_sxx(lag_1, mean_12_12) * regr_syy(lag_1, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, mean_12_12) / sqrt(regr_sxx(lag_1, mean_12_12) * regr_syy(lag_1, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, mean_12_12) > 0 AND regr_syy(lag_12, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(lag_12, mean_12_12) / sqrt(regr_sxx(lag_12, mean_12_12) * regr_syy(lag_12, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, mean_12_12) / sqrt(regr_sxx(lag_12, mean_12_12) * regr_syy(lag_12, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, mean_12_12) > 0 AND regr_syy(mean_1_3, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, mean_12_12) / sqrt(regr_sxx(mean_1_3, mean_12_12) * regr_syy(mean_1_3, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, mean_12_12) / sqrt(regr_sxx(mean_1_3, mean_12_12) * regr_syy(mean_1_3, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, mean_12_12) > 0 AND regr_syy(volatility_1_3, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, mean_12_12) / sqrt(regr_sxx(volatility_1_3, mean_12_12) * regr_syy(volatility_1_3, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, mean_12_12) / sqrt(regr_sxx(volatility_1_3, mean_12_12) * regr_syy(volatility_1_3, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, mean_12_12) > 0 AND regr_syy(ratio_1_3, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, mean_12_12) / sqrt(regr_sxx(ratio_1_3, mean_12_12) * regr_syy(ratio_1_3, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, mean_12_12) / sqrt(regr_sxx(ratio_1_3, mean_12_12) * regr_syy(ratio_1_3, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, mean_12_12) > 0 AND regr_syy(variation_1_3, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, mean_12_12) / sqrt(regr_sxx(variation_1_3, mean_12_12) * regr_syy(variation_1_3, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, mean_12_12) / sqrt(regr_sxx(variation_1_3, mean_12_12) * regr_syy(variation_1_3, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, mean_12_12) > 0 AND regr_syy(frequency_1_3, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, mean_12_12) / sqrt(regr_sxx(frequency_1_3, mean_12_12) * regr_syy(frequency_1_3, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, mean_12_12) / sqrt(regr_sxx(frequency_1_3, mean_12_12) * regr_syy(frequency_1_3, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, mean_12_12) > 0 AND regr_syy(active_1_3, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(active_1_3, mean_12_12) / sqrt(regr_sxx(active_1_3, mean_12_12) * regr_syy(active_1_3, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, mean_12_12) / sqrt(regr_sxx(active_1_3, mean_12_12) * regr_syy(active_1_3, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, mean_12_12) > 0 AND regr_syy(mean_1_6, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, mean_12_12) / sqrt(regr_sxx(mean_1_6, mean_12_12) * regr_syy(mean_1_6, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, mean_12_12) / sqrt(regr_sxx(mean_1_6, mean_12_12) * regr_syy(mean_1_6, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, mean_12_12) > 0 AND regr_syy(volatility_1_6, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, mean_12_12) / sqrt(regr_sxx(volatility_1_6, mean_12_12) * regr_syy(volatility_1_6, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, mean_12_12) / sqrt(regr_sxx(volatility_1_6, mean_12_12) * regr_syy(volatility_1_6, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, mean_12_12) > 0 AND regr_syy(ratio_1_6, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, mean_12_12) / sqrt(regr_sxx(ratio_1_6, mean_12_12) * regr_syy(ratio_1_6, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, mean_12_12) / sqrt(regr_sxx(ratio_1_6, mean_12_12) * regr_syy(ratio_1_6, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, mean_12_12) > 0 AND regr_syy(variation_1_6, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, mean_12_12) / sqrt(regr_sxx(variation_1_6, mean_12_12) * regr_syy(variation_1_6, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, mean_12_12) / sqrt(regr_sxx(variation_1_6, mean_12_12) * regr_syy(variation_1_6, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, mean_12_12) > 0 AND regr_syy(frequency_1_6, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, mean_12_12) / sqrt(regr_sxx(frequency_1_6, mean_12_12) * regr_syy(frequency_1_6, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, mean_12_12) / sqrt(regr_sxx(frequency_1_6, mean_12_12) * regr_syy(frequency_1_6, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, mean_12_12) > 0 AND regr_syy(active_1_6, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(active_1_6, mean_12_12) / sqrt(regr_sxx(active_1_6, mean_12_12) * regr_syy(active_1_6, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, mean_12_12) / sqrt(regr_sxx(active_1_6, mean_12_12) * regr_syy(active_1_6, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, mean_12_12) > 0 AND regr_syy(mean_1_12, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, mean_12_12) / sqrt(regr_sxx(mean_1_12, mean_12_12) * regr_syy(mean_1_12, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, mean_12_12) / sqrt(regr_sxx(mean_1_12, mean_12_12) * regr_syy(mean_1_12, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, mean_12_12) > 0 AND regr_syy(volatility_1_12, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, mean_12_12) / sqrt(regr_sxx(volatility_1_12, mean_12_12) * regr_syy(volatility_1_12, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, mean_12_12) / sqrt(regr_sxx(volatility_1_12, mean_12_12) * regr_syy(volatility_1_12, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'ratio_1_12' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND ratio_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND ratio_1_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_12, mean_12_12) > 0 AND regr_syy(ratio_1_12, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_12, mean_12_12) / sqrt(regr_sxx(ratio_1_12, mean_12_12) * regr_syy(ratio_1_12, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_12, mean_12_12) / sqrt(regr_sxx(ratio_1_12, mean_12_12) * regr_syy(ratio_1_12, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'variation_1_12' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND variation_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND variation_1_12 IS NOT NULL) >= 2 AND regr_sxx(variation_1_12, mean_12_12) > 0 AND regr_syy(variation_1_12, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_12, mean_12_12) / sqrt(regr_sxx(variation_1_12, mean_12_12) * regr_syy(variation_1_12, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_12, mean_12_12) / sqrt(regr_sxx(variation_1_12, mean_12_12) * regr_syy(variation_1_12, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'frequency_1_12' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND frequency_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND frequency_1_12 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_12, mean_12_12) > 0 AND regr_syy(frequency_1_12, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_12, mean_12_12) / sqrt(regr_sxx(frequency_1_12, mean_12_12) * regr_syy(frequency_1_12, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_12, mean_12_12) / sqrt(regr_sxx(frequency_1_12, mean_12_12) * regr_syy(frequency_1_12, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'active_1_12' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND active_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND active_1_12 IS NOT NULL) >= 2 AND regr_sxx(active_1_12, mean_12_12) > 0 AND regr_syy(active_1_12, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(active_1_12, mean_12_12) / sqrt(regr_sxx(active_1_12, mean_12_12) * regr_syy(active_1_12, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_12, mean_12_12) / sqrt(regr_sxx(active_1_12, mean_12_12) * regr_syy(active_1_12, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'mean_12_3' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND mean_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND mean_12_3 IS NOT NULL) >= 2 AND regr_sxx(mean_12_3, mean_12_12) > 0 AND regr_syy(mean_12_3, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_12_3, mean_12_12) / sqrt(regr_sxx(mean_12_3, mean_12_12) * regr_syy(mean_12_3, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_3, mean_12_12) / sqrt(regr_sxx(mean_12_3, mean_12_12) * regr_syy(mean_12_3, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'volatility_12_3' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND volatility_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND volatility_12_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_3, mean_12_12) > 0 AND regr_syy(volatility_12_3, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_12_3, mean_12_12) / sqrt(regr_sxx(volatility_12_3, mean_12_12) * regr_syy(volatility_12_3, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_3, mean_12_12) / sqrt(regr_sxx(volatility_12_3, mean_12_12) * regr_syy(volatility_12_3, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'ratio_12_3' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND ratio_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND ratio_12_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_3, mean_12_12) > 0 AND regr_syy(ratio_12_3, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_12_3, mean_12_12) / sqrt(regr_sxx(ratio_12_3, mean_12_12) * regr_syy(ratio_12_3, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_3, mean_12_12) / sqrt(regr_sxx(ratio_12_3, mean_12_12) * regr_syy(ratio_12_3, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'variation_12_3' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND variation_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND variation_12_3 IS NOT NULL) >= 2 AND regr_sxx(variation_12_3, mean_12_12) > 0 AND regr_syy(variation_12_3, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_12_3, mean_12_12) / sqrt(regr_sxx(variation_12_3, mean_12_12) * regr_syy(variation_12_3, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_3, mean_12_12) / sqrt(regr_sxx(variation_12_3, mean_12_12) * regr_syy(variation_12_3, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'frequency_12_3' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND frequency_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND frequency_12_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_12_3, mean_12_12) > 0 AND regr_syy(frequency_12_3, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_12_3, mean_12_12) / sqrt(regr_sxx(frequency_12_3, mean_12_12) * regr_syy(frequency_12_3, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_12_3, mean_12_12) / sqrt(regr_sxx(frequency_12_3, mean_12_12) * regr_syy(frequency_12_3, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'active_12_3' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND active_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND active_12_3 IS NOT NULL) >= 2 AND regr_sxx(active_12_3, mean_12_12) > 0 AND regr_syy(active_12_3, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(active_12_3, mean_12_12) / sqrt(regr_sxx(active_12_3, mean_12_12) * regr_syy(active_12_3, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_12_3, mean_12_12) / sqrt(regr_sxx(active_12_3, mean_12_12) * regr_syy(active_12_3, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'mean_12_6' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND mean_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND mean_12_6 IS NOT NULL) >= 2 AND regr_sxx(mean_12_6, mean_12_12) > 0 AND regr_syy(mean_12_6, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_12_6, mean_12_12) / sqrt(regr_sxx(mean_12_6, mean_12_12) * regr_syy(mean_12_6, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_6, mean_12_12) / sqrt(regr_sxx(mean_12_6, mean_12_12) * regr_syy(mean_12_6, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'volatility_12_6' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND volatility_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND volatility_12_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_6, mean_12_12) > 0 AND regr_syy(volatility_12_6, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_12_6, mean_12_12) / sqrt(regr_sxx(volatility_12_6, mean_12_12) * regr_syy(volatility_12_6, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_6, mean_12_12) / sqrt(regr_sxx(volatility_12_6, mean_12_12) * regr_syy(volatility_12_6, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'ratio_12_6' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND ratio_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND ratio_12_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_6, mean_12_12) > 0 AND regr_syy(ratio_12_6, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_12_6, mean_12_12) / sqrt(regr_sxx(ratio_12_6, mean_12_12) * regr_syy(ratio_12_6, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_6, mean_12_12) / sqrt(regr_sxx(ratio_12_6, mean_12_12) * regr_syy(ratio_12_6, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'variation_12_6' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND variation_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND variation_12_6 IS NOT NULL) >= 2 AND regr_sxx(variation_12_6, mean_12_12) > 0 AND regr_syy(variation_12_6, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_12_6, mean_12_12) / sqrt(regr_sxx(variation_12_6, mean_12_12) * regr_syy(variation_12_6, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_6, mean_12_12) / sqrt(regr_sxx(variation_12_6, mean_12_12) * regr_syy(variation_12_6, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'frequency_12_6' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND frequency_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND frequency_12_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_12_6, mean_12_12) > 0 AND regr_syy(frequency_12_6, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_12_6, mean_12_12) / sqrt(regr_sxx(frequency_12_6, mean_12_12) * regr_syy(frequency_12_6, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_12_6, mean_12_12) / sqrt(regr_sxx(frequency_12_6, mean_12_12) * regr_syy(frequency_12_6, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'active_12_6' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND active_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND active_12_6 IS NOT NULL) >= 2 AND regr_sxx(active_12_6, mean_12_12) > 0 AND regr_syy(active_12_6, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(active_12_6, mean_12_12) / sqrt(regr_sxx(active_12_6, mean_12_12) * regr_syy(active_12_6, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_12_6, mean_12_12) / sqrt(regr_sxx(active_12_6, mean_12_12) * regr_syy(active_12_6, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, volatility_12_12) > 0 AND regr_syy(amount, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(amount, volatility_12_12) / sqrt(regr_sxx(amount, volatility_12_12) * regr_syy(amount, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, volatility_12_12) / sqrt(regr_sxx(amount, volatility_12_12) * regr_syy(amount, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, volatility_12_12) > 0 AND regr_syy(avg_ticket, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, volatility_12_12) / sqrt(regr_sxx(avg_ticket, volatility_12_12) * regr_syy(avg_ticket, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, volatility_12_12) / sqrt(regr_sxx(avg_ticket, volatility_12_12) * regr_syy(avg_ticket, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, volatility_12_12) > 0 AND regr_syy(interest_amount, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(interest_amount, volatility_12_12) / sqrt(regr_sxx(interest_amount, volatility_12_12) * regr_syy(interest_amount, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, volatility_12_12) / sqrt(regr_sxx(interest_amount, volatility_12_12) * regr_syy(interest_amount, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, volatility_12_12) > 0 AND regr_syy(insurance_rate, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, volatility_12_12) / sqrt(regr_sxx(insurance_rate, volatility_12_12) * regr_syy(insurance_rate, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, volatility_12_12) / sqrt(regr_sxx(insurance_rate, volatility_12_12) * regr_syy(insurance_rate, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, volatility_12_12) > 0 AND regr_syy(sin_month, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(sin_month, volatility_12_12) / sqrt(regr_sxx(sin_month, volatility_12_12) * regr_syy(sin_month, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, volatility_12_12) / sqrt(regr_sxx(sin_month, volatility_12_12) * regr_syy(sin_month, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, volatility_12_12) > 0 AND regr_syy(cos_month, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(cos_month, volatility_12_12) / sqrt(regr_sxx(cos_month, volatility_12_12) * regr_syy(cos_month, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, volatility_12_12) / sqrt(regr_sxx(cos_month, volatility_12_12) * regr_syy(cos_month, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, volatility_12_12) > 0 AND regr_syy(lag_1, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(lag_1, volatility_12_12) / sqrt(regr_sxx(lag_1, volatility_12_12) * regr_syy(lag_1, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, volatility_12_12) / sqrt(regr_sxx(lag_1, volatility_12_12) * regr_syy(lag_1, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, volatility_12_12) > 0 AND regr_syy(lag_12, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(lag_12, volatility_12_12) / sqrt(regr_sxx(lag_12, volatility_12_12) * regr_syy(lag_12, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, volatility_12_12) / sqrt(regr_sxx(lag_12, volatility_12_12) * regr_syy(lag_12, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, volatility_12_12) > 0 AND regr_syy(mean_1_3, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, volatility_12_12) / sqrt(regr_sxx(mean_1_3, volatility_12_12) * regr_syy(mean_1_3, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, volatility_12_12) / sqrt(regr_sxx(mean_1_3, volatility_12_12) * regr_syy(mean_1_3, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, volatility_12_12) > 0 AND regr_syy(volatility_1_3, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, volatility_12_12) / sqrt(regr_sxx(volatility_1_3, volatility_12_12) * regr_syy(volatility_1_3, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, volatility_12_12) / sqrt(regr_sxx(volatility_1_3, volatility_12_12) * regr_syy(volatility_1_3, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, volatility_12_12) > 0 AND regr_syy(ratio_1_3, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, volatility_12_12) / sqrt(regr_sxx(ratio_1_3, volatility_12_12) * regr_syy(ratio_1_3, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, volatility_12_12) / sqrt(regr_sxx(ratio_1_3, volatility_12_12) * regr_syy(ratio_1_3, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, volatility_12_12) > 0 AND regr_syy(variation_1_3, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, volatility_12_12) / sqrt(regr_sxx(variation_1_3, volatility_12_12) * regr_syy(variation_1_3, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, volatility_12_12) / sqrt(regr_sxx(variation_1_3, volatility_12_12) * regr_syy(variation_1_3, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, volatility_12_12) > 0 AND regr_syy(frequency_1_3, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, volatility_12_12) / sqrt(regr_sxx(frequency_1_3, volatility_12_12) * regr_syy(frequency_1_3, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, volatility_12_12) / sqrt(regr_sxx(frequency_1_3, volatility_12_12) * regr_syy(frequency_1_3, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, volatility_12_12) > 0 AND regr_syy(active_1_3, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(active_1_3, volatility_12_12) / sqrt(regr_sxx(active_1_3, volatility_12_12) * regr_syy(active_1_3, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, volatility_12_12) / sqrt(regr_sxx(active_1_3, volatility_12_12) * regr_syy(active_1_3, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, volatility_12_12) > 0 AND regr_syy(mean_1_6, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, volatility_12_12) / sqrt(regr_sxx(mean_1_6, volatility_12_12) * regr_syy(mean_1_6, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, volatility_12_12) / sqrt(regr_sxx(mean_1_6, volatility_12_12) * regr_syy(mean_1_6, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, volatility_12_12) > 0 AND regr_syy(volatility_1_6, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, volatility_12_12) / sqrt(regr_sxx(volatility_1_6, volatility_12_12) * regr_syy(volatility_1_6, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, volatility_12_12) / sqrt(regr_sxx(volatility_1_6, volatility_12_12) * regr_syy(volatility_1_6, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, volatility_12_12) > 0 AND regr_syy(ratio_1_6, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, volatility_12_12) / sqrt(regr_sxx(ratio_1_6, volatility_12_12) * regr_syy(ratio_1_6, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, volatility_12_12) / sqrt(regr_sxx(ratio_1_6, volatility_12_12) * regr_syy(ratio_1_6, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, volatility_12_12) > 0 AND regr_syy(variation_1_6, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, volatility_12_12) / sqrt(regr_sxx(variation_1_6, volatility_12_12) * regr_syy(variation_1_6, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, volatility_12_12) / sqrt(regr_sxx(variation_1_6, volatility_12_12) * regr_syy(variation_1_6, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, volatility_12_12) > 0 AND regr_syy(frequency_1_6, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, volatility_12_12) / sqrt(regr_sxx(frequency_1_6, volatility_12_12) * regr_syy(frequency_1_6, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, volatility_12_12) / sqrt(regr_sxx(frequency_1_6, volatility_12_12) * regr_syy(frequency_1_6, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, volatility_12_12) > 0 AND regr_syy(active_1_6, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(active_1_6, volatility_12_12) / sqrt(regr_sxx(active_1_6, volatility_12_12) * regr_syy(active_1_6, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, volatility_12_12) / sqrt(regr_sxx(active_1_6, volatility_12_12) * regr_syy(active_1_6, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, volatility_12_12) > 0 AND regr_syy(mean_1_12, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, volatility_12_12) / sqrt(regr_sxx(mean_1_12, volatility_12_12) * regr_syy(mean_1_12, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, volatility_12_12) / sqrt(regr_sxx(mean_1_12, volatility_12_12) * regr_syy(mean_1_12, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, volatility_12_12) > 0 AND regr_syy(volatility_1_12, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, volatility_12_12) / sqrt(regr_sxx(volatility_1_12, volatility_12_12) * regr_syy(volatility_1_12, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, volatility_12_12) / sqrt(regr_sxx(volatility_1_12, volatility_12_12) * regr_syy(volatility_1_12, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'ratio_1_12' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND ratio_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND ratio_1_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_12, volatility_12_12) > 0 AND regr_syy(ratio_1_12, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_12, volatility_12_12) / sqrt(regr_sxx(ratio_1_12, volatility_12_12) * regr_syy(ratio_1_12, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_12, volatility_12_12) / sqrt(regr_sxx(ratio_1_12, volatility_12_12) * regr_syy(ratio_1_12, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'variation_1_12' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND variation_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND variation_1_12 IS NOT NULL) >= 2 AND regr_sxx(variation_1_12, volatility_12_12) > 0 AND regr_syy(variation_1_12, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_12, volatility_12_12) / sqrt(regr_sxx(variation_1_12, volatility_12_12) * regr_syy(variation_1_12, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_12, volatility_12_12) / sqrt(regr_sxx(variation_1_12, volatility_12_12) * regr_syy(variation_1_12, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'frequency_1_12' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND frequency_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND frequency_1_12 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_12, volatility_12_12) > 0 AND regr_syy(frequency_1_12, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_12, volatility_12_12) / sqrt(regr_sxx(frequency_1_12, volatility_12_12) * regr_syy(frequency_1_12, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_12, volatility_12_12) / sqrt(regr_sxx(frequency_1_12, volatility_12_12) * regr_syy(frequency_1_12, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'active_1_12' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND active_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND active_1_12 IS NOT NULL) >= 2 AND regr_sxx(active_1_12, volatility_12_12) > 0 AND regr_syy(active_1_12, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(active_1_12, volatility_12_12) / sqrt(regr_sxx(active_1_12, volatility_12_12) * regr_syy(active_1_12, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_12, volatility_12_12) / sqrt(regr_sxx(active_1_12, volatility_12_12) * regr_syy(active_1_12, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'mean_12_3' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND mean_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND mean_12_3 IS NOT NULL) >= 2 AND regr_sxx(mean_12_3, volatility_12_12) > 0 AND regr_syy(mean_12_3, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_12_3, volatility_12_12) / sqrt(regr_sxx(mean_12_3, volatility_12_12) * regr_syy(mean_12_3, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_3, volatility_12_12) / sqrt(regr_sxx(mean_12_3, volatility_12_12) * regr_syy(mean_12_3, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'volatility_12_3' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND volatility_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND volatility_12_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_3, volatility_12_12) > 0 AND regr_syy(volatility_12_3, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_12_3, volatility_12_12) / sqrt(regr_sxx(volatility_12_3, volatility_12_12) * regr_syy(volatility_12_3, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_3, volatility_12_12) / sqrt(regr_sxx(volatility_12_3, volatility_12_12) * regr_syy(volatility_12_3, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'ratio_12_3' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND ratio_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND ratio_12_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_3, volatility_12_12) > 0 AND regr_syy(ratio_12_3, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_12_3, volatility_12_12) / sqrt(regr_sxx(ratio_12_3, volatility_12_12) * regr_syy(ratio_12_3, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_3, volatility_12_12) / sqrt(regr_sxx(ratio_12_3, volatility_12_12) * regr_syy(ratio_12_3, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'variation_12_3' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND variation_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND variation_12_3 IS NOT NULL) >= 2 AND regr_sxx(variation_12_3, volatility_12_12) > 0 AND regr_syy(variation_12_3, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_12_3, volatility_12_12) / sqrt(regr_sxx(variation_12_3, volatility_12_12) * regr_syy(variation_12_3, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_3, volatility_12_12) / sqrt(regr_sxx(variation_12_3, volatility_12_12) * regr_syy(variation_12_3, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'frequency_12_3' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND frequency_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND frequency_12_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_12_3, volatility_12_12) > 0 AND regr_syy(frequency_12_3, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_12_3, volatility_12_12) / sqrt(regr_sxx(frequency_12_3, volatility_12_12) * regr_syy(frequency_12_3, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_12_3, volatility_12_12) / sqrt(regr_sxx(frequency_12_3, volatility_12_12) * regr_syy(frequency_12_3, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'active_12_3' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND active_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND active_12_3 IS NOT NULL) >= 2 AND regr_sxx(active_12_3, volatility_12_12) > 0 AND regr_syy(active_12_3, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(active_12_3, volatility_12_12) / sqrt(regr_sxx(active_12_3, volatility_12_12) * regr_syy(active_12_3, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_12_3, volatility_12_12) / sqrt(regr_sxx(active_12_3, volatility_12_12) * regr_syy(active_12_3, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'mean_12_6' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND mean_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND mean_12_6 IS NOT NULL) >= 2 AND regr_sxx(mean_12_6, volatility_12_12) > 0 AND regr_syy(mean_12_6, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_12_6, volatility_12_12) / sqrt(regr_sxx(mean_12_6, volatility_12_12) * regr_syy(mean_12_6, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_6, volatility_12_12) / sqrt(regr_sxx(mean_12_6, volatility_12_12) * regr_syy(mean_12_6, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'volatility_12_6' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND volatility_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND volatility_12_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_6, volatility_12_12) > 0 AND regr_syy(volatility_12_6, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_12_6, volatility_12_12) / sqrt(regr_sxx(volatility_12_6, volatility_12_12) * regr_syy(volatility_12_6, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_6, volatility_12_12) / sqrt(regr_sxx(volatility_12_6, volatility_12_12) * regr_syy(volatility_12_6, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'ratio_12_6' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND ratio_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND ratio_12_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_6, volatility_12_12) > 0 AND regr_syy(ratio_12_6, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_12_6, volatility_12_12) / sqrt(regr_sxx(ratio_12_6, volatility_12_12) * regr_syy(ratio_12_6, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_6, volatility_12_12) / sqrt(regr_sxx(ratio_12_6, volatility_12_12) * regr_syy(ratio_12_6, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'variation_12_6' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND variation_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND variation_12_6 IS NOT NULL) >= 2 AND regr_sxx(variation_12_6, volatility_12_12) > 0 AND regr_syy(variation_12_6, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_12_6, volatility_12_12) / sqrt(regr_sxx(variation_12_6, volatility_12_12) * regr_syy(variation_12_6, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_6, volatility_12_12) / sqrt(regr_sxx(variation_12_6, volatility_12_12) * regr_syy(variation_12_6, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'frequency_12_6' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND frequency_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND frequency_12_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_12_6, volatility_12_12) > 0 AND regr_syy(frequency_12_6, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_12_6, volatility_12_12) / sqrt(regr_sxx(frequency_12_6, volatility_12_12) * regr_syy(frequency_12_6, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_12_6, volatility_12_12) / sqrt(regr_sxx(frequency_12_6, volatility_12_12) * regr_syy(frequency_12_6, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'active_12_6' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND active_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND active_12_6 IS NOT NULL) >= 2 AND regr_sxx(active_12_6, volatility_12_12) > 0 AND regr_syy(active_12_6, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(active_12_6, volatility_12_12) / sqrt(regr_sxx(active_12_6, volatility_12_12) * regr_syy(active_12_6, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_12_6, volatility_12_12) / sqrt(regr_sxx(active_12_6, volatility_12_12) * regr_syy(active_12_6, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'mean_12_12' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND mean_12_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND mean_12_12 IS NOT NULL) >= 2 AND regr_sxx(mean_12_12, volatility_12_12) > 0 AND regr_syy(mean_12_12, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_12_12, volatility_12_12) / sqrt(regr_sxx(mean_12_12, volatility_12_12) * regr_syy(mean_12_12, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_12, volatility_12_12) / sqrt(regr_sxx(mean_12_12, volatility_12_12) * regr_syy(mean_12_12, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, ratio_12_12) > 0 AND regr_syy(amount, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(amount, ratio_12_12) / sqrt(regr_sxx(amount, ratio_12_12) * regr_syy(amount, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, ratio_12_12) / sqrt(regr_sxx(amount, ratio_12_12) * regr_syy(amount, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, ratio_12_12) > 0 AND regr_syy(avg_ticket, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, ratio_12_12) / sqrt(regr_sxx(avg_ticket, ratio_12_12) * regr_syy(avg_ticket, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, ratio_12_12) / sqrt(regr_sxx(avg_ticket, ratio_12_12) * regr_syy(avg_ticket, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, ratio_12_12) > 0 AND regr_syy(interest_amount, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(interest_amount, ratio_12_12) / sqrt(regr_sxx(interest_amount, ratio_12_12) * regr_syy(interest_amount, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, ratio_12_12) / sqrt(regr_sxx(interest_amount, ratio_12_12) * regr_syy(interest_amount, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, ratio_12_12) > 0 AND regr_syy(insurance_rate, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, ratio_12_12) / sqrt(regr_sxx(insurance_rate, ratio_12_12) * regr_syy(insurance_rate, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, ratio_12_12) / sqrt(regr_sxx(insurance_rate, ratio_12_12) * regr_syy(insurance_rate, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, ratio_12_12) > 0 AND regr_syy(sin_month, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(sin_month, ratio_12_12) / sqrt(regr_sxx(sin_month, ratio_12_12) * regr_syy(sin_month, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, ratio_12_12) / sqrt(regr_sxx(sin_month, ratio_12_12) * regr_syy(sin_month, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, ratio_12_12) > 0 AND regr_syy(cos_month, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(cos_month, ratio_12_12) / sqrt(regr_sxx(cos_month, ratio_12_12) * regr_syy(cos_month, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, ratio_12_12) / sqrt(regr_sxx(cos_month, ratio_12_12) * regr_syy(cos_month, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, ratio_12_12) > 0 AND regr_syy(lag_1, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(lag_1, ratio_12_12) / sqrt(regr_sxx(lag_1, ratio_12_12) * regr_syy(lag_1, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, ratio_12_12) / sqrt(regr_sxx(lag_1, ratio_12_12) * regr_syy(lag_1, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, ratio_12_12) > 0 AND regr_syy(lag_12, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(lag_12, ratio_12_12) / sqrt(regr_sxx(lag_12, ratio_12_12) * regr_syy(lag_12, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, ratio_12_12) / sqrt(regr_sxx(lag_12, ratio_12_12) * regr_syy(lag_12, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, ratio_12_12) > 0 AND regr_syy(mean_1_3, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, ratio_12_12) / sqrt(regr_sxx(mean_1_3, ratio_12_12) * regr_syy(mean_1_3, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, ratio_12_12) / sqrt(regr_sxx(mean_1_3, ratio_12_12) * regr_syy(mean_1_3, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, ratio_12_12) > 0 AND regr_syy(volatility_1_3, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, ratio_12_12) / sqrt(regr_sxx(volatility_1_3, ratio_12_12) * regr_syy(volatility_1_3, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, ratio_12_12) / sqrt(regr_sxx(volatility_1_3, ratio_12_12) * regr_syy(volatility_1_3, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, ratio_12_12) > 0 AND regr_syy(ratio_1_3, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, ratio_12_12) / sqrt(regr_sxx(ratio_1_3, ratio_12_12) * regr_syy(ratio_1_3, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, ratio_12_12) / sqrt(regr_sxx(ratio_1_3, ratio_12_12) * regr_syy(ratio_1_3, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, ratio_12_12) > 0 AND regr_syy(variation_1_3, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, ratio_12_12) / sqrt(regr_sxx(variation_1_3, ratio_12_12) * regr_syy(variation_1_3, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, ratio_12_12) / sqrt(regr_sxx(variation_1_3, ratio_12_12) * regr_syy(variation_1_3, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, ratio_12_12) > 0 AND regr_syy(frequency_1_3, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, ratio_12_12) / sqrt(regr_sxx(frequency_1_3, ratio_12_12) * regr_syy(frequency_1_3, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, ratio_12_12) / sqrt(regr_sxx(frequency_1_3, ratio_12_12) * regr_syy(frequency_1_3, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, ratio_12_12) > 0 AND regr_syy(active_1_3, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(active_1_3, ratio_12_12) / sqrt(regr_sxx(active_1_3, ratio_12_12) * regr_syy(active_1_3, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, ratio_12_12) / sqrt(regr_sxx(active_1_3, ratio_12_12) * regr_syy(active_1_3, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, ratio_12_12) > 0 AND regr_syy(mean_1_6, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, ratio_12_12) / sqrt(regr_sxx(mean_1_6, ratio_12_12) * regr_syy(mean_1_6, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, ratio_12_12) / sqrt(regr_sxx(mean_1_6, ratio_12_12) * regr_syy(mean_1_6, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, ratio_12_12) > 0 AND regr_syy(volatility_1_6, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, ratio_12_12) / sqrt(regr_sxx(volatility_1_6, ratio_12_12) * regr_syy(volatility_1_6, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, ratio_12_12) / sqrt(regr_sxx(volatility_1_6, ratio_12_12) * regr_syy(volatility_1_6, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, ratio_12_12) > 0 AND regr_syy(ratio_1_6, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, ratio_12_12) / sqrt(regr_sxx(ratio_1_6, ratio_12_12) * regr_syy(ratio_1_6, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, ratio_12_12) / sqrt(regr_sxx(ratio_1_6, ratio_12_12) * regr_syy(ratio_1_6, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, ratio_12_12) > 0 AND regr_syy(variation_1_6, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, ratio_12_12) / sqrt(regr_sxx(variation_1_6, ratio_12_12) * regr_syy(variation_1_6, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, ratio_12_12) / sqrt(regr_sxx(variation_1_6, ratio_12_12) * regr_syy(variation_1_6, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, ratio_12_12) > 0 AND regr_syy(frequency_1_6, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, ratio_12_12) / sqrt(regr_sxx(frequency_1_6, ratio_12_12) * regr_syy(frequency_1_6, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, ratio_12_12) / sqrt(regr_sxx(frequency_1_6, ratio_12_12) * regr_syy(frequency_1_6, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, ratio_12_12) > 0 AND regr_syy(active_1_6, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(active_1_6, ratio_12_12) / sqrt(regr_sxx(active_1_6, ratio_12_12) * regr_syy(active_1_6, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, ratio_12_12) / sqrt(regr_sxx(active_1_6, ratio_12_12) * regr_syy(active_1_6, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, ratio_12_12) > 0 AND regr_syy(mean_1_12, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, ratio_12_12) / sqrt(regr_sxx(mean_1_12, ratio_12_12) * regr_syy(mean_1_12, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, ratio_12_12) / sqrt(regr_sxx(mean_1_12, ratio_12_12) * regr_syy(mean_1_12, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, ratio_12_12) > 0 AND regr_syy(volatility_1_12, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, ratio_12_12) / sqrt(regr_sxx(volatility_1_12, ratio_12_12) * regr_syy(volatility_1_12, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, ratio_12_12) / sqrt(regr_sxx(volatility_1_12, ratio_12_12) * regr_syy(volatility_1_12, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'ratio_1_12' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND ratio_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND ratio_1_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_12, ratio_12_12) > 0 AND regr_syy(ratio_1_12, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_12, ratio_12_12) / sqrt(regr_sxx(ratio_1_12, ratio_12_12) * regr_syy(ratio_1_12, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_12, ratio_12_12) / sqrt(regr_sxx(ratio_1_12, ratio_12_12) * regr_syy(ratio_1_12, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'variation_1_12' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND variation_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND variation_1_12 IS NOT NULL) >= 2 AND regr_sxx(variation_1_12, ratio_12_12) > 0 AND regr_syy(variation_1_12, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_12, ratio_12_12) / sqrt(regr_sxx(variation_1_12, ratio_12_12) * regr_syy(variation_1_12, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_12, ratio_12_12) / sqrt(regr_sxx(variation_1_12, ratio_12_12) * regr_syy(variation_1_12, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'frequency_1_12' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND frequency_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND frequency_1_12 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_12, ratio_12_12) > 0 AND regr_syy(frequency_1_12, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_12, ratio_12_12) / sqrt(regr_sxx(frequency_1_12, ratio_12_12) * regr_syy(frequency_1_12, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_12, ratio_12_12) / sqrt(regr_sxx(frequency_1_12, ratio_12_12) * regr_syy(frequency_1_12, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'active_1_12' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND active_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND active_1_12 IS NOT NULL) >= 2 AND regr_sxx(active_1_12, ratio_12_12) > 0 AND regr_syy(active_1_12, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(active_1_12, ratio_12_12) / sqrt(regr_sxx(active_1_12, ratio_12_12) * regr_syy(active_1_12, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_12, ratio_12_12) / sqrt(regr_sxx(active_1_12, ratio_12_12) * regr_syy(active_1_12, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'mean_12_3' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND mean_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND mean_12_3 IS NOT NULL) >= 2 AND regr_sxx(mean_12_3, ratio_12_12) > 0 AND regr_syy(mean_12_3, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_12_3, ratio_12_12) / sqrt(regr_sxx(mean_12_3, ratio_12_12) * regr_syy(mean_12_3, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_3, ratio_12_12) / sqrt(regr_sxx(mean_12_3, ratio_12_12) * regr_syy(mean_12_3, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'volatility_12_3' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND volatility_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND volatility_12_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_3, ratio_12_12) > 0 AND regr_syy(volatility_12_3, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_12_3, ratio_12_12) / sqrt(regr_sxx(volatility_12_3, ratio_12_12) * regr_syy(volatility_12_3, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_3, ratio_12_12) / sqrt(regr_sxx(volatility_12_3, ratio_12_12) * regr_syy(volatility_12_3, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'ratio_12_3' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND ratio_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND ratio_12_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_3, ratio_12_12) > 0 AND regr_syy(ratio_12_3, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_12_3, ratio_12_12) / sqrt(regr_sxx(ratio_12_3, ratio_12_12) * regr_syy(ratio_12_3, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_3, ratio_12_12) / sqrt(regr_sxx(ratio_12_3, ratio_12_12) * regr_syy(ratio_12_3, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'variation_12_3' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND variation_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND variation_12_3 IS NOT NULL) >= 2 AND regr_sxx(variation_12_3, ratio_12_12) > 0 AND regr_syy(variation_12_3, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_12_3, ratio_12_12) / sqrt(regr_sxx(variation_12_3, ratio_12_12) * regr_syy(variation_12_3, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_3, ratio_12_12) / sqrt(regr_sxx(variation_12_3, ratio_12_12) * regr_syy(variation_12_3, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'frequency_12_3' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND frequency_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND frequency_12_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_12_3, ratio_12_12) > 0 AND regr_syy(frequency_12_3, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_12_3, ratio_12_12) / sqrt(regr_sxx(frequency_12_3, ratio_12_12) * regr_syy(frequency_12_3, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_12_3, ratio_12_12) / sqrt(regr_sxx(frequency_12_3, ratio_12_12) * regr_syy(frequency_12_3, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'active_12_3' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND active_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND active_12_3 IS NOT NULL) >= 2 AND regr_sxx(active_12_3, ratio_12_12) > 0 AND regr_syy(active_12_3, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(active_12_3, ratio_12_12) / sqrt(regr_sxx(active_12_3, ratio_12_12) * regr_syy(active_12_3, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_12_3, ratio_12_12) / sqrt(regr_sxx(active_12_3, ratio_12_12) * regr_syy(active_12_3, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'mean_12_6' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND mean_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND mean_12_6 IS NOT NULL) >= 2 AND regr_sxx(mean_12_6, ratio_12_12) > 0 AND regr_syy(mean_12_6, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_12_6, ratio_12_12) / sqrt(regr_sxx(mean_12_6, ratio_12_12) * regr_syy(mean_12_6, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_6, ratio_12_12) / sqrt(regr_sxx(mean_12_6, ratio_12_12) * regr_syy(mean_12_6, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'volatility_12_6' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND volatility_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND volatility_12_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_6, ratio_12_12) > 0 AND regr_syy(volatility_12_6, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_12_6, ratio_12_12) / sqrt(regr_sxx(volatility_12_6, ratio_12_12) * regr_syy(volatility_12_6, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_6, ratio_12_12) / sqrt(regr_sxx(volatility_12_6, ratio_12_12) * regr_syy(volatility_12_6, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'ratio_12_6' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND ratio_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND ratio_12_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_6, ratio_12_12) > 0 AND regr_syy(ratio_12_6, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_12_6, ratio_12_12) / sqrt(regr_sxx(ratio_12_6, ratio_12_12) * regr_syy(ratio_12_6, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_6, ratio_12_12) / sqrt(regr_sxx(ratio_12_6, ratio_12_12) * regr_syy(ratio_12_6, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'variation_12_6' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND variation_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND variation_12_6 IS NOT NULL) >= 2 AND regr_sxx(variation_12_6, ratio_12_12) > 0 AND regr_syy(variation_12_6, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_12_6, ratio_12_12) / sqrt(regr_sxx(variation_12_6, ratio_12_12) * regr_syy(variation_12_6, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_6, ratio_12_12) / sqrt(regr_sxx(variation_12_6, ratio_12_12) * regr_syy(variation_12_6, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'frequency_12_6' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND frequency_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND frequency_12_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_12_6, ratio_12_12) > 0 AND regr_syy(frequency_12_6, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_12_6, ratio_12_12) / sqrt(regr_sxx(frequency_12_6, ratio_12_12) * regr_syy(frequency_12_6, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_12_6, ratio_12_12) / sqrt(regr_sxx(frequency_12_6, ratio_12_12) * regr_syy(frequency_12_6, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'active_12_6' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND active_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND active_12_6 IS NOT NULL) >= 2 AND regr_sxx(active_12_6, ratio_12_12) > 0 AND regr_syy(active_12_6, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(active_12_6, ratio_12_12) / sqrt(regr_sxx(active_12_6, ratio_12_12) * regr_syy(active_12_6, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_12_6, ratio_12_12) / sqrt(regr_sxx(active_12_6, ratio_12_12) * regr_syy(active_12_6, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'mean_12_12' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND mean_12_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND mean_12_12 IS NOT NULL) >= 2 AND regr_sxx(mean_12_12, ratio_12_12) > 0 AND regr_syy(mean_12_12, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_12_12, ratio_12_12) / sqrt(regr_sxx(mean_12_12, ratio_12_12) * regr_syy(mean_12_12, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_12, ratio_12_12) / sqrt(regr_sxx(mean_12_12, ratio_12_12) * regr_syy(mean_12_12, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'volatility_12_12' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND volatility_12_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND volatility_12_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_12, ratio_12_12) > 0 AND regr_syy(volatility_12_12, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_12_12, ratio_12_12) / sqrt(regr_sxx(volatility_12_12, ratio_12_12) * regr_syy(volatility_12_12, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_12, ratio_12_12) / sqrt(regr_sxx(volatility_12_12, ratio_12_12) * regr_syy(volatility_12_12, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, variation_12_12) > 0 AND regr_syy(amount, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(amount, variation_12_12) / sqrt(regr_sxx(amount, variation_12_12) * regr_syy(amount, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, variation_12_12) / sqrt(regr_sxx(amount, variation_12_12) * regr_syy(amount, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, variation_12_12) > 0 AND regr_syy(avg_ticket, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, variation_12_12) / sqrt(regr_sxx(avg_ticket, variation_12_12) * regr_syy(avg_ticket, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, variation_12_12) / sqrt(regr_sxx(avg_ticket, variation_12_12) * regr_syy(avg_ticket, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, variation_12_12) > 0 AND regr_syy(interest_amount, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(interest_amount, variation_12_12) / sqrt(regr_sxx(interest_amount, variation_12_12) * regr_syy(interest_amount, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, variation_12_12) / sqrt(regr_sxx(interest_amount, variation_12_12) * regr_syy(interest_amount, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, variation_12_12) > 0 AND regr_syy(insurance_rate, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, variation_12_12) / sqrt(regr_sxx(insurance_rate, variation_12_12) * regr_syy(insurance_rate, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, variation_12_12) / sqrt(regr_sxx(insurance_rate, variation_12_12) * regr_syy(insurance_rate, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, variation_12_12) > 0 AND regr_syy(sin_month, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(sin_month, variation_12_12) / sqrt(regr_sxx(sin_month, variation_12_12) * regr_syy(sin_month, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, variation_12_12) / sqrt(regr_sxx(sin_month, variation_12_12) * regr_syy(sin_month, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, variation_12_12) > 0 AND regr_syy(cos_month, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(cos_month, variation_12_12) / sqrt(regr_sxx(cos_month, variation_12_12) * regr_syy(cos_month, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, variation_12_12) / sqrt(regr_sxx(cos_month, variation_12_12) * regr_syy(cos_month, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, variation_12_12) > 0 AND regr_syy(lag_1, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(lag_1, variation_12_12) / sqrt(regr_sxx(lag_1, variation_12_12) * regr_syy(lag_1, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, variation_12_12) / sqrt(regr_sxx(lag_1, variation_12_12) * regr_syy(lag_1, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, variation_12_12) > 0 AND regr_syy(lag_12, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(lag_12, variation_12_12) / sqrt(regr_sxx(lag_12, variation_12_12) * regr_syy(lag_12, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, variation_12_12) / sqrt(regr_sxx(lag_12, variation_12_12) * regr_syy(lag_12, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, variation_12_12) > 0 AND regr_syy(mean_1_3, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, variation_12_12) / sqrt(regr_sxx(mean_1_3, variation_12_12) * regr_syy(mean_1_3, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, variation_12_12) / sqrt(regr_sxx(mean_1_3, variation_12_12) * regr_syy(mean_1_3, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, variation_12_12) > 0 AND regr_syy(volatility_1_3, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, variation_12_12) / sqrt(regr_sxx(volatility_1_3, variation_12_12) * regr_syy(volatility_1_3, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, variation_12_12) / sqrt(regr_sxx(volatility_1_3, variation_12_12) * regr_syy(volatility_1_3, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, variation_12_12) > 0 AND regr_syy(ratio_1_3, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, variation_12_12) / sqrt(regr_sxx(ratio_1_3, variation_12_12) * regr_syy(ratio_1_3, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, variation_12_12) / sqrt(regr_sxx(ratio_1_3, variation_12_12) * regr_syy(ratio_1_3, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, variation_12_12) > 0 AND regr_syy(variation_1_3, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, variation_12_12) / sqrt(regr_sxx(variation_1_3, variation_12_12) * regr_syy(variation_1_3, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, variation_12_12) / sqrt(regr_sxx(variation_1_3, variation_12_12) * regr_syy(variation_1_3, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, variation_12_12) > 0 AND regr_syy(frequency_1_3, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, variation_12_12) / sqrt(regr_sxx(frequency_1_3, variation_12_12) * regr_syy(frequency_1_3, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, variation_12_12) / sqrt(regr_sxx(frequency_1_3, variation_12_12) * regr_syy(frequency_1_3, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, variation_12_12) > 0 AND regr_syy(active_1_3, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(active_1_3, variation_12_12) / sqrt(regr_sxx(active_1_3, variation_12_12) * regr_syy(active_1_3, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, variation_12_12) / sqrt(regr_sxx(active_1_3, variation_12_12) * regr_syy(active_1_3, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, variation_12_12) > 0 AND regr_syy(mean_1_6, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, variation_12_12) / sqrt(regr_sxx(mean_1_6, variation_12_12) * regr_syy(mean_1_6, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, variation_12_12) / sqrt(regr_sxx(mean_1_6, variation_12_12) * regr_syy(mean_1_6, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, variation_12_12) > 0 AND regr_syy(volatility_1_6, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, variation_12_12) / sqrt(regr_sxx(volatility_1_6, variation_12_12) * regr_syy(volatility_1_6, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, variation_12_12) / sqrt(regr_sxx(volatility_1_6, variation_12_12) * regr_syy(volatility_1_6, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, variation_12_12) > 0 AND regr_syy(ratio_1_6, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, variation_12_12) / sqrt(regr_sxx(ratio_1_6, variation_12_12) * regr_syy(ratio_1_6, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, variation_12_12) / sqrt(regr_sxx(ratio_1_6, variation_12_12) * regr_syy(ratio_1_6, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, variation_12_12) > 0 AND regr_syy(variation_1_6, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, variation_12_12) / sqrt(regr_sxx(variation_1_6, variation_12_12) * regr_syy(variation_1_6, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, variation_12_12) / sqrt(regr_sxx(variation_1_6, variation_12_12) * regr_syy(variation_1_6, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, variation_12_12) > 0 AND regr_syy(frequency_1_6, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, variation_12_12) / sqrt(regr_sxx(frequency_1_6, variation_12_12) * regr_syy(frequency_1_6, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, variation_12_12) / sqrt(regr_sxx(frequency_1_6, variation_12_12) * regr_syy(frequency_1_6, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, variation_12_12) > 0 AND regr_syy(active_1_6, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(active_1_6, variation_12_12) / sqrt(regr_sxx(active_1_6, variation_12_12) * regr_syy(active_1_6, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, variation_12_12) / sqrt(regr_sxx(active_1_6, variation_12_12) * regr_syy(active_1_6, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, variation_12_12) > 0 AND regr_syy(mean_1_12, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, variation_12_12) / sqrt(regr_sxx(mean_1_12, variation_12_12) * regr_syy(mean_1_12, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, variation_12_12) / sqrt(regr_sxx(mean_1_12, variation_12_12) * regr_syy(mean_1_12, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, variation_12_12) > 0 AND regr_syy(volatility_1_12, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, variation_12_12) / sqrt(regr_sxx(volatility_1_12, variation_12_12) * regr_syy(volatility_1_12, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, variation_12_12) / sqrt(regr_sxx(volatility_1_12, variation_12_12) * regr_syy(volatility_1_12, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'ratio_1_12' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND ratio_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND ratio_1_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_12, variation_12_12) > 0 AND regr_syy(ratio_1_12, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_12, variation_12_12) / sqrt(regr_sxx(ratio_1_12, variation_12_12) * regr_syy(ratio_1_12, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_12, variation_12_12) / sqrt(regr_sxx(ratio_1_12, variation_12_12) * regr_syy(ratio_1_12, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'variation_1_12' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND variation_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND variation_1_12 IS NOT NULL) >= 2 AND regr_sxx(variation_1_12, variation_12_12) > 0 AND regr_syy(variation_1_12, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_12, variation_12_12) / sqrt(regr_sxx(variation_1_12, variation_12_12) * regr_syy(variation_1_12, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_12, variation_12_12) / sqrt(regr_sxx(variation_1_12, variation_12_12) * regr_syy(variation_1_12, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'frequency_1_12' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND frequency_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND frequency_1_12 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_12, variation_12_12) > 0 AND regr_syy(frequency_1_12, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_12, variation_12_12) / sqrt(regr_sxx(frequency_1_12, variation_12_12) * regr_syy(frequency_1_12, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_12, variation_12_12) / sqrt(regr_sxx(frequency_1_12, variation_12_12) * regr_syy(frequency_1_12, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'active_1_12' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND active_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND active_1_12 IS NOT NULL) >= 2 AND regr_sxx(active_1_12, variation_12_12) > 0 AND regr_syy(active_1_12, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(active_1_12, variation_12_12) / sqrt(regr_sxx(active_1_12, variation_12_12) * regr_syy(active_1_12, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_12, variation_12_12) / sqrt(regr_sxx(active_1_12, variation_12_12) * regr_syy(active_1_12, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'mean_12_3' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND mean_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND mean_12_3 IS NOT NULL) >= 2 AND regr_sxx(mean_12_3, variation_12_12) > 0 AND regr_syy(mean_12_3, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_12_3, variation_12_12) / sqrt(regr_sxx(mean_12_3, variation_12_12) * regr_syy(mean_12_3, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_3, variation_12_12) / sqrt(regr_sxx(mean_12_3, variation_12_12) * regr_syy(mean_12_3, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'volatility_12_3' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND volatility_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND volatility_12_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_3, variation_12_12) > 0 AND regr_syy(volatility_12_3, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_12_3, variation_12_12) / sqrt(regr_sxx(volatility_12_3, variation_12_12) * regr_syy(volatility_12_3, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_3, variation_12_12) / sqrt(regr_sxx(volatility_12_3, variation_12_12) * regr_syy(volatility_12_3, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'ratio_12_3' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND ratio_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND ratio_12_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_3, variation_12_12) > 0 AND regr_syy(ratio_12_3, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_12_3, variation_12_12) / sqrt(regr_sxx(ratio_12_3, variation_12_12) * regr_syy(ratio_12_3, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_3, variation_12_12) / sqrt(regr_sxx(ratio_12_3, variation_12_12) * regr_syy(ratio_12_3, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'variation_12_3' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND variation_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND variation_12_3 IS NOT NULL) >= 2 AND regr_sxx(variation_12_3, variation_12_12) > 0 AND regr_syy(variation_12_3, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_12_3, variation_12_12) / sqrt(regr_sxx(variation_12_3, variation_12_12) * regr_syy(variation_12_3, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_3, variation_12_12) / sqrt(regr_sxx(variation_12_3, variation_12_12) * regr_syy(variation_12_3, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'frequency_12_3' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND frequency_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND frequency_12_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_12_3, variation_12_12) > 0 AND regr_syy(frequency_12_3, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_12_3, variation_12_12) / sqrt(regr_sxx(frequency_12_3, variation_12_12) * regr_syy(frequency_12_3, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_12_3, variation_12_12) / sqrt(regr_sxx(frequency_12_3, variation_12_12) * regr_syy(frequency_12_3, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'active_12_3' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND active_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND active_12_3 IS NOT NULL) >= 2 AND regr_sxx(active_12_3, variation_12_12) > 0 AND regr_syy(active_12_3, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(active_12_3, variation_12_12) / sqrt(regr_sxx(active_12_3, variation_12_12) * regr_syy(active_12_3, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_12_3, variation_12_12) / sqrt(regr_sxx(active_12_3, variation_12_12) * regr_syy(active_12_3, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'mean_12_6' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND mean_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND mean_12_6 IS NOT NULL) >= 2 AND regr_sxx(mean_12_6, variation_12_12) > 0 AND regr_syy(mean_12_6, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_12_6, variation_12_12) / sqrt(regr_sxx(mean_12_6, variation_12_12) * regr_syy(mean_12_6, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_6, variation_12_12) / sqrt(regr_sxx(mean_12_6, variation_12_12) * regr_syy(mean_12_6, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'volatility_12_6' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND volatility_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND volatility_12_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_6, variation_12_12) > 0 AND regr_syy(volatility_12_6, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_12_6, variation_12_12) / sqrt(regr_sxx(volatility_12_6, variation_12_12) * regr_syy(volatility_12_6, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_6, variation_12_12) / sqrt(regr_sxx(volatility_12_6, variation_12_12) * regr_syy(volatility_12_6, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'ratio_12_6' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND ratio_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND ratio_12_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_6, variation_12_12) > 0 AND regr_syy(ratio_12_6, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_12_6, variation_12_12) / sqrt(regr_sxx(ratio_12_6, variation_12_12) * regr_syy(ratio_12_6, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_6, variation_12_12) / sqrt(regr_sxx(ratio_12_6, variation_12_12) * regr_syy(ratio_12_6, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'variation_12_6' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND variation_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND variation_12_6 IS NOT NULL) >= 2 AND regr_sxx(variation_12_6, variation_12_12) > 0 AND regr_syy(variation_12_6, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_12_6, variation_12_12) / sqrt(regr_sxx(variation_12_6, variation_12_12) * regr_syy(variation_12_6, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_6, variation_12_12) / sqrt(regr_sxx(variation_12_6, variation_12_12) * regr_syy(variation_12_6, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'frequency_12_6' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND frequency_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND frequency_12_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_12_6, variation_12_12) > 0 AND regr_syy(frequency_12_6, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_12_6, variation_12_12) / sqrt(regr_sxx(frequency_12_6, variation_12_12) * regr_syy(frequency_12_6, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_12_6, variation_12_12) / sqrt(regr_sxx(frequency_12_6, variation_12_12) * regr_syy(frequency_12_6, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'active_12_6' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND active_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND active_12_6 IS NOT NULL) >= 2 AND regr_sxx(active_12_6, variation_12_12) > 0 AND regr_syy(active_12_6, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(active_12_6, variation_12_12) / sqrt(regr_sxx(active_12_6, variation_12_12) * regr_syy(active_12_6, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_12_6, variation_12_12) / sqrt(regr_sxx(active_12_6, variation_12_12) * regr_syy(active_12_6, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'mean_12_12' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND mean_12_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND mean_12_12 IS NOT NULL) >= 2 AND regr_sxx(mean_12_12, variation_12_12) > 0 AND regr_syy(mean_12_12, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_12_12, variation_12_12) / sqrt(regr_sxx(mean_12_12, variation_12_12) * regr_syy(mean_12_12, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_12, variation_12_12) / sqrt(regr_sxx(mean_12_12, variation_12_12) * regr_syy(mean_12_12, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'volatility_12_12' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND volatility_12_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND volatility_12_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_12, variation_12_12) > 0 AND regr_syy(volatility_12_12, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_12_12, variation_12_12) / sqrt(regr_sxx(volatility_12_12, variation_12_12) * regr_syy(volatility_12_12, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_12, variation_12_12) / sqrt(regr_sxx(volatility_12_12, variation_12_12) * regr_syy(volatility_12_12, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'ratio_12_12' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND ratio_12_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND ratio_12_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_12, variation_12_12) > 0 AND regr_syy(ratio_12_12, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_12_12, variation_12_12) / sqrt(regr_sxx(ratio_12_12, variation_12_12) * regr_syy(ratio_12_12, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_12, variation_12_12) / sqrt(regr_sxx(ratio_12_12, variation_12_12) * regr_syy(ratio_12_12, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, frequency_12_12) > 0 AND regr_syy(amount, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(amount, frequency_12_12) / sqrt(regr_sxx(amount, frequency_12_12) * regr_syy(amount, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, frequency_12_12) / sqrt(regr_sxx(amount, frequency_12_12) * regr_syy(amount, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, frequency_12_12) > 0 AND regr_syy(avg_ticket, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, frequency_12_12) / sqrt(regr_sxx(avg_ticket, frequency_12_12) * regr_syy(avg_ticket, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, frequency_12_12) / sqrt(regr_sxx(avg_ticket, frequency_12_12) * regr_syy(avg_ticket, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, frequency_12_12) > 0 AND regr_syy(interest_amount, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(interest_amount, frequency_12_12) / sqrt(regr_sxx(interest_amount, frequency_12_12) * regr_syy(interest_amount, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, frequency_12_12) / sqrt(regr_sxx(interest_amount, frequency_12_12) * regr_syy(interest_amount, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, frequency_12_12) > 0 AND regr_syy(insurance_rate, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, frequency_12_12) / sqrt(regr_sxx(insurance_rate, frequency_12_12) * regr_syy(insurance_rate, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, frequency_12_12) / sqrt(regr_sxx(insurance_rate, frequency_12_12) * regr_syy(insurance_rate, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, frequency_12_12) > 0 AND regr_syy(sin_month, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(sin_month, frequency_12_12) / sqrt(regr_sxx(sin_month, frequency_12_12) * regr_syy(sin_month, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, frequency_12_12) / sqrt(regr_sxx(sin_month, frequency_12_12) * regr_syy(sin_month, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, frequency_12_12) > 0 AND regr_syy(cos_month, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(cos_month, frequency_12_12) / sqrt(regr_sxx(cos_month, frequency_12_12) * regr_syy(cos_month, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, frequency_12_12) / sqrt(regr_sxx(cos_month, frequency_12_12) * regr_syy(cos_month, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, frequency_12_12) > 0 AND regr_syy(lag_1, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(lag_1, frequency_12_12) / sqrt(regr_sxx(lag_1, frequency_12_12) * regr_syy(lag_1, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, frequency_12_12) / sqrt(regr_sxx(lag_1, frequency_12_12) * regr_syy(lag_1, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, frequency_12_12) > 0 AND regr_syy(lag_12, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(lag_12, frequency_12_12) / sqrt(regr_sxx(lag_12, frequency_12_12) * regr_syy(lag_12, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, frequency_12_12) / sqrt(regr_sxx(lag_12, frequency_12_12) * regr_syy(lag_12, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, frequency_12_12) > 0 AND regr_syy(mean_1_3, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, frequency_12_12) / sqrt(regr_sxx(mean_1_3, frequency_12_12) * regr_syy(mean_1_3, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, frequency_12_12) / sqrt(regr_sxx(mean_1_3, frequency_12_12) * regr_syy(mean_1_3, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, frequency_12_12) > 0 AND regr_syy(volatility_1_3, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, frequency_12_12) / sqrt(regr_sxx(volatility_1_3, frequency_12_12) * regr_syy(volatility_1_3, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, frequency_12_12) / sqrt(regr_sxx(volatility_1_3, frequency_12_12) * regr_syy(volatility_1_3, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, frequency_12_12) > 0 AND regr_syy(ratio_1_3, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, frequency_12_12) / sqrt(regr_sxx(ratio_1_3, frequency_12_12) * regr_syy(ratio_1_3, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, frequency_12_12) / sqrt(regr_sxx(ratio_1_3, frequency_12_12) * regr_syy(ratio_1_3, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, frequency_12_12) > 0 AND regr_syy(variation_1_3, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, frequency_12_12) / sqrt(regr_sxx(variation_1_3, frequency_12_12) * regr_syy(variation_1_3, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, frequency_12_12) / sqrt(regr_sxx(variation_1_3, frequency_12_12) * regr_syy(variation_1_3, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, frequency_12_12) > 0 AND regr_syy(frequency_1_3, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, frequency_12_12) / sqrt(regr_sxx(frequency_1_3, frequency_12_12) * regr_syy(frequency_1_3, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, frequency_12_12) / sqrt(regr_sxx(frequency_1_3, frequency_12_12) * regr_syy(frequency_1_3, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, frequency_12_12) > 0 AND regr_syy(active_1_3, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(active_1_3, frequency_12_12) / sqrt(regr_sxx(active_1_3, frequency_12_12) * regr_syy(active_1_3, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, frequency_12_12) / sqrt(regr_sxx(active_1_3, frequency_12_12) * regr_syy(active_1_3, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, frequency_12_12) > 0 AND regr_syy(mean_1_6, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, frequency_12_12) / sqrt(regr_sxx(mean_1_6, frequency_12_12) * regr_syy(mean_1_6, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, frequency_12_12) / sqrt(regr_sxx(mean_1_6, frequency_12_12) * regr_syy(mean_1_6, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, frequency_12_12) > 0 AND regr_syy(volatility_1_6, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, frequency_12_12) / sqrt(regr_sxx(volatility_1_6, frequency_12_12) * regr_syy(volatility_1_6, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, frequency_12_12) / sqrt(regr_sxx(volatility_1_6, frequency_12_12) * regr_syy(volatility_1_6, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, frequency_12_12) > 0 AND regr_syy(ratio_1_6, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, frequency_12_12) / sqrt(regr_sxx(ratio_1_6, frequency_12_12) * regr_syy(ratio_1_6, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, frequency_12_12) / sqrt(regr_sxx(ratio_1_6, frequency_12_12) * regr_syy(ratio_1_6, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, frequency_12_12) > 0 AND regr_syy(variation_1_6, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, frequency_12_12) / sqrt(regr_sxx(variation_1_6, frequency_12_12) * regr_syy(variation_1_6, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, frequency_12_12) / sqrt(regr_sxx(variation_1_6, frequency_12_12) * regr_syy(variation_1_6, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, frequency_12_12) > 0 AND regr_syy(frequency_1_6, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, frequency_12_12) / sqrt(regr_sxx(frequency_1_6, frequency_12_12) * regr_syy(frequency_1_6, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, frequency_12_12) / sqrt(regr_sxx(frequency_1_6, frequency_12_12) * regr_syy(frequency_1_6, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, frequency_12_12) > 0 AND regr_syy(active_1_6, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(active_1_6, frequency_12_12) / sqrt(regr_sxx(active_1_6, frequency_12_12) * regr_syy(active_1_6, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, frequency_12_12) / sqrt(regr_sxx(active_1_6, frequency_12_12) * regr_syy(active_1_6, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, frequency_12_12) > 0 AND regr_syy(mean_1_12, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, frequency_12_12) / sqrt(regr_sxx(mean_1_12, frequency_12_12) * regr_syy(mean_1_12, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, frequency_12_12) / sqrt(regr_sxx(mean_1_12, frequency_12_12) * regr_syy(mean_1_12, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, frequency_12_12) > 0 AND regr_syy(volatility_1_12, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, frequency_12_12) / sqrt(regr_sxx(volatility_1_12, frequency_12_12) * regr_syy(volatility_1_12, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, frequency_12_12) / sqrt(regr_sxx(volatility_1_12, frequency_12_12) * regr_syy(volatility_1_12, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'ratio_1_12' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND ratio_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND ratio_1_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_12, frequency_12_12) > 0 AND regr_syy(ratio_1_12, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_12, frequency_12_12) / sqrt(regr_sxx(ratio_1_12, frequency_12_12) * regr_syy(ratio_1_12, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_12, frequency_12_12) / sqrt(regr_sxx(ratio_1_12, frequency_12_12) * regr_syy(ratio_1_12, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'variation_1_12' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND variation_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND variation_1_12 IS NOT NULL) >= 2 AND regr_sxx(variation_1_12, frequency_12_12) > 0 AND regr_syy(variation_1_12, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_12, frequency_12_12) / sqrt(regr_sxx(variation_1_12, frequency_12_12) * regr_syy(variation_1_12, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_12, frequency_12_12) / sqrt(regr_sxx(variation_1_12, frequency_12_12) * regr_syy(variation_1_12, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'frequency_1_12' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND frequency_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND frequency_1_12 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_12, frequency_12_12) > 0 AND regr_syy(frequency_1_12, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_12, frequency_12_12) / sqrt(regr_sxx(frequency_1_12, frequency_12_12) * regr_syy(frequency_1_12, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_12, frequency_12_12) / sqrt(regr_sxx(frequency_1_12, frequency_12_12) * regr_syy(frequency_1_12, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'active_1_12' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND active_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND active_1_12 IS NOT NULL) >= 2 AND regr_sxx(active_1_12, frequency_12_12) > 0 AND regr_syy(active_1_12, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(active_1_12, frequency_12_12) / sqrt(regr_sxx(active_1_12, frequency_12_12) * regr_syy(active_1_12, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_12, frequency_12_12) / sqrt(regr_sxx(active_1_12, frequency_12_12) * regr_syy(active_1_12, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'mean_12_3' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND mean_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND mean_12_3 IS NOT NULL) >= 2 AND regr_sxx(mean_12_3, frequency_12_12) > 0 AND regr_syy(mean_12_3, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_12_3, frequency_12_12) / sqrt(regr_sxx(mean_12_3, frequency_12_12) * regr_syy(mean_12_3, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_3, frequency_12_12) / sqrt(regr_sxx(mean_12_3, frequency_12_12) * regr_syy(mean_12_3, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'volatility_12_3' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND volatility_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND volatility_12_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_3, frequency_12_12) > 0 AND regr_syy(volatility_12_3, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_12_3, frequency_12_12) / sqrt(regr_sxx(volatility_12_3, frequency_12_12) * regr_syy(volatility_12_3, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_3, frequency_12_12) / sqrt(regr_sxx(volatility_12_3, frequency_12_12) * regr_syy(volatility_12_3, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'ratio_12_3' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND ratio_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND ratio_12_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_3, frequency_12_12) > 0 AND regr_syy(ratio_12_3, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_12_3, frequency_12_12) / sqrt(regr_sxx(ratio_12_3, frequency_12_12) * regr_syy(ratio_12_3, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_3, frequency_12_12) / sqrt(regr_sxx(ratio_12_3, frequency_12_12) * regr_syy(ratio_12_3, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'variation_12_3' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND variation_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND variation_12_3 IS NOT NULL) >= 2 AND regr_sxx(variation_12_3, frequency_12_12) > 0 AND regr_syy(variation_12_3, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_12_3, frequency_12_12) / sqrt(regr_sxx(variation_12_3, frequency_12_12) * regr_syy(variation_12_3, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_3, frequency_12_12) / sqrt(regr_sxx(variation_12_3, frequency_12_12) * regr_syy(variation_12_3, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'frequency_12_3' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND frequency_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND frequency_12_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_12_3, frequency_12_12) > 0 AND regr_syy(frequency_12_3, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_12_3, frequency_12_12) / sqrt(regr_sxx(frequency_12_3, frequency_12_12) * regr_syy(frequency_12_3, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_12_3, frequency_12_12) / sqrt(regr_sxx(frequency_12_3, frequency_12_12) * regr_syy(frequency_12_3, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'active_12_3' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND active_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND active_12_3 IS NOT NULL) >= 2 AND regr_sxx(active_12_3, frequency_12_12) > 0 AND regr_syy(active_12_3, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(active_12_3, frequency_12_12) / sqrt(regr_sxx(active_12_3, frequency_12_12) * regr_syy(active_12_3, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_12_3, frequency_12_12) / sqrt(regr_sxx(active_12_3, frequency_12_12) * regr_syy(active_12_3, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'mean_12_6' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND mean_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND mean_12_6 IS NOT NULL) >= 2 AND regr_sxx(mean_12_6, frequency_12_12) > 0 AND regr_syy(mean_12_6, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_12_6, frequency_12_12) / sqrt(regr_sxx(mean_12_6, frequency_12_12) * regr_syy(mean_12_6, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_6, frequency_12_12) / sqrt(regr_sxx(mean_12_6, frequency_12_12) * regr_syy(mean_12_6, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'volatility_12_6' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND volatility_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND volatility_12_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_6, frequency_12_12) > 0 AND regr_syy(volatility_12_6, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_12_6, frequency_12_12) / sqrt(regr_sxx(volatility_12_6, frequency_12_12) * regr_syy(volatility_12_6, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_6, frequency_12_12) / sqrt(regr_sxx(volatility_12_6, frequency_12_12) * regr_syy(volatility_12_6, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'ratio_12_6' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND ratio_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND ratio_12_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_6, frequency_12_12) > 0 AND regr_syy(ratio_12_6, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_12_6, frequency_12_12) / sqrt(regr_sxx(ratio_12_6, frequency_12_12) * regr_syy(ratio_12_6, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_6, frequency_12_12) / sqrt(regr_sxx(ratio_12_6, frequency_12_12) * regr_syy(ratio_12_6, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'variation_12_6' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND variation_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND variation_12_6 IS NOT NULL) >= 2 AND regr_sxx(variation_12_6, frequency_12_12) > 0 AND regr_syy(variation_12_6, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_12_6, frequency_12_12) / sqrt(regr_sxx(variation_12_6, frequency_12_12) * regr_syy(variation_12_6, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_6, frequency_12_12) / sqrt(regr_sxx(variation_12_6, frequency_12_12) * regr_syy(variation_12_6, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'frequency_12_6' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND frequency_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND frequency_12_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_12_6, frequency_12_12) > 0 AND regr_syy(frequency_12_6, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_12_6, frequency_12_12) / sqrt(regr_sxx(frequency_12_6, frequency_12_12) * regr_syy(frequency_12_6, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_12_6, frequency_12_12) / sqrt(regr_sxx(frequency_12_6, frequency_12_12) * regr_syy(frequency_12_6, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'active_12_6' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND active_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND active_12_6 IS NOT NULL) >= 2 AND regr_sxx(active_12_6, frequency_12_12) > 0 AND regr_syy(active_12_6, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(active_12_6, frequency_12_12) / sqrt(regr_sxx(active_12_6, frequency_12_12) * regr_syy(active_12_6, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_12_6, frequency_12_12) / sqrt(regr_sxx(active_12_6, frequency_12_12) * regr_syy(active_12_6, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'mean_12_12' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND mean_12_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND mean_12_12 IS NOT NULL) >= 2 AND regr_sxx(mean_12_12, frequency_12_12) > 0 AND regr_syy(mean_12_12, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_12_12, frequency_12_12) / sqrt(regr_sxx(mean_12_12, frequency_12_12) * regr_syy(mean_12_12, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_12, frequency_12_12) / sqrt(regr_sxx(mean_12_12, frequency_12_12) * regr_syy(mean_12_12, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'volatility_12_12' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND volatility_12_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND volatility_12_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_12, frequency_12_12) > 0 AND regr_syy(volatility_12_12, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_12_12, frequency_12_12) / sqrt(regr_sxx(volatility_12_12, frequency_12_12) * regr_syy(volatility_12_12, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_12, frequency_12_12) / sqrt(regr_sxx(volatility_12_12, frequency_12_12) * regr_syy(volatility_12_12, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'ratio_12_12' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND ratio_12_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND ratio_12_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_12, frequency_12_12) > 0 AND regr_syy(ratio_12_12, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_12_12, frequency_12_12) / sqrt(regr_sxx(ratio_12_12, frequency_12_12) * regr_syy(ratio_12_12, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_12, frequency_12_12) / sqrt(regr_sxx(ratio_12_12, frequency_12_12) * regr_syy(ratio_12_12, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'variation_12_12' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND variation_12_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND variation_12_12 IS NOT NULL) >= 2 AND regr_sxx(variation_12_12, frequency_12_12) > 0 AND regr_syy(variation_12_12, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_12_12, frequency_12_12) / sqrt(regr_sxx(variation_12_12, frequency_12_12) * regr_syy(variation_12_12, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_12, frequency_12_12) / sqrt(regr_sxx(variation_12_12, frequency_12_12) * regr_syy(variation_12_12, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, active_12_12) > 0 AND regr_syy(amount, active_12_12) > 0
+    AND NOT isnan(regr_sxy(amount, active_12_12) / sqrt(regr_sxx(amount, active_12_12) * regr_syy(amount, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, active_12_12) / sqrt(regr_sxx(amount, active_12_12) * regr_syy(amount, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'avg_ticket' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND avg_ticket IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND avg_ticket IS NOT NULL) >= 2 AND regr_sxx(avg_ticket, active_12_12) > 0 AND regr_syy(avg_ticket, active_12_12) > 0
+    AND NOT isnan(regr_sxy(avg_ticket, active_12_12) / sqrt(regr_sxx(avg_ticket, active_12_12) * regr_syy(avg_ticket, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(avg_ticket, active_12_12) / sqrt(regr_sxx(avg_ticket, active_12_12) * regr_syy(avg_ticket, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'interest_amount' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND interest_amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND interest_amount IS NOT NULL) >= 2 AND regr_sxx(interest_amount, active_12_12) > 0 AND regr_syy(interest_amount, active_12_12) > 0
+    AND NOT isnan(regr_sxy(interest_amount, active_12_12) / sqrt(regr_sxx(interest_amount, active_12_12) * regr_syy(interest_amount, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(interest_amount, active_12_12) / sqrt(regr_sxx(interest_amount, active_12_12) * regr_syy(interest_amount, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'insurance_rate' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND insurance_rate IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND insurance_rate IS NOT NULL) >= 2 AND regr_sxx(insurance_rate, active_12_12) > 0 AND regr_syy(insurance_rate, active_12_12) > 0
+    AND NOT isnan(regr_sxy(insurance_rate, active_12_12) / sqrt(regr_sxx(insurance_rate, active_12_12) * regr_syy(insurance_rate, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(insurance_rate, active_12_12) / sqrt(regr_sxx(insurance_rate, active_12_12) * regr_syy(insurance_rate, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'sin_month' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND sin_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND sin_month IS NOT NULL) >= 2 AND regr_sxx(sin_month, active_12_12) > 0 AND regr_syy(sin_month, active_12_12) > 0
+    AND NOT isnan(regr_sxy(sin_month, active_12_12) / sqrt(regr_sxx(sin_month, active_12_12) * regr_syy(sin_month, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(sin_month, active_12_12) / sqrt(regr_sxx(sin_month, active_12_12) * regr_syy(sin_month, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'cos_month' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND cos_month IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND cos_month IS NOT NULL) >= 2 AND regr_sxx(cos_month, active_12_12) > 0 AND regr_syy(cos_month, active_12_12) > 0
+    AND NOT isnan(regr_sxy(cos_month, active_12_12) / sqrt(regr_sxx(cos_month, active_12_12) * regr_syy(cos_month, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(cos_month, active_12_12) / sqrt(regr_sxx(cos_month, active_12_12) * regr_syy(cos_month, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'lag_1' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND lag_1 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND lag_1 IS NOT NULL) >= 2 AND regr_sxx(lag_1, active_12_12) > 0 AND regr_syy(lag_1, active_12_12) > 0
+    AND NOT isnan(regr_sxy(lag_1, active_12_12) / sqrt(regr_sxx(lag_1, active_12_12) * regr_syy(lag_1, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_1, active_12_12) / sqrt(regr_sxx(lag_1, active_12_12) * regr_syy(lag_1, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'lag_12' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND lag_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND lag_12 IS NOT NULL) >= 2 AND regr_sxx(lag_12, active_12_12) > 0 AND regr_syy(lag_12, active_12_12) > 0
+    AND NOT isnan(regr_sxy(lag_12, active_12_12) / sqrt(regr_sxx(lag_12, active_12_12) * regr_syy(lag_12, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(lag_12, active_12_12) / sqrt(regr_sxx(lag_12, active_12_12) * regr_syy(lag_12, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'mean_1_3' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND mean_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND mean_1_3 IS NOT NULL) >= 2 AND regr_sxx(mean_1_3, active_12_12) > 0 AND regr_syy(mean_1_3, active_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_3, active_12_12) / sqrt(regr_sxx(mean_1_3, active_12_12) * regr_syy(mean_1_3, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_3, active_12_12) / sqrt(regr_sxx(mean_1_3, active_12_12) * regr_syy(mean_1_3, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'volatility_1_3' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND volatility_1_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_3, active_12_12) > 0 AND regr_syy(volatility_1_3, active_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_3, active_12_12) / sqrt(regr_sxx(volatility_1_3, active_12_12) * regr_syy(volatility_1_3, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_3, active_12_12) / sqrt(regr_sxx(volatility_1_3, active_12_12) * regr_syy(volatility_1_3, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'ratio_1_3' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND ratio_1_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_3, active_12_12) > 0 AND regr_syy(ratio_1_3, active_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_3, active_12_12) / sqrt(regr_sxx(ratio_1_3, active_12_12) * regr_syy(ratio_1_3, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_3, active_12_12) / sqrt(regr_sxx(ratio_1_3, active_12_12) * regr_syy(ratio_1_3, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'variation_1_3' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND variation_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND variation_1_3 IS NOT NULL) >= 2 AND regr_sxx(variation_1_3, active_12_12) > 0 AND regr_syy(variation_1_3, active_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_3, active_12_12) / sqrt(regr_sxx(variation_1_3, active_12_12) * regr_syy(variation_1_3, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_3, active_12_12) / sqrt(regr_sxx(variation_1_3, active_12_12) * regr_syy(variation_1_3, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'frequency_1_3' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND frequency_1_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_3, active_12_12) > 0 AND regr_syy(frequency_1_3, active_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_3, active_12_12) / sqrt(regr_sxx(frequency_1_3, active_12_12) * regr_syy(frequency_1_3, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_3, active_12_12) / sqrt(regr_sxx(frequency_1_3, active_12_12) * regr_syy(frequency_1_3, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'active_1_3' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND active_1_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND active_1_3 IS NOT NULL) >= 2 AND regr_sxx(active_1_3, active_12_12) > 0 AND regr_syy(active_1_3, active_12_12) > 0
+    AND NOT isnan(regr_sxy(active_1_3, active_12_12) / sqrt(regr_sxx(active_1_3, active_12_12) * regr_syy(active_1_3, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_3, active_12_12) / sqrt(regr_sxx(active_1_3, active_12_12) * regr_syy(active_1_3, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'mean_1_6' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND mean_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND mean_1_6 IS NOT NULL) >= 2 AND regr_sxx(mean_1_6, active_12_12) > 0 AND regr_syy(mean_1_6, active_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_6, active_12_12) / sqrt(regr_sxx(mean_1_6, active_12_12) * regr_syy(mean_1_6, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_6, active_12_12) / sqrt(regr_sxx(mean_1_6, active_12_12) * regr_syy(mean_1_6, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'volatility_1_6' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND volatility_1_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_6, active_12_12) > 0 AND regr_syy(volatility_1_6, active_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_6, active_12_12) / sqrt(regr_sxx(volatility_1_6, active_12_12) * regr_syy(volatility_1_6, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_6, active_12_12) / sqrt(regr_sxx(volatility_1_6, active_12_12) * regr_syy(volatility_1_6, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'ratio_1_6' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND ratio_1_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_6, active_12_12) > 0 AND regr_syy(ratio_1_6, active_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_6, active_12_12) / sqrt(regr_sxx(ratio_1_6, active_12_12) * regr_syy(ratio_1_6, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_6, active_12_12) / sqrt(regr_sxx(ratio_1_6, active_12_12) * regr_syy(ratio_1_6, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'variation_1_6' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND variation_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND variation_1_6 IS NOT NULL) >= 2 AND regr_sxx(variation_1_6, active_12_12) > 0 AND regr_syy(variation_1_6, active_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_6, active_12_12) / sqrt(regr_sxx(variation_1_6, active_12_12) * regr_syy(variation_1_6, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_6, active_12_12) / sqrt(regr_sxx(variation_1_6, active_12_12) * regr_syy(variation_1_6, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'frequency_1_6' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND frequency_1_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_6, active_12_12) > 0 AND regr_syy(frequency_1_6, active_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_6, active_12_12) / sqrt(regr_sxx(frequency_1_6, active_12_12) * regr_syy(frequency_1_6, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_6, active_12_12) / sqrt(regr_sxx(frequency_1_6, active_12_12) * regr_syy(frequency_1_6, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'active_1_6' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND active_1_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND active_1_6 IS NOT NULL) >= 2 AND regr_sxx(active_1_6, active_12_12) > 0 AND regr_syy(active_1_6, active_12_12) > 0
+    AND NOT isnan(regr_sxy(active_1_6, active_12_12) / sqrt(regr_sxx(active_1_6, active_12_12) * regr_syy(active_1_6, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_6, active_12_12) / sqrt(regr_sxx(active_1_6, active_12_12) * regr_syy(active_1_6, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'mean_1_12' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND mean_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND mean_1_12 IS NOT NULL) >= 2 AND regr_sxx(mean_1_12, active_12_12) > 0 AND regr_syy(mean_1_12, active_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_1_12, active_12_12) / sqrt(regr_sxx(mean_1_12, active_12_12) * regr_syy(mean_1_12, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_1_12, active_12_12) / sqrt(regr_sxx(mean_1_12, active_12_12) * regr_syy(mean_1_12, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'volatility_1_12' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND volatility_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND volatility_1_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_1_12, active_12_12) > 0 AND regr_syy(volatility_1_12, active_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_1_12, active_12_12) / sqrt(regr_sxx(volatility_1_12, active_12_12) * regr_syy(volatility_1_12, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_1_12, active_12_12) / sqrt(regr_sxx(volatility_1_12, active_12_12) * regr_syy(volatility_1_12, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'ratio_1_12' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND ratio_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND ratio_1_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_1_12, active_12_12) > 0 AND regr_syy(ratio_1_12, active_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_1_12, active_12_12) / sqrt(regr_sxx(ratio_1_12, active_12_12) * regr_syy(ratio_1_12, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_1_12, active_12_12) / sqrt(regr_sxx(ratio_1_12, active_12_12) * regr_syy(ratio_1_12, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'variation_1_12' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND variation_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND variation_1_12 IS NOT NULL) >= 2 AND regr_sxx(variation_1_12, active_12_12) > 0 AND regr_syy(variation_1_12, active_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_1_12, active_12_12) / sqrt(regr_sxx(variation_1_12, active_12_12) * regr_syy(variation_1_12, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_1_12, active_12_12) / sqrt(regr_sxx(variation_1_12, active_12_12) * regr_syy(variation_1_12, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'frequency_1_12' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND frequency_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND frequency_1_12 IS NOT NULL) >= 2 AND regr_sxx(frequency_1_12, active_12_12) > 0 AND regr_syy(frequency_1_12, active_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_1_12, active_12_12) / sqrt(regr_sxx(frequency_1_12, active_12_12) * regr_syy(frequency_1_12, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_1_12, active_12_12) / sqrt(regr_sxx(frequency_1_12, active_12_12) * regr_syy(frequency_1_12, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'active_1_12' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND active_1_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND active_1_12 IS NOT NULL) >= 2 AND regr_sxx(active_1_12, active_12_12) > 0 AND regr_syy(active_1_12, active_12_12) > 0
+    AND NOT isnan(regr_sxy(active_1_12, active_12_12) / sqrt(regr_sxx(active_1_12, active_12_12) * regr_syy(active_1_12, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_1_12, active_12_12) / sqrt(regr_sxx(active_1_12, active_12_12) * regr_syy(active_1_12, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'mean_12_3' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND mean_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND mean_12_3 IS NOT NULL) >= 2 AND regr_sxx(mean_12_3, active_12_12) > 0 AND regr_syy(mean_12_3, active_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_12_3, active_12_12) / sqrt(regr_sxx(mean_12_3, active_12_12) * regr_syy(mean_12_3, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_3, active_12_12) / sqrt(regr_sxx(mean_12_3, active_12_12) * regr_syy(mean_12_3, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'volatility_12_3' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND volatility_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND volatility_12_3 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_3, active_12_12) > 0 AND regr_syy(volatility_12_3, active_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_12_3, active_12_12) / sqrt(regr_sxx(volatility_12_3, active_12_12) * regr_syy(volatility_12_3, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_3, active_12_12) / sqrt(regr_sxx(volatility_12_3, active_12_12) * regr_syy(volatility_12_3, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'ratio_12_3' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND ratio_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND ratio_12_3 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_3, active_12_12) > 0 AND regr_syy(ratio_12_3, active_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_12_3, active_12_12) / sqrt(regr_sxx(ratio_12_3, active_12_12) * regr_syy(ratio_12_3, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_3, active_12_12) / sqrt(regr_sxx(ratio_12_3, active_12_12) * regr_syy(ratio_12_3, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'variation_12_3' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND variation_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND variation_12_3 IS NOT NULL) >= 2 AND regr_sxx(variation_12_3, active_12_12) > 0 AND regr_syy(variation_12_3, active_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_12_3, active_12_12) / sqrt(regr_sxx(variation_12_3, active_12_12) * regr_syy(variation_12_3, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_3, active_12_12) / sqrt(regr_sxx(variation_12_3, active_12_12) * regr_syy(variation_12_3, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'frequency_12_3' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND frequency_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND frequency_12_3 IS NOT NULL) >= 2 AND regr_sxx(frequency_12_3, active_12_12) > 0 AND regr_syy(frequency_12_3, active_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_12_3, active_12_12) / sqrt(regr_sxx(frequency_12_3, active_12_12) * regr_syy(frequency_12_3, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_12_3, active_12_12) / sqrt(regr_sxx(frequency_12_3, active_12_12) * regr_syy(frequency_12_3, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'active_12_3' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND active_12_3 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND active_12_3 IS NOT NULL) >= 2 AND regr_sxx(active_12_3, active_12_12) > 0 AND regr_syy(active_12_3, active_12_12) > 0
+    AND NOT isnan(regr_sxy(active_12_3, active_12_12) / sqrt(regr_sxx(active_12_3, active_12_12) * regr_syy(active_12_3, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_12_3, active_12_12) / sqrt(regr_sxx(active_12_3, active_12_12) * regr_syy(active_12_3, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'mean_12_6' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND mean_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND mean_12_6 IS NOT NULL) >= 2 AND regr_sxx(mean_12_6, active_12_12) > 0 AND regr_syy(mean_12_6, active_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_12_6, active_12_12) / sqrt(regr_sxx(mean_12_6, active_12_12) * regr_syy(mean_12_6, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_6, active_12_12) / sqrt(regr_sxx(mean_12_6, active_12_12) * regr_syy(mean_12_6, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'volatility_12_6' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND volatility_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND volatility_12_6 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_6, active_12_12) > 0 AND regr_syy(volatility_12_6, active_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_12_6, active_12_12) / sqrt(regr_sxx(volatility_12_6, active_12_12) * regr_syy(volatility_12_6, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_6, active_12_12) / sqrt(regr_sxx(volatility_12_6, active_12_12) * regr_syy(volatility_12_6, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'ratio_12_6' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND ratio_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND ratio_12_6 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_6, active_12_12) > 0 AND regr_syy(ratio_12_6, active_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_12_6, active_12_12) / sqrt(regr_sxx(ratio_12_6, active_12_12) * regr_syy(ratio_12_6, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_6, active_12_12) / sqrt(regr_sxx(ratio_12_6, active_12_12) * regr_syy(ratio_12_6, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'variation_12_6' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND variation_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND variation_12_6 IS NOT NULL) >= 2 AND regr_sxx(variation_12_6, active_12_12) > 0 AND regr_syy(variation_12_6, active_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_12_6, active_12_12) / sqrt(regr_sxx(variation_12_6, active_12_12) * regr_syy(variation_12_6, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_6, active_12_12) / sqrt(regr_sxx(variation_12_6, active_12_12) * regr_syy(variation_12_6, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'frequency_12_6' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND frequency_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND frequency_12_6 IS NOT NULL) >= 2 AND regr_sxx(frequency_12_6, active_12_12) > 0 AND regr_syy(frequency_12_6, active_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_12_6, active_12_12) / sqrt(regr_sxx(frequency_12_6, active_12_12) * regr_syy(frequency_12_6, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_12_6, active_12_12) / sqrt(regr_sxx(frequency_12_6, active_12_12) * regr_syy(frequency_12_6, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'active_12_6' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND active_12_6 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND active_12_6 IS NOT NULL) >= 2 AND regr_sxx(active_12_6, active_12_12) > 0 AND regr_syy(active_12_6, active_12_12) > 0
+    AND NOT isnan(regr_sxy(active_12_6, active_12_12) / sqrt(regr_sxx(active_12_6, active_12_12) * regr_syy(active_12_6, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(active_12_6, active_12_12) / sqrt(regr_sxx(active_12_6, active_12_12) * regr_syy(active_12_6, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'mean_12_12' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND mean_12_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND mean_12_12 IS NOT NULL) >= 2 AND regr_sxx(mean_12_12, active_12_12) > 0 AND regr_syy(mean_12_12, active_12_12) > 0
+    AND NOT isnan(regr_sxy(mean_12_12, active_12_12) / sqrt(regr_sxx(mean_12_12, active_12_12) * regr_syy(mean_12_12, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(mean_12_12, active_12_12) / sqrt(regr_sxx(mean_12_12, active_12_12) * regr_syy(mean_12_12, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'volatility_12_12' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND volatility_12_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND volatility_12_12 IS NOT NULL) >= 2 AND regr_sxx(volatility_12_12, active_12_12) > 0 AND regr_syy(volatility_12_12, active_12_12) > 0
+    AND NOT isnan(regr_sxy(volatility_12_12, active_12_12) / sqrt(regr_sxx(volatility_12_12, active_12_12) * regr_syy(volatility_12_12, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(volatility_12_12, active_12_12) / sqrt(regr_sxx(volatility_12_12, active_12_12) * regr_syy(volatility_12_12, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'ratio_12_12' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND ratio_12_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND ratio_12_12 IS NOT NULL) >= 2 AND regr_sxx(ratio_12_12, active_12_12) > 0 AND regr_syy(ratio_12_12, active_12_12) > 0
+    AND NOT isnan(regr_sxy(ratio_12_12, active_12_12) / sqrt(regr_sxx(ratio_12_12, active_12_12) * regr_syy(ratio_12_12, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(ratio_12_12, active_12_12) / sqrt(regr_sxx(ratio_12_12, active_12_12) * regr_syy(ratio_12_12, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'variation_12_12' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND variation_12_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND variation_12_12 IS NOT NULL) >= 2 AND regr_sxx(variation_12_12, active_12_12) > 0 AND regr_syy(variation_12_12, active_12_12) > 0
+    AND NOT isnan(regr_sxy(variation_12_12, active_12_12) / sqrt(regr_sxx(variation_12_12, active_12_12) * regr_syy(variation_12_12, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(variation_12_12, active_12_12) / sqrt(regr_sxx(variation_12_12, active_12_12) * regr_syy(variation_12_12, active_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'frequency_12_12' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND frequency_12_12 IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND frequency_12_12 IS NOT NULL) >= 2 AND regr_sxx(frequency_12_12, active_12_12) > 0 AND regr_syy(frequency_12_12, active_12_12) > 0
+    AND NOT isnan(regr_sxy(frequency_12_12, active_12_12) / sqrt(regr_sxx(frequency_12_12, active_12_12) * regr_syy(frequency_12_12, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(frequency_12_12, active_12_12) / sqrt(regr_sxx(frequency_12_12, active_12_12) * regr_syy(frequency_12_12, active_12_12)))) END AS corr FROM modelling

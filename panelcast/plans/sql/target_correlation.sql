@@ -84,173 +84,216 @@ modelling AS (
 SELECT col_a AS column_name, pairs, corr FROM (
 SELECT 'avg_ticket' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE avg_ticket IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE avg_ticket IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, avg_ticket) > 0 AND regr_syy(amount, avg_ticket) > 0
+    AND NOT isnan(regr_sxy(amount, avg_ticket) / sqrt(regr_sxx(amount, avg_ticket) * regr_syy(amount, avg_ticket)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, avg_ticket) / sqrt(regr_sxx(amount, avg_ticket) * regr_syy(amount, avg_ticket)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'interest_amount' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE interest_amount IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE interest_amount IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, interest_amount) > 0 AND regr_syy(amount, interest_amount) > 0
+    AND NOT isnan(regr_sxy(amount, interest_amount) / sqrt(regr_sxx(amount, interest_amount) * regr_syy(amount, interest_amount)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, interest_amount) / sqrt(regr_sxx(amount, interest_amount) * regr_syy(amount, interest_amount)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'insurance_rate' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE insurance_rate IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE insurance_rate IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, insurance_rate) > 0 AND regr_syy(amount, insurance_rate) > 0
+    AND NOT isnan(regr_sxy(amount, insurance_rate) / sqrt(regr_sxx(amount, insurance_rate) * regr_syy(amount, insurance_rate)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, insurance_rate) / sqrt(regr_sxx(amount, insurance_rate) * regr_syy(amount, insurance_rate)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'sin_month' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE sin_month IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE sin_month IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, sin_month) > 0 AND regr_syy(amount, sin_month) > 0
+    AND NOT isnan(regr_sxy(amount, sin_month) / sqrt(regr_sxx(amount, sin_month) * regr_syy(amount, sin_month)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, sin_month) / sqrt(regr_sxx(amount, sin_month) * regr_syy(amount, sin_month)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'cos_month' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE cos_month IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE cos_month IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, cos_month) > 0 AND regr_syy(amount, cos_month) > 0
+    AND NOT isnan(regr_sxy(amount, cos_month) / sqrt(regr_sxx(amount, cos_month) * regr_syy(amount, cos_month)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, cos_month) / sqrt(regr_sxx(amount, cos_month) * regr_syy(amount, cos_month)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'lag_1' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE lag_1 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE lag_1 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, lag_1) > 0 AND regr_syy(amount, lag_1) > 0
+    AND NOT isnan(regr_sxy(amount, lag_1) / sqrt(regr_sxx(amount, lag_1) * regr_syy(amount, lag_1)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, lag_1) / sqrt(regr_sxx(amount, lag_1) * regr_syy(amount, lag_1)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'lag_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE lag_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE lag_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, lag_12) > 0 AND regr_syy(amount, lag_12) > 0
+    AND NOT isnan(regr_sxy(amount, lag_12) / sqrt(regr_sxx(amount, lag_12) * regr_syy(amount, lag_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, lag_12) / sqrt(regr_sxx(amount, lag_12) * regr_syy(amount, lag_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE mean_1_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, mean_1_3) > 0 AND regr_syy(amount, mean_1_3) > 0
+    AND NOT isnan(regr_sxy(amount, mean_1_3) / sqrt(regr_sxx(amount, mean_1_3) * regr_syy(amount, mean_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, mean_1_3) / sqrt(regr_sxx(amount, mean_1_3) * regr_syy(amount, mean_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE volatility_1_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, volatility_1_3) > 0 AND regr_syy(amount, volatility_1_3) > 0
+    AND NOT isnan(regr_sxy(amount, volatility_1_3) / sqrt(regr_sxx(amount, volatility_1_3) * regr_syy(amount, volatility_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, volatility_1_3) / sqrt(regr_sxx(amount, volatility_1_3) * regr_syy(amount, volatility_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, ratio_1_3) > 0 AND regr_syy(amount, ratio_1_3) > 0
+    AND NOT isnan(regr_sxy(amount, ratio_1_3) / sqrt(regr_sxx(amount, ratio_1_3) * regr_syy(amount, ratio_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, ratio_1_3) / sqrt(regr_sxx(amount, ratio_1_3) * regr_syy(amount, ratio_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, variation_1_3) > 0 AND regr_syy(amount, variation_1_3) > 0
+    AND NOT isnan(regr_sxy(amount, variation_1_3) / sqrt(regr_sxx(amount, variation_1_3) * regr_syy(amount, variation_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, variation_1_3) / sqrt(regr_sxx(amount, variation_1_3) * regr_syy(amount, variation_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, frequency_1_3) > 0 AND regr_syy(amount, frequency_1_3) > 0
+    AND NOT isnan(regr_sxy(amount, frequency_1_3) / sqrt(regr_sxx(amount, frequency_1_3) * regr_syy(amount, frequency_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, frequency_1_3) / sqrt(regr_sxx(amount, frequency_1_3) * regr_syy(amount, frequency_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE active_1_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, active_1_3) > 0 AND regr_syy(amount, active_1_3) > 0
+    AND NOT isnan(regr_sxy(amount, active_1_3) / sqrt(regr_sxx(amount, active_1_3) * regr_syy(amount, active_1_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, active_1_3) / sqrt(regr_sxx(amount, active_1_3) * regr_syy(amount, active_1_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, mean_1_6) > 0 AND regr_syy(amount, mean_1_6) > 0
+    AND NOT isnan(regr_sxy(amount, mean_1_6) / sqrt(regr_sxx(amount, mean_1_6) * regr_syy(amount, mean_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, mean_1_6) / sqrt(regr_sxx(amount, mean_1_6) * regr_syy(amount, mean_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, volatility_1_6) > 0 AND regr_syy(amount, volatility_1_6) > 0
+    AND NOT isnan(regr_sxy(amount, volatility_1_6) / sqrt(regr_sxx(amount, volatility_1_6) * regr_syy(amount, volatility_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, volatility_1_6) / sqrt(regr_sxx(amount, volatility_1_6) * regr_syy(amount, volatility_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, ratio_1_6) > 0 AND regr_syy(amount, ratio_1_6) > 0
+    AND NOT isnan(regr_sxy(amount, ratio_1_6) / sqrt(regr_sxx(amount, ratio_1_6) * regr_syy(amount, ratio_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, ratio_1_6) / sqrt(regr_sxx(amount, ratio_1_6) * regr_syy(amount, ratio_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, variation_1_6) > 0 AND regr_syy(amount, variation_1_6) > 0
+    AND NOT isnan(regr_sxy(amount, variation_1_6) / sqrt(regr_sxx(amount, variation_1_6) * regr_syy(amount, variation_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, variation_1_6) / sqrt(regr_sxx(amount, variation_1_6) * regr_syy(amount, variation_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, frequency_1_6) > 0 AND regr_syy(amount, frequency_1_6) > 0
+    AND NOT isnan(regr_sxy(amount, frequency_1_6) / sqrt(regr_sxx(amount, frequency_1_6) * regr_syy(amount, frequency_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, frequency_1_6) / sqrt(regr_sxx(amount, frequency_1_6) * regr_syy(amount, frequency_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE active_1_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, active_1_6) > 0 AND regr_syy(amount, active_1_6) > 0
+    AND NOT isnan(regr_sxy(amount, active_1_6) / sqrt(regr_sxx(amount, active_1_6) * regr_syy(amount, active_1_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, active_1_6) / sqrt(regr_sxx(amount, active_1_6) * regr_syy(amount, active_1_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_1_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_1_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, mean_1_12) > 0 AND regr_syy(amount, mean_1_12) > 0
+    AND NOT isnan(regr_sxy(amount, mean_1_12) / sqrt(regr_sxx(amount, mean_1_12) * regr_syy(amount, mean_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, mean_1_12) / sqrt(regr_sxx(amount, mean_1_12) * regr_syy(amount, mean_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_1_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_1_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, volatility_1_12) > 0 AND regr_syy(amount, volatility_1_12) > 0
+    AND NOT isnan(regr_sxy(amount, volatility_1_12) / sqrt(regr_sxx(amount, volatility_1_12) * regr_syy(amount, volatility_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, volatility_1_12) / sqrt(regr_sxx(amount, volatility_1_12) * regr_syy(amount, volatility_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_1_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_1_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, ratio_1_12) > 0 AND regr_syy(amount, ratio_1_12) > 0
+    AND NOT isnan(regr_sxy(amount, ratio_1_12) / sqrt(regr_sxx(amount, ratio_1_12) * regr_syy(amount, ratio_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, ratio_1_12) / sqrt(regr_sxx(amount, ratio_1_12) * regr_syy(amount, ratio_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_1_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_1_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, variation_1_12) > 0 AND regr_syy(amount, variation_1_12) > 0
+    AND NOT isnan(regr_sxy(amount, variation_1_12) / sqrt(regr_sxx(amount, variation_1_12) * regr_syy(amount, variation_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, variation_1_12) / sqrt(regr_sxx(amount, variation_1_12) * regr_syy(amount, variation_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_1_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_1_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, frequency_1_12) > 0 AND regr_syy(amount, frequency_1_12) > 0
+    AND NOT isnan(regr_sxy(amount, frequency_1_12) / sqrt(regr_sxx(amount, frequency_1_12) * regr_syy(amount, frequency_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, frequency_1_12) / sqrt(regr_sxx(amount, frequency_1_12) * regr_syy(amount, frequency_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_1_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE active_1_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_1_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, active_1_12) > 0 AND regr_syy(amount, active_1_12) > 0
+    AND NOT isnan(regr_sxy(amount, active_1_12) / sqrt(regr_sxx(amount, active_1_12) * regr_syy(amount, active_1_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, active_1_12) / sqrt(regr_sxx(amount, active_1_12) * regr_syy(amount, active_1_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, mean_12_3) > 0 AND regr_syy(amount, mean_12_3) > 0
+    AND NOT isnan(regr_sxy(amount, mean_12_3) / sqrt(regr_sxx(amount, mean_12_3) * regr_syy(amount, mean_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, mean_12_3) / sqrt(regr_sxx(amount, mean_12_3) * regr_syy(amount, mean_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, volatility_12_3) > 0 AND regr_syy(amount, volatility_12_3) > 0
+    AND NOT isnan(regr_sxy(amount, volatility_12_3) / sqrt(regr_sxx(amount, volatility_12_3) * regr_syy(amount, volatility_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, volatility_12_3) / sqrt(regr_sxx(amount, volatility_12_3) * regr_syy(amount, volatility_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, ratio_12_3) > 0 AND regr_syy(amount, ratio_12_3) > 0
+    AND NOT isnan(regr_sxy(amount, ratio_12_3) / sqrt(regr_sxx(amount, ratio_12_3) * regr_syy(amount, ratio_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, ratio_12_3) / sqrt(regr_sxx(amount, ratio_12_3) * regr_syy(amount, ratio_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, variation_12_3) > 0 AND regr_syy(amount, variation_12_3) > 0
+    AND NOT isnan(regr_sxy(amount, variation_12_3) / sqrt(regr_sxx(amount, variation_12_3) * regr_syy(amount, variation_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, variation_12_3) / sqrt(regr_sxx(amount, variation_12_3) * regr_syy(amount, variation_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, frequency_12_3) > 0 AND regr_syy(amount, frequency_12_3) > 0
+    AND NOT isnan(regr_sxy(amount, frequency_12_3) / sqrt(regr_sxx(amount, frequency_12_3) * regr_syy(amount, frequency_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, frequency_12_3) / sqrt(regr_sxx(amount, frequency_12_3) * regr_syy(amount, frequency_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_3' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE active_12_3 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_3 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, active_12_3) > 0 AND regr_syy(amount, active_12_3) > 0
+    AND NOT isnan(regr_sxy(amount, active_12_3) / sqrt(regr_sxx(amount, active_12_3) * regr_syy(amount, active_12_3)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, active_12_3) / sqrt(regr_sxx(amount, active_12_3) * regr_syy(amount, active_12_3)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, mean_12_6) > 0 AND regr_syy(amount, mean_12_6) > 0
+    AND NOT isnan(regr_sxy(amount, mean_12_6) / sqrt(regr_sxx(amount, mean_12_6) * regr_syy(amount, mean_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, mean_12_6) / sqrt(regr_sxx(amount, mean_12_6) * regr_syy(amount, mean_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, volatility_12_6) > 0 AND regr_syy(amount, volatility_12_6) > 0
+    AND NOT isnan(regr_sxy(amount, volatility_12_6) / sqrt(regr_sxx(amount, volatility_12_6) * regr_syy(amount, volatility_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, volatility_12_6) / sqrt(regr_sxx(amount, volatility_12_6) * regr_syy(amount, volatility_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, ratio_12_6) > 0 AND regr_syy(amount, ratio_12_6) > 0
+    AND NOT isnan(regr_sxy(amount, ratio_12_6) / sqrt(regr_sxx(amount, ratio_12_6) * regr_syy(amount, ratio_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, ratio_12_6) / sqrt(regr_sxx(amount, ratio_12_6) * regr_syy(amount, ratio_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, variation_12_6) > 0 AND regr_syy(amount, variation_12_6) > 0
+    AND NOT isnan(regr_sxy(amount, variation_12_6) / sqrt(regr_sxx(amount, variation_12_6) * regr_syy(amount, variation_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, variation_12_6) / sqrt(regr_sxx(amount, variation_12_6) * regr_syy(amount, variation_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, frequency_12_6) > 0 AND regr_syy(amount, frequency_12_6) > 0
+    AND NOT isnan(regr_sxy(amount, frequency_12_6) / sqrt(regr_sxx(amount, frequency_12_6) * regr_syy(amount, frequency_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, frequency_12_6) / sqrt(regr_sxx(amount, frequency_12_6) * regr_syy(amount, frequency_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_6' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE active_12_6 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_6 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, active_12_6) > 0 AND regr_syy(amount, active_12_6) > 0
+    AND NOT isnan(regr_sxy(amount, active_12_6) / sqrt(regr_sxx(amount, active_12_6) * regr_syy(amount, active_12_6)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, active_12_6) / sqrt(regr_sxx(amount, active_12_6) * regr_syy(amount, active_12_6)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'mean_12_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE mean_12_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, mean_12_12) > 0 AND regr_syy(amount, mean_12_12) > 0
+    AND NOT isnan(regr_sxy(amount, mean_12_12) / sqrt(regr_sxx(amount, mean_12_12) * regr_syy(amount, mean_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, mean_12_12) / sqrt(regr_sxx(amount, mean_12_12) * regr_syy(amount, mean_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'volatility_12_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE volatility_12_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, volatility_12_12) > 0 AND regr_syy(amount, volatility_12_12) > 0
+    AND NOT isnan(regr_sxy(amount, volatility_12_12) / sqrt(regr_sxx(amount, volatility_12_12) * regr_syy(amount, volatility_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, volatility_12_12) / sqrt(regr_sxx(amount, volatility_12_12) * regr_syy(amount, volatility_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'ratio_12_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE ratio_12_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, ratio_12_12) > 0 AND regr_syy(amount, ratio_12_12) > 0
+    AND NOT isnan(regr_sxy(amount, ratio_12_12) / sqrt(regr_sxx(amount, ratio_12_12) * regr_syy(amount, ratio_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, ratio_12_12) / sqrt(regr_sxx(amount, ratio_12_12) * regr_syy(amount, ratio_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'variation_12_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE variation_12_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, variation_12_12) > 0 AND regr_syy(amount, variation_12_12) > 0
+    AND NOT isnan(regr_sxy(amount, variation_12_12) / sqrt(regr_sxx(amount, variation_12_12) * regr_syy(amount, variation_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, variation_12_12) / sqrt(regr_sxx(amount, variation_12_12) * regr_syy(amount, variation_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'frequency_12_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE frequency_12_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, frequency_12_12) > 0 AND regr_syy(amount, frequency_12_12) > 0
+    AND NOT isnan(regr_sxy(amount, frequency_12_12) / sqrt(regr_sxx(amount, frequency_12_12) * regr_syy(amount, frequency_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, frequency_12_12) / sqrt(regr_sxx(amount, frequency_12_12) * regr_syy(amount, frequency_12_12)))) END AS corr FROM modelling
 UNION ALL
 SELECT 'active_12_12' AS col_a, 'amount' AS col_b, count(*) FILTER (WHERE active_12_12 IS NOT NULL AND amount IS NOT NULL) AS pairs,
   CASE WHEN count(*) FILTER (WHERE active_12_12 IS NOT NULL AND amount IS NOT NULL) >= 2 AND regr_sxx(amount, active_12_12) > 0 AND regr_syy(amount, active_12_12) > 0
+    AND NOT isnan(regr_sxy(amount, active_12_12) / sqrt(regr_sxx(amount, active_12_12) * regr_syy(amount, active_12_12)))
     THEN greatest(-1.0, least(1.0, regr_sxy(amount, active_12_12) / sqrt(regr_sxx(amount, active_12_12) * regr_syy(amount, active_12_12)))) END AS corr FROM modelling
 )
