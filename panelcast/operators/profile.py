@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,32 +64,62 @@ def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
     pattern = F.lit(0).cast("long")
     for c in cols:
         pattern = pattern + F.when(F.col(c).isNull(), F.lit(1 << index[c])).otherwise(F.lit(0)).cast("long")
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.sum(shifted[c]).alias(f"_s{index[c]}") for c in cols]
-    aggs += [F.sum(shifted[c] * shifted[c]).alias(f"_q{index[c]}") for c in cols]
-    aggs += [F.sum(shifted[a] * shifted[b]).alias(f"_x{k}") for k, (a, b) in enumerate(pairs)]
-    per_pattern = values.groupBy(pattern.alias("_pattern")).agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(k).alias("pair"),
-                F.lit(a).alias("col_a"),
-                F.lit(b).alias("col_b"),
-                F.lit((1 << index[a]) | (1 << index[b])).cast("long").alias("mask"),
-                F.col(f"_s{index[a]}").alias("sa"),
-                F.col(f"_s{index[b]}").alias("sb"),
-                F.col(f"_q{index[a]}").alias("qa"),
-                F.col(f"_q{index[b]}").alias("qb"),
-                F.col(f"_x{k}").alias("x"),
-            )
-            for k, (a, b) in enumerate(pairs)
-        ]
+    p = len(cols)
+    shift = np.array([means[c] if means[c] is not None else 0.0 for c in cols])
+    masked = values.select(pattern.alias("_pattern"), *cols)
+
+    def moments(batches):
+        for pdf in batches:
+            pat = pdf["_pattern"].to_numpy()
+            X = pdf[cols].to_numpy(dtype=np.float64) - shift
+            nulls = ((pat[:, None] >> np.arange(p)[None, :]) & 1).astype(bool)
+            X[nulls] = 0.0
+            # NaN values are counted and zeroed: Arrow would turn them into NULLs.
+            bad = np.isnan(X)
+            X[bad] = 0.0
+            out = {"_pattern": [], "_n": [], "_s": [], "_q": [], "_b": []}
+            for key in np.unique(pat):
+                sel = pat == key
+                rows = X[sel]
+                out["_pattern"].append(int(key))
+                out["_n"].append(len(rows))
+                out["_s"].append(rows.sum(axis=0))
+                out["_q"].append((rows.T @ rows).ravel())
+                out["_b"].append(bad[sel].sum(axis=0).astype(np.float64))
+            yield pd.DataFrame(out)
+
+    partial = masked.mapInPandas(
+        moments, "_pattern long, _n long, _s array<double>, _q array<double>, _b array<double>"
     )
-    spread = per_pattern.select("_pattern", "_n", F.inline(entries))
-    present = spread.where(F.col("_pattern").bitwiseAND(F.col("mask")) == 0)
-    sums = present.groupBy("pair", "col_a", "col_b").agg(
-        F.sum("_n").alias("n"), F.sum("sa").alias("sa"), F.sum("sb").alias("sb"),
-        F.sum("qa").alias("qa"), F.sum("qb").alias("qb"), F.sum("x").alias("x"),
+
+    long = partial.select("_pattern", F.posexplode(F.concat("_s", "_q", "_b")).alias("pos", "v"))
+    cells = long.groupBy("_pattern", "pos").agg(F.sum("v").alias("v"))
+    counts = partial.groupBy("_pattern").agg(F.sum("_n").alias("_n"))
+    spark = df.sparkSession
+    needs = []
+    for k, (a, b) in enumerate(pairs):
+        ia, ib = index[a], index[b]
+        mask = (1 << ia) | (1 << ib)
+        nan_at = p + p * p
+        for role, pos in (
+            ("sa", ia), ("sb", ib), ("qa", p + ia * p + ia), ("qb", p + ib * p + ib), ("x", p + ia * p + ib),
+            ("ba", nan_at + ia), ("bb", nan_at + ib),
+        ):
+            needs.append((k, a, b, mask, role, pos))
+    need_df = spark.createDataFrame(needs, "pair int, col_a string, col_b string, mask long, role string, pos int")
+    picked = (
+        need_df.join(cells, "pos")
+        .join(counts, "_pattern")
+        .where(F.col("_pattern").bitwiseAND(F.col("mask")) == 0)
+    )
+
+    def part(role: str):
+        return F.sum(F.when(F.col("role") == role, F.col("v")))
+
+    sums = picked.groupBy("pair", "col_a", "col_b").agg(
+        F.sum(F.when(F.col("role") == "sa", F.col("_n"))).alias("n"),
+        part("sa").alias("sa"), part("sb").alias("sb"), part("qa").alias("qa"), part("qb").alias("qb"), part("x").alias("x"),
+        (F.coalesce(part("ba"), F.lit(0.0)) + F.coalesce(part("bb"), F.lit(0.0))).alias("nans"),
     )
     all_pairs = df.sparkSession.createDataFrame(
         [(k, a, b) for k, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string"
@@ -97,7 +129,7 @@ def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
     sxx = F.col("qa") - F.col("sa") * F.col("sa") / F.col("n")
     syy = F.col("qb") - F.col("sb") * F.col("sb") / F.col("n")
     sxy = F.col("x") - F.col("sa") * F.col("sb") / F.col("n")
-    corr = F.when(n >= 2, _clamped_corr(sxy, sxx, syy))
+    corr = F.when((n >= 2) & (F.coalesce(F.col("nans"), F.lit(0.0)) == 0), _clamped_corr(sxy, sxx, syy))
     return full.select("col_a", "col_b", n.alias("pairs"), corr.alias("corr"))
 
 
