@@ -26,7 +26,7 @@ from panelcast.sources.storage import output_table
 # 31 leaves, 80% of the columns per tree, every row in every tree.
 FORECASTER = boosting.BoostParams(power=1.5, rounds=1500, learning_rate=0.01, max_leaves=31, col_fraction=0.8)
 
-# The full search space of the original study: 48 candidates, each over three folds.
+# The full search space: 48 candidates, each scored over three folds.
 FULL_GRID = {
     "power": [1.4, 1.5],
     "rounds": [1500, 2000],
