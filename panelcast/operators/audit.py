@@ -17,10 +17,6 @@ WMAPE_EPSILON = 0.0001
 SPLIT_CUT = 100_000.0
 
 
-def _y(actual: str):
-    return F.col(actual)
-
-
 def row_errors(results: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
     """Adds residual ``y − p``, ``abs_error`` and ``pct_error = 100·|y − p| / y`` (NULL when y = 0)."""
     y, p = F.col(actual), F.col(predicted)

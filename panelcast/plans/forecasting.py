@@ -40,10 +40,6 @@ FULL_GRID = {
 QUICK_GRID = {"power": [1.4, 1.5], "rounds": [25, 50], "learning_rate": [0.1], "max_leaves": [15], "col_fraction": [0.8]}
 
 
-def design_rows(data: ForecastData, rows: DataFrame, state: design.DesignState, keep: list[str]) -> DataFrame:
-    return design.apply_design(rows, state, keep=keep)
-
-
 def _fingerprint(data: ForecastData, params: boosting.BoostParams, extra: str = "") -> str:
     files = (
         data.raw_facts.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")

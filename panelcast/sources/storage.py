@@ -39,10 +39,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
 def output_table(spark: SparkSession, name: str) -> str:
     """Default location of the written table ``name`` below the checkpoint folder."""
     root = checkpoint_root(spark)
@@ -75,7 +71,3 @@ def materialize(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def local_path(path: str) -> str:
-    """``path`` without a ``file:`` scheme, for local file listings in tests."""
-    return _strip_scheme(path)
