@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.batches import map_texts
 from panelcast.llm.tables import rows_with_ids
 from panelcast.sources import materialize
 
@@ -183,7 +184,7 @@ def find_benchmark_words(
         if number:  # ends the last block's pass, so that one block is in memory at a time
             found = materialize(found)
         shared = spark.sparkContext.broadcast(ItemBlock(items, window))
-        found = found.mapInPandas(lambda batches, shared=shared: shared.value.mark(batches), FOUND_SCHEMA)
+        found = map_texts(found, lambda batch, shared=shared: shared.value.mark(batch), FOUND_SCHEMA)
     return found
 
 
@@ -214,19 +215,18 @@ class ItemBlock:
     def automaton(self) -> ItemAutomaton:
         return ItemAutomaton(self.items, self.window)
 
-    def mark(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def mark(self, batch: pd.DataFrame) -> pd.DataFrame:
         """Add the spans and items that this block finds to those of earlier blocks."""
-        for batch in batches:
-            counts, spans, items = [], [], []
-            for text, before, known in zip(batch["text"], batch["spans"], batch["items"], strict=True):
-                words = words_of(text)
-                hits, found = self.automaton.scan(words)
-                if len(before):
-                    hits = merge_spans([*zip(before[::2].tolist(), before[1::2].tolist(), strict=True), *hits])
-                counts.append(len(words))
-                spans.append([edge for span in hits for edge in span])
-                items.append(sorted(found.union(known)))
-            yield batch.assign(n_words=counts, spans=spans, items=items)
+        counts, spans, items = [], [], []
+        for text, before, known in zip(batch["text"], batch["spans"], batch["items"], strict=True):
+            words = words_of(text)
+            hits, found = self.automaton.scan(words)
+            if len(before):
+                hits = merge_spans([*zip(before[::2].tolist(), before[1::2].tolist(), strict=True), *hits])
+            counts.append(len(words))
+            spans.append([edge for span in hits for edge in span])
+            items.append(sorted(found.union(known)))
+        return batch.assign(n_words=counts, spans=spans, items=items)
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

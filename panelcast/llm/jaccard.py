@@ -20,20 +20,19 @@ ring or two neighbouring ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.llm.batches import map_texts
 from panelcast.llm.components import connected_components
 from panelcast.llm.tables import rows_with_ids
 from panelcast.sources import materialize
 
 SHORT_SCHEMA = "doc_id long, n_shingles long, digest binary, n_low int, low array<long>"
-WORD_MEMORY = 1_000_000
+WORD_MEMORY = 100_000
 BLOCK_ROWS = 1_000
 
 
@@ -77,24 +76,24 @@ def short_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     needed, so that common ones can be passed over. A document with too few goes
     on in hash order.
     """
-    bound = np.uint64(min(1.0, 1.6 * (1 - percent / 100)) * (2**64 - 2**12))
+    bound = np.uint64(min(1.0, 1.3 * (1 - percent / 100)) * (2**64 - 2**12))
+
+    hashes = WordHashes()
 
-    def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                found = shingle_hashes(text, words, hashes)
-                n, low = len(found), int(np.searchsorted(found, bound))
-                take = max(low, needed(n, percent)) if n else 0
-                rows.append((doc_id, n, xxhash.xxh3_128_digest(found.tobytes()), low, found[:take].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "n_low", "low"])
+    def shorten(batch: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            found = shingle_hashes(text, words, hashes)
+            n, low = len(found), int(np.searchsorted(found, bound))
+            take = max(low, needed(n, percent)) if n else 0
+            rows.append((doc_id, n, xxhash.xxh3_128_digest(found.tobytes()), low, found[:take].view(np.int64)))
+        return pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "n_low", "low"])
 
-    return docs.select("doc_id", "text").mapInPandas(shorten, SHORT_SCHEMA)
+    return map_texts(docs.select("doc_id", "text"), shorten, SHORT_SCHEMA)
 
 
 def region_members(sets: DataFrame, percent: int) -> DataFrame:
-    """Regions of shared rare shingles: shingle, doc_id, and lone, the share of shingles nobody else has.
+    """Regions of shared rare shingles: shingle, doc_id, n_shingles, and lone, the share that nobody else has.
 
     Shingles are ordered by how many documents have them, so a passage that many
     documents share makes no region unless it is most of their text.
@@ -112,24 +111,23 @@ def region_members(sets: DataFrame, percent: int) -> DataFrame:
     return (
         rows.join(shared, "shingle")
         .join(sets.select("doc_id", "n_shingles", "n_low"), "doc_id")
-        .select("shingle", "doc_id", place.alias("place"), show.alias("show"), (lone / F.col("n_shingles")).alias("lone"))
+        .select("shingle", "doc_id", place.alias("place"), show.alias("show"), (lone / F.col("n_shingles")).alias("lone"), "n_shingles")
         .filter("place <= show")
-        .select("shingle", "doc_id", "lone")
+        .select("shingle", "doc_id", "n_shingles", "lone")
     )
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """Whole shingle sets of the documents in ``wanted``."""
 
-    def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in batches:
-            yield pd.DataFrame(
-                {"doc_id": batch["doc_id"], "shingles": [shingle_hashes(t, words, hashes).view(np.int64) for t in batch["text"]]}
-            )
+    hashes = WordHashes()
+
+    def shingle(batch: pd.DataFrame) -> pd.DataFrame:
+        sets = [shingle_hashes(text, words, hashes).view(np.int64) for text in batch["text"]]
+        return pd.DataFrame({"doc_id": batch["doc_id"], "shingles": sets})
 
     chosen = rows_with_ids(docs.select("doc_id", "text"), wanted)
-    return chosen.mapInPandas(shingle, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
+    return map_texts(chosen, shingle, "doc_id long, shingles array<long>")
 
 
 def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -141,22 +139,18 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     sets are compared once, whatever their number.
     """
     short = materialize(short_sets(docs, words, percent))
-    first = F.min_by(F.struct("n_shingles", "n_low", "low"), "doc_id").alias("first")
-    classes = materialize(
-        short.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), first)
-        .select("digest", "doc_id", "first.*")
-    )
-    regions = materialize(region_members(classes, percent))
-    pivots = regions.groupBy("shingle").agg(
-        F.min(F.struct("lone", "doc_id"))["doc_id"].alias("pivot"), F.count("*").alias("members")
-    ).filter("members > 1")
-    cells = materialize(regions.join(pivots, "shingle").select("pivot", "doc_id").distinct())
-    sets = materialize(full_sets(docs, cells.select("doc_id").distinct(), words))
+    classes = materialize(short.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id")))
+    copies = short.join(classes, "digest").filter("doc_id != class_id")
+    distinct = rows_with_ids(short.filter("n_shingles > 0"), copies, present=False)
+    regions = materialize(region_members(distinct, percent))
+    cells = materialize(pivot_cells(regions, percent))
+    wanted = cells.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
+    sets = materialize(full_sets(docs, wanted, words))
     placed = materialize(place_around_pivots(cells, sets, percent))
     by_pivot = placed.filter("ring = 0").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
     links = by_pivot.union(compare_rings(placed, sets, percent))
     components = connected_components(links).select(F.col("node").alias("class_id"), "component")
-    of_class = classes.select("digest", F.col("doc_id").alias("class_id")).join(components, "class_id", "left")
+    of_class = classes.join(components, "class_id", "left")
     return (
         short.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
         .join(of_class, "digest", "left")
@@ -164,6 +158,27 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     )
 
 
+def pivot_cells(regions: DataFrame, percent: int) -> DataFrame:
+    """The other documents of every pivot's regions, as pivot and doc_id.
+
+    A pivot with one other document is left out if their sizes alone rule a link out.
+    """
+    typical = F.min(F.struct("lone", "doc_id", "n_shingles"))
+    pivots = regions.groupBy("shingle").agg(typical.alias("top"), F.count("*").alias("members")).filter("members > 1")
+    cells = (
+        regions.join(pivots, "shingle")
+        .select(F.col("top.doc_id").alias("pivot"), F.col("top.n_shingles").alias("pivot_size"), "doc_id", "n_shingles")
+        .filter("pivot != doc_id").distinct()
+    )
+    smaller, larger = F.least("pivot_size", "n_shingles"), F.greatest("pivot_size", "n_shingles")
+    alone = cells.groupBy("pivot").agg(F.count("*").alias("others")).filter("others = 1").select("pivot", F.lit(True).alias("alone"))
+    return (
+        cells.join(alone, "pivot", "left")
+        .filter(F.col("alone").isNull() | (100 * smaller >= percent * larger))
+        .select("pivot", "doc_id")
+    )
+
+
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The document with the smallest doc_id of every linked group, with its columns as they are."""
     linked = link_documents(docs, words, percent)
@@ -179,7 +194,7 @@ def place_around_pivots(cells: DataFrame, sets: DataFrame, percent: int) -> Data
     ring = F.when(100 * both >= percent * either, 0).otherwise(
         F.greatest(F.lit(1), F.floor((1 - both / either) / width)).cast("int")
     )
-    return cells.join(sets, "doc_id").join(pivot_sets, "pivot").select("pivot", "doc_id", ring.alias("ring"))
+    return cells.join(sets, "doc_id").join(pivot_sets, "pivot").select("pivot", "doc_id", ring.alias("ring")).distinct()
 
 
 def compare_rings(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -240,9 +255,9 @@ def link_blocks(askers: pd.DataFrame, answerers: pd.DataFrame, percent: int) ->
     values, owner = values[order], owner[order]
     number = np.cumsum(np.concatenate([[False], values[1:] != values[:-1]]))
     both = np.zeros((len(ask_ids), len(answer_ids)), np.float32)
-    for start in range(0, number[-1] + 1, 4096):  # shingles in slices, so that the tables stay small
-        first, last = np.searchsorted(number, [start, start + 4096])
-        table = np.zeros((len(ask_ids) + len(answer_ids), 4096), np.float32)
+    for start in range(0, number[-1] + 1, 1024):  # shingles in slices, so that the tables stay small
+        first, last = np.searchsorted(number, [start, start + 1024])
+        table = np.zeros((len(ask_ids) + len(answer_ids), 1024), np.float32)
         table[owner[first:last], number[first:last] - start] = 1
         both += table[: len(ask_ids)] @ table[len(ask_ids) :].T
     linked = 100 * both >= percent * (ask_sizes[:, None] + answer_sizes[None, :] - both)

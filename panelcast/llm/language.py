@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.llm.batches import text_column
 from panelcast.llm.compression import compressed_lengths, cut_windows
 
 UNDETERMINED = "und"
@@ -69,11 +70,11 @@ def language_of(text: Column, model: LanguageModel, min_margin: float = 0.003) -
     go to the language with more training texts.
     """
     schema = "lang string, score double, margin double, accepted boolean"
-    return F.pandas_udf(lambda texts: classify(texts, model, min_margin), schema)(text)
+    return text_column(lambda texts: classify(texts, model, min_margin), schema, text)
 
 
 def classify(texts: pd.Series, model: LanguageModel, min_margin: float) -> pd.DataFrame:
-    """Languages of a batch of texts."""
+    """Languages of a few texts, with all their windows at once."""
     known = bool(model.languages)
     usable = np.array([known and t is not None and any(map(str.isalpha, t)) for t in texts], dtype=bool)
     raw = [t.lower().encode() if ok else b"" for t, ok in zip(texts, usable, strict=True)]

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
 
@@ -21,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.batches import map_texts
 from panelcast.sources import materialize
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -60,11 +60,11 @@ def byte_encoder(tokenizer_json: str):
         bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special
     }
     fast = tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    exact = Tokenizer.from_str(tokenizer_json)
+    exact = lru_cache(maxsize=1)(lambda: Tokenizer.from_str(tokenizer_json))  # rarely needed, and large
 
     def encode(text: str) -> list[int]:
         if len(text) > LONG_RUN and max(map(len, text.split(" "))) > LONG_RUN:
-            return exact.encode(text, add_special_tokens=False).ids
+            return exact().encode(text, add_special_tokens=False).ids
         return fast.encode(text, allowed_special="all")
 
     return encode
@@ -77,19 +77,17 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, length: int = 1024, end_id:
     is an empty one, whose only piece holds ``end_id``.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = byte_encoder(tokenizer_json)
-        for batch in batches:
-            out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*encode(text or ""), end_id], dtype="<u4")
-                start, piece, stop = 0, 0, (len(ids) - 1) % length + 1
-                while start < len(ids):
-                    out.append((doc_id, piece, start, stop - start, crc32(ids[start:stop].tobytes())))
-                    start, piece, stop = stop, piece + 1, stop + length
-            yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECE_SCHEMA)
+    def cut(batch: pd.DataFrame) -> pd.DataFrame:
+        encode, out = byte_encoder(tokenizer_json), []
+        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            ids = np.array([*encode(text or ""), end_id], dtype="<u4")
+            start, piece, stop = 0, 0, (len(ids) - 1) % length + 1
+            while start < len(ids):
+                out.append((doc_id, piece, start, stop - start, crc32(ids[start:stop].tobytes())))
+                start, piece, stop = stop, piece + 1, stop + length
+        return pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+
+    return map_texts(docs.select("doc_id", "text"), cut, PIECE_SCHEMA)
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:

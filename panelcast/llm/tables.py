@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.sources import materialize
@@ -42,14 +42,11 @@ def sample_labelled(
     most ``2 * max_per_class`` rows and the documents are scanned, not shuffled.
     Rows whose label is not 0 or 1 take no part. Returns id, text, label.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64(id_col), id_col)
-    chosen = (
-        labels.select(id_col, F.col(label_col).cast("int").alias("label"))
-        .filter(F.col("label").isin(0, 1) & F.col(id_col).isNotNull())
-        .withColumn("_rank", F.row_number().over(order))
-        .filter(F.col("_rank") <= max_per_class)
-        .drop("_rank")
+    known = labels.select(id_col, F.col(label_col).cast("int").alias("label")).filter(F.col(id_col).isNotNull())
+    first, second = (
+        known.filter(F.col("label") == k).orderBy(F.xxhash64(id_col), id_col).limit(max_per_class) for k in (0, 1)
     )
+    chosen = first.union(second)
     return docs.select(id_col, "text").join(F.broadcast(chosen), id_col)
 
 

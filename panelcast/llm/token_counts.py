@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from panelcast.llm.batches import map_texts
 from panelcast.llm.packing import printable_bytes
 
 COUNT_SCHEMA = "doc_id long, n_bytes long, n_tokens long, over_limit boolean"
@@ -25,7 +26,7 @@ WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½
 # Texts of these characters alone need no Unicode normalisation and split alike in every regex engine.
 PLAIN = re.compile(r"[\t-\r !-~¡-ſ‐-‧‰-›€]*")
 # Words kept with their counts, per task.
-MEMORY = 500_000
+MEMORY = 300_000
 
 
 def single_tokens(tokenizer_json: str) -> list[str]:
@@ -66,6 +67,15 @@ class WordLengths(dict):
         return length
 
 
+@lru_cache(maxsize=1)
+def word_counter(tokenizer_json: str, proven: Broadcast) -> tuple:
+    """The tokenizer and its word lengths, once for each Python worker."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    return tokenizer, WordLengths(tokenizer, proven.value)
+
+
 def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 2048) -> DataFrame:
     """Bytes and tokens of every text, and whether it has more than ``limit`` tokens.
 
@@ -76,22 +86,18 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 2048) -> Dat
     proven = docs.sparkSession.sparkContext.broadcast(single_tokens(tokenizer_json))
     special = [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        lengths = WordLengths(tokenizer, proven.value)
-        for batch in batches:
-            tokens, sizes = [], []
-            for text in batch["text"]:
-                text = text or ""
-                sizes.append(len(text.encode()))
-                if PLAIN.fullmatch(text) and not any(s in text for s in special):
-                    tokens.append(sum(map(lengths.__getitem__, WORD.findall(text.lower()))))
-                else:
-                    tokens.append(len(tokenizer.encode(text, add_special_tokens=False).ids))
-            yield pd.DataFrame(
-                {"doc_id": batch["doc_id"], "n_bytes": sizes, "n_tokens": tokens, "over_limit": [n > limit for n in tokens]}
-            )
-
-    return docs.select("doc_id", "text").mapInPandas(count, COUNT_SCHEMA)
+    def count(batch: pd.DataFrame) -> pd.DataFrame:
+        tokenizer, lengths = word_counter(tokenizer_json, proven)
+        tokens, sizes = [], []
+        for text in batch["text"]:
+            text = text or ""
+            sizes.append(len(text.encode()))
+            if PLAIN.fullmatch(text) and not any(s in text for s in special):
+                tokens.append(sum(map(lengths.__getitem__, WORD.findall(text.lower()))))
+            else:
+                tokens.append(len(tokenizer.encode(text, add_special_tokens=False).ids))
+        return pd.DataFrame(
+            {"doc_id": batch["doc_id"], "n_bytes": sizes, "n_tokens": tokens, "over_limit": [n > limit for n in tokens]}
+        )
+
+    return map_texts(docs.select("doc_id", "text"), count, COUNT_SCHEMA)

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.batches import text_column
 from panelcast.llm.compression import compressed_lengths, cut_windows
 from panelcast.llm.tables import fit_logistic, sample_labelled
 from panelcast.sources import materialize
@@ -85,8 +86,8 @@ def fit_toxicity(
     toxic, ordinary = typical(1, 0), typical(0, 1)
     size = max(len(build_dictionary(words, 0)) for words in (toxic, ordinary))
     draft = ToxicityModel(build_dictionary(toxic, size), build_dictionary(ordinary, size), ())
-    measure = F.pandas_udf(lambda texts: pd.Series(list(window_features(texts, draft))), "array<double>")
-    rows = sample.select("doc_id", "label", measure("text").alias("features")).toPandas().sort_values("doc_id")
+    measured = text_column(lambda texts: pd.Series(list(window_features(texts, draft))), "array<double>", F.col("text"))
+    rows = sample.select("doc_id", "label", measured.alias("features")).toPandas().sort_values("doc_id")
     weights = fit_logistic(np.stack(rows["features"]), rows["label"].to_numpy(float))
     return ToxicityModel(draft.toxic, draft.ordinary, tuple(map(float, weights)))
 
@@ -114,7 +115,7 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
             return pd.Series(np.zeros(len(texts)))
         return pd.Series(1.0 / (1.0 + np.exp(-np.clip(window_features(texts, model) @ np.array(model.weights), -30, 30))))
 
-    return F.pandas_udf(score, "double")(text)
+    return text_column(score, "double", text)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
