@@ -464,33 +464,6 @@ def fit_tweedie_boost(
     return TweedieBoostModel(feats, base_score, trees, params, gains)
 
 
-def model_to_bytes(model: TweedieBoostModel) -> bytes:
-    """Serialise a model to plain arrays (no class references), for storage in a table."""
-    import pickle
-    from dataclasses import asdict
-
-    trees = [(t.feature, t.threshold_bin, t.threshold, t.left, t.right, t.value) for t in model.trees]
-    return pickle.dumps(
-        {"features": model.features, "base": model.base_score, "trees": trees, "params": asdict(model.params), "gains": model.gains}
-    )
-
-
-def model_from_bytes(blob: bytes) -> TweedieBoostModel:
-    import pickle
-
-    d = pickle.loads(blob)
-    return TweedieBoostModel(d["features"], d["base"], [Tree(*a) for a in d["trees"]], BoostParams(**d["params"]), d["gains"])
-
-
-def save_model(spark, model: TweedieBoostModel, path: str) -> None:
-    """Write the model as a one-row table at ``path`` (any file system the cluster shares)."""
-    spark.createDataFrame([(bytearray(model_to_bytes(model)),)], "model binary").coalesce(1).write.mode("overwrite").parquet(path)
-
-
-def load_model(spark, path: str) -> TweedieBoostModel:
-    return model_from_bytes(bytes(spark.read.parquet(path).first()["model"]))
-
-
 def predict_prefixes(model: TweedieBoostModel, df: DataFrame, counts: Sequence[int], prefix: str = "pred_") -> DataFrame:
     """``df`` plus one prediction column per tree count, from one pass over the trees."""
     feats = list(model.features)

@@ -1,10 +1,8 @@
 """Profiles of a table: null counts, correlations, top groups and their trends.
 
-Every profile is one aggregation pass. The correlation matrix expands each row
-into one entry per column pair and aggregates by pair, so the shuffle carries
-one partial buffer per pair and task, and the numerically stable central-moment
-aggregates (``regr_sxx``, ``regr_syy``, ``regr_sxy``) skip rows where either side
-is NULL, giving pairwise-complete correlations.
+Every profile is one aggregation pass. Correlations come from sums, extremes and
+cross-products per pattern of NULL columns, which each task adds up over all of its
+rows before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -69,6 +67,7 @@ def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
     masked = values.select(pattern.alias("_pattern"), *cols)
 
     def moments(batches):
+        sums: dict[int, list] = {}
         for pdf in batches:
             pat = pdf["_pattern"].to_numpy()
             X = pdf[cols].to_numpy(dtype=np.float64) - shift
@@ -77,23 +76,26 @@ def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
             # NaN values are counted and zeroed: Arrow would turn them into NULLs.
             bad = np.isnan(X)
             X[bad] = 0.0
-            out = {"_pattern": [], "_n": [], "_s": [], "_q": [], "_b": []}
             for key in np.unique(pat):
-                sel = pat == key
-                rows = X[sel]
-                out["_pattern"].append(int(key))
-                out["_n"].append(len(rows))
-                out["_s"].append(rows.sum(axis=0))
-                out["_q"].append((rows.T @ rows).ravel())
-                out["_b"].append(bad[sel].sum(axis=0).astype(np.float64))
-            yield pd.DataFrame(out)
+                rows, nans = X[pat == key], bad[pat == key].sum(axis=0)
+                new = np.concatenate([rows.sum(axis=0), (rows.T @ rows).ravel(), nans])
+                n, total, low, high = sums.get(int(key), (0, 0.0, np.inf, -np.inf))
+                sums[int(key)] = (
+                    n + len(rows), total + new, np.minimum(low, rows.min(axis=0)), np.maximum(high, rows.max(axis=0))
+                )
+        yield pd.DataFrame(
+            [(key, *parts) for key, parts in sums.items()], columns=["_pattern", "_n", "_sums", "_low", "_high"]
+        )
 
     partial = masked.mapInPandas(
-        moments, "_pattern long, _n long, _s array<double>, _q array<double>, _b array<double>"
+        moments, "_pattern long, _n long, _sums array<double>, _low array<double>, _high array<double>"
     )
 
-    long = partial.select("_pattern", F.posexplode(F.concat("_s", "_q", "_b")).alias("pos", "v"))
-    cells = long.groupBy("_pattern", "pos").agg(F.sum("v").alias("v"))
+    long = partial.select("_pattern", F.posexplode("_sums").alias("pos", "v"), "_low", "_high")
+    # The first entries are the columns' own sums; there the extremes stand beside them.
+    cells = long.groupBy("_pattern", "pos").agg(
+        F.sum("v").alias("v"), F.min(F.get("_low", F.col("pos"))).alias("low"), F.max(F.get("_high", F.col("pos"))).alias("high")
+    )
     counts = partial.groupBy("_pattern").agg(F.sum("_n").alias("_n"))
     spark = df.sparkSession
     needs = []
@@ -116,10 +118,15 @@ def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
     def part(role: str):
         return F.sum(F.when(F.col("role") == role, F.col("v")))
 
+    def varies(role: str):
+        own = F.col("role") == role
+        return F.max(F.when(own, F.col("high"))) > F.min(F.when(own, F.col("low")))
+
     sums = picked.groupBy("pair", "col_a", "col_b").agg(
         F.sum(F.when(F.col("role") == "sa", F.col("_n"))).alias("n"),
         part("sa").alias("sa"), part("sb").alias("sb"), part("qa").alias("qa"), part("qb").alias("qb"), part("x").alias("x"),
         (F.coalesce(part("ba"), F.lit(0.0)) + F.coalesce(part("bb"), F.lit(0.0))).alias("nans"),
+        (varies("sa") & varies("sb")).alias("vary"),
     )
     all_pairs = df.sparkSession.createDataFrame(
         [(k, a, b) for k, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string"
@@ -129,7 +136,7 @@ def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
     sxx = F.col("qa") - F.col("sa") * F.col("sa") / F.col("n")
     syy = F.col("qb") - F.col("sb") * F.col("sb") / F.col("n")
     sxy = F.col("x") - F.col("sa") * F.col("sb") / F.col("n")
-    corr = F.when((n >= 2) & (F.coalesce(F.col("nans"), F.lit(0.0)) == 0), _clamped_corr(sxy, sxx, syy))
+    corr = F.when((n >= 2) & F.col("vary") & (F.coalesce(F.col("nans"), F.lit(0.0)) == 0), _clamped_corr(sxy, sxx, syy))
     return full.select("col_a", "col_b", n.alias("pairs"), corr.alias("corr"))
 
 

@@ -1,17 +1,12 @@
 """Tweedie forecasting: design, fit, tuning over expanding folds, scoring and audit.
 
-The boosted model is deterministic for given training rows and settings. A
-fitted model is saved below the shared checkpoint folder under a key made of
-the input files (path, size and modification time) and the settings, so the
-jobs that score, explain or audit the same model fit it once.
+The boosted model is deterministic for given training rows and settings.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +15,6 @@ from panelcast.operators import audit, boosting, design
 from panelcast.operators.splits import assign_folds, expanding_fold_bounds
 from panelcast.operators.tuning import r2_alarm
 from panelcast.plans.modelling import CALIBRATION_FACTOR, CATEGORICAL_COLUMNS, CODE_COLUMNS, FEATURE_COLUMNS, ForecastData
-from panelcast.sources.storage import output_table
 
 # The forecaster's settings: Tweedie power 1.5, 1,500 trees, learning rate 0.01,
 # 31 leaves, 80% of the columns per tree, every row in every tree.
@@ -40,38 +34,14 @@ FULL_GRID = {
 QUICK_GRID = {"power": [1.4, 1.5], "rounds": [25, 50], "learning_rate": [0.1], "max_leaves": [15], "col_fraction": [0.8]}
 
 
-def _fingerprint(data: ForecastData, params: boosting.BoostParams, extra: str = "") -> str:
-    files = (
-        data.raw_facts.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        .distinct()
-        .orderBy("file_path")
-        .collect()
-    )
-    payload = json.dumps([[str(v) for v in r] for r in files] + [asdict(params), extra, "v1"], sort_keys=True)
-    return hashlib.sha256(payload.encode()).hexdigest()[:20]
-
-
 def fit_forecaster(
-    data: ForecastData, params: boosting.BoostParams = FORECASTER, *, reuse: bool = True
+    data: ForecastData, params: boosting.BoostParams = FORECASTER
 ) -> tuple[design.DesignState, boosting.TweedieBoostModel]:
-    """Design fitted on the training rows and the booster fitted on those with amount ≥ 0.
-
-    With ``reuse`` a model saved earlier for the same input files and settings
-    is loaded instead of refitted.
-    """
-    spark = data.spark
-    state = design.fit_design(data.train, FEATURE_COLUMNS, CATEGORICAL_COLUMNS, CODE_COLUMNS)
-    path = output_table(spark, f"models/tweedie-{_fingerprint(data, params)}")
-    if reuse:
-        try:
-            return state, boosting.load_model(spark, path)
-        except Exception as exc:  # no saved model for this key yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-    train = design.apply_design(data.train.where(F.col("amount") >= 0), state, keep=["amount"])
-    model = boosting.fit_tweedie_boost(train, state.names, "amount", params)
-    boosting.save_model(spark, model, path)
-    return state, model
+    """Transforms and booster, both fitted on the training rows with amount ≥ 0."""
+    rows = data.train.where(F.col("amount") >= 0)
+    state = design.fit_design(rows, FEATURE_COLUMNS, CATEGORICAL_COLUMNS, CODE_COLUMNS)
+    train = design.apply_design(rows, state, keep=["amount"])
+    return state, boosting.fit_tweedie_boost(train, state.names, "amount", params)
 
 
 def score_rows(rows: DataFrame, state: design.DesignState, model: boosting.TweedieBoostModel, keep: list[str]) -> DataFrame:
@@ -117,10 +87,10 @@ def tune_forecaster(data: ForecastData, grid: dict = QUICK_GRID, k: int = 3, *,
     def run(job):
         fold, cand = job
         rows = assigned.where(F.col("fold") == fold)
-        fit_rows = rows.where(F.col("fold_role") == "train")
+        fit_rows = rows.where((F.col("fold_role") == "train") & (F.col("amount") >= 0))
         valid = rows.where((F.col("fold_role") == "validate") & F.col("amount").isNotNull())
         state = design.fit_design(fit_rows, FEATURE_COLUMNS, CATEGORICAL_COLUMNS, CODE_COLUMNS)
-        tr = design.apply_design(fit_rows.where(F.col("amount") >= 0), state, keep=["amount"])
+        tr = design.apply_design(fit_rows, state, keep=["amount"])
         params = replace(
             FORECASTER,
             power=cand["power"],

@@ -77,12 +77,12 @@ def densify_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_feature_panel(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The feature table per issuer category, written to ``path`` and read back."""
     table = feature_panel(ForecastData(spark, data_dir).facts, KEY)
-    return write_table(table, path or output_table(spark, "feature_panel"))
+    return write_table(table, path or output_table(spark, "feature_panel", data_dir))
 
 
 def _feature_subset(spark: SparkSession, data_dir: str, wanted: list[str]) -> DataFrame:
-    feats = feature_panel(ForecastData(spark, data_dir).facts, KEY, check_unique=False)
-    return feats.select(KEY, "month", *wanted)
+    dense = panel.dense_panel(ForecastData(spark, data_dir).facts, KEY, keys_from_all_rows=True)
+    return features.temporal_features(dense, KEY, "month", "total").select(KEY, "month", *wanted)
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +143,7 @@ def attach_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_modelling_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Contract rows with features, minus the 2020 warm-up year, written and read back."""
-    return write_table(ForecastData(spark, data_dir).modelling, path or output_table(spark, "modelling_table"))
+    return write_table(ForecastData(spark, data_dir).modelling, path or output_table(spark, "modelling_table", data_dir))
 
 
 def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_contract_versions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The most recently loaded version of every contract, written as the current-contracts table."""
     latest = quality.latest_versions(ForecastData(spark, data_dir).facts).select(*CONTRACT_COLUMNS)
-    return write_table(latest, path or output_table(spark, "current_contracts"))
+    return write_table(latest, path or output_table(spark, "current_contracts", data_dir))
 
 
 def duplicate_contract_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ class FeatureStore:
     def last_run(self) -> dict | None:
         """The newest committed run, or None before the first."""
         try:
-            log = self.spark.read.schema(RUN_LOG).json(self.log_path)
+            log = self.spark.read.schema(RUN_LOG).parquet(self.log_path)
         except Exception as exc:  # no run has been committed yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
@@ -70,6 +70,8 @@ class FeatureStore:
         key = self.key
         last = self.last_run()
         run_id = 0 if last is None else last["run_id"] + 1
+        if last is not None:  # an earlier date than the last one must not apply rows again
+            through = max(through, last["loaded_through"])
         loaded = F.col("loaded_at") <= F.lit(through)
         if last is not None:
             loaded = loaded & (F.col("loaded_at") > F.lit(last["loaded_through"]))
@@ -104,7 +106,7 @@ class FeatureStore:
         table.write.mode("overwrite").parquet(feats_path)
         entry = {"run_id": run_id, "loaded_through": through, "cells": cells_path, "features": feats_path}
         if not stop_before_commit:
-            self.spark.createDataFrame([entry], RUN_LOG).coalesce(1).write.mode("append").json(self.log_path)
+            self.spark.createDataFrame([entry], RUN_LOG).coalesce(1).write.mode("append").parquet(self.log_path)
         return entry
 
 

@@ -9,6 +9,7 @@ one process.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -39,8 +40,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def output_table(spark: SparkSession, name: str) -> str:
-    """Default location of the written table ``name`` below the checkpoint folder."""
+def output_table(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Default location of the written table ``name`` below the checkpoint folder.
+
+    With ``source``, the folder it is built from, every source has a table of its own.
+    """
+    if source is not None:
+        name = f"{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
     root = checkpoint_root(spark)
     base = os.path.dirname(root.rstrip("/")) if os.path.basename(root.rstrip("/")) else root
     return f"{base.rstrip('/')}/panelcast-tables/{name}"

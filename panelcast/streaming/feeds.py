@@ -24,11 +24,14 @@ from panelcast.streaming import snapshots
 def read_contract_stream(
     spark: SparkSession, source_dir: str, *, pattern: str = "credit_contracts*", files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The contract files arriving in ``source_dir`` as a stream, NaN amounts as NULL."""
-    reader = spark.readStream.schema(CONTRACT_SCHEMA).option("pathGlobFilter", pattern)
+    """The contract files arriving in ``source_dir`` as a stream, NaN amounts as NULL.
+
+    ``pattern`` names files, or folders of part files, in ``source_dir``.
+    """
+    reader = spark.readStream.schema(CONTRACT_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(source_dir)
+    stream = reader.parquet(f"{source_dir}/{pattern}")
     return stream.select(*[nan_to_null(c) if c == "amount" else F.col(c) for c in CONTRACT_COLUMNS])
 
 

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
-import tempfile
 
 import numpy as np
 import pytest
@@ -67,18 +65,13 @@ def test_fit_laws(designed):
     assert all((t.feature >= 0).sum() <= PARAMS.max_leaves - 1 for t in model.trees)
 
 
-def test_refit_is_deterministic_and_storable(spark, designed):
+def test_refit_is_deterministic(spark, designed):
     state, train, test = designed
     a = boosting.fit_tweedie_boost(train, state.names, "amount", PARAMS)
     b = boosting.fit_tweedie_boost(train.repartition(3), state.names, "amount", PARAMS)
     pa = a.transform(test).select("predicted").toPandas().predicted.to_numpy()
     pb = b.transform(test).select("predicted").toPandas().predicted.to_numpy()
     np.testing.assert_allclose(pa, pb, rtol=1e-9)
-    path = os.path.join(tempfile.mkdtemp(prefix="panelcast-model-"), "m")
-    boosting.save_model(spark, a, path)
-    c = boosting.load_model(spark, path)
-    pc = c.transform(test).select("predicted").toPandas().predicted.to_numpy()
-    np.testing.assert_allclose(pa, pc, rtol=0, atol=0)
 
 
 def test_prefix_predictions_equal_shorter_models(designed):
