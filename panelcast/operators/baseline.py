@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.joining import broadcast_if_small
+from panelcast.sources.storage import materialize
+
 
 def fit_category_means(train: DataFrame, key: str = "issuer_category", target: str = "amount") -> DataFrame:
     """One row per category of the training rows with the mean of its non-null targets."""
@@ -27,7 +30,7 @@ def predict_category_means(
     predicted: str = "predicted",
 ) -> DataFrame:
     """``rows`` plus ``predicted``, the category mean rounded half away from zero."""
-    means = fit_category_means(train, key, target).withColumnRenamed(key, "_mean_key")
+    means = broadcast_if_small(materialize(fit_category_means(train, key, target)).withColumnRenamed(key, "_mean_key"))
     overall = train.select(F.avg(target)).scalar()
     joined = rows.join(means, rows[key].eqNullSafe(F.col("_mean_key")), "left")
     pred = F.coalesce(F.col("_category_mean"), overall)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import cyclic_month, month_start, safe_divide
+from panelcast.operators.joining import broadcast_if_small
 
 DEFAULT_SHIFTS = (1, 12)
 DEFAULT_WINDOWS = (3, 6, 12)
@@ -121,9 +122,6 @@ def select_features(
     return features.select(*keys, month, *wanted)
 
 
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def attach_features(
     facts: DataFrame,
     features: DataFrame,
@@ -131,23 +129,19 @@ def attach_features(
     period: str = "period",
     month: str = "month",
     total: str = "total",
-    *,
-    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Left-join every fact row to the features of its key and month.
 
     The period becomes its month start; the panel's own ``total`` is dropped so
-    that the target cannot leak. No fact row is added or lost. The feature table
-    is broadcast only when ``broadcast_rows`` (its known row count) is at most
-    ``BROADCAST_ROW_LIMIT``; otherwise it is a shuffle join, where adaptive
-    execution splits a hot key's partitions.
+    that the target cannot leak. No fact row is added or lost. A feature table
+    that is small when measured goes to the fact rows; a larger one meets them in
+    a shuffle join, where adaptive execution splits a hot key's partitions.
+    ``features`` should be checkpointed or written, as it is read twice.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    feats = features.drop(total).withColumnRenamed(month, "_feature_month")
+    feats = broadcast_if_small(features.drop(total)).withColumnRenamed(month, "_feature_month")
     for k in keys:
         feats = feats.withColumnRenamed(k, f"_feature_{k}")
-    if broadcast_rows is not None and broadcast_rows <= BROADCAST_ROW_LIMIT:
-        feats = F.broadcast(feats)
     left = facts.withColumn(period, month_start(period))
     cond = F.col(period) == F.col("_feature_month")
     for k in keys:

@@ -22,13 +22,18 @@ from panelcast.sources.storage import materialize
 _INDEX_BITS = 33
 
 
+def _tagged(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
+    """``df`` sorted and checkpointed, with partition and index of every row in ``_row_tag``."""
+    return materialize(df.orderBy(*order_by).withColumn("_row_tag", F.monotonically_increasing_id()))
+
+
 def with_position(df: DataFrame, order_by: Sequence[Column], position: str = "position") -> DataFrame:
     """``df`` plus ``position``, 0-based, in the order of ``order_by``.
 
     The order should end in a unique key; rows that tie on every sort column get
     consecutive positions in an arbitrary order. The result is checkpointed.
     """
-    tagged = materialize(df.orderBy(*order_by).withColumn("_row_tag", F.monotonically_increasing_id()))
+    tagged = _tagged(df, order_by)
     part = F.shiftright(F.col("_row_tag"), _INDEX_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
@@ -43,3 +48,17 @@ def with_position(df: DataFrame, order_by: Sequence[Column], position: str = "po
     return numbered.select(
         *[F.col(c) for c in df.columns], (F.col("_offset") + index).cast("long").alias(position)
     )
+
+
+def with_sum_before(df: DataFrame, order_by: Sequence[Column], amount: str, before: str) -> DataFrame:
+    """``df`` plus ``before``: the sum of ``amount`` over all earlier rows, 0 for the first. The result is checkpointed."""
+    tagged = _tagged(df, order_by).withColumn("_part", F.shiftright(F.col("_row_tag"), _INDEX_BITS))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("_part").orderBy("_row_tag").rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast(df.schema[amount].dataType)
+    sums = tagged.groupBy("_part").agg(F.sum(amount).alias("_sum"))
+    offsets = sums.select("_part", F.coalesce(F.sum("_sum").over(earlier), zero).alias("_offset"))
+    summed = tagged.join(F.broadcast(offsets), "_part").withColumn(
+        before, F.col("_offset") + F.coalesce(F.sum(amount).over(within), zero)
+    )
+    return materialize(summed.select(*df.columns, before))

@@ -1,25 +1,24 @@
 """Exact and approximate quantiles, and the weighted median, without one task per group.
 
-Exact quantiles use the global position under the order (group, value): the
-rows are range-partitioned on both columns, so a group holding a third of all
-rows is spread over many tasks, and the value at rank ``k`` of a group is the
-row at position ``group_start + k``. Only two rows per group and probability
-are then read. The approximate form is Spark's ``percentile_approx`` sketch,
-one partial aggregate per task.
+Equal values are first reduced to one row with their count or summed weight,
+combined before the shuffle, so a value that a third of all rows share (often
+zero) is one row from then on. The reduced rows are range-partitioned on group
+and value and get the count or weight of all rows before them, which tells the
+ranks that each value covers. The approximate form is Spark's
+``percentile_approx`` sketch, one partial aggregate per task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators.ordering import with_position
+from panelcast.operators.joining import broadcast_if_small
+from panelcast.operators.ordering import with_sum_before
 from panelcast.sources.storage import materialize
 
-_INDEX_BITS = 33
-
 
 def _prob_name(q: float) -> str:
     return f"p{round(q * 100):d}"
@@ -39,49 +38,29 @@ def exact_quantiles(
     (NULL forming one group) that has a value; columns are the group, ``rows``
     and one ``pNN`` column per probability.
     """
-    vals = df.where(F.col(value).isNotNull())
     gcols = [group] if group else []
     order = ([F.col(group).asc_nulls_last()] if group else []) + [F.col(value).asc()]
-    positioned = with_position(vals.select(*gcols, value), order, "_pos")
+    values = df.where(F.col(value).isNotNull()).groupBy(*gcols, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = with_sum_before(values, order, "_n", "_before")
     if group:
-        stats = positioned.groupBy(group).agg(
-            F.min("_pos").alias("_start"), F.count(F.lit(1)).alias(rows)
-        )
+        sizes = materialize(ranked.groupBy(F.col(group).alias("_group")).agg(F.min("_before").alias("_start"), F.sum("_n").alias(rows)))
+        ranked = ranked.join(broadcast_if_small(sizes), F.col(group).eqNullSafe(F.col("_group")))
     else:
-        stats = positioned.agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias(rows))
-    wanted = []
+        ranked = ranked.select("*", F.lit(0).alias("_start"), ranked.select(F.sum("_n")).scalar().alias(rows))
+    first = F.col("_before") - F.col("_start")
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank >= first) & (rank < first + F.col("_n")), F.col(value)))
+
+    picks, results = [], []
     for q in probs:
+        name = _prob_name(q)
         at = (F.col(rows) - 1).cast("double") * F.lit(float(q))
-        lo = F.floor(at).cast("long")
-        wanted.append(
-            F.struct(
-                F.lit(_prob_name(q)).alias("name"),
-                lo.alias("lo"),
-                F.least(lo + 1, F.col(rows) - 1).alias("hi"),
-                (at - lo).alias("frac"),
-            )
-        )
-    targets = stats.select(*gcols, "_start", rows, F.explode(F.array(*wanted)).alias("t")).select(
-        *gcols, "_start", rows, "t.*"
-    )
-    picks = targets.select(
-        *gcols, "name", rows, "frac",
-        F.explode(F.array((F.col("_start") + F.col("lo")), (F.col("_start") + F.col("hi")))).alias("_pos"),
-        (F.col("_start") + F.col("lo")).alias("_lo_pos"),
-    )
-    # Each probability needs two rows of each group; the join is on the unique position.
-    picked = picks.join(positioned.select("_pos", value), "_pos")
-    agg = picked.groupBy(*gcols, "name", rows, "frac").agg(
-        F.max(F.when(F.col("_pos") == F.col("_lo_pos"), F.col(value))).alias("_v_lo"),
-        F.max(F.when(F.col("_pos") != F.col("_lo_pos"), F.col(value))).alias("_v_hi"),
-    )
-    v_hi = F.coalesce(F.col("_v_hi"), F.col("_v_lo"))
-    interp = F.col("_v_lo") + (v_hi - F.col("_v_lo")) * F.col("frac")
-    result = F.when(F.col("frac") == 0, F.col("_v_lo")).otherwise(interp)
-    pivoted = agg.groupBy(*gcols, rows).agg(
-        *[F.max(F.when(F.col("name") == _prob_name(q), result)).alias(_prob_name(q)) for q in probs]
-    )
-    return pivoted.select(*gcols, rows, *[_prob_name(q) for q in probs])
+        low = F.floor(at).cast("long")
+        picks += [value_at(low).alias(f"_low_{name}"), value_at(F.least(low + 1, F.col(rows) - 1)).alias(f"_high_{name}")]
+        below, above = F.col(f"_low_{name}"), F.col(f"_high_{name}")
+        results.append(F.when(at == low, below).otherwise(below + (above - below) * (at - low)).alias(name))
+    return ranked.groupBy(*gcols, rows).agg(*picks).select(*gcols, rows, *results)
 
 
 def approx_quantiles(
@@ -110,28 +89,11 @@ def weighted_lower_median(df: DataFrame, value: str, weight: str) -> DataFrame:
     """One row, ``median``: the smallest value whose cumulative weight reaches half the total.
 
     Rows with a NULL value or a non-positive weight are ignored; NULL when no
-    weight is left. The running sum is computed per sorted partition with
-    partition offsets, as in ``ordering.with_position``.
+    weight is left.
     """
-    kept = df.where(F.col(value).isNotNull() & (F.col(weight) > 0)).select(value, weight)
-    tagged = materialize(
-        kept.orderBy(F.col(value).asc()).withColumn("_row_tag", F.monotonically_increasing_id())
-    )
-    part = F.shiftright(F.col("_row_tag"), _INDEX_BITS)
-    sums = tagged.groupBy(part.alias("_part")).agg(F.sum(weight).alias("_w"))
-    offsets = sums.select(
-        "_part",
-        F.coalesce(
-            F.sum("_w").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0.0),
-        ).alias("_offset"),
-    )
-    total = sums.select(F.sum("_w")).scalar()
-    within = Window.partitionBy("_part").orderBy("_row_tag").rowsBetween(Window.unboundedPreceding, 0)
-    running = (
-        tagged.withColumn("_part", part)
-        .join(F.broadcast(offsets), "_part")
-        .withColumn("_cum", F.col("_offset") + F.sum(weight).over(within))
-    )
-    reached = running.where(F.col("_cum") >= total / F.lit(2.0))
-    return reached.agg(F.min(value).alias("median"))
+    kept = df.where(F.col(value).isNotNull() & (F.col(weight) > 0))
+    weights = kept.groupBy(value).agg(F.sum(weight).alias("_weight"))
+    summed = with_sum_before(weights, [F.col(value).asc()], "_weight", "_before")
+    reached = F.col("_before") + F.col("_weight")
+    total = summed.select(F.max(reached)).scalar()
+    return summed.where(reached >= total / F.lit(2.0)).agg(F.min(value).alias("median"))

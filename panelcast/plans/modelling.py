@@ -21,7 +21,7 @@ from panelcast.operators.features import (
     exclude_period,
     temporal_features,
 )
-from panelcast.operators.panel import aggregate_panel, assert_unique, dense_panel
+from panelcast.operators.panel import aggregate_panel, assert_unique, densify_panel, panel_grid
 from panelcast.operators.splits import holdout_order, ordered_holdout, out_of_time_split
 from panelcast.sources.facts import read_agencies, read_borrowers, read_contracts, table_path
 from panelcast.sources.storage import materialize
@@ -51,9 +51,10 @@ def feature_panel(
 
     Raises ``ValueError`` if the aggregated panel repeats a key and month.
     """
+    sparse = materialize(aggregate_panel(facts, key, period, value))  # the only scan of the facts
     if check_unique:
-        assert_unique(aggregate_panel(facts, key, period, value), [key, "month"])
-    panel = dense_panel(facts, key, period, value)
+        assert_unique(sparse, [key, "month"])
+    panel = densify_panel(panel_grid(sparse, sparse, key), sparse, key)
     return temporal_features(panel, key, "month", "total")
 
 

@@ -8,7 +8,9 @@ import tempfile
 
 import pytest
 
+from panelcast.operators.ordering import with_sum_before
 from panelcast.operators.profile import pair_correlations
+from panelcast.operators.quantiles import exact_quantiles, weighted_lower_median
 from panelcast.plans import jobs
 from panelcast.plans.refresh import FeatureStore
 from panelcast.sources.facts import CONTRACT_SCHEMA, read_contracts
@@ -69,3 +71,19 @@ def test_tables_built_from_two_folders_both_stay(spark):
     first = jobs.build_feature_panel(spark, contracts(spark, ROWS))
     second = jobs.build_feature_panel(spark, contracts(spark, ROWS[:1]))
     assert (first.count(), second.count()) == (2, 1)
+
+
+def test_quantiles_with_many_equal_values(spark):
+    values = [0.0] * 400 + [-0.0] * 5 + [float(v) for v in range(1, 596)]
+    df = spark.createDataFrame([(v, 1.0) for v in values], "v double, w double").repartition(4)
+    found = exact_quantiles(df, "v", [0.0, 0.4, 0.5, 0.9, 1.0]).first()
+    assert found.asDict() == pytest.approx({"rows": 1000, "p0": 0.0, "p40": 0.0, "p50": 95.5, "p90": 495.1, "p100": 595.0})
+    assert weighted_lower_median(df, "v", "w").first().median == 95.0
+    assert exact_quantiles(df.limit(0), "v", [0.5]).count() == 0
+    assert weighted_lower_median(df.limit(0), "v", "w").first().median is None
+
+
+def test_sum_before_runs_over_all_partitions(spark):
+    df = spark.range(1, 101).repartition(5)
+    found = with_sum_before(df, [df["id"].asc()], "id", "before").collect()
+    assert {r["id"]: r["before"] for r in found} == {n: n * (n - 1) // 2 for n in range(1, 101)}

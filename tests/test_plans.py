@@ -26,3 +26,13 @@ def test_windows_run_on_the_panel_not_the_facts(spark, sf0001):
     assert windows, plan
     # Every window is partitioned by the series key, so no window pulls all rows into one task.
     assert all("windowspecdefinition(issuer_category#" in line for line in windows)
+
+
+def test_contracts_are_not_shuffled_to_meet_their_features(spark, sf0001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # leaves the choice to the measured size
+    try:
+        plan = _plan(jobs.attach_features(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
