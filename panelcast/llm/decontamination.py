@@ -276,14 +276,15 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 1
     """
     cut = F.pandas_udf(cut_spans, "string")
     found = find_benchmark_words(docs, benchmark, window).withColumn("n_hit", hit_words()).filter("n_hit > 0")
+    # Written before the cut, so that no task needs two Python workers at a time.
     hit = materialize(
-        found.select("doc_id", F.when(~is_contaminated(percent), cut("text", "spans")).alias("clean_text"))
+        found.select("doc_id", F.when(~is_contaminated(percent), F.col("text")).alias("text"), "spans")
         .dropDuplicates(["doc_id"])
     )
-    mended = hit.filter("clean_text is not null")
+    mended = materialize(hit.filter("text is not null").select("doc_id", cut("text", "spans").alias("clean_text")))
     return rows_with_ids(docs, hit, present=False).unionByName(
         rows_with_ids(docs, mended).drop("text")
-        .join(mended.select("doc_id", F.col("clean_text").alias("text")), "doc_id").select(*docs.columns)
+        .join(mended.withColumnRenamed("clean_text", "text"), "doc_id").select(*docs.columns)
     )
 
 
