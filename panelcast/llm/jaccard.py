@@ -23,7 +23,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.batches import map_texts
@@ -33,7 +33,9 @@ from panelcast.sources import materialize
 
 SHORT_SCHEMA = "doc_id long, n_shingles long, digest binary, n_low int, low array<long>"
 WORD_MEMORY = 100_000
+# A block of documents is compared at once; long documents fill it before it has all its rows.
 BLOCK_ROWS = 1_000
+BLOCK_SHINGLES = 500_000
 
 
 class WordHashes(dict):
@@ -194,7 +196,9 @@ def place_around_pivots(cells: DataFrame, sets: DataFrame, percent: int) -> Data
     ring = F.when(100 * both >= percent * either, 0).otherwise(
         F.greatest(F.lit(1), F.floor((1 - both / either) / width)).cast("int")
     )
-    return cells.join(sets, "doc_id").join(pivot_sets, "pivot").select("pivot", "doc_id", ring.alias("ring")).distinct()
+    return cells.join(sets, "doc_id").join(pivot_sets, "pivot").select(
+        "pivot", "doc_id", ring.alias("ring"), F.size("shingles").alias("n_shingles")
+    ).distinct()
 
 
 def compare_rings(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -205,13 +209,21 @@ def compare_rings(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     and answerers are split into blocks by a hash, and each pair of blocks meets
     in one unit.
     """
-    sizes = placed.groupBy("pivot", "ring").agg(F.count("*").alias("rows"))
+    sizes = placed.groupBy("pivot", "ring").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("shingles"))
     outside = sizes.filter("ring > 0")
-    inside = sizes.select("pivot", (F.col("ring") + 1).alias("ring"), F.col("rows").alias("inner"))
+    inside = sizes.select(
+        "pivot", (F.col("ring") + 1).alias("ring"), F.col("rows").alias("inner_rows"), F.col("shingles").alias("inner_shingles")
+    )
+
+    def block_count(rows: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(rows / BLOCK_ROWS, shingles / BLOCK_SHINGLES)).cast("int")
+
     blocks = outside.join(inside, ["pivot", "ring"], "left").select(
         "pivot", "ring",
-        F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("ask_blocks"),
-        F.ceil((F.col("rows") + F.coalesce("inner", F.lit(0))) / BLOCK_ROWS).cast("int").alias("answer_blocks"),
+        block_count(F.col("rows"), F.col("shingles")).alias("ask_blocks"),
+        block_count(
+            F.col("rows") + F.coalesce("inner_rows", F.lit(0)), F.col("shingles") + F.coalesce("inner_shingles", F.lit(0))
+        ).alias("answer_blocks"),
     )
     mine = F.xxhash64("doc_id")
 
@@ -222,14 +234,15 @@ def compare_rings(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             rows.join(blocks, ["pivot", "ring"])
             .withColumn("own", F.pmod(mine, F.col(own)).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .select("doc_id", F.lit(asks).alias("asks"), F.xxhash64("pivot", "ring", ask, answer).alias("unit"))
+            .select("doc_id", "n_shingles", F.lit(asks).alias("asks"), F.xxhash64("pivot", "ring", ask, answer).alias("unit"))
         )
 
-    answers = placed.select("pivot", "doc_id", F.explode(F.array("ring", F.col("ring") + 1)).alias("ring"))
+    answers = placed.select("pivot", "doc_id", "n_shingles", F.explode(F.array("ring", F.col("ring") + 1)).alias("ring"))
     dealt = materialize(deal(placed.filter("ring > 0"), True).union(deal(answers.filter("ring > 0"), False)))
-    groups = max(1, dealt.count() // (2 * BLOCK_ROWS))
+    total = dealt.agg(F.count("*").alias("rows"), F.coalesce(F.sum("n_shingles"), F.lit(0)).alias("shingles")).first()
+    groups = max(1, total["rows"] // (2 * BLOCK_ROWS), total["shingles"] // (2 * BLOCK_SHINGLES))
     return (
-        dealt.join(sets, "doc_id")
+        dealt.drop("n_shingles").join(sets, "doc_id")
         .groupBy(F.pmod("unit", F.lit(groups)).alias("group"))
         .applyInPandas(lambda rows: link_units(rows, percent), "a long, b long")
     )
