@@ -113,15 +113,16 @@ def usable_vectors(vectors: DataFrame, vector_col: str = "embedding") -> DataFra
 
 
 def nearest_vectors(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 4, visits: int = 88,
+    vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 4, share: float = 11 / 32,
     leaf_rows: int = 20_000, sample_rows: int = 20_000,
 ) -> DataFrame:
     """The ``k`` found neighbours of largest inner product for every query, never the query itself.
 
     Both tables hold vec_id and vector, as ``usable_vectors`` returns them. Every
-    tree has at least 64 leaves, and more once leaves would exceed ``leaf_rows``;
-    ``visits`` leaves of all trees together are searched for each query. The
-    trees are fitted on at most ``sample_rows`` vectors.
+    tree has at least 64 leaves, and more once leaves would exceed ``leaf_rows``.
+    Each query searches the ``share`` of all trees' leaves that is nearest to it,
+    so that a larger table loses no neighbours by having more leaves. The trees
+    are fitted on at most ``sample_rows`` vectors.
 
     Equal vectors are searched once, and of any number of equal candidates the
     ``k + 1`` smallest ids are kept, which are all that a result can hold.
@@ -140,6 +141,7 @@ def nearest_vectors(
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sample = candidates.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").collect()
     depth = max(6, int(np.ceil(np.log2(size["rows"] / leaf_rows))))
+    visits = int(np.ceil(share * trees * 2**depth))
     forest = spark.sparkContext.broadcast(
         fit_forest(np.array([row["vector"] for row in sample], float), size["radius"], trees, depth)
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from panelcast.llm import fixity, neighbours
 
@@ -30,6 +31,19 @@ def test_neighbours_are_found_and_scored(spark):
     assert neighbours.nearest_vectors(table.limit(0), table).count() == 0
 
 
+@pytest.mark.parametrize("leaf_rows", [10, 5])
+def test_neighbours_are_found_in_deeper_trees(spark, leaf_rows):
+    vectors = np.random.default_rng(1).standard_normal((1200, 48)).astype("float32")
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<float>")
+    found = neighbours.nearest_vectors(table, table.filter("vec_id % 20 = 0"), leaf_rows=leaf_rows).toPandas()
+    products = vectors.astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(products, -np.inf)
+    nearest = {query: set(np.argsort(-products[query])[:20]) for query in range(0, 1200, 20)}
+    hits = [len(nearest[query] & set(group.vec_id)) / 20 for query, group in found.groupby("query_id")]
+    assert len(hits) == 60
+    assert np.mean(hits) >= 0.9
+
+
 def test_audit_locates_damage(spark):
     schema = "archive string, offset long, content string"
     rows = [(f"a{i % 3}", (i // 3) * 900, f"record {i}") for i in range(3000)] + [(None, None, None)]
