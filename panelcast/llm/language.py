@@ -38,8 +38,9 @@ def fit_languages(
     """Build each language's dictionary from ``pieces`` passages of different texts.
 
     Texts and the place of each passage are chosen by a hash of the text, so the
-    model does not depend on row order. Rows without text or language are left
-    out. At most ``pieces * piece_chars`` characters a language reach the driver.
+    model does not depend on row order, and copies of a text give one passage.
+    Rows without text or language are left out. At most ``pieces * piece_chars``
+    characters a language reach the driver.
     """
     spot = F.xxhash64(text_col)
     room = F.greatest(F.length(text_col) - piece_chars, F.lit(0)) + 1
@@ -53,7 +54,8 @@ def fit_languages(
     )
     sizes = {row["lang"]: row["count"] for row in passages.groupBy("lang").count().collect()}
     order = Window.partitionBy("lang").orderBy("spot", "passage")
-    chosen = passages.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= pieces)
+    different = passages.dropDuplicates(["lang", "spot", "passage"])
+    chosen = different.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= pieces)
     parts: dict[str, list[tuple[int, str]]] = {}
     for row in chosen.collect():
         parts.setdefault(row["lang"], []).append((row["rank"], row["passage"]))
