@@ -4,7 +4,7 @@ Each tree halves the space again and again by a hyperplane between two random
 points. The hyperplanes are fitted on a bounded sample, but every vector is put
 into a leaf of every tree. A query walks all trees through one priority queue,
 which always opens the branch closest to the query whichever tree it is in, until
-it has visited enough leaves. The vectors in those leaves are then ranked exactly.
+it has visited enough leaves and these hold enough vectors. The vectors in those leaves are then ranked exactly.
 """
 
 from __future__ import annotations
@@ -50,16 +50,23 @@ class Forest:
                 node[tree] = 2 * at + side
         return node
 
-    def search(self, query: np.ndarray, visits: int) -> list[tuple[int, int]]:
-        """The ``visits`` leaves nearest to the query, as (tree, leaf), over all trees together."""
+    def search(self, query: np.ndarray, visits: int, sizes: np.ndarray, least: int) -> list[tuple[int, int]]:
+        """The leaves nearest to the query, as (tree, leaf), over all trees together.
+
+        At least ``visits`` leaves are opened, and more until those of one tree
+        hold ``least`` vectors by ``sizes[tree, leaf]``. Leaves of one tree share
+        no vectors, so that many different ones are found.
+        """
         point = np.append(query, 0.0)
         margins = np.einsum("tnd,d->tn", self.normals, point) - self.offsets
         queue = [(0.0, tree, 1) for tree in range(len(margins))]
         found = []
-        while queue and len(found) < visits:
+        held = np.zeros(len(margins), dtype=np.int64)
+        while queue and (len(found) < visits or held.max() < least):
             crossed, tree, node = heapq.heappop(queue)
             if node >= 1 << self.depth:
                 found.append((tree, node))
+                held[tree] += sizes[tree, node]
                 continue
             margin = float(margins[tree, node])
             heapq.heappush(queue, (max(crossed, -margin), tree, 2 * node + 1))
@@ -121,8 +128,9 @@ def nearest_vectors(
     Both tables hold vec_id and vector, as ``usable_vectors`` returns them. Every
     tree has at least 64 leaves, and more once leaves would exceed ``leaf_rows``.
     Each query searches the ``share`` of all trees' leaves that is nearest to it,
-    so that a larger table loses no neighbours by having more leaves. The trees
-    are fitted on at most ``sample_rows`` vectors.
+    so that a larger table loses no neighbours by having more leaves, and further
+    ones while it has found too few candidates to fill the result. The trees are
+    fitted on at most ``sample_rows`` vectors.
 
     Equal vectors are searched once, and of any number of equal candidates the
     ``k + 1`` smallest ids are kept, which are all that a result can hold.
@@ -152,9 +160,22 @@ def nearest_vectors(
                 for tree, leaf in enumerate(forest.value.leaves(np.stack(batch["vector"]).astype(float))):
                     yield batch.assign(tree=tree, leaf=leaf)
 
+    def to_sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                for tree, leaves in enumerate(forest.value.leaves(np.stack(batch["vector"]).astype(float))):
+                    leaf, rows = np.unique(leaves, return_counts=True)
+                    yield pd.DataFrame({"tree": tree, "leaf": leaf, "rows": rows})
+
+    sizes = np.zeros((trees, 2 << depth), dtype=np.int64)
+    counted = candidates.select("vector").mapInPandas(to_sizes, "tree int, leaf long, rows long")
+    for row in counted.groupBy("tree", "leaf").agg(F.sum("rows").alias("rows")).collect():
+        sizes[row["tree"], row["leaf"]] = row["rows"]
+    leaf_sizes = spark.sparkContext.broadcast(sizes)
+
     def to_visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [forest.value.search(np.asarray(v, float), visits) for v in batch["vector"]]
+            found = [forest.value.search(np.asarray(v, float), visits, leaf_sizes.value, k + 1) for v in batch["vector"]]
             if found:
                 spread = batch.loc[batch.index.repeat([len(f) for f in found])]
                 tree, leaf = np.array([place for f in found for place in f]).T

@@ -44,6 +44,14 @@ def test_neighbours_are_found_in_deeper_trees(spark, leaf_rows):
     assert np.mean(hits) >= 0.9
 
 
+@pytest.mark.parametrize("rows", [15, 24])
+def test_small_tables_give_full_results(spark, rows):
+    vectors = np.random.default_rng(2).standard_normal((rows, 12))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<float>")
+    found = neighbours.nearest_vectors(table, table).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in found} == {i: min(20, rows - 1) for i in range(rows)}
+
+
 def test_audit_locates_damage(spark):
     schema = "archive string, offset long, content string"
     rows = [(f"a{i % 3}", (i // 3) * 900, f"record {i}") for i in range(3000)] + [(None, None, None)]
