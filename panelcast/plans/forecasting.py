@@ -20,7 +20,8 @@ from panelcast.plans.modelling import CALIBRATION_FACTOR, CATEGORICAL_COLUMNS, C
 # 31 leaves, 80% of the columns per tree, every row in every tree.
 FORECASTER = boosting.BoostParams(power=1.5, rounds=1500, learning_rate=0.01, max_leaves=31, col_fraction=0.8)
 
-# The full search space: 48 candidates, each scored over three folds.
+# The full search space: 48 candidates, each scored over three folds, with the
+# tree counts scored as prefixes of a single fit.
 FULL_GRID = {
     "power": [1.4, 1.5],
     "rounds": [1500, 2000],
@@ -29,10 +30,6 @@ FULL_GRID = {
     "col_fraction": [0.7, 0.8],
 }
 
-# The grid the registered tuning job searches: small enough to run in minutes on
-# one machine, with the tree counts scored as prefixes of a single fit.
-QUICK_GRID = {"power": [1.4, 1.5], "rounds": [25, 50], "learning_rate": [0.1], "max_leaves": [15], "col_fraction": [0.8]}
-
 
 def fit_forecaster(
     data: ForecastData, params: boosting.BoostParams = FORECASTER
@@ -70,7 +67,7 @@ def _candidates(grid: dict) -> list[dict]:
     return fits
 
 
-def tune_forecaster(data: ForecastData, grid: dict = QUICK_GRID, k: int = 3, *, workers: int = 1) -> DataFrame:
+def tune_forecaster(data: ForecastData, grid: dict = FULL_GRID, k: int = 3, *, workers: int = 1) -> DataFrame:
     """Mean absolute error of every candidate on ``k`` expanding folds of the ordered training rows.
 
     Each fold refits the whole design on its training positions. Fits run

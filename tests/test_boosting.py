@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators import boosting, design
+from panelcast.plans import forecasting
 from panelcast.plans.modelling import CATEGORICAL_COLUMNS, CODE_COLUMNS, FEATURE_COLUMNS, ForecastData
 
 
@@ -82,3 +84,18 @@ def test_prefix_predictions_equal_shorter_models(designed):
     np.testing.assert_allclose(both.pred_10.to_numpy(), short.predicted.to_numpy(), rtol=1e-12)
     full = model.transform(test).toPandas()
     np.testing.assert_allclose(both.pred_30.to_numpy(), full.predicted.to_numpy(), rtol=1e-12)
+
+
+def test_tuning_searches_the_whole_grid_by_default(spark, monkeypatch):
+    frame = spark.range(8).select(F.col("id").alias("position"), F.col("id").cast("double").alias("amount"))
+    state = SimpleNamespace(names=[], vocab=frame, encodings=frame)
+    monkeypatch.setattr(design, "fit_design", lambda *args: state)
+    monkeypatch.setattr(design, "apply_design", lambda rows, state, keep: rows.select(*keep))
+    monkeypatch.setattr(boosting, "fit_tweedie_boost", lambda *args: None)
+    monkeypatch.setattr(
+        boosting, "predict_prefixes", lambda model, df, counts: df.select("*", *[F.lit(0.0).alias(f"pred_{c}") for c in counts])
+    )
+    scores = forecasting.tune_forecaster(SimpleNamespace(spark=spark, train=frame), k=1)
+    tried = {(r.power, r.trees, r.learning_rate, r.max_leaves, r.col_fraction) for r in scores.collect()}
+    assert len(tried) == 48
+    assert {trees for _, trees, *_ in tried} == {1500, 2000}
