@@ -68,3 +68,29 @@ def text_column(function: Callable[[pd.Series], pd.Series | pd.DataFrame], schem
 
     run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(run, spark_type)(text)
+
+
+def map_groups(rows: DataFrame, key: str, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """``function`` of many small groups at a time, each of them whole and all sorted by the long column ``key``.
+
+    ``applyInPandas`` hands over one group a call, which is slow for millions of them.
+    """
+    use_small_batches()
+    columns = [field.name for field in _parse_datatype_string(schema)]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: list[pd.DataFrame] = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            keys = batch[key].to_numpy()
+            last_group = int(np.searchsorted(keys, keys[-1]))
+            if last_group or (waiting and waiting[0][key].iloc[0] != keys[-1]):
+                whole = pd.concat([*waiting, batch.iloc[:last_group]])
+                waiting = []
+                yield function(whole)[columns]
+            waiting.append(batch.iloc[last_group:])
+        if waiting:
+            yield function(pd.concat(waiting))[columns]
+
+    return rows.repartition(key).sortWithinPartitions(key).mapInPandas(run, schema)

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import decontamination, jaccard, language, neighbours, packing, quality, sharding, token_counts, toxicity
+from panelcast.llm import (
+    decontamination,
+    jaccard,
+    language,
+    neighbours,
+    odd_sketch,
+    packing,
+    quality,
+    sharding,
+    token_counts,
+    toxicity,
+)
 from panelcast.llm.tables import fold, read_table
 
 
@@ -77,3 +88,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.85 or more over four-word shingles."""
     return jaccard.link_documents(read_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def sketched_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents found with odd sketches, with a similarity of 0.85 or more over three-word shingles."""
+    return odd_sketch.sketch_components(read_table(spark, folder, "documents"), words=3, percent=85)
