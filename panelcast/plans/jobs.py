@@ -16,7 +16,9 @@ from panelcast.operators import (
     audit,
     baseline,
     design,
+    drift,
     features,
+    forecast,
     linear,
     panel,
     preprocess,
@@ -25,6 +27,7 @@ from panelcast.operators import (
     quantiles,
     splits,
     tuning,
+    vintages,
 )
 from panelcast.operators.features import FEATURE_COLUMNS
 from panelcast.plans.modelling import (
@@ -40,7 +43,7 @@ from panelcast.plans.modelling import (
 from panelcast.plans import forecasting
 from panelcast.plans.refresh import FeatureStore, load_cutoffs
 from panelcast.sources.facts import CONTRACT_COLUMNS, CONTRACT_SCHEMA
-from panelcast.sources.storage import output_table, scratch_path, write_table
+from panelcast.sources.storage import materialize, output_table, scratch_path, write_table
 from panelcast.streaming import feeds, snapshots
 
 KEY = "issuer_category"
@@ -483,6 +486,27 @@ def leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.r2_alarm(results, 0.98)
 
 
+# Forecasts, knowledge over time and drift ----------------------------------------------
+
+
+def forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected total of every category for past months and for the month after the last."""
+    sparse = materialize(panel.aggregate_panel(ForecastData(spark, data_dir).facts, KEY))
+    return forecast.forecast_totals(forecast.features_with_next_month(sparse, KEY), KEY, "2021-01-01")
+
+
+def features_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature panel from what had been loaded when each month began."""
+    return vintages.features_as_known(ForecastData(spark, data_dir).facts, KEY)
+
+
+def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the model's inputs and target differ between the training rows and the out-of-time months."""
+    data = ForecastData(spark, data_dir)
+    found = drift.column_drift(data.train, data.oot, ["amount", *FEATURE_COLUMNS], CATEGORICAL_COLUMNS + CODE_COLUMNS)
+    return found.select("column_name", F.col("first_nulls").alias("train_nulls"), F.col("second_nulls").alias("oot_nulls"), "distance")
+
+
 # Incremental and streaming jobs ----------------------------------------------------------
 
 
