@@ -215,9 +215,10 @@ def rank_leaf(queries: pd.DataFrame, candidates: pd.DataFrame, keep: int, block:
     for start in range(0, len(queries), block):
         some = queries.iloc[start : start + block]
         asked = np.stack(some["vector"]).astype(float)
-        # Rounding makes equal vectors tie, and the stable order then prefers smaller ids.
-        order = np.argsort(-np.round(asked @ vectors.T, 12), axis=1, kind="stable")[:, :keep]
-        query, column = np.repeat(np.arange(len(some)), order.shape[1]), order.ravel()
+        products = asked @ vectors.T
+        # Products of equal vectors may differ in their last bits, so all that come close to the last place go on.
+        last = -np.partition(-products, min(keep, len(ids)) - 1, axis=1)[:, min(keep, len(ids)) - 1]
+        query, column = np.nonzero(products >= (last - 1e-12 * np.abs(products).max(axis=1))[:, None])
         score = (asked[query] * vectors[column]).sum(axis=1)
         parts.append(pd.DataFrame({"query_id": some["vec_id"].to_numpy()[query], "vec_id": ids[column], "score": score}))
     return pd.concat(parts)
