@@ -9,9 +9,10 @@ so the cost is one pass over the rows whatever their number.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,3 +65,46 @@ def ridge_prediction(coefs: dict[str, float], features: Sequence[str]) -> Column
 def coefficient_table(spark, coefs: dict[str, float]) -> DataFrame:
     """One row per term: term, coefficient."""
     return spark.createDataFrame([(k, float(v)) for k, v in coefs.items()], "term string, coefficient double")
+
+
+def fit_wide_ridge(
+    df: DataFrame, vector: str, names: Sequence[str], target: str, alpha: float = 1.0, block_rows: int = 4_096
+) -> DataFrame:
+    """Ridge over an array column of many features: term, coefficient and effect.
+
+    Every task adds up one cross-product matrix for its rows, block by block, and
+    only sums of these matrices' cells reach the driver. The penalty applies to
+    features scaled to unit deviation; ``effect`` is the change of the target with
+    one deviation of the feature, ``coefficient`` that with one unit. Constant
+    features get 0. Rows without a target, or with a null feature, are left out.
+    """
+    size = len(names) + 2
+
+    def cross_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            for start in range(0, len(batch), block_rows):
+                block = batch.iloc[start : start + block_rows]
+                rows = np.column_stack([np.ones(len(block)), np.stack(block["x"]), block["y"]])
+                total += rows.T @ rows
+        yield pd.DataFrame({"cell": np.arange(size * size), "value": total.ravel()})
+
+    usable = df.select(F.col(vector).alias("x"), F.col(target).alias("y")).where("y is not null and forall(x, v -> v is not null)")
+    sums = usable.mapInPandas(cross_products, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    moments = np.zeros(size * size)
+    for row in sums.collect():
+        moments[row["cell"]] = row["value"]
+    moments = moments.reshape(size, size)
+    n = moments[0, 0]
+    if not n:
+        raise ValueError("no rows to fit")
+    means = moments[0, 1:] / n
+    centred = moments[1:, 1:] - n * np.outer(means, means)
+    deviation = np.sqrt(np.maximum(np.diag(centred)[:-1], 0) / n)
+    varies = deviation > 1e-9 * (1 + np.abs(means[:-1]))
+    scale = np.where(varies, deviation, 1.0)
+    x = np.where(np.outer(varies, varies), centred[:-1, :-1] / np.outer(scale, scale), 0.0)
+    y = np.where(varies, centred[:-1, -1] / scale, 0.0)
+    effects = np.linalg.solve(x + alpha * np.eye(len(names)), y)
+    rows = [(name, float(e / s), float(e)) for name, e, s in zip(names, effects, scale, strict=True)]
+    return df.sparkSession.createDataFrame(rows, "term string, coefficient double, effect double")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import month_start
+from panelcast.sources.storage import materialize
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
@@ -129,6 +130,24 @@ def dense_panel(
     return densify_panel(grid, sparse, keys, month, total)
 
 
+def separate_panels(
+    df: DataFrame, columns: Sequence[str], period: str = "period", value: str = "amount"
+) -> DataFrame:
+    """Gap-free monthly totals of several separate series keys from one pass over the rows.
+
+    Returns key_name, key_value, month and total. Each named column has its own
+    keys and its own calendar; rows without that column's value or without a
+    period are left out for that column alone.
+    """
+    keys = F.explode(F.array(*(F.struct(F.lit(c).alias("key_name"), F.col(c).cast("string").alias("key_value")) for c in columns)))
+    keyed = df.where(F.col(period).isNotNull()).select(period, value, keys.alias("key")).select(period, value, "key.*")
+    by = ["key_name", "key_value"]
+    sparse = materialize(aggregate_panel(keyed, by, period, value))
+    calendar = sparse.groupBy("key_name").agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    grid = sparse.select(*by).distinct().join(F.broadcast(calendar), "key_name")  # one row per named column
+    return densify_panel(grid.select(*by, F.explode(month_sequence(F.col("first"), F.col("last"))).alias("month")), sparse, by)
+
+
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: ``extra_rows``, the number of rows beyond the first per key."""
     return (

@@ -7,7 +7,7 @@ aggregated per key before any join, so the shuffle carries one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import digits_only, month_start
@@ -43,6 +43,31 @@ def latest_versions(df: DataFrame, key: str = "contract_id", version: str = "loa
     return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
+def one_spelling(column: str) -> Column:
+    """Lower-case text without outer white space, each inner run of it turned into one underscore; NULL if nothing is left."""
+    trimmed = F.regexp_replace(F.col(column), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+    return F.when(F.length(trimmed) > 0, F.lower(F.regexp_replace(trimmed, r"\p{IsWhite_Space}+", "_")))
+
+
+def consolidate(latest: DataFrame) -> DataFrame:
+    """Current contracts in one spelling, with the reason why a row cannot be used for forecasting.
+
+    ``reason`` is 'no_month', 'no_category', 'bad_amount' (missing, negative or
+    infinite), the first that applies, or NULL for a usable row. No row is lost.
+    """
+    amount = F.col("amount")
+    cleaned = latest.select(
+        "contract_id", month_start("period").alias("month"), one_spelling("issuer_category").alias("issuer_category"),
+        "amount", "central_code", "cooperative_code", "agency_code", digits_only("borrower_doc").alias("borrower"),
+        "crop", "purpose", "program", "state",
+    )
+    return cleaned.withColumn(
+        "reason",
+        F.when(F.col("month").isNull(), "no_month").when(F.col("issuer_category").isNull(), "no_category")
+        .when(amount.isNull() | (amount < 0) | (amount == float("inf")), "bad_amount"),
+    )
+
+
 def agency_code_audit(facts: DataFrame, agencies: DataFrame) -> DataFrame:
     """Row count per status: missing_code, unknown_agency, parent_mismatch or ok."""
     reg = agencies.select(

@@ -507,6 +507,28 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("column_name", F.col("first_nulls").alias("train_nulls"), F.col("second_nulls").alias("oot_nulls"), "distance")
 
 
+def feature_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature panels per issuer category, purpose and crop in one table, from one scan."""
+    panels = panel.separate_panels(ForecastData(spark, data_dir).facts, [KEY, "purpose", "crop"])
+    return features.temporal_features(panels, ["key_name", "key_value"])
+
+
+def consolidate_contracts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Current contracts in one spelling; usable and quarantined rows are written as two tables."""
+    root = folder or output_table(spark, "consolidated", data_dir)
+    rows = materialize(quality.consolidate(quality.latest_versions(ForecastData(spark, data_dir).facts)))
+    usable = write_table(rows.filter("reason is null"), f"{root}/contracts")
+    return usable.union(write_table(rows.filter("reason is not null"), f"{root}/quarantine"))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten design columns with the largest effect in a ridge model of the amount over the whole design."""
+    data = ForecastData(spark, data_dir)
+    state = _design_state(data)
+    rows = design.apply_design(data.train, state, as_array="features", keep=["amount"])
+    return linear.fit_wide_ridge(rows, "features", state.names, "amount").orderBy(F.desc(F.abs("effect")), "term").limit(10)
+
+
 # Incremental and streaming jobs ----------------------------------------------------------
 
 
@@ -561,13 +583,6 @@ def score_out_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top ten design features of the Tweedie forecaster by summed split gain."""
-    data = ForecastData(spark, data_dir)
-    _, model = forecasting.fit_forecaster(data)
-    return forecasting.importance_table(spark, model, 10)
-
-
 def holdout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of the Tweedie forecaster on the test rows, one row per reported figure."""
     data = ForecastData(spark, data_dir)
