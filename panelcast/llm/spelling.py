@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.sources import materialize
@@ -27,6 +27,15 @@ CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PAIR_SCHEMA = "word string, near string, near_n long"
 
 
+def lower_a_to_z(text: str) -> Column:
+    """The text with A-Z alone in lower case.
+
+    ``lower`` does the same, and faster, where a text has no other character
+    that it would change or turn into a letter from a to z.
+    """
+    return F.when(F.col(text).rlike(r"[^\x00-\x7Fß-ÿ]"), F.translate(text, CAPITALS, SMALL)).otherwise(F.lower(text))
+
+
 def count_words(texts: DataFrame, min_letters: int = 5, min_count: int = 3) -> DataFrame:
     """word and n of every word of at least ``min_letters`` letters that occurs ``min_count`` times.
 
@@ -36,7 +45,7 @@ def count_words(texts: DataFrame, min_letters: int = 5, min_count: int = 3) -> D
     runs = F.regexp_extract_all("text", F.lit(rf"([A-Za-zÀ-ÿ]{{{min_letters},}})"), 1)
     spelled = texts.select(F.explode(runs).alias("run")).groupBy("run").agg(F.count("*").alias("n"))
     return (
-        spelled.groupBy(F.translate("run", CAPITALS, SMALL).alias("word")).agg(F.sum("n").alias("n"))
+        spelled.groupBy(lower_a_to_z("run").alias("word")).agg(F.sum("n").alias("n"))
         .filter(F.col("n") >= min_count)
     )
 
