@@ -40,7 +40,6 @@ from panelcast.plans.modelling import (
     ForecastData,
     feature_panel,
 )
-from panelcast.plans import forecasting
 from panelcast.plans.refresh import FeatureStore, load_cutoffs
 from panelcast.sources.facts import CONTRACT_COLUMNS, CONTRACT_SCHEMA
 from panelcast.sources.storage import materialize, output_table, scratch_path, write_table
@@ -560,62 +559,3 @@ def stream_latest_versions(spark: SparkSession, data_dir: str, folder: str | Non
     query = feeds.start_latest_versions(feeds.read_contract_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
     return snapshots.read_snapshot(spark, f"{root}/table", CONTRACT_SCHEMA).select(*CONTRACT_COLUMNS)
-
-
-# Tweedie forecaster ----------------------------------------------------------------------
-
-
-def tweedie_boost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted Tweedie trees fitted on the training rows, predicting the test rows."""
-    data = ForecastData(spark, data_dir)
-    state, model = forecasting.fit_forecaster(data)
-    return forecasting.score_rows(data.test, state, model, ["contract_id", "loaded_at"])
-
-
-def score_out_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Out-of-time rows scored by the Tweedie forecaster, and scaled by 0.79."""
-    data = ForecastData(spark, data_dir)
-    state, model = forecasting.fit_forecaster(data)
-    scored = forecasting.score_rows(data.oot, state, model, ["contract_id", "loaded_at", "period"])
-    return scored.select(
-        "contract_id", "loaded_at", F.col("period").alias("month"), "actual", "predicted",
-        (F.lit(CALIBRATION_FACTOR) * F.col("predicted")).alias("calibrated"),
-    )
-
-
-def holdout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit of the Tweedie forecaster on the test rows, one row per reported figure."""
-    data = ForecastData(spark, data_dir)
-    state, model = forecasting.fit_forecaster(data)
-    return forecasting.holdout_audit_tables(data, state, model)
-
-
-def tune_tweedie_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expanding-fold search of Tweedie booster settings; the best is refitted on all training rows."""
-    data = ForecastData(spark, data_dir)
-    scores = forecasting.tune_forecaster(data).cache()
-    best = forecasting.best_of(scores).first()
-    forecasting.fit_forecaster(data, forecasting.tuned_params(best))
-    keys = ["power", "trees", "learning_rate", "max_leaves", "col_fraction"]
-    means = scores.groupBy(*keys).agg(F.avg("mae").alias("mean_mae"))
-    is_best = F.lit(True)
-    for k in keys:
-        is_best = is_best & (F.col(k) == F.lit(best[k]))
-    return scores.join(means, keys).withColumn("best", is_best)
-
-
-def forecast_out_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole run: tune, refit the best settings, score and calibrate the out-of-time rows, report accuracy."""
-    data = ForecastData(spark, data_dir)
-    best = forecasting.best_of(forecasting.tune_forecaster(data)).first()
-    params = forecasting.tuned_params(best)
-    state, model = forecasting.fit_forecaster(data, params)
-    report = forecasting.oot_report(data, state, model)
-    return report.select(
-        "*",
-        F.lit(params.power).alias("power"),
-        F.lit(params.rounds).alias("trees"),
-        F.lit(params.learning_rate).alias("learning_rate"),
-        F.lit(params.max_leaves).alias("max_leaves"),
-        F.lit(CALIBRATION_FACTOR).alias("factor"),
-    )
