@@ -10,6 +10,8 @@ and last month), never collected to the driver and never built by a cross join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +62,26 @@ def aggregate_panel(
     return keyed_rows(df, keys, period, month).groupBy(*keys, month).agg(*aggs)
 
 
+def totals_with_all_keys(
+    df: DataFrame,
+    keys: str | Sequence[str] = "issuer_category",
+    period: str = "period",
+    value: str = "amount",
+    *,
+    month: str = "month",
+    total: str = "total",
+) -> DataFrame:
+    """``aggregate_panel`` with one more row, its month NULL, for each key that has rows without a period.
+
+    The result is checkpointed, so that a calendar, a grid and totals can be
+    derived from it without reading the facts again.
+    """
+    keys = _keys(keys)
+    kept = reduce(and_, (F.col(k).isNotNull() for k in keys))
+    summed = F.coalesce(F.sum(value), F.lit(0.0)).cast("double").alias(total)
+    return materialize(df.where(kept).withColumn(month, month_start(period)).groupBy(*keys, month).agg(summed))
+
+
 def month_bounds(panel: DataFrame, month: str = "month") -> tuple[Column, Column]:
     """Scalar subqueries for the first and last month of a panel."""
     first = panel.select(F.min(month)).scalar()
@@ -125,8 +147,9 @@ def dense_panel(
     its (all-zero) series; otherwise the keys are those of the kept rows.
     """
     keys = _keys(keys)
-    sparse = aggregate_panel(df, keys, period, value, month=month, total=total)
-    grid = panel_grid(df if keys_from_all_rows else sparse, sparse, keys, month)
+    every = totals_with_all_keys(df, keys, period, value, month=month, total=total)
+    sparse = every.where(F.col(month).isNotNull())
+    grid = panel_grid(every if keys_from_all_rows else sparse, sparse, keys, month)
     return densify_panel(grid, sparse, keys, month, total)
 
 

@@ -19,16 +19,14 @@ def duplicate_contract_rows(raw: DataFrame, key: str = "contract_id") -> DataFra
     Whole-row comparison treats NULL as equal to NULL and NaN as equal to NaN,
     which is how Spark groups values.
     """
-    spark = raw.sparkSession
-    rows = raw.select(F.count(F.lit(1))).scalar()
-    keys = raw.select(F.count_distinct(key)).scalar()
-    distinct_rows = raw.distinct().select(F.count(F.lit(1))).scalar()
-    return spark.range(1).select(
-        rows.alias("rows"),
-        keys.alias("contracts"),
-        (rows - keys).alias("extra_rows"),
-        (rows - distinct_rows).alias("exact_repeats"),
+    different = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = different.groupBy(key).agg(F.sum("_copies").alias("_rows"), F.sum(F.col("_copies") - 1).alias("_repeats"))
+    none = F.lit(0).cast("long")
+    counts = per_key.agg(
+        F.coalesce(F.sum("_rows"), none).alias("rows"), F.count(key).alias("contracts"),
+        F.coalesce(F.sum("_repeats"), none).alias("exact_repeats"),
     )
+    return counts.select("rows", "contracts", (F.col("rows") - F.col("contracts")).alias("extra_rows"), "exact_repeats")
 
 
 def latest_versions(df: DataFrame, key: str = "contract_id", version: str = "loaded_at") -> DataFrame:

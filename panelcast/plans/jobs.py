@@ -62,13 +62,13 @@ def aggregate_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month start between the panel's first and last month."""
-    return panel.month_calendar(panel.aggregate_panel(ForecastData(spark, data_dir).facts, KEY))
+    return panel.month_calendar(panel.totals_with_all_keys(ForecastData(spark, data_dir).facts, KEY))
 
 
 def panel_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every issuer category seen (with or without a period) times every calendar month."""
-    facts = ForecastData(spark, data_dir).facts
-    return panel.panel_grid(facts, panel.aggregate_panel(facts, KEY), KEY)
+    totals = panel.totals_with_all_keys(ForecastData(spark, data_dir).facts, KEY)
+    return panel.panel_grid(totals, totals, KEY)
 
 
 def densify_panel(spark: SparkSession, data_dir: str) -> DataFrame:
