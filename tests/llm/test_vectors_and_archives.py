@@ -69,3 +69,15 @@ def test_audit_locates_damage(spark):
         rows[7][:2]: "missing", damaged[100][:2]: "changed", rows[500][:2]: "changed", ("a1", 5): "extra"
     }
     assert len(audit([])) == 3001
+
+
+def test_neighbours_do_not_depend_on_the_scale_of_the_values(spark):
+    vectors = np.random.default_rng(4).standard_normal((400, 16))
+    found = []
+    for scale in (1.0, 2.0**-24):
+        rows = [(i, (v * scale).tolist()) for i, v in enumerate(vectors.astype("float32").astype(float))]
+        table = spark.createDataFrame(rows, "vec_id long, vector array<float>")
+        result = neighbours.nearest_vectors(table, table.filter("vec_id % 20 = 0"), k=5)
+        found.append({(r["query_id"], r["rank"], r["vec_id"]) for r in result.collect()})
+    assert len(found[0]) == 100
+    assert found[0] == found[1]
