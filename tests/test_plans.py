@@ -10,7 +10,8 @@ def _plan(df) -> str:
 
 
 def test_feature_panel_has_no_python_and_prunes_columns(spark, sf0001):
-    plan = _plan(jobs.rolling_mean(spark, sf0001))
+    assert "Python" not in _plan(jobs.rolling_mean(spark, sf0001))
+    plan = _plan(jobs.aggregate_panel(spark, sf0001))  # the panel's totals are checkpointed, so its scan shows here
     assert "Python" not in plan
     assert "ReadSchema: struct<period:date,issuer_category:string,amount:double>" in plan
 
