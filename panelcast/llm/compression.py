@@ -15,10 +15,10 @@ COMMON = {"window_log": 18, "hash_log": 16, "chain_log": 16, "write_content_size
 THOROUGH = zstandard.ZstdCompressionParameters(
     **COMMON, search_log=4, min_match=4, target_length=32, strategy=zstandard.STRATEGY_LAZY2
 )
-# Leaves single bytes as they are and finds only repetitions of seven or more, so
+# Leaves single bytes as they are and finds only repetitions of six or more, so
 # the length falls by whole words and by nothing else.
 WORDWISE = zstandard.ZstdCompressionParameters(
-    **COMMON, search_log=1, min_match=7, target_length=1, strategy=zstandard.STRATEGY_FAST
+    **COMMON, search_log=1, min_match=6, target_length=1, strategy=zstandard.STRATEGY_FAST
 )
 
 

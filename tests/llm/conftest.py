@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 
+from tests.conftest import data_root
+
 WORDS = {
     "en": "the river and stone with wonder garden over quickly under morning another thought".split(),
     "de": "der fluss und stein mit wunder garten schnell unter morgen anderer gedanke zwischen".split(),
@@ -18,6 +21,11 @@ def prose(rng: random.Random, lang: str, length: int) -> str:
     return " ".join(rng.choice(WORDS[lang]) if rng.random() < 0.7 else f"{rng.choice(WORDS[lang])}{rng.randrange(9999)}" for _ in range(length))
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def texts() -> list[tuple]:
     """Texts in two languages, copies, near copies, null, empty, wordless and very long ones."""

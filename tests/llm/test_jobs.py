@@ -22,6 +22,14 @@ def test_scores_have_their_fold_and_cutoff(spark, sf0001, job, folds, held, cuto
         assert row["predicted"] == int(row["score"] >= cutoff)
 
 
+def test_held_out_toxic_texts_are_caught(spark, sf01):
+    labels = spark.read.parquet(f"{sf01}/labels.parquet").select("doc_id", "toxic")
+    rows = jobs.document_toxicity(spark, sf01).filter("held_out").join(labels, "doc_id").toPandas()
+    flagged = rows.groupby("toxic")["predicted"].mean()
+    assert flagged[1] >= 0.9
+    assert flagged[0] <= 0.02
+
+
 def test_shards_hold_nearly_equal_bytes(spark, sf001):
     shards = jobs.document_shards(spark, sf001).groupBy("shard").sum("size").collect()
     sizes = [r["sum(size)"] for r in shards]
