@@ -108,3 +108,16 @@ def fit_wide_ridge(
     effects = np.linalg.solve(x + alpha * np.eye(len(names)), y)
     rows = [(name, float(e / s), float(e)) for name, e, s in zip(names, effects, scale, strict=True)]
     return df.sparkSession.createDataFrame(rows, "term string, coefficient double, effect double")
+
+
+def predict_wide(df: DataFrame, train: DataFrame, vector: str, names: Sequence[str], target: str, coefficients: DataFrame) -> DataFrame:
+    """``df`` with the column predicted, by the coefficients that ``fit_wide_ridge`` found on ``train``.
+
+    The intercept makes the mean prediction on the training rows equal their mean
+    target. A row with a null feature gets no prediction.
+    """
+    found = {row["term"]: row["coefficient"] for row in coefficients.collect()}
+    weights = F.array(*(F.lit(found[name]) for name in names))
+    linear = F.aggregate(F.zip_with(vector, weights, lambda x, w: x * w), F.lit(0.0), lambda total, x: total + x)
+    intercept = train.agg(F.avg(F.col(target) - linear)).first()[0]
+    return df.withColumn("predicted", linear + F.lit(intercept))

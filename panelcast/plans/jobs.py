@@ -19,6 +19,7 @@ from panelcast.operators import (
     drift,
     features,
     forecast,
+    holdout,
     linear,
     panel,
     preprocess,
@@ -528,6 +529,18 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.fit_wide_ridge(rows, "features", state.names, "amount").orderBy(F.desc(F.abs("effect")), "term").limit(10)
 
 
+def holdout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accuracy report of the whole-design ridge model on the test rows, in one table."""
+    data = ForecastData(spark, data_dir)
+    state = _design_state(data)
+    train = materialize(design.apply_design(data.train, state, as_array="features", keep=["amount"]))
+    test = design.apply_design(data.test, state, as_array="features", keep=["amount", "period"])
+    model = linear.fit_wide_ridge(train, "features", state.names, "amount")
+    scored = linear.predict_wide(test, train, "features", state.names, "amount", model)
+    results = materialize(scored.select(F.col("period").alias("month"), F.col("amount").alias("actual"), "predicted"))
+    return holdout.holdout_audit(results, model)
+
+
 # Incremental and streaming jobs ----------------------------------------------------------
 
 
