@@ -67,7 +67,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from the labelled ones that are not held out."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     held_out = fold("doc_id", 5) == 0
-    model = quality.fit_quality(docs, labels.filter(~held_out))
+    model = quality.fit_quality(docs.filter(~held_out), labels.filter(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_of(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

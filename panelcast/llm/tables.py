@@ -50,16 +50,20 @@ def sample_labelled(
     return docs.select(id_col, "text").join(F.broadcast(chosen), id_col)
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, l2: float = 1e-3, steps: int = 50) -> np.ndarray:
+def fit_logistic(
+    x: np.ndarray, y: np.ndarray, l2: float = 1e-3, steps: int = 50, counts: np.ndarray | None = None
+) -> np.ndarray:
     """Weights of an L2-penalised logistic regression by Newton's method.
 
     The last column of ``x`` may be a constant; it is penalised like the others.
+    ``counts`` tells how many times each row occurs, once if not given.
     """
+    counts = np.ones(len(y)) if counts is None else counts
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1.0 / (1.0 + np.exp(-np.clip(x @ w, -30, 30)))
-        gradient = x.T @ (p - y) / len(y) + l2 * w
-        hessian = (x * (p * (1 - p))[:, None]).T @ x / len(y) + l2 * np.eye(x.shape[1])
+        gradient = x.T @ (counts * (p - y)) / counts.sum() + l2 * w
+        hessian = (x * (counts * p * (1 - p))[:, None]).T @ x / counts.sum() + l2 * np.eye(x.shape[1])
         step = np.linalg.solve(hessian, gradient)
         w -= step
         if np.abs(step).max() < 1e-9:

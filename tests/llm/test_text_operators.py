@@ -8,10 +8,12 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelcast.llm import decontamination, jaccard, language, packing, quality, sharding, token_counts, toxicity
 from panelcast.llm.jobs import tokenizer_text
+from panelcast.llm.tables import fit_logistic
 from tests.llm.conftest import prose
 
 
@@ -209,5 +211,31 @@ def test_quality_ranks_held_out_texts(spark, docs, no_docs):
     assert quality.fit_quality(no_docs, labels, "mark") is None
 
 
+def test_quality_learns_from_every_labelled_text(spark):
+    # Made-up texts: good ones that come late in the order of the hash look bad but for their digits.
+    late = F.row_number().over(Window.orderBy(F.xxhash64("doc_id"), "doc_id")) > 8_000
+    good = spark.range(11_000).select(F.col("id").alias("doc_id")).select("doc_id", F.lit(1).alias("mark"), late.alias("late"))
+    bad = spark.range(11_000, 13_000).select(F.col("id").alias("doc_id"), F.lit(0).alias("mark"), F.lit(False).alias("late"))
+    text = F.when(F.col("late"), "# calm | river # 7777").when(F.col("mark") == 1, "a calm river by a stone").otherwise("# calm | river # stone")
+    rows = good.union(bad).withColumn("text", text)
+    model = quality.fit_quality(rows.select("doc_id", "text"), rows.select("doc_id", "mark"), "mark")
+    scored = rows.select("text", "mark").distinct().select("mark", quality.quality_of(F.col("text"), model).alias("score"))
+    assert {(r["mark"], r["score"] >= 0.3) for r in scored.collect()} == {(1, True), (0, False)}
+
+
+def test_strengths_equal_those_of_all_pairs(spark):
+    rng = np.random.default_rng(2)
+    features, label = rng.normal(size=(120, quality.FEATURES)), np.arange(120) % 3 % 2
+    features[:, 0] += label
+    rows = spark.createDataFrame([(int(m), f.tolist()) for m, f in zip(label, features)], "label int, features array<double>")
+    edges = quality.feature_edges(rows)
+    x = quality.indicators(quality.find_bins(features, edges))
+    pairs = (x[label == 1][:, None] - x[label == 0][None]).reshape(-1, x.shape[1])
+    both = np.concatenate([pairs, -pairs])
+    expected = fit_logistic(both, np.repeat([1.0, 0.0], len(pairs)))
+    found = quality.learn_strengths(quality.packed_bins(rows, edges))
+    np.testing.assert_allclose(x @ found, x @ expected, atol=0.05)
+
+
 def test_tokenizer_folder_is_named():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])
