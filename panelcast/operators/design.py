@@ -10,11 +10,12 @@ then ``<code>_te``.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.operators.joining import broadcast_if_small
 from panelcast.operators.preprocess import (
     ScalingState,
     apply_ordinal,
@@ -23,6 +24,7 @@ from panelcast.operators.preprocess import (
     fit_scaling,
     fit_target_encoding,
 )
+from panelcast.sources.storage import materialize
 
 DATE_PARTS = ("month_number", "year")
 
@@ -64,9 +66,29 @@ def fit_design(
 ) -> DesignState:
     """Fit imputation, scaling, ordinal codes and target encodings on ``train``."""
     scaling = fit_scaling(train, numeric, date_part_columns(period))
-    vocab = fit_ordinal(train, categorical).cache()
+    vocab = broadcast_if_small(materialize(fit_ordinal(train, categorical)))
     encodings, m = fit_target_encoding(train, codes, target)
-    return DesignState(scaling, vocab, encodings.cache(), m, list(categorical), list(codes), period)
+    encodings = broadcast_if_small(materialize(encodings))
+    return DesignState(scaling, vocab, encodings, m, list(categorical), list(codes), period)
+
+
+def scale_numeric(df: DataFrame, state: DesignState, as_array: str, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns plus one array of the imputed and scaled numeric features."""
+    return df.select(*keep, F.array(*(state.scaling.scaled(c) for c in state.scaling.kept)).cast("array<double>").alias(as_array))
+
+
+def apply_design_to_scaled(df: DataFrame, state: DesignState, scaled: str, as_array: str, keep: Sequence[str] = ()) -> DataFrame:
+    """``apply_design`` as an array, for rows that bring the array ``scaled`` of ``scale_numeric``.
+
+    Many rows share the numeric features of their group and month, so these can be
+    scaled in the feature table and joined as one value. A row without them gets
+    the scaled medians.
+    """
+    others = replace(state, scaling=replace(state.scaling, medians={}))
+    rest = apply_design(df, others, as_array="_others", keep=list(dict.fromkeys([*keep, scaled])))
+    medians = [(state.scaling.medians[c] - state.scaling.means[c]) / state.scaling.scales[c] for c in state.scaling.kept]
+    numeric = F.coalesce(F.col(scaled), F.array(*map(F.lit, medians)).cast("array<double>"))
+    return rest.select(*keep, F.concat(numeric, "_others").alias(as_array))
 
 
 def apply_design(df: DataFrame, state: DesignState, *, as_array: str | None = None, keep: Sequence[str] = ()) -> DataFrame:

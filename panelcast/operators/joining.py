@@ -19,6 +19,7 @@ def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFr
     it is, for a shuffle join.
     """
     texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in table.dtypes if kind in ("string", "binary")]
-    width = sum(texts, F.lit(_VALUE_BYTES * len(table.columns)))
+    arrays = [F.greatest(F.size(c), F.lit(0)) * _VALUE_BYTES for c, kind in table.dtypes if kind.startswith("array")]
+    width = sum(texts + arrays, F.lit(_VALUE_BYTES * len(table.columns)))
     measured = table.agg(F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()["bytes"]
     return F.broadcast(table) if measured <= limit else table

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,17 +80,18 @@ def fit_wide_ridge(
     """
     size = len(names) + 2
 
-    def cross_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size))
         for batch in batches:
             for start in range(0, len(batch), block_rows):
-                block = batch.iloc[start : start + block_rows]
-                rows = np.column_stack([np.ones(len(block)), np.stack(block["x"]), block["y"]])
+                block = batch.slice(start, block_rows)
+                x = block["x"].flatten().to_numpy(zero_copy_only=False).reshape(len(block), -1)
+                rows = np.column_stack([np.ones(len(block)), x, block["y"].to_numpy(zero_copy_only=False)])
                 total += rows.T @ rows
-        yield pd.DataFrame({"cell": np.arange(size * size), "value": total.ravel()})
+        yield pa.RecordBatch.from_pydict({"cell": np.arange(size * size, dtype=np.int32), "value": total.ravel()})
 
     usable = df.select(F.col(vector).alias("x"), F.col(target).alias("y")).where("y is not null and forall(x, v -> v is not null)")
-    sums = usable.mapInPandas(cross_products, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    sums = usable.mapInArrow(cross_products, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value"))
     moments = np.zeros(size * size)
     for row in sums.collect():
         moments[row["cell"]] = row["value"]
@@ -117,7 +118,6 @@ def predict_wide(df: DataFrame, train: DataFrame, vector: str, names: Sequence[s
     target. A row with a null feature gets no prediction.
     """
     found = {row["term"]: row["coefficient"] for row in coefficients.collect()}
-    weights = F.array(*(F.lit(found[name]) for name in names))
-    linear = F.aggregate(F.zip_with(vector, weights, lambda x, w: x * w), F.lit(0.0), lambda total, x: total + x)
+    linear = sum((F.col(vector)[i] * F.lit(found[name]) for i, name in enumerate(names)), F.lit(0.0))
     intercept = train.agg(F.avg(F.col(target) - linear)).first()[0]
     return df.withColumn("predicted", linear + F.lit(intercept))

@@ -17,6 +17,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.sources.storage import materialize
+
 MISSING = "missing"
 
 
@@ -55,21 +57,29 @@ def fit_scaling(
     """Fit medians of ``numeric``, then mean and population deviation of the imputed values.
 
     ``extra`` adds columns (for example date parts) that are scaled but not imputed.
-    A deviation of 0 gives a scale of 1.
+    A deviation of 0 gives a scale of 1. Rows that share all their values are
+    counted first, and every statistic weighs the distinct ones by their count.
     """
     extra = extra or {}
-    med_row = train.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in numeric]).first()
+    columns = [F.col(c).cast("double").alias(c) for c in numeric] + [v.alias(name) for name, v in extra.items()]
+    distinct = train.select(*columns).groupBy(*numeric, *extra).agg(F.count(F.lit(1)).alias("_rows"))
+    distinct, n = materialize(distinct), F.col("_rows")
+    med_row = distinct.agg(*[F.percentile(F.col(c), 0.5, n).alias(c) for c in numeric]).first()
     state = ScalingState(medians={c: med_row[c] for c in numeric})
     values = {c: state.imputed(c) for c in state.kept}
-    values.update(extra)
-    aggs = []
-    for name, v in values.items():
-        aggs += [F.avg(v).alias(f"m_{name}"), F.stddev_pop(v).alias(f"s_{name}")]
-    row = train.agg(*aggs).first()
-    for name in values:
-        state.means[name] = row[f"m_{name}"]
-        sd = row[f"s_{name}"]
-        state.scales[name] = 1.0 if sd is None or sd == 0 else sd
+    values.update({name: F.col(name) for name in extra})
+
+    def weighted(v: Column) -> Column:
+        return F.sum(v * n) / F.sum(F.when(v.isNotNull(), n))
+
+    row = distinct.agg(
+        *(weighted(v).alias(f"m_{name}") for name, v in values.items()),
+        *((F.min(v) < F.max(v)).alias(f"varies_{name}") for name, v in values.items()),
+    ).first()
+    state.means = {name: row[f"m_{name}"] for name in values}
+    squares = {name: (v - F.lit(state.means[name])) ** 2 for name, v in values.items()}
+    spread = distinct.agg(*(F.sqrt(weighted(square)).alias(name) for name, square in squares.items())).first()
+    state.scales = {name: spread[name] if row[f"varies_{name}"] and spread[name] else 1.0 for name in values}
     return state
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.columns import months_before
 from panelcast.operators.ordering import with_position
+from panelcast.sources.storage import materialize
 
 
 def out_of_time_split(
@@ -73,7 +74,7 @@ def ordered_holdout(
     categories rather than the latest months.
     """
     numbered = with_position(df, order_by, position)
-    n = numbered.select(F.count(F.lit(1))).scalar()
+    n = materialize(numbered.select(F.count(F.lit(1)))).scalar()  # counted once for all later jobs
     n_test = F.ceil(n.cast("double") * F.lit(float(test_size)))
     is_test = F.col(position) >= (n - n_test)
     return numbered.withColumn(role, F.when(is_test, F.lit("test")).otherwise(F.lit("train")))

@@ -429,11 +429,18 @@ def _design_state(data: ForecastData) -> design.DesignState:
     return design.fit_design(data.train, FEATURE_COLUMNS, CATEGORICAL_COLUMNS, CODE_COLUMNS)
 
 
+def _design_rows(data: ForecastData, state: design.DesignState, role: str, keep: list[str]) -> DataFrame:
+    """The rows of one ``role`` with their design as ``features``; panel features are scaled once per category and month."""
+    scaled = materialize(design.scale_numeric(data.features, state, "scaled", [KEY, "month"]))
+    rows = features.attach_features(data.ordered.where(F.col("role") == role), scaled, KEY)
+    return design.apply_design_to_scaled(rows, state, "scaled", "features", keep)
+
+
 def preprocess_design(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test row's numeric feature vector from transforms fitted on the training rows."""
     data = ForecastData(spark, data_dir)
     state = _design_state(data)
-    return design.apply_design(data.test, state, as_array="features", keep=["contract_id", "loaded_at"])
+    return _design_rows(data, state, "test", ["contract_id", "loaded_at"])
 
 
 def _ridge_inputs(data: ForecastData) -> tuple[preprocess.ScalingState, DataFrame, DataFrame]:
@@ -525,7 +532,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten design columns with the largest effect in a ridge model of the amount over the whole design."""
     data = ForecastData(spark, data_dir)
     state = _design_state(data)
-    rows = design.apply_design(data.train, state, as_array="features", keep=["amount"])
+    rows = _design_rows(data, state, "train", ["amount"])
     return linear.fit_wide_ridge(rows, "features", state.names, "amount").orderBy(F.desc(F.abs("effect")), "term").limit(10)
 
 
@@ -533,8 +540,8 @@ def holdout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accuracy report of the whole-design ridge model on the test rows, in one table."""
     data = ForecastData(spark, data_dir)
     state = _design_state(data)
-    train = materialize(design.apply_design(data.train, state, as_array="features", keep=["amount"]))
-    test = design.apply_design(data.test, state, as_array="features", keep=["amount", "period"])
+    train = _design_rows(data, state, "train", ["amount"])
+    test = _design_rows(data, state, "test", ["amount", "period"])
     model = linear.fit_wide_ridge(train, "features", state.names, "amount")
     scored = linear.predict_wide(test, train, "features", state.names, "amount", model)
     results = materialize(scored.select(F.col("period").alias("month"), F.col("amount").alias("actual"), "predicted"))

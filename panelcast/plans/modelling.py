@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.columns import month_start
 from panelcast.operators.features import (
     FEATURE_COLUMNS,
     attach_features,
@@ -103,11 +104,22 @@ class ForecastData:
         return out_of_time_split(self.modelling, "period", OOT_MONTHS)
 
     @cached_property
-    def holdout(self) -> DataFrame:
-        """Development rows with their ``position`` and ``role`` ('train' or 'test')."""
-        dev = self.labelled.where(F.col("split") == "development").drop("split", "cut_month")
+    def ordered(self) -> DataFrame:
+        """Development rows with their ``position`` and ``role`` ('train' or 'test'), still without features.
+
+        The rows are sorted before they get their features, and without the texts
+        that no model reads, so the sort moves and writes narrow rows.
+        """
+        dated = self.facts.drop("borrower_doc", "notes").withColumn("period", month_start("period"))
+        rows = out_of_time_split(exclude_period(dated, "period", WARM_UP_START, WARM_UP_END), "period", OOT_MONTHS)
+        dev = rows.where(F.col("split") == "development").drop("split", "cut_month")
         return ordered_holdout(dev, holdout_order(self.key, "period"), TEST_SIZE)
 
+    @cached_property
+    def holdout(self) -> DataFrame:
+        """``ordered`` with the features of every row."""
+        return attach_features(self.ordered, self.features, self.key)
+
     @cached_property
     def train(self) -> DataFrame:
         return self.holdout.where(F.col("role") == "train")
